@@ -1,0 +1,70 @@
+"""Spark expressions that find elements and their text in a page."""
+
+from collections.abc import Callable
+
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from wakeline.functions.markup import OUTLINE_TYPE, outline_pages
+
+Test = Callable[[Column], Column]
+
+
+def outline(html: Column | str, *selectors: str) -> Column:
+    """The outline of a page, keeping only elements selected as `tag` or `tag[attribute]`."""
+    wanted = frozenset(selectors)
+
+    @F.arrow_udf(OUTLINE_TYPE)
+    def read_markup(pages: pa.Array) -> pa.Array:
+        return outline_pages(pages, wanted)
+
+    # Without this mark the optimizer copies the call into filters and reads each page again.
+    return read_markup.asNondeterministic()(html)
+
+
+def has_class(token: str) -> Test:
+    return lambda element: F.array_contains(F.split(element["classes"], " "), token)
+
+
+def class_contains(part: str) -> Test:
+    return lambda element: element["classes"].contains(part)
+
+
+def classes_are(*tokens: str) -> Test:
+    return lambda element: element["classes"] == " ".join(tokens)
+
+
+def encloses(outer: Column, element: Column) -> Column:
+    return (element["no"] - outer["no"]).between(1, outer["inner"])
+
+
+class Outline:
+    """Queries on a column made by `outline`. Asking about a null element gives null."""
+
+    def __init__(self, column: str):
+        self.elements = F.col(f"{column}.elements")
+        self.texts = F.col(f"{column}.texts")
+        self.faults = F.col(f"{column}.faults")
+
+    def all(self, tag: str, test: Test | None = None, within: Column | None = None) -> Column:
+        """The matching elements of the page, or of the element `within`, in document order."""
+        scope = self.elements
+        if within is not None:
+            scope = F.slice(scope, within["no"] + 1, within["inner"])
+        if test is None:
+            return F.filter(scope, lambda element: element["tag"] == tag)
+        return F.filter(scope, lambda element: (element["tag"] == tag) & test(element))
+
+    def first(self, tag: str, test: Test | None = None, within: Column | None = None) -> Column:
+        return F.get(self.all(tag, test, within), 0)
+
+    def pieces(self, element: Column) -> Column:
+        """The element's stripped, non-empty text nodes."""
+        return F.slice(self.texts, element["text_no"], element["text_count"])
+
+    def glued(self, element: Column) -> Column:
+        return F.array_join(self.pieces(element), "")
+
+    def spaced(self, element: Column) -> Column:
+        return F.array_join(self.pieces(element), " ")

@@ -1,0 +1,91 @@
+"""The input tables of one data folder."""
+
+from dataclasses import dataclass, replace
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
+
+from wakeline.functions.urls import SITE
+from wakeline.operators.pages import with_route
+from wakeline.schemas import INPUT_TABLES
+from wakeline.sources.files import Folder
+from wakeline.sources.tables import literal_rows
+
+# The codes and names of the 24 venues, for folders that bring no venue table of their own.
+STANDARD_VENUES = {
+    "01": "桐生",
+    "02": "戸田",
+    "03": "江戸川",
+    "04": "平和島",
+    "05": "多摩川",
+    "06": "浜名湖",
+    "07": "蒲郡",
+    "08": "常滑",
+    "09": "津",
+    "10": "三国",
+    "11": "びわこ",
+    "12": "住之江",
+    "13": "尼崎",
+    "14": "鳴門",
+    "15": "丸亀",
+    "16": "児島",
+    "17": "宮島",
+    "18": "徳山",
+    "19": "下関",
+    "20": "若松",
+    "21": "芦屋",
+    "22": "福岡",
+    "23": "唐津",
+    "24": "大村",
+}
+
+
+@dataclass(frozen=True)
+class Inputs:
+    """Reads `<folder>/<table>.parquet`, always with a stated schema.
+
+    A first installation has only pages, so the tables that earlier runs leave may be absent.
+    """
+
+    spark: SparkSession
+    folder: str
+    site: str = SITE
+    ignored: tuple[str, ...] = ()
+
+    def without(self, *names: str) -> "Inputs":
+        """The same inputs as if these tables were absent."""
+        return replace(self, ignored=(*self.ignored, *names))
+
+    def table(self, name: str) -> DataFrame:
+        return self.spark.read.schema(INPUT_TABLES[name]).parquet(f"{self.folder}/{name}.parquet")
+
+    def _table_or(self, name: str, default=()) -> DataFrame:
+        folder = Folder(self.spark, self.folder)
+        if name in self.ignored or (folder.exists() and not folder.exists(f"{name}.parquet")):
+            return literal_rows(self.spark, default, INPUT_TABLES[name])
+        return self.table(name)
+
+    @cached_property
+    def attempts(self) -> DataFrame:
+        """Every fetch attempt, with the kind and keys of its url."""
+        return with_route(self.table("race_pages"), self.site)
+
+    @cached_property
+    def venues(self) -> DataFrame:
+        return self._table_or("venues", STANDARD_VENUES.items())
+
+    @cached_property
+    def archive(self) -> DataFrame:
+        return self._table_or("entry_archive")
+
+    @cached_property
+    def saves(self) -> DataFrame:
+        return self._table_or("checkpoint_saves")
+
+    @cached_property
+    def partial_lines(self) -> DataFrame:
+        return self._table_or("partial_lines")
+
+    @cached_property
+    def runs(self) -> DataFrame:
+        return self._table_or("collector_runs")

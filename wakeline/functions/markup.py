@@ -27,6 +27,8 @@ from pyspark import cloudpickle
 # Tasks carry this module with them, so executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# `classes` has one space around each token; `link` is an image's src or else the href. `no` and
+# `text_no` count from 1, and `inner` is the number of elements inside.
 OUTLINE_TYPE = """struct<
     elements: array<struct<tag: string, classes: string, link: string, no: int, inner: int,
                            text_no: int, text_count: int, closed: boolean>>,
@@ -79,7 +81,8 @@ def _read_segment(raw: bytes, wanted: frozenset[str], codes: dict[str, int]) ->
         }
         if name in wanted or any(f"{name}[{key}]" in wanted for key in attributes):
             segment["tag"] = name
-            segment["classes"] = " ".join(attributes.get("class", "").split())
+            if tokens := attributes.get("class", "").split():
+                segment["classes"] = f" {' '.join(tokens)} "
             segment["link"] = attributes.get("src" if name == "img" else "href")
     try:
         raw.decode()

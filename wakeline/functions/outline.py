@@ -24,7 +24,7 @@ def outline(html: Column | str, *selectors: str) -> Column:
 
 
 def has_class(token: str) -> Test:
-    return lambda element: F.array_contains(F.split(element["classes"], " "), token)
+    return lambda element: element["classes"].contains(f" {token} ")
 
 
 def class_contains(part: str) -> Test:
@@ -32,7 +32,7 @@ def class_contains(part: str) -> Test:
 
 
 def classes_are(*tokens: str) -> Test:
-    return lambda element: element["classes"] == " ".join(tokens)
+    return lambda element: element["classes"] == f" {' '.join(tokens)} "
 
 
 def encloses(outer: Column, element: Column) -> Column:

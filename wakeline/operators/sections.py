@@ -76,17 +76,19 @@ def _table_texts(page: Outline, table_no: int) -> Column:
 def _entrant_rows(page: Outline) -> Column:
     """Rows with eight cells, a full-width lane digit and racer details; sub-rows lack one."""
 
+    def names_lane(cells: Column) -> Column:
+        return F.when(F.size(cells) >= 8, page.glued(cells[0]).isin(*"１２３４５６"))
+
     def describe(cells: Column) -> Column:
-        lane = page.glued(cells[0])
         return F.struct(
-            F.when(lane.rlike(r"^[１-６]\z"), ascii_digits(lane)).alias("waku"),
+            ascii_digits(page.glued(cells[0])).alias("waku"),
             page.all("div", within=cells[2]).alias("details"),
             cells.alias("cells"),
         )
 
     rows = F.transform(page.all("tr"), lambda row: page.all("td", within=row))
-    described = F.transform(F.filter(rows, lambda cells: F.size(cells) >= 8), describe)
-    return F.filter(described, lambda row: row["waku"].isNotNull() & (F.size(row["details"]) > 0))
+    described = F.transform(F.filter(rows, names_lane), describe)
+    return F.filter(described, lambda row: F.size(row["details"]) > 0)
 
 
 @cache

@@ -40,4 +40,5 @@ class DayScan:
         return _months_of_days(discovery.month_meetings(self.listings).where("in_month"))
 
     def worklist(self, months: Collection[str]) -> DataFrame:
-        return discovery.race_worklist(about_months(self.listings, months))
+        races = discovery.race_worklist(about_months(self.listings, months))
+        return races.select("file_month", "race_id", "work_no", "batch_no")

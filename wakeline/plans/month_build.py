@@ -8,25 +8,25 @@ import logging
 import time
 from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions import keys
-from wakeline.operators import checkpoints, partial_files
 from wakeline.operators.calendar import month_name
 from wakeline.operators.entries import assemble
-from wakeline.operators.ordering import bucket_of, latest_per_key, running_totals
+from wakeline.operators.ordering import bucket_of, running_totals
 from wakeline.operators.pages import about_months, page_pairs
 from wakeline.plans.day_scan import DayScan
-from wakeline.plans.store import RESTORE_STEP, Progress, Store
+from wakeline.plans.store import RACE, Progress, Store
+from wakeline.plans.takeover import Takeover
 from wakeline.sources.inputs import Inputs
 from wakeline.sources.scratch import materialize
 from wakeline.sources.tables import literal_rows
 
 log = logging.getLogger(__name__)
 
-RACE = ["file_month", "race_id"]
 # Under a time budget, the races per month of the first step, whose pace sizes the later ones.
 FIRST_STEP_RACES = 100_000
 
@@ -63,10 +63,10 @@ class MonthRun:
         fresh = set(self.months) - resumed
         store.reset(fresh)
         unlisted = {month for month, state in store.progress(resumed).items() if not state.total}
-        to_scan = fresh | (unlisted - self._restore(unlisted))
+        takeover = Takeover(inputs, unlisted)
+        to_scan = fresh | (unlisted - takeover.months_with_list)
         self._scan = scan or DayScan(inputs.attempts, to_scan)
-        if to_scan:
-            store.race_list.replace_partitions(self._scan.worklist(to_scan))
+        self._store_race_lists(takeover, to_scan)
         self._load_progress()
         self._run_no = {month: state.last_run + 1 for month, state in self.progress.items()}
 
@@ -109,21 +109,15 @@ class MonthRun:
             .when(F.col("card").isNull(), "result_only")
             .otherwise("both")
         )
-        labelled = pairs.withColumns({"pages": pages, "origin": F.lit("built")})
-        carry = ["file_month", "step", "origin", "pages"]
-        self.store.rows.replace_partitions(assemble(labelled, self.inputs.venues, carry))
+        carry = ["file_month", "step", "pages"]
+        rows = assemble(pairs.withColumn("pages", pages), self.inputs.venues, carry)
+        self.store.rows.replace_partitions(rows)
         return taken
 
     def mark_done(self, taken: DataFrame) -> None:
-        """The second half. A race without pages is done too; one that failed stays pending."""
-        steps = [f"file_month={m}/step={state.last_step + 1}" for m, state in self.progress.items()]
-        written = (
-            self.store.rows.read(steps)
-            .groupBy(*RACE, "pages", "error")
-            .agg(F.count("*").alias("n_rows"))
-        )
-        done = taken.join(written, RACE, "left").where(F.col("error").isNull())
-        self._write_ledger(done.fillna({"pages": "none", "n_rows": 0}))
+        """The second half of a step."""
+        steps = {month: state.last_step + 1 for month, state in self.progress.items()}
+        self.store.mark_done(taken, steps)
         self._load_progress()
 
     def build_until(self, deadline: float, clock: Callable[[], float], first_step: int) -> None:
@@ -163,46 +157,23 @@ class MonthRun:
     def _load_progress(self) -> None:
         self.progress = self.store.progress(self.months)
 
-    def _write_ledger(self, races: DataFrame) -> None:
-        self.store.ledger.replace_partitions(races.withColumn("saved_at", F.current_timestamp()))
-
-    def _restore(self, months: Collection[str]) -> set[str]:
-        """Take over rows, done races and, last, race lists. Returns the months that had a list."""
-        in_months = F.col("file_month").isin(*months)
-        saves = self.inputs.saves.where(in_months)
-        if saves.isEmpty():
-            return set()
-        ledger = materialize(checkpoints.ledger(checkpoints.current_saves(saves)), "ledger")
-        races = ledger.select(
-            *RACE,
-            "done",
-            F.col("list_pos").alias("work_no"),
-            keys.batch_of(F.col("list_pos")).alias("batch_no"),
-        )
-        done = races.where("done").withColumns(
-            {"step": F.lit(RESTORE_STEP), "run_no": F.lit(0), "origin": F.lit("restored")}
-        )
-        lines = partial_files.check_lines(self.inputs.partial_lines).where(in_months)
-        rows = latest_per_key(
-            partial_files.restored_rows(lines), [*RACE, "waku"], "file_id", "line_no"
-        )
-        self.store.rows.replace_partitions(rows.join(done, RACE))
-
-        restored = self.store.rows.read(f"file_month={m}/step={RESTORE_STEP}" for m in months)
-        counts = restored.groupBy(*RACE).agg(F.count("*").alias("n_rows"))
-        self._write_ledger(done.join(counts, RACE, "left").fillna({"n_rows": 0}))
-
-        listed = races.where(F.col("work_no").isNotNull())
-        self.store.race_list.replace_partitions(listed)
-        return {month for (month,) in listed.select("file_month").distinct().collect()}
+    def _store_race_lists(self, takeover: Takeover, to_scan: Collection[str]) -> None:
+        """The list is stored after all else, as a month that has one is not taken over again."""
+        lists = [self._scan.worklist(to_scan)] if to_scan else []
+        if takeover.months_with_list:
+            lists.append(takeover.race_list())
+        races = reduce(lambda a, b: a.unionByName(b), lists, self.store.race_list.empty())
+        if takeover.months_with_done_races:
+            races = materialize(races, "race-list")
+            takeover.restore(self.store, races)
+        if lists:
+            self.store.race_list.replace_partitions(races)
 
 
 def months_with_cached_list(inputs: Inputs, store: Store, months: Collection[str]) -> set[str]:
     """The months that a resumed run would build without a day scan."""
-    saves = checkpoints.current_saves(inputs.saves.where(F.col("file_month").isin(*months)))
-    listed = saves.where(F.size("listed") > 0).select("file_month").distinct()
     in_store = {month for month, state in store.progress(months).items() if state.total}
-    return in_store | {month for (month,) in listed.collect()}
+    return in_store | Takeover(inputs, set(months) - in_store).months_with_list
 
 
 def half_limit(progress: Progress) -> int:

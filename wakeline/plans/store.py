@@ -24,9 +24,10 @@ from wakeline.sources.tables import Table
 
 # The step that holds what was taken over from the collectors' own checkpoints.
 RESTORE_STEP = 0
+RACE = ["file_month", "race_id"]
 
 _RACE_LIST = "file_month string, race_id string, work_no bigint, batch_no int"
-_ROWS = f"file_month string, step int, origin string, {ENTRY_DDL}, pages string, error string"
+_ROWS = f"file_month string, step int, {ENTRY_DDL}, pages string, error string"
 _LEDGER = (
     "file_month string, step int, race_id string, batch_no int, run_no int, pages string, "
     "n_rows bigint, saved_at timestamp"
@@ -56,6 +57,10 @@ class Progress:
         return self.total - self.done
 
 
+def _partition(month: str, step: int | str) -> str:
+    return f"file_month={month}/step={step}"
+
+
 class Store:
     """One writer per month at a time; different months may be built side by side."""
 
@@ -88,15 +93,30 @@ class Store:
         found = {month: Progress(*numbers) for month, *numbers in counts.fillna(0).collect()}
         return {month: found.get(month, Progress()) for month in months}
 
+    def mark_done(self, races: DataFrame, steps: dict[str, int]) -> None:
+        """End a step of each month by entering its races in the ledger.
+
+        A race without rows is done too. One whose page could not be read stays pending.
+        """
+        rows = self.rows.read(_partition(month, step) for month, step in steps.items())
+        written = rows.groupBy(*RACE, "pages", "error").agg(F.count("*").alias("n_rows"))
+        no_pages = F.when(F.col("step") != RESTORE_STEP, "none")
+        entry = {
+            "pages": F.coalesce("pages", no_pages),
+            "n_rows": F.zeroifnull("n_rows"),
+            "saved_at": F.current_timestamp(),
+        }
+        done = races.join(written, RACE, "left").where(F.col("error").isNull())
+        self.ledger.replace_partitions(done.withColumns(entry))
+
     def entries(self, progress: dict[str, Progress]) -> DataFrame:
-        """The rows of the done races of these months, with `file_month` and `origin`."""
-        steps = [
-            f"file_month={month}/step={step}"
+        """The rows of the done races of these months."""
+        rows = self.rows.read(
+            _partition(month, step)
             for month, state in progress.items()
             for step in state.steps_with_rows
-        ]
-        rows = self.rows.read(steps).where(F.col("error").isNull())
-        return rows.select("file_month", "origin", *ENTRY_COLUMNS)
+        )
+        return rows.where(F.col("error").isNull()).select("file_month", *ENTRY_COLUMNS)
 
     def failures(self) -> DataFrame:
         """The races that are still pending because a page of theirs could not be read."""
@@ -107,7 +127,7 @@ class Store:
 
     def reset(self, months: Collection[str]) -> None:
         """Start these months anew. Their month files stay until new ones replace them."""
-        steps = [f"file_month={month}/step=*" for month in months]
+        steps = [_partition(month, "*") for month in months]
         self.ledger.empty_partitions(steps)
         self.rows.empty_partitions(steps)
         self.race_list.empty_partitions(f"file_month={month}" for month in months)

@@ -121,6 +121,7 @@ def export_archive_years(archive: DataFrame, files: CsvFiles, years: Sequence[in
     )
     return (
         coverage.join(counts, "file_year", "left")
+        .select(*coverage.columns, "row_count", "race_count")
         .fillna(0)
         .withColumn("file_year", F.col("file_year").cast("int"))
         .withColumn("written", F.col("months_present") == 12)

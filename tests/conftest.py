@@ -2,10 +2,10 @@ import os
 
 import pytest
 
+from tests.support import odd_rows
+from tests.support.rows import write_inputs
 from wakeline.session import get_session
 
-pytest.register_assert_rewrite("tests.support")
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -28,3 +28,9 @@ def spark(tmp_path_factory):
 def sample_dir():
     """Gives the folder of a sample of the input tables, such as `sf0.01`."""
     return lambda size: os.path.join(os.environ["TEST_DATA_DIR"], size)
+
+
+@pytest.fixture(scope="session")
+def dirty_dir(sample_dir, tmp_path_factory):
+    """A sample of the input tables with the odd rows added."""
+    return write_inputs(tmp_path_factory.mktemp("dirty"), sample_dir("sf0.01"), **odd_rows.TABLES)

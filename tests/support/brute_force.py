@@ -86,10 +86,10 @@ class Pages:
     @property
     def decode_responses(self):
         for row in sql_rows(self.data_dir, "SELECT DISTINCT * FROM raw_responses"):
-            readings = []
-            for encoding in ("utf-8", "euc-jp", "shift_jis") if row["body"] is not None else ():
-                if row["body"].decode(encoding, "ignore") == row["body"].decode(encoding, "replace"):
-                    readings.append((encoding, row["body"].decode(encoding).removeprefix("\ufeff")))
+            body, readings = row["body"], []
+            for encoding in ("utf-8", "euc-jp", "shift_jis") if body is not None else ():
+                if body.decode(encoding, "ignore") == body.decode(encoding, "replace"):
+                    readings.append((encoding, body.decode(encoding).removeprefix("\ufeff")))
             encoding, html = readings[0] if readings else (None, None)
             yield pick(row, "response_id", "url") | {"encoding": encoding, "html": html}
 
@@ -107,7 +107,8 @@ class Pages:
             for row_no, row in enumerate(page["tree"].all("tr"), 1):
                 for cell_no, cell in enumerate(row.all("td"), 1):
                     place = {"row_no": row_no, "cell_no": cell_no, "table_no": table_of.get(row)}
-                    yield pick(page, "page_id") | place | {"glued": cell.glued, "spaced": cell.spaced}
+                    text = {"glued": cell.glued, "spaced": cell.spaced}
+                    yield pick(page, "page_id") | place | text
 
     @cached_property
     def _entrant_cells(self) -> list[dict]:
@@ -214,11 +215,8 @@ class Pages:
             first_text = {tuple(div.classes): div.glued for div in reversed(divs)}
             texts = {n: first_text.get(("weather1_bodyUnit", c), "") for n, c in READINGS.items()}
             row = {name: find(r"[\d.]+", text) for name, text in texts.items()}
-            moves = [
-                div.nth(0, "td").glued
-                for div in divs
-                if "table1" in div.classes and div.all("td") and "決まり手" in div.nth(0, "th").glued
-            ]
+            blocks = [div for div in divs if "table1" in div.classes and div.all("td")]
+            moves = [b.nth(0, "td").glued for b in blocks if "決まり手" in b.nth(0, "th").glued]
             before_temp = texts["temp"].partition(row["temp"])[0] if row["temp"].strip(".") else ""
             yield row | {
                 "race_id": page["race_id"],
@@ -238,7 +236,8 @@ class Pages:
                 row = dict.fromkeys(ENTRY_COLUMNS, "") | pick(page, "race_id", "jcd")
                 row["date"] = re.sub("(....)(..)(..)", r"\1-\2-\3", page["hd"])
                 row["venue"] = venues.get(page["jcd"], page["jcd"])
-                for part in [{"waku": waku, "race_no": page["rno"]}, *by_lane[race, waku], *by_race[race]]:
+                row |= {"waku": waku, "race_no": page["rno"]}
+                for part in [*by_lane[race, waku], *by_race[race]]:
                     row |= part
                 rows.append(pick(row, *ENTRY_COLUMNS))
         return rows
@@ -287,7 +286,8 @@ class Pages:
         for page in sorted(self._of_kind("index"), key=lambda page: page["hd"]):
             seen = numbers[page["hd"][:6]]
             for href in self._hrefs(page):
-                for meeting in (re.findall(rf"resultlist\?.*?{named}", href) + re.findall(named, href))[:1]:
+                preferred = re.findall(rf"resultlist\?.*?{named}", href)
+                for meeting in (preferred + re.findall(named, href))[:1]:
                     seen.setdefault(meeting, len(seen) + 1)
         return [
             {"scan_month": f"{month[:4]}-{month[4:]}", "jcd": jcd, "hd": hd}
@@ -326,7 +326,7 @@ class Pages:
     @property
     def refetch_worklist(self):
         for race in self.race_worklist:
-            for kind, url in {"racelist": race["card_url"], "raceresult": race["result_url"]}.items():
+            for kind, url in (("racelist", race["card_url"]), ("raceresult", race["result_url"])):
                 attempts = self.attempts[url]
                 if not attempts:
                     reason = "never_fetched"
@@ -430,8 +430,9 @@ class Builds:
 
     @property
     def build_restart(self):
+        landed = {url for url, page in self.pages.current.items() if page["race_id"]}
         for race in self.pages.race_worklist:
-            card, result = (race[url] in self.pages.current for url in ("card_url", "result_url"))
+            card, result = (race[url] in landed for url in ("card_url", "result_url"))
             yield pick(race, "race_id", "file_month", "batch_no") | {
                 "run_no": min(race["batch_no"], 2),
                 "pages": [["none", "result_only"], ["card_only", "both"]][card][result],

@@ -1,4 +1,4 @@
-"""A plain element tree on the standard library's tokenizer, to check the fast outline against."""
+"""A plain element tree on the standard library's tokenizer, to check the selectors against."""
 
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -47,8 +47,10 @@ class _Builder(HTMLParser):
     def __init__(self):
         super().__init__()
         self.path = [Node()]
+        self.in_text = False
 
     def handle_startendtag(self, tag, attrs):
+        self.in_text = False
         self.path[-1].children.append(Node(tag, {name: value or "" for name, value in attrs}))
 
     def handle_starttag(self, tag, attrs):
@@ -57,12 +59,21 @@ class _Builder(HTMLParser):
             self.path.append(self.path[-1].children[-1])
 
     def handle_endtag(self, tag):
+        self.in_text = False
         depths = [depth for depth, node in enumerate(self.path) if node.tag == tag]
         if depths:
             del self.path[depths[-1] :]
 
+    def handle_comment(self, data):
+        self.in_text = False
+
+    handle_decl = handle_pi = handle_comment
+
     def handle_data(self, data):
-        self.path[-1].children.append(data)
+        """The tokenizer hands over a text in several parts if it holds a bare "<"."""
+        children = self.path[-1].children
+        children.append(children.pop() + data if self.in_text else data)
+        self.in_text = True
 
 
 def parse(html: str) -> Node:

@@ -15,7 +15,8 @@ QUANTILE_ACCURACY = 2_000
 
 
 def _paid(combinations: DataFrame) -> DataFrame:
-    return combinations.where(F.col("amount").isNotNull()).withColumn("jcd", keys.venue_of("race_id"))
+    paid = combinations.where(F.col("amount").isNotNull())
+    return paid.withColumn("jcd", keys.venue_of("race_id"))
 
 
 def flat_bet_returns(combinations: DataFrame) -> DataFrame:
@@ -27,9 +28,8 @@ def flat_bet_returns(combinations: DataFrame) -> DataFrame:
         .agg(F.min_by("amount", "seq").alias("amount"))
     )
     # Each race and bet type is marked on exactly one of its rows, so the marks count races.
-    marked = wins.withColumn(
-        "marks_race", F.row_number().over(Window.partitionBy("race_id", "bet_type").orderBy("combo")) == 1
-    )
+    in_race = Window.partitionBy("race_id", "bet_type").orderBy("combo")
+    marked = wins.withColumn("marks_race", F.row_number().over(in_race) == 1)
     races = F.sum("marks").over(Window.partitionBy("jcd", "bet_type"))
     return (
         marked.groupBy("jcd", "bet_type", "combo")

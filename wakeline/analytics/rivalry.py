@@ -2,7 +2,7 @@
 
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions import keys
@@ -50,8 +50,8 @@ def racer_strength(pairs: DataFrame, iterations: int = STRENGTH_ITERATIONS) -> D
     strengths = table.save(_update(pairs.withColumns({"a": F.lit(1.0), "b": F.lit(1.0)})))
     for _ in range(iterations - 1):
         known = strengths.select("reg_no", "strength")
-        rated = pairs.join(known.toDF("reg_a", "a"), "reg_a").join(known.toDF("reg_b", "b"), "reg_b")
-        strengths = table.save(_update(rated))
+        of_a, of_b = known.toDF("reg_a", "a"), known.toDF("reg_b", "b")
+        strengths = table.save(_update(pairs.join(of_a, "reg_a").join(of_b, "reg_b")))
     return strengths
 
 

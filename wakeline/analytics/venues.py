@@ -17,7 +17,8 @@ def equipment_rates(typed: DataFrame) -> DataFrame:
     uses = typed.select(
         "*", F.year("date").alias("race_year"), F.explode(units).alias("kind", "unit_no")
     )
-    best_first = Window.partitionBy(*fleet).orderBy(F.desc("top2_rate"), F.desc("starts"), "unit_no")
+    order = [F.desc("top2_rate"), F.desc("starts"), "unit_no"]
+    best_first = Window.partitionBy(*fleet).orderBy(*order)
     return (
         tally(uses, *fleet, "unit_no")
         .where(F.col("unit_no").isNotNull() & (F.col("starts") > 0))

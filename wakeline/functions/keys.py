@@ -9,8 +9,16 @@ from pyspark.sql import functions as F
 
 BATCH_SIZE = 50
 
+# A pattern for exactly the real dates as yyyyMMdd, so that one match can check a whole key.
+_DAY_OF_ANY_YEAR = "(?!0229|0230|0[2469]31|1131)(?:0[1-9]|1[0-2])(?:0[1-9]|[12][0-9]|3[01])"
+_MULTIPLE_OF_4 = "(?:0[48]|[2468][048]|[13579][26])"
+_LEAP_YEAR = f"(?:[0-9]{{2}}{_MULTIPLE_OF_4}|{_MULTIPLE_OF_4}00)"
+REAL_DAY = f"(?:(?!0000)[0-9]{{4}}{_DAY_OF_ANY_YEAR}|{_LEAP_YEAR}0229)"
 
-def race_id(jcd: Column | str = "jcd", hd: Column | str = "hd", rno: Column | str = "rno") -> Column:
+
+def race_id(
+    jcd: Column | str = "jcd", hd: Column | str = "hd", rno: Column | str = "rno"
+) -> Column:
     """The race number is padded to two digits, and never cut if it is longer."""
     number = F.col(rno) if isinstance(rno, str) else rno
     return F.concat(hd, jcd, F.when(number < 10, "0").otherwise(""), number.cast("string"))

@@ -1,20 +1,16 @@
 """Match the start and end tags of pages, the one step that needs a stack and so Python.
 
-The result is an outline: a page's text nodes and its wanted elements in document order, each
-element knowing which elements and text nodes lie inside it. Nothing here knows about races;
-`outline.Outline` queries the result with Spark expressions.
+Markup rules: names ignore case; comments, `script` and `style` hold neither elements nor text;
+void and self-closed elements are empty; no end tag is implied; an end tag closes everything up
+to its nearest open match, or is ignored; the end of the page closes the rest.
 
-Markup rules: names ignore case; comments, `script` and `style` hold neither elements nor
-text; void and self-closed elements are empty; no end tag is implied; an end tag closes
-everything up to its nearest open match, or is ignored; the end of the page closes the rest.
-
-Pages come from a few templates. A batch is therefore cut into segments (a tag and the text
-after it), and each distinct segment and each distinct sequence of tags is read only once.
+Pages come from a few templates. They are therefore cut into segments (a tag and the text after
+it), and each distinct segment and each distinct sequence of tags is read only once.
 """
 
 import re
-import sys
-from collections import Counter
+from collections import defaultdict
+from collections.abc import Hashable, Sequence
 from functools import cache
 from html import unescape
 from itertools import pairwise
@@ -22,80 +18,82 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
-
-# Tasks carry this module with them, so executors need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# `classes` has one space around each token; `link` is an image's src or else the href. `no` and
-# `text_no` count from 1, and `inner` is the number of elements inside.
-OUTLINE_TYPE = """struct<
-    elements: array<struct<tag: string, classes: string, link: string, no: int, inner: int,
-                           text_no: int, text_count: int, closed: boolean>>,
-    texts: array<string>,
-    faults: array<struct<text_no: int, message: string>>>"""
+# Stands in for bytes and character references that cannot be decoded.
+UNREADABLE = "\N{REPLACEMENT CHARACTER}"
 
-_SEGMENT_TYPE = pa.struct(
-    {"code": pa.int32(), **dict.fromkeys(("tag", "classes", "link", "text", "fault"), pa.string())}
-)
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
-_IN_TAG = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+"""
-_IN_PLAIN_TAG = r"""(?:[^<>=]++|=\s*+(?:"[^<"]*+"|'[^<']*+'|(?!["'])))*+"""
-# Every place where "<" does not simply start the next tag.
-_IRREGULAR = re.compile(
-    rf"""<(?!/[^<>]*+>|(?!(?:script|style)[\s/>])[a-z]++(?:>|{_IN_PLAIN_TAG}>))(?:
-        (?P<raw>script|style)(?=[\s/>]){_IN_TAG}(?<!/)>.*?(?:</(?P=raw)\s*>|\Z)
-      | !--.*?(?:-->|\Z)
-      | [!?/][^>]*+>?
-      | (?P<tag>[a-z]{_IN_TAG}>)
-      | [a-z].*
-      | (?P<bare>))""".encode(),
-    re.DOTALL | re.IGNORECASE | re.VERBOSE,
+# Stretches in which a further "<" starts no tag. They are fenced in with a byte that UTF-8 lacks.
+_FENCE = b"\xff"
+_IN_TAG = r"""(?:[^>=]|=\s*(?:"[^"]*"|'[^']*'|[^\s"'>]))*"""
+_OPAQUE = "(?is)" + "|".join(
+    [
+        r"<!--.*?(?:-->|\z)",
+        rf"<(?:script|style)(?:\s{_IN_TAG})?/>",
+        r"<script[\s/>].*?(?:</script\s*>|\z)",
+        r"<style[\s/>].*?(?:</style\s*>|\z)",
+        r"<[!?/][^<>]*<[^>]*>?",
+        rf"""<[a-z]{_IN_TAG}(?:<|=\s*(?:<|"[^"]*<[^"]*"|'[^']*<[^']*')){_IN_TAG}>""",
+    ]
+)
+_SEGMENT = re.compile(
+    r"""(?: <!--.* | <(?:script|style)[\s/>].*
+          | </(?P<closes>[^\s/>]*+) [^>]*+ >
+          | <(?P<opens>[a-z][^\s/>=]*+)
+             (?P<attributes>(?:[^>=]++ | =\s*+(?:"[^"]*+"? | '[^']*+'?)?)*+) >
+          | <[!?] [^>]*+ >
+          | <[a-z/!?] .*
+        )? (?P<text>.*)""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
-_SEGMENT = re.compile(rf"(?:/([^\s/>]*)[^>]*|([^\s/>=]+)({_IN_TAG}))>(.*)", re.DOTALL | re.ASCII)
+_FOLLOWS_BRACKET = np.array([bool(re.match(b"[A-Za-z/!?]", bytes([byte]))) for byte in range(256)])
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
-# In an attribute, "&copy=1" is a query parameter and not an entity.
-_ATTRIBUTE_ENTITY = re.compile(r"&(?:#\w+;?|\w+;)", re.ASCII)
-
-
-def _make_regular(found: re.Match) -> bytes:
-    """Escape a "<" that is only text; reduce inert markup to an end tag that closes nothing."""
-    if found["tag"]:
-        return b"<" + found["tag"].replace(b"<", b"&lt;")
-    return b"</>" if found["bare"] is None else b"&lt;"
-
-
-def _read_segment(raw: bytes, wanted: frozenset[str], codes: dict[str, int]) -> dict:
-    """Describe a segment. `code` is +n if it opens tag name n, -n if it closes it, else 0."""
-    end_name, start_name, rest, text = _SEGMENT.match(raw.decode(errors="replace")).groups("")
-    name = (start_name or end_name).lower()
-    code = codes.setdefault(name, len(codes) + 1)
-    segment = {"code": -code}
-    if start_name:
-        empty = name in _VOID or _ATTRIBUTE.sub(" ", rest).endswith("/")
-        segment["code"] = 0 if empty else code
-        attributes = {
-            key.lower(): _ATTRIBUTE_ENTITY.sub(lambda entity: unescape(entity[0]), "".join(value))
-            for key, *value in _ATTRIBUTE.findall(rest)
-        }
-        if name in wanted or any(f"{name}[{key}]" in wanted for key in attributes):
-            segment["tag"] = name
-            if tokens := attributes.get("class", "").split():
-                segment["classes"] = f" {' '.join(tokens)} "
-            segment["link"] = attributes.get("src" if name == "img" else "href")
+# In an attribute, "&copy=1" is a query parameter and not a character reference.
+_ATTRIBUTE_REFERENCE = re.compile(r"&(?:#\w+;?|\w+;)", re.ASCII)
+
+
+def _decode_references(text: str) -> str:
     try:
-        raw.decode()
-        segment["text"] = unescape(text).strip() or None
-    except ValueError as error:
-        segment["fault"] = f"{type(error).__name__}: {error}"
-    return segment
+        return unescape(text)
+    except ValueError:
+        return UNREADABLE
+
 
+def _read_attributes(text: str) -> dict[str, str]:
+    return {
+        name.lower(): _ATTRIBUTE_REFERENCE.sub(lambda m: _decode_references(m[0]), "".join(value))
+        for name, *value in _ATTRIBUTE.findall(text)
+    }
 
-def _closing_positions(tag_codes: bytes) -> np.ndarray:
-    """For each tag of a page, the position at which its element ends."""
+
+def _is_empty(tag: str, attributes: str) -> bool:
+    """A final slash closes the tag, unless it belongs to a value without quotes."""
+    return tag in _VOID or (attributes[-1:] == "/" and _ATTRIBUTE.sub(" ", attributes)[-1] == "/")
+
+
+def _cut(html: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The segments of all pages in order, and the offsets of the pages among them."""
+    html = pc.replace_substring(html.cast(pa.large_binary()), _FENCE, UNREADABLE)
+    html = pc.replace_substring_regex(html, _OPAQUE, _FENCE + rb"\0" + _FENCE)
+    # An end tag that closes nothing gives every page a first segment, which stands for the page.
+    html = pc.binary_replace_slice(html.fill_null(b""), 0, 0, "</>")
+    page_starts = np.frombuffer(html.buffers()[1], np.int64, len(html) + 1)
+    data = np.frombuffer(html.buffers()[2], np.uint8, page_starts[-1])
+
+    marks = np.flatnonzero((data == ord("<")) | (data == ord(_FENCE)))
+    is_fence = data[marks] == ord(_FENCE)
+    is_tag = _FOLLOWS_BRACKET.take(data.take(marks + 1, mode="clip"))
+    cuts = np.append(marks[is_fence | (is_tag & ~np.logical_xor.accumulate(is_fence))], len(data))
+    buffers = [None, pa.py_buffer(cuts), html.buffers()[2]]
+    segments = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
+    return segments.dictionary_encode(), np.searchsorted(cuts, page_starts)
+
+
+def _match_tags(tag_codes: bytes) -> np.ndarray:
+    """Where each element of a page ends. Code +n opens tag name n, -n closes it, 0 does neither."""
     codes = np.frombuffer(tag_codes, np.int32).tolist()
-    ends, stack, open_count = list(range(len(codes))), [], Counter()
+    ends, stack, open_count = [len(codes), *range(1, len(codes))], [], defaultdict(int)
     for position, code in enumerate(codes):
         if code > 0:
             stack.append(position)
@@ -110,50 +108,76 @@ def _closing_positions(tag_codes: bytes) -> np.ndarray:
     return np.array(ends)
 
 
-def outline_pages(pages: pa.Array, wanted: frozenset[str]) -> pa.Array:
-    """Outline a batch of pages. A null page is empty; unreadable text becomes a fault."""
-    regular = [
-        b"/>" + _IRREGULAR.sub(_make_regular, page.as_py() or b"")
-        for page in pages.cast(pa.large_binary())
-    ]
-    split = pc.split_pattern(pa.array(regular, pa.large_binary()), "<")
-    coded = split.flatten().dictionary_encode()
-    names: dict[str, int] = {}
-    distinct = [_read_segment(raw, wanted, names) for raw in coded.dictionary.to_pylist()]
-    segments = pa.array(distinct, _SEGMENT_TYPE)
-    which, bounds = coded.indices.to_numpy(), split.offsets.to_numpy()
-
-    def locate(field: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The positions with this field, their pages, and how many precede each position."""
-        present = segments.field(field).is_valid().to_numpy(zero_copy_only=False)[which]
-        before = np.insert(np.cumsum(present, dtype=np.int32), 0, 0)
-        page_nos = np.repeat(np.arange(len(pages)), np.diff(before[bounds]))
-        return np.flatnonzero(present), page_nos, before
-
-    def per_page(before: np.ndarray, **fields) -> pa.Array:
-        items = pa.StructArray.from_arrays(list(fields.values()), list(fields))
-        return pa.ListArray.from_arrays(before[bounds], items)
-
-    at, _, texts_before = locate("text")
-    texts = pa.ListArray.from_arrays(texts_before[bounds], segments.field("text").take(which[at]))
-
-    at, page_nos, before = locate("fault")
-    faults = per_page(
-        before,
-        text_no=texts_before[at] - texts_before[bounds[page_nos]] + 1,
-        message=segments.field("fault").take(which[at]),
-    )
-
-    at, page_nos, before = locate("tag")
-    codes, closing = segments.field("code").to_numpy()[which], cache(_closing_positions)
-    ends = np.concatenate([a + closing(codes[a:b].tobytes()) for a, b in pairwise(bounds)])[at]
-    elements = per_page(
-        before,
-        **{field: segments.field(field).take(which[at]) for field in ("tag", "classes", "link")},
-        no=before[at] - before[bounds[page_nos]] + 1,
-        inner=np.maximum(before[ends] - before[at] - 1, 0),
-        text_no=texts_before[at] - texts_before[bounds[page_nos]] + 1,
-        text_count=texts_before[ends] - texts_before[at],
-        closed=ends < bounds[page_nos + 1],
-    )
-    return pa.StructArray.from_arrays([elements, texts, faults], ["elements", "texts", "faults"])
+class Templates:
+    """Remembers the segments, attributes and sequences of tags that earlier pages had."""
+
+    def __init__(self):
+        numbers = {"": 0}
+
+        def read_segment(raw: bytes) -> tuple[int, str, str, str]:
+            """A segment's tag code, the tag that it opens, that tag's attributes, and its text."""
+            decoded = raw.removeprefix(_FENCE).decode(errors="replace")
+            closes, opens, attributes, text = _SEGMENT.match(decoded).groups("")
+            tag = (opens or closes).lower()
+            number = numbers.setdefault(tag, len(numbers))
+            code = -number if closes else 0 if _is_empty(tag, attributes) else number
+            return code, opens and tag, attributes, _decode_references(text).strip()
+
+        self.segment = cache(read_segment)
+        self.attributes = cache(_read_attributes)
+        self.ends = cache(_match_tags)
+
+
+class Pages:
+    """A batch of pages as one sequence of segments. Any bytes can be read; null is an empty page.
+
+    An element is the position of its start tag and reaches up to `ends[element]`. `roots` are the
+    pages themselves, and `nowhere` is an empty element that stands in for a missing one.
+    Selectors keep the elements they have found in `selected`.
+    """
+
+    def __init__(self, html: pa.Array, templates: Templates):
+        segments, offsets = _cut(pa.concat_arrays([html, pa.nulls(1, html.type)]))
+        distinct = map(templates.segment, segments.dictionary.to_numpy(zero_copy_only=False))
+        codes, tags, self._attributes, texts = zip(*distinct)
+        self._templates = templates
+        self._tags, self._texts = np.array(tags, object), pa.array(texts, pa.string())
+        self._segment_at = segments.indices.to_numpy().astype(np.intp)
+
+        code_at = np.array(codes, np.int32)[self._segment_at]
+        self.roots, self.nowhere = offsets[:-2], offsets[-2]
+        self.ends = np.repeat(offsets[:-1], np.diff(offsets)) + np.concatenate(
+            [templates.ends(code_at[start:stop].tobytes()) for start, stop in pairwise(offsets)]
+        )
+        self.text_nodes = self._positions(np.flatnonzero(pc.binary_length(self._texts)))
+        self.selected: dict[Hashable, np.ndarray] = {}
+
+    def find(self, tag: str, attribute: str | None = None, pattern: str = "") -> np.ndarray:
+        """The elements of this name; given an attribute, those in which it matches `pattern`."""
+        if attribute is None:
+            return self._positions(self._opening(tag))
+        matches = re.compile(pattern).search
+        values = self._values(tag, attribute).items()
+        return self._positions([segment for segment, value in values if matches(value)])
+
+    def attribute(self, elements: np.ndarray, tag: str, name: str) -> pa.Array:
+        values, segments = self._values(tag, name), self._segment_at[elements].tolist()
+        return pa.array([values.get(segment, "") for segment in segments], pa.string())
+
+    def texts(self, nodes: np.ndarray) -> pa.Array:
+        return self._texts.take(self._segment_at[nodes])
+
+    def _opening(self, tag: str) -> list[int]:
+        return np.flatnonzero(self._tags == tag).tolist()
+
+    def _values(self, tag: str, name: str) -> dict[int, str]:
+        return {
+            segment: attributes[name]
+            for segment in self._opening(tag)
+            if name in (attributes := self._templates.attributes(self._attributes[segment]))
+        }
+
+    def _positions(self, segments: Sequence[int]) -> np.ndarray:
+        chosen = np.zeros(len(self._tags), bool)
+        chosen[segments] = True
+        return np.flatnonzero(chosen.take(self._segment_at))

@@ -19,11 +19,6 @@ def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86400).cast("int"))
 
 
-def utc_month(instant: Column | str) -> Column:
-    """The month as yyyy-MM."""
-    return F.substring(utc_date(instant).cast("string"), 1, 7)
-
-
 def _micros_between(start: Column | str, end: Column | str) -> Column:
     return F.unix_micros(end) - F.unix_micros(start)
 

@@ -5,13 +5,15 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wakeline.functions.keys import REAL_DAY, day_of, number_of, venue_of
+
 SITE = "https://www.sixlane.example"
 RACE_PATH = "/owpc/pc/race/"
 
 INDEX, RESULT_LIST, CARD, RESULT, OTHER = "index", "resultlist", "racelist", "raceresult", "other"
 
 _NUMBER = "[1-9][0-9]{0,8}"
-_DAY = "hd=(?!0000)[0-9]{8}"
+_DAY = f"hd={REAL_DAY}"
 _MEETING = f"jcd=[0-9]{{2}}&{_DAY}"
 _QUERIES = {
     INDEX: _DAY,
@@ -29,18 +31,15 @@ def index_url(hd: Column | str, site: str = SITE) -> Column:
     return F.concat(F.lit(f"{page_prefix(INDEX, site)}hd="), hd)
 
 
-def result_list_url(jcd: Column | str, hd: Column | str, site: str = SITE) -> Column:
-    return F.concat(F.lit(f"{page_prefix(RESULT_LIST, site)}jcd="), jcd, F.lit("&hd="), hd)
-
-
 def race_url(kind: str, site: str = SITE) -> Column:
-    """The card or result url for the columns `rno`, `jcd` and `hd`."""
+    """The card or result url of the column `race_id`."""
+    rno, jcd, hd = (part("race_id") for part in (number_of, venue_of, day_of))
     start = F.lit(f"{page_prefix(kind, site)}rno=")
-    return F.concat(start, F.col("rno").cast("string"), F.lit("&jcd="), "jcd", F.lit("&hd="), "hd")
+    return F.concat(start, rno.cast("string"), F.lit("&jcd="), jcd, F.lit("&hd="), hd)
 
 
-def has_page_form(url: Column, site: str = SITE) -> Column:
-    """Whether the whole url is that of one of the four kinds, apart from its day being real."""
+def is_page_url(url: Column, site: str = SITE) -> Column:
+    """Whether the whole url is that of one of the four kinds."""
     forms = "|".join(rf"{kind}\?{query}" for kind, query in _QUERIES.items())
     return url.rlike(rf"^{re.escape(site + RACE_PATH)}(?:{forms})\z")
 
@@ -50,5 +49,6 @@ def page_name(url: Column) -> Column:
 
 
 def parameter(url: Column, name: str) -> Column:
-    """The value of a query parameter, or null if the url has none of that name."""
-    return F.nullif(F.regexp_extract(url, f"[?&]{name}=([^&#]*)", 1), F.lit(""))
+    """The value of a query parameter of a page url, or null if it has none of that name."""
+    value = F.substring_index(F.substring_index(url, f"{name}=", -1), "&", 1)
+    return F.when(url.contains(f"{name}="), value)

@@ -1,4 +1,4 @@
-"""The input tables of one data folder."""
+"""The input tables of one data folder, and the views of them that many jobs start from."""
 
 from dataclasses import dataclass, replace
 from functools import cached_property
@@ -6,8 +6,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.functions.urls import SITE
+from wakeline.operators import payouts, repair, typed
 from wakeline.operators.pages import with_route
-from wakeline.schemas import INPUT_TABLES
+from wakeline.schemas import ENTRY_COLUMNS, INPUT_TABLES
 from wakeline.sources.files import Folder
 from wakeline.sources.tables import literal_rows
 
@@ -56,8 +57,11 @@ class Inputs:
         """The same inputs as if these tables were absent."""
         return replace(self, ignored=(*self.ignored, *names))
 
+    def path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
+
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.schema(INPUT_TABLES[name]).parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(INPUT_TABLES[name]).parquet(self.path(name))
 
     def _table_or(self, name: str, default=()) -> DataFrame:
         folder = Folder(self.spark, self.folder)
@@ -78,6 +82,19 @@ class Inputs:
     def archive(self) -> DataFrame:
         return self._table_or("entry_archive")
 
+    @cached_property
+    def clean_entries(self) -> DataFrame:
+        """The archive's current row of each race and lane, repaired."""
+        return repair.current_rows(self.archive).select("file_month", *ENTRY_COLUMNS)
+
+    @cached_property
+    def typed_entries(self) -> DataFrame:
+        return typed.typed_entries(self.clean_entries)
+
+    @cached_property
+    def winning_combinations(self) -> DataFrame:
+        return payouts.winning_combinations(repair.first_lanes(self.archive))
+
     @cached_property
     def saves(self) -> DataFrame:
         return self._table_or("checkpoint_saves")

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from wakeline.analytics.betting import STAKE
 from wakeline.models.features import FINISH_RECORDS, with_track_records
-from wakeline.models.finish_order import PlaceModel, as_races, holder_of, lane_chances
+from wakeline.models.finish_order import PlaceModel, as_races, duels, holder_of, lane_chances
 from wakeline.sources.scratch import materialize
-from wakeline.sources.tables import literal_rows
+from wakeline.sources.tables import cached, literal_rows
 
 # The columns of the typed entries that models learn from or are judged by.
 MODEL_COLUMNS = [
@@ -54,7 +54,9 @@ def win_report(training: DataFrame, scored: DataFrame, model: PlaceModel) -> Dat
     )
 
 
-def trifecta_report(training: DataFrame, scored: DataFrame, picks: DataFrame, count: int) -> DataFrame:
+def trifecta_report(
+    training: DataFrame, scored: DataFrame, picks: DataFrame, count: int
+) -> DataFrame:
     """The hit rate of `picks`, and that of always picking the commonest training orders."""
 
     def outcomes(races: DataFrame) -> DataFrame:
@@ -76,19 +78,23 @@ def trifecta_report(training: DataFrame, scored: DataFrame, picks: DataFrame, co
 
 
 def walk_forward(races: DataFrame, first_scored_day: date) -> DataFrame:
-    """Back each race's favourite, by a model retrained before every quarter."""
+    """Back each race's favourite, by a model retrained before every quarter.
+
+    There are four models a year, so their weights can be collected and broadcast.
+    """
     spark = races.sparkSession
     races = races.withColumn("quarter_start", F.trunc("date", "quarter").cast("string"))
     has_winner = holder_of(1).isNotNull()
     learnable = dict(races.groupBy("quarter_start").agg(F.count_if(has_winner)).collect())
+    contests = duels(races)
 
     def train_before(start: str) -> tuple[str, int, list[float]]:
-        training, _ = split_at(races, date.fromisoformat(start))
+        training, _ = split_at(contests, date.fromisoformat(start))
         count = sum(races for quarter, races in learnable.items() if quarter < start)
-        return start, count, PlaceModel.fit(training).weights
+        return start, count, PlaceModel.fit_duels(training).weights
 
     quarters = [start for start in learnable if start >= first_scored_day.isoformat()]
-    with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
+    with cached(contests), ThreadPoolExecutor(CONCURRENT_FITS) as pool:
         fitted = list(pool.map(inheritable_thread_target(spark)(train_before), quarters))
     models = literal_rows(
         spark, fitted, "quarter_start string, train_races bigint, weights array<double>"

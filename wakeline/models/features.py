@@ -4,6 +4,7 @@ Earlier results enter as track records: the mean of some measure over a racer's,
 venue's earlier starts, shrunk toward zero while there are few of them.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -50,11 +51,11 @@ class TrackRecord:
             )
         )
 
-    def _means(self, total) -> list[Column]:
-        return [
-            (total(f"{name}_sum").cast("double") / (total(f"{name}_count") + self.prior)).alias(name)
-            for name in self.measures
-        ]
+    def _means(self, total: Callable[[str], Column]) -> list[Column]:
+        def mean(name: str) -> Column:
+            return total(f"{name}_sum").cast("double") / (total(f"{name}_count") + self.prior)
+
+        return [mean(name).alias(name) for name in self.measures]
 
 
 def _with_season(entries: DataFrame) -> DataFrame:

@@ -4,10 +4,11 @@ Each lane has a linear score, and a place goes to one of the lanes still left wi
 proportion to exp(score). Under that model, which of two lanes took a place that one of them took
 is a logistic regression on the difference of their features, so MLlib can fit it.
 
-A race is one row holding its six `lanes`; neither fitting nor scoring shuffles.
+A race is one row holding its six `lanes`, so its duels and its chances need no shuffle.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 from itertools import permutations
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -17,7 +18,8 @@ from pyspark.sql import functions as F
 
 from wakeline.functions import keys
 from wakeline.models.features import FINISH_FEATURES, feature_array
-from wakeline.sources.tables import literal_rows
+from wakeline.operators.ordering import top_per_key
+from wakeline.sources.tables import cached, literal_rows
 
 # The weight of the L2 penalty in training rows, so that it fades as the data grows.
 PENALTY_ROWS = 30
@@ -42,19 +44,18 @@ def holder_of(place: int) -> Column:
     return F.when(F.size(holders) == 1, holders[0])
 
 
-def _duels(races: DataFrame, place: int) -> DataFrame:
+def duels(races: DataFrame, place: int = 1) -> DataFrame:
     """The holder of a place against each lane behind it, seen from the inner of the two."""
-    holder, rival = F.col("holder"), F.col("rival")
-    behind = F.filter("lanes", lambda lane: lane["rank"].isNull() | (lane["rank"] > place))
-    side = F.signum(rival["waku"] - holder["waku"])
+    gaps = (
+        f"(get(holder.features, {index}) - get(rival.features, {index})) * side"
+        for index in range(len(FINISH_FEATURES))
+    )
     return (
-        races.withColumn("holder", holder_of(place))
-        .where(holder.isNotNull())
-        .select(holder, F.explode(behind).alias("rival"))
-        .select(
-            ((side + 1) / 2).alias("label"),
-            F.zip_with("holder.features", "rival.features", lambda a, b: (a - b) * side).alias("gap"),
-        )
+        races.select("date", "lanes", holder_of(place).alias("holder"))
+        .select("date", "holder", F.explode("lanes").alias("rival"))
+        .withColumn("side", F.signum(F.col("rival.waku") - F.col("holder.waku")))
+        .where(F.col("side").isNotNull() & (F.coalesce("rival.rank", F.lit(7)) > place))
+        .selectExpr("date", "(side + 1) / 2 AS label", f"array({', '.join(gaps)}) AS gap")
     )
 
 
@@ -66,14 +67,19 @@ class PlaceModel:
 
     @classmethod
     def fit(cls, races: DataFrame, places: tuple[int, ...] = (1,)) -> "PlaceModel":
+        contests = reduce(lambda a, b: a.union(b), (duels(races, place) for place in places))
+        with cached(contests):
+            return cls.fit_duels(contests)
+
+    @classmethod
+    def fit_duels(cls, contests: DataFrame) -> "PlaceModel":
         # One duel of equals won and one lost: without any races, all lanes come out even.
         even = [(label, [0.0] * len(FINISH_FEATURES)) for label in (0.0, 1.0)]
-        duels = literal_rows(races.sparkSession, even, "label double, gap array<double>")
-        for place in places:
-            duels = duels.unionByName(_duels(races, place))
-        rows = races.count() * sum(6 - place for place in places) + len(even)
-        learner = LogisticRegression(fitIntercept=False, regParam=PENALTY_ROWS / rows, tol=1e-4)
-        return cls(learner.fit(duels.select("label", array_to_vector("gap").alias("features"))))
+        rows = literal_rows(contests.sparkSession, even, "label double, gap array<double>")
+        rows = rows.union(contests.select("label", "gap"))
+        penalty = PENALTY_ROWS / rows.count()
+        learner = LogisticRegression(fitIntercept=False, regParam=penalty, tol=1e-4)
+        return cls(learner.fit(rows.select("label", array_to_vector("gap").alias("features"))))
 
     @classmethod
     def load(cls, path: str) -> "PlaceModel":
@@ -116,18 +122,15 @@ def win_chances(races: DataFrame, model: PlaceModel) -> DataFrame:
 
 def likeliest_orders(races: DataFrame, win: PlaceModel, place: PlaceModel, count: int) -> DataFrame:
     """Each race's `count` likeliest orders of the first three, out of the 120 possible."""
-    orders = F.lit([f"{a}-{b}-{c}" for a, b, c in permutations(range(1, 7), 3)])
-
-    def forecast(order: Column) -> Column:
-        lanes = [F.substring(order, position, 1).cast("int") for position in (1, 3, 5)]
-        first, second, third = (F.element_at("to_place", lane) for lane in lanes)
-        chance = F.element_at("to_win", lanes[0]) * second / (1 - first) * third / (1 - first - second)
-        return F.struct(chance.alias("probability"), order.alias("combo"))
-
-    ranked = F.sort_array(F.transform(orders, forecast), asc=False)
-    chances = F.struct(win.chances().alias("to_win"), place.chances().alias("to_place"))
-    return (
-        races.select("race_id", F.inline(F.array(chances)))
-        .select("race_id", F.posexplode(F.slice(ranked, 1, count)).alias("position", "pick"))
-        .select("race_id", (F.col("position") + 1).alias("pick_no"), "pick.combo", "pick.probability")
+    orders = ", ".join(f"struct{order}" for order in permutations(range(1, 7), 3))
+    podium = ["first", "second", "third"]
+    first, second, third = (F.element_at("to_place", F.col(lane)) for lane in podium)
+    wins = F.element_at("to_win", F.col("first"))
+    forecasts = (
+        races.select("race_id", win.chances().alias("to_win"), place.chances().alias("to_place"))
+        .select("*", F.inline(F.expr(f"array({orders})")).alias(*podium))
+        .withColumn("probability", wins * second / (1 - first) * third / (1 - first - second))
     )
+    best = top_per_key(forecasts, ["race_id"], [F.desc("probability"), *podium], count, "pick_no")
+    combo = F.concat_ws("-", *podium).alias("combo")
+    return best.select("race_id", "pick_no", combo, "probability")

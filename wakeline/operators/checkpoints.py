@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from wakeline.functions import keys
 from wakeline.functions.times import local_time_text
 from wakeline.operators.ordering import latest_per_key, running_totals
+from wakeline.sources.scratch import materialize
 
 OWNER = ["collector_id", "file_month"]
 # Any readable save outranks every unreadable one.
@@ -19,7 +20,7 @@ SAVE_VERSION = ("readable", "written_at", "save_id")
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _DOCUMENT = "done_items variant, all_races variant, saved_at string"
-_ITEM = r'^\["[0-9]{2}","[0-9]{8}","[0-9]{1,9}"\]\z'
+_ITEM = r"^[0-9]{2},[0-9]{8},[0-9]{1,9}\z"
 
 
 def is_readable() -> Column:
@@ -38,12 +39,16 @@ def is_readable() -> Column:
 def _race_ids(field: str) -> Column:
     """A list of the document as race ids, with null for each malformed item."""
 
-    def race_id(item: Column) -> Column:
-        jcd, hd, rno = (F.split_part(item, F.lit('"'), F.lit(part)) for part in (2, 4, 6))
-        return F.when(item.rlike(_ITEM), keys.race_id(jcd, hd, rno.cast("int")))
+    def strings(item: Column) -> Column:
+        return F.when(F.schema_of_variant(item) == "ARRAY<STRING>", item.try_cast("array<string>"))
+
+    def race_id(parts: Column) -> Column:
+        sound = (F.size(parts) == 3) & F.array_join(parts, ",", "null").rlike(_ITEM)
+        jcd, hd, rno = (F.get(parts, index) for index in range(3))
+        return F.when(sound, keys.race_id(jcd, hd, rno.try_cast("int")))
 
     items = F.col(f"document.{field}").try_cast("array<variant>")
-    return F.coalesce(F.transform(F.transform(items, lambda i: F.to_json(i)), race_id), F.array())
+    return F.coalesce(F.transform(F.transform(items, strings), race_id), F.array())
 
 
 def current_saves(saves: DataFrame) -> DataFrame:
@@ -94,9 +99,8 @@ def checkpoint_report(saves: DataFrame) -> DataFrame:
 
 def _merged_races(current: DataFrame) -> DataFrame:
     """One row per month and race, placed at its first mention; a listing outranks a done mark."""
-    mentions = current.withColumn("listed_count", F.size("listed")).select(
-        *OWNER, "listed_count", F.posexplode(F.concat("listed", "done")).alias("position", "race_id")
-    )
+    each_race = F.posexplode(F.concat("listed", "done")).alias("position", "race_id")
+    mentions = current.withColumn("listed_count", F.size("listed")).select("*", each_race)
     is_done_mark = F.col("position") >= F.col("listed_count")
     return (
         mentions.groupBy("file_month", "race_id")
@@ -117,7 +121,7 @@ def race_states(current: DataFrame) -> DataFrame:
 def ledger(current: DataFrame) -> DataFrame:
     """`race_states` with the race's keys and its position on the month's merged list."""
     numbered = running_totals(
-        _merged_races(current),
+        materialize(_merged_races(current), "merged-races"),
         ["file_month"],
         F.col("collector_id"),
         ["position"],

@@ -33,7 +33,8 @@ def decode_responses(responses: DataFrame) -> DataFrame:
     """
     as_utf8 = F.col("body").cast("string")
     is_utf8 = F.is_valid_utf8(as_utf8)
-    utf8 = F.struct(F.lit("utf-8").alias("encoding"), without_byte_order_mark(as_utf8).alias("html"))
+    html = without_byte_order_mark(as_utf8).alias("html")
+    utf8 = F.struct(F.lit("utf-8").alias("encoding"), html)
     legacy = _decode_legacy(F.when(~is_utf8, F.col("body")))
     return (
         responses.dropDuplicates(["response_id"])

@@ -4,10 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions import keys, urls
-from wakeline.functions.outline import Outline, outline
-from wakeline.operators import sections
 from wakeline.operators.ordering import bucket_of, running_totals
 from wakeline.operators.pages import PAGE_VERSION, current_copies, is_good_copy, with_hrefs
+from wakeline.operators.sections import RESULT_TABLES, Section, read_sections
 
 # How links name a meeting (a link to its result list is preferred) and a race.
 MEETING_LINK = r"(?d)jcd=(\d{2}).*?hd=(\d{8})"
@@ -45,7 +44,10 @@ def _race_numbers_in(hrefs: str) -> Column:
 
 
 def listing_pages(attempts: DataFrame, *kinds: str) -> DataFrame:
-    """The current day indexes and result lists, or one kind of them, with what they link to."""
+    """The current day indexes and result lists, or one kind of them, with what they link to.
+
+    These pages are few and are polled often, so their copies are reduced before they are read.
+    """
     pages = with_hrefs(current_copies(attempts, *(kinds or (urls.INDEX, urls.RESULT_LIST))))
     kind = F.col("kind")
     return pages.select(
@@ -112,7 +114,9 @@ def listed_races(listings: DataFrame) -> DataFrame:
 def race_worklist(listings: DataFrame, site: str = urls.SITE) -> DataFrame:
     """Each month's races in work order, with their batch and the urls of their two pages."""
     bucket = F.struct("meeting_no", bucket_of("rno"))
-    races = running_totals(listed_races(listings), ["file_month"], bucket, ["rno"], work_no=F.lit(1))
+    races = running_totals(
+        listed_races(listings), ["file_month"], bucket, ["rno"], work_no=F.lit(1)
+    )
     return races.select(
         "race_id",
         "file_month",
@@ -134,29 +138,30 @@ def refetch_worklist(races: DataFrame, attempts: DataFrame, site: str = urls.SIT
     ]
     wanted = races.select("race_id", F.inline(F.array(*pages)))
 
-    is_card, is_result = (
-        F.col("url").startswith(urls.page_prefix(kind, site)) for kind in (urls.CARD, urls.RESULT)
+    # By its name and not its route: a list may name race 0, whose urls have no route.
+    kind = urls.page_name(F.col("url"))
+    fetches = attempts.where(kind.isin(urls.CARD, urls.RESULT)).select(
+        "url", kind.alias("kind"), *PAGE_VERSION, "http_status", "html"
     )
-    attempts = attempts.where(is_card | is_result)
-    history = attempts.groupBy("url").agg(
-        F.count_distinct("page_id").alias("attempts"),
-        F.max(F.struct(*PAGE_VERSION, "http_status")).alias("last"),
+    tables = Section("tables", urls.RESULT, RESULT_TABLES.count())
+    history = (
+        read_sections(fetches.withColumn("good", is_good_copy()), tables)
+        .groupBy("url")
+        .agg(
+            F.count_distinct("page_id").alias("attempts"),
+            F.max(F.struct(*PAGE_VERSION, "http_status")).alias("last"),
+            F.max(F.when(F.col("good"), F.struct(*PAGE_VERSION, "tables"))).alias("copy"),
+        )
     )
-    # Of a card it only matters that it has landed, so its text stays out of the shuffle.
-    copy = F.struct(*PAGE_VERSION, F.when(is_result, F.col("html")).alias("html"))
-    landed = attempts.where(is_good_copy()).groupBy("url").agg(F.max(copy).alias("copy"))
-
-    no_tables = F.size(sections.result_tables(Outline("page"))) == 0
+    no_result = (F.col("kind") == urls.RESULT) & (F.col("copy.tables") == 0)
     reason = (
-        F.when(F.col("copy").isNotNull(), F.when(is_result & no_tables, "no_result"))
+        F.when(F.col("copy").isNotNull(), F.when(no_result, "no_result"))
         .when(F.col("last").isNull(), "never_fetched")
         .when(F.col("last.http_status") == 404, "not_found")
         .otherwise("failed")
     )
     return (
         wanted.join(history, "url", "left")
-        .join(landed, "url", "left")
-        .withColumn("page", outline("copy.html", "table"))
         .select(
             "url",
             "race_id",

@@ -2,13 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions import keys
-from wakeline.functions.outline import outline
+from wakeline.functions.text import or_null
+from wakeline.functions.urls import CARD, RESULT
 from wakeline.operators import sections
-from wakeline.operators.pages import page_pairs
+from wakeline.operators.pages import PAGE_VERSION, race_copies
+from wakeline.operators.typed import typed_entries
 from wakeline.schemas import (
     CARD_COLUMNS,
     CONDITION_COLUMNS,
@@ -26,41 +28,50 @@ def known_venues(venues: DataFrame) -> DataFrame:
     return F.broadcast(venues.where(F.col("jcd").rlike(r"^[0-9]{2}\z")))
 
 
-def assemble(pairs: DataFrame, venues: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """Six entry rows for each row of `page_pairs`, without a shuffle.
+def read_races(attempts: DataFrame) -> DataFrame:
+    """One row per race that has either page: what its current `card` and `result` say, or null.
 
-    Missing values are ''. The columns in `carry` are passed on, and `error` tells of the first
-    text in either page that could not be read.
+    This is a full outer join of current cards and current results, done in a single shuffle.
     """
-    outlined = pairs.select(
-        "race_id",
-        *carry,
-        outline("card.html", *sections.CARD_ELEMENTS).alias("card"),
-        outline("result.html", *sections.RESULT_ELEMENTS).alias("result"),
-    )
-    races = (
-        outlined.select(
+
+    def newest(kind: str) -> Column:
+        names = [section.name for section in sections.ENTRY_SECTIONS if section.kind == kind]
+        version = F.struct(*PAGE_VERSION).alias("version")
+        error = F.coalesce(*(f"errors.{name}" for name in names)).alias("error")
+        return F.max(F.when(F.col("kind") == kind, F.struct(version, error, *names)))
+
+    pages = sections.read_sections(race_copies(attempts, CARD, RESULT), *sections.ENTRY_SECTIONS)
+    return pages.groupBy("race_id").agg(newest(CARD).alias("card"), newest(RESULT).alias("result"))
+
+
+def assemble(races: DataFrame, venues: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Six entry rows for each row of `read_races`, without a shuffle.
+
+    Missing values are ''. After the entry columns come those in `carry`, the two facts that the
+    entry columns lose (`st_flag` and `below_zero`), and the `error` of the first section of
+    either page that could not be read.
+    """
+    described = (
+        races.withColumn("jcd", keys.venue_of("race_id"))
+        .join(known_venues(venues), "jcd", "left")
+        .select(
             "race_id",
             *carry,
             keys.dashed_date_of("race_id").alias("date"),
-            keys.venue_of("race_id").alias("jcd"),
+            "jcd",
+            F.coalesce("venue", "jcd").alias("venue"),
             keys.number_of("race_id").alias("race_no"),
-            sections.entrants("card").alias("entrants"),
-            sections.finishers("result").alias("finishers"),
-            sections.starters("result").alias("starters"),
-            sections.payouts("result").alias("payouts"),
-            sections.conditions("result").alias("conditions"),
-            F.get(F.concat("card.faults.message", "result.faults.message"), 0).alias("error"),
+            "card.entrants",
+            *(f"result.{name}" for name in ("finish", "start", "payouts", "conditions")),
+            F.coalesce("card.error", "result.error").alias("error"),
         )
-        .join(known_venues(venues), "jcd", "left")
-        .withColumn("venue", F.coalesce("venue", "jcd"))
-        .select("*", *sections.payout_columns("payouts"))
+        .select("*", *sections.payout_columns())
     )
-    lanes = races.select("*", sections.each_lane()).withColumns(
+    lanes = described.select("*", sections.each_lane()).withColumns(
         {
             "entrant": sections.for_lane("entrants"),
-            "finisher": sections.for_lane("finishers"),
-            "starter": sections.for_lane("starters"),
+            "finisher": sections.for_lane("finish"),
+            "starter": sections.for_lane("start"),
         }
     )
     return lanes.select(
@@ -72,10 +83,19 @@ def assemble(pairs: DataFrame, venues: DataFrame, carry: Sequence[str] = ()) ->
         *PAYOUT_COLUMNS,
         *(f"conditions.{column}" for column in CONDITION_COLUMNS),
         *carry,
+        "starter.st_flag",
+        "conditions.below_zero",
         "error",
     ).fillna("", [*CARD_COLUMNS, *RESULT_COLUMNS])
 
 
 def race_entries(attempts: DataFrame, venues: DataFrame) -> DataFrame:
     """The entries of every race that has a card or a result page."""
-    return assemble(page_pairs(attempts), venues).select(*ENTRY_COLUMNS)
+    return assemble(read_races(attempts), venues).select(*ENTRY_COLUMNS)
+
+
+def typed_race_entries(attempts: DataFrame, venues: DataFrame) -> DataFrame:
+    """`race_entries` with real types. `st_flag` is F, L or null, and `temp` has its sign."""
+    rows = typed_entries(assemble(read_races(attempts), venues), "st_flag", "below_zero")
+    temp = F.when(F.col("below_zero"), -F.col("temp")).otherwise(F.col("temp"))
+    return rows.withColumns({"temp": temp, "st_flag": or_null("st_flag")}).drop("below_zero")

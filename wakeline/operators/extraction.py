@@ -1,105 +1,104 @@
 """Each section of the current cards and result pages as a table of its own."""
 
-from collections.abc import Callable, Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wakeline.functions.outline import Outline, encloses, outline
+from wakeline.functions.selectors import GLUED, SPACED, SPAN, fields, pick
 from wakeline.functions.urls import CARD, RESULT
 from wakeline.operators import sections
-from wakeline.operators.pages import current_copies, current_race_copies
+from wakeline.operators.ordering import latest_per_key
+from wakeline.operators.pages import PAGE_VERSION, current_copies, race_copies
+from wakeline.operators.sections import RESULT_TABLES, TD, TR, Section
 from wakeline.schemas import CARD_COLUMNS
 
 
-def _outlines(attempts: DataFrame, kind: str, selectors: Sequence[str]) -> DataFrame:
-    pages = current_race_copies(attempts, kind)
-    return pages.select("race_id", outline("html", *selectors).alias("page"))
+def current_sections(copies: DataFrame, *wanted: Section) -> DataFrame:
+    """These sections of the current page among `race_copies`.
+
+    With sections of one kind the result is partitioned by race, so work per race stays local.
+    """
+    page = ["race_id", "kind"] if len(sections.kinds_of(*wanted)) > 1 else ["race_id"]
+    return latest_per_key(sections.read_sections(copies, *wanted), page, *PAGE_VERSION)
+
 
+def _per_race(attempts: DataFrame, section: Section) -> DataFrame:
+    pages = current_sections(race_copies(attempts, section.kind), section)
+    return pages.select("race_id", section.name)
 
-def _all_lanes(outlines: DataFrame, section: Callable[[str], Column]) -> DataFrame:
-    pages = outlines.select("race_id", section("page").alias("rows"))
-    return pages.select("*", sections.each_lane()).withColumn("row", sections.for_lane("rows"))
 
+def _all_lanes(attempts: DataFrame, section: Section) -> DataFrame:
+    lanes = _per_race(attempts, section).select("*", sections.each_lane())
+    return lanes.withColumn("row", sections.for_lane(section.name))
 
-def _by_lane(outlines: DataFrame, section: Callable[[str], Column]) -> DataFrame:
-    named = F.array_contains("rows.waku", F.col("waku"))
-    return _all_lanes(outlines, section).where(named).select("race_id", "row.*")
+
+def _named_lanes(attempts: DataFrame, section: Section) -> DataFrame:
+    named = F.array_contains(f"{section.name}.waku", F.col("waku"))
+    return _all_lanes(attempts, section).where(named).select("race_id", "row.*")
 
 
 def card_lanes(attempts: DataFrame) -> DataFrame:
     """Six rows for every card, with '' for the lanes that it does not fill."""
-    lanes = _all_lanes(_outlines(attempts, CARD, sections.CARD_ELEMENTS), sections.entrants)
+    lanes = _all_lanes(attempts, sections.ENTRANTS)
     return lanes.select("race_id", "waku", *(f"row.{name}" for name in CARD_COLUMNS)).fillna("")
 
 
 def race_card(attempts: DataFrame) -> DataFrame:
     """Each lane's racer, motor and boat."""
-    return _by_lane(_outlines(attempts, CARD, sections.CARD_ELEMENTS), sections.entrants)
+    return _named_lanes(attempts, sections.ENTRANTS)
 
 
 def card_form_figures(attempts: DataFrame) -> DataFrame:
     """Each lane's false and late starts, mean start timing, and racer, motor and boat rates."""
-    return _by_lane(_outlines(attempts, CARD, sections.CARD_ELEMENTS), sections.form_figures)
+    return _named_lanes(attempts, sections.FORM)
 
 
 def race_finish(attempts: DataFrame) -> DataFrame:
     """The place and time of each lane that finished."""
-    return _by_lane(_outlines(attempts, RESULT, sections.TABLE_ELEMENTS), sections.finishers)
+    return _named_lanes(attempts, sections.FINISH)
 
 
 def race_start(attempts: DataFrame) -> DataFrame:
     """Each lane's start course and timing, with a flag for false and late starts."""
-    return _by_lane(_outlines(attempts, RESULT, sections.START_ELEMENTS), sections.starters)
-
-
-def _payouts(attempts: DataFrame) -> DataFrame:
-    pages = _outlines(attempts, RESULT, sections.TABLE_ELEMENTS)
-    return pages.select("race_id", sections.payouts("page").alias("payouts"))
+    return _named_lanes(attempts, sections.START)
 
 
 def race_payouts_long(attempts: DataFrame) -> DataFrame:
     """Every payout entry, including those of dead heats that the wide layout has no room for."""
-    entries = _payouts(attempts).select("race_id", F.posexplode_outer("payouts"))
+    entries = _per_race(attempts, sections.PAYOUTS).select("race_id", F.posexplode("payouts"))
     seq = F.row_number().over(Window.partitionBy("race_id", "col.bet_type").orderBy("pos"))
-    return entries.where(F.col("pos").isNotNull()).select(
-        "race_id", "col.bet_type", seq.alias("seq"), "col.combo", "col.amount"
-    )
+    return entries.select("race_id", "col.bet_type", seq.alias("seq"), "col.combo", "col.amount")
 
 
 def race_payouts_wide(attempts: DataFrame) -> DataFrame:
     """One row per result page with the 14 payout columns."""
-    return _payouts(attempts).select("race_id", *sections.payout_columns("payouts"))
+    return _per_race(attempts, sections.PAYOUTS).select("race_id", *sections.payout_columns())
 
 
 def race_conditions(attempts: DataFrame) -> DataFrame:
     """One row per result page with weather, water and the winning move."""
-    pages = _outlines(attempts, RESULT, sections.CONDITION_ELEMENTS)
-    return pages.select("race_id", sections.conditions("page").alias("c")).select("race_id", "c.*")
+    return _per_race(attempts, sections.CONDITIONS).select("race_id", "conditions.*")
 
 
 def page_table_cells(attempts: DataFrame) -> DataFrame:
-    """Every table cell of the cards and result pages, with its position and text."""
-    page = Outline("page")
+    """Every table cell of the cards and result pages, with its position and text.
+
+    The cells are as large as their page, so here copies are reduced before they are read.
+    """
+    layout = fields(
+        tables=RESULT_TABLES.each(SPAN),
+        rows=TR.each(fields(span=SPAN, cells=TD.each(fields(glued=GLUED, spaced=SPACED)))),
+    )
 
-    def describe(row: Column) -> Column:
-        around = F.filter("tables", lambda table: encloses(table, row))
-        cells = F.transform(page.all("td", within=row), lambda cell: page.pieces(cell))
-        return F.struct(F.array_max(around["table_no"]).alias("table_no"), cells.alias("cells"))
+    def number_if_around(table: Column, number: Column) -> Column:
+        return F.when(F.col("row.span.start").between(table["start"], table["stop"]), number)
 
-    tables = F.transform(sections.result_tables(page), lambda t, i: t.withField("table_no", i))
+    table_no = F.array_max(F.transform("tables", number_if_around)).alias("table_no")
     return (
         current_copies(attempts, CARD, RESULT)
-        .select("page_id", outline("html", *sections.TABLE_ELEMENTS).alias("page"))
-        .select("*", F.explode(F.array(tables)).alias("tables"))
-        .select("page_id", F.posexplode(F.transform(page.all("tr"), describe)).alias("r", "row"))
-        .select("page_id", "r", "row.table_no", F.posexplode("row.cells").alias("c", "pieces"))
-        .select(
-            "page_id",
-            (F.col("r") + 1).alias("row_no"),
-            (F.col("c") + 1).alias("cell_no"),
-            "table_no",
-            F.array_join("pieces", "").alias("glued"),
-            F.array_join("pieces", " ").alias("spaced"),
-        )
+        .select("page_id", pick("html", layout=layout).alias("page"))
+        .select("page_id", "page.layout.value.*")
+        .select("page_id", "tables", F.posexplode("rows").alias("pos", "row"))
+        .select("page_id", (F.col("pos") + 1).alias("row_no"), table_no, "row.cells")
+        .select("page_id", "row_no", "table_no", F.posexplode("cells").alias("pos", "cell"))
+        .select("page_id", "row_no", (F.col("pos") + 1).alias("cell_no"), "table_no", "cell.*")
     )

@@ -63,7 +63,8 @@ def fetch_outcomes(attempts: DataFrame) -> DataFrame:
 def hourly_attempts(attempts: DataFrame) -> DataFrame:
     """Each attempt of a known collector once, reduced to its hour and outcome."""
     known = attempts.where(F.col("collector_id").isNotNull())
-    return _each_once(known, "collector_id", times.utc_hour("fetched_at").alias("hour_start"), outcome())
+    hour_start = times.utc_hour("fetched_at").alias("hour_start")
+    return _each_once(known, "collector_id", hour_start, outcome())
 
 
 def hourly_health(hourly: DataFrame) -> DataFrame:
@@ -120,7 +121,8 @@ def run_throughput(runs: DataFrame, attempts: DataFrame) -> DataFrame:
     before its start.
     """
     ended = runs.where(F.col("ended_at").isNotNull())
-    counted = {"fetches": F.lit(True), "good": is_good_copy(), "throttled": outcome() == "throttled"}
+    throttled = outcome() == "throttled"
+    counted = {"fetches": F.lit(True), "good": is_good_copy(), "throttled": throttled}
     fetches = _each_once(
         attempts.where(F.col("collector_id").isNotNull()),
         "collector_id",

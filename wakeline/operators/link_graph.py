@@ -1,10 +1,10 @@
 """How many links each landed page lies from the nearest day index."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions import urls
-from wakeline.operators.pages import current_copies, with_hrefs
+from wakeline.operators.pages import current_hrefs
 from wakeline.sources.scratch import WorkingTable, materialize
 
 
@@ -24,12 +24,11 @@ def link_depth(attempts: DataFrame, site: str = urls.SITE) -> DataFrame:
 
 
 def _outgoing_links(attempts: DataFrame, site: str) -> DataFrame:
-    targets = F.transform(
-        "hrefs", lambda href: F.when(href.startswith("/"), F.concat(F.lit(site), href)).otherwise(href)
-    )
-    return with_hrefs(current_copies(attempts)).select(
-        "url", "kind", F.array_except(targets, F.array("url")).alias("targets")
-    )
+    def absolute(href: Column) -> Column:
+        return F.when(href.startswith("/"), F.concat(F.lit(site), href)).otherwise(href)
+
+    targets = F.array_except(F.transform("hrefs", absolute), F.array("url"))
+    return current_hrefs(attempts).select("url", "kind", targets.alias("targets"))
 
 
 def _starting_state(links: DataFrame) -> DataFrame:

@@ -11,6 +11,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+MergeRule = Callable[[DataFrame, DataFrame], DataFrame]
+
 # For buckets cut from a column of distinct integers: the most rows that one bucket can hold.
 BUCKET_ROWS = 10_000
 
@@ -36,12 +38,12 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], *version: str) -> DataF
     return first_per_key(rows, keys, *map(F.desc, version))
 
 
-def keeping_latest(keys: Sequence[str], *version: str) -> Callable[[DataFrame, DataFrame], DataFrame]:
+def keeping_latest(keys: Sequence[str], *version: str) -> MergeRule:
     """A rule for `Table.merge`: of stored and new rows, each key keeps its greatest version."""
     return lambda stored, new: latest_per_key(stored.unionByName(new), keys, *version)
 
 
-def replacing(*keys: str) -> Callable[[DataFrame, DataFrame], DataFrame]:
+def replacing(*keys: str) -> MergeRule:
     """A rule for `Table.merge`: the new rows of a key replace all its stored rows."""
     return lambda stored, new: stored.join(new, list(keys), "left_anti").unionByName(new)
 

@@ -3,123 +3,120 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.outline import Outline, outline
+from wakeline.functions.markup import UNREADABLE
+from wakeline.functions.selectors import SPAN, fields, with_class
 from wakeline.functions.text import names_of_true, or_blank
 from wakeline.functions.times import hour_no
 from wakeline.functions.urls import CARD, RESULT
 from wakeline.operators import sections
+from wakeline.operators.extraction import current_sections
 from wakeline.operators.ordering import with_previous
-from wakeline.operators.pages import PAGE_VERSION, current_copies, good_copies
-
-
-def _race_outlines(attempts: DataFrame, *more: Column) -> DataFrame:
-    page = outline("html", *sections.CARD_ELEMENTS, *sections.RESULT_ELEMENTS).alias("page")
-    return current_copies(attempts, CARD, RESULT).select("page_id", "race_id", "kind", page, *more)
+from wakeline.operators.pages import PAGE_VERSION, race_copies
+from wakeline.operators.sections import ENTRY_SECTIONS, RESULT_TABLES, Section
+from wakeline.sources.scratch import materialize
+
+# Where the page and the elements that hold its sections start and end.
+_CARD_LAYOUT = Section("card", CARD, fields(page=SPAN, rows=sections.ENTRANT_ROWS.each(SPAN)))
+_RESULT_LAYOUT = Section(
+    "result",
+    RESULT,
+    fields(
+        page=SPAN,
+        tables=RESULT_TABLES.each(SPAN),
+        readings=with_class("div", "weather1_bodyUnit").each(SPAN),
+    ),
+)
 
 
 def layout_issues(attempts: DataFrame) -> DataFrame:
     """One row per card or result page and sign that it yields less than it should."""
-    page, is_card = Outline("page"), F.col("kind") == CARD
-    cut_off = ~F.col("html").rlike("(?i)</html>")
-    conditions = sections.conditions("page")
-    readings = F.array(*(conditions[name] for name in sections.READING_CLASSES))
-    entrants, tables = F.col("entrants"), F.col("tables")
-    counted = _race_outlines(attempts, cut_off.alias("cut_off")).withColumns(
-        {
-            "entrants": F.when(
-                is_card, F.size(F.array_distinct(sections.entrants("page")["waku"]))
-            ),
-            "tables": F.when(~is_card, F.size(sections.result_tables(page))),
-        }
-    )
-
-    def lacks(section: Column) -> Column:
-        return F.when(tables > 0, F.get(section, 0).isNull())
-
+    html, is_card = F.col("html"), F.col("kind") == CARD
+    # The plain search is the cheaper one and settles almost every page.
+    whole = html.contains("</html>") | html.rlike("(?i)</html>")
+    copies = race_copies(attempts, CARD, RESULT).withColumn("cut_off", ~whole)
+    entrants = F.when(is_card, F.size(F.array_distinct("entrants.waku")))
+    tables = F.when(~is_card, F.size("result.tables"))
+    readings = F.array(*(f"conditions.{name}" for name in sections.WEATHER_BLOCKS))
     issues = names_of_true(
         cut_off=F.col("cut_off"),
         no_entrants=entrants == 0,
         few_entrants=entrants.between(1, 5),
         no_tables=tables == 0,
         few_tables=tables.between(1, 2),
-        no_finish=lacks(sections.finishers("page")),
-        no_start=lacks(sections.starters("page")),
-        no_payouts=lacks(sections.payouts("page")),
-        weather_gap=F.when(tables > 0, F.array_contains(readings, "")),
+        no_finish=(tables > 0) & (F.size("finish") == 0),
+        no_start=(tables > 0) & (F.size("start") == 0),
+        no_payouts=(tables > 0) & (F.size("payouts") == 0),
+        weather_gap=(tables > 0) & F.array_contains(readings, ""),
     )
-    return counted.select("page_id", F.explode(issues).alias("issue"), "race_id")
+    pages = current_sections(copies, *ENTRY_SECTIONS, _RESULT_LAYOUT)
+    return pages.select("page_id", F.explode(issues).alias("issue"), "race_id")
 
 
 def section_outcomes(attempts: DataFrame) -> DataFrame:
     """How reading went for each section of each card and result page.
 
-    A section has `failed` if it holds text that cannot be read or the page ends inside it, and
-    is `missing` if the page lacks it. Either way `records` keeps what it did yield, as JSON, and
-    the page's other sections are read as usual.
+    A section has `failed` if reading it raised an error, if it holds text that cannot be decoded,
+    or if the page ends inside it; it is `missing` if the page lacks it. `records` keeps what it
+    did yield, as JSON, and the page's other sections are read as usual.
     """
-    page = Outline("page")
-
-    def holds(block: Column, fault: Column) -> Column:
-        return (fault["text_no"] - block["text_no"]).between(0, block["text_count"])
 
-    def section(name: str, blocks: Column, records: Column) -> Column:
-        as_json = F.transform(records, lambda record: F.to_json(record))
+    def outcome(name: str, page: str, blocks: Column, records: Column) -> Column:
         return F.struct(
             F.lit(name).alias("section"),
-            F.array_compact(blocks).alias("blocks"),
-            F.coalesce(as_json, F.array()).alias("records"),
+            (F.size(blocks) > 0).alias("found"),
+            F.array_contains(blocks["stop"], F.col(f"{page}.page.stop")).alias("unclosed"),
+            F.col(f"errors.{name}").alias("raised"),
+            F.size(records).alias("record_count"),
+            F.to_json(records).alias("records"),
         )
 
-    def table(number: int) -> Column:
-        return F.slice(sections.result_tables(page), number + 1, 1)
+    def table(name: str, number: int) -> Column:
+        return outcome(name, "result", F.slice("result.tables", number + 1, 1), F.col(name))
 
-    condition_blocks = F.array(
-        *(sections.reading_block(page, name) for name in sections.READING_CLASSES),
-        sections.winning_move_cell(page),
-    )
-    of_card = F.array(section("entrants", page.all("tr"), sections.entrants("page")))
+    has_conditions = (F.size("result.readings") > 0) | (F.col("conditions.kimari_te") != "")
+    conditions = F.when(has_conditions, F.array("conditions")).otherwise(F.array())
+    of_card = F.array(outcome("entrants", "card", F.col("card.rows"), F.col("entrants")))
     of_result = F.array(
-        section("finish", table(sections.FINISH_TABLE), sections.finishers("page")),
-        section("start", table(sections.START_TABLE), sections.starters("page")),
-        section("payouts", table(sections.PAYOUT_TABLE), sections.payouts("page")),
-        section("conditions", condition_blocks, F.array(sections.conditions("page"))),
+        table("finish", sections.FINISH_TABLE),
+        table("start", sections.START_TABLE),
+        table("payouts", sections.PAYOUT_TABLE),
+        outcome("conditions", "result", F.col("result.readings"), conditions),
     )
-    read = _race_outlines(attempts).select(
-        "page_id",
-        "race_id",
-        page.faults,
-        F.inline(F.when(F.col("kind") == CARD, of_card).otherwise(of_result)),
+    error = F.coalesce(
+        "raised",
+        F.when(F.col("records").contains(UNREADABLE), "some text cannot be decoded"),
+        F.when(F.col("unclosed"), "the page ends inside the section"),
     )
-    faults = F.filter("faults", lambda fault: F.exists("blocks", lambda block: holds(block, fault)))
-    cut_off = F.when(F.array_contains("blocks.closed", False), "the page ends inside the section")
-    missing, error = F.size("blocks") == 0, F.coalesce(F.get(faults["message"], 0), cut_off)
-    records = F.when(missing, F.array()).otherwise(F.col("records"))
-    return read.select(
-        "page_id",
-        "section",
-        "race_id",
-        F.when(missing, "missing").when(error.isNull(), "ok").otherwise("failed").alias("status"),
-        error.alias("error"),
-        F.size(records).alias("record_count"),
-        F.concat(F.lit("["), F.array_join(records, ","), F.lit("]")).alias("records"),
+    status = F.when(error.isNotNull(), "failed").when(F.col("found"), "ok").otherwise("missing")
+    copies = race_copies(attempts, CARD, RESULT)
+    return (
+        current_sections(copies, *ENTRY_SECTIONS, _CARD_LAYOUT, _RESULT_LAYOUT)
+        .select("*", F.inline(F.when(F.col("kind") == CARD, of_card).otherwise(of_result)))
+        .withColumns({"status": status, "error": error})
+        .select("page_id", "section", "race_id", "status", "error", "record_count", "records")
+    )
+
+
+def _refetched_results(attempts: DataFrame) -> DataFrame:
+    """The result urls that answered more than once, found without reading a page."""
+    return (
+        attempts.where((F.col("kind") == RESULT) & (F.col("http_status") == 200))
+        .groupBy("url")
+        .agg((F.min("page_id") < F.max("page_id")).alias("refetched"))
+        .where("refetched")
     )
 
 
 def result_revisions(attempts: DataFrame) -> DataFrame:
     """The lanes whose place or time changed from one copy of a result page to the next."""
-    copies = (
-        good_copies(attempts, RESULT)
-        .select("race_id", *PAGE_VERSION, outline("html", *sections.TABLE_ELEMENTS).alias("page"))
-        .select("race_id", *PAGE_VERSION, sections.finishers("page").alias("finishers"))
-        .distinct()
-    )
-    compared = with_previous(
-        copies, ["race_id"], hour_no("fetched_at"), PAGE_VERSION, ["finishers"]
-    )
-    old, new = sections.for_lane("previous.finishers"), sections.for_lane("finishers")
+    refetched = materialize(_refetched_results(attempts), "refetched-results")
+    copies = race_copies(attempts.join(refetched, "url", "left_semi"), RESULT)
+    finishes = sections.read_sections(copies, sections.FINISH)
+    finishes = finishes.select("race_id", *PAGE_VERSION, "finish").distinct()
+    compared = with_previous(finishes, ["race_id"], hour_no("fetched_at"), PAGE_VERSION, ["finish"])
+    old, new = sections.for_lane("previous.finish"), sections.for_lane("finish")
     return (
-        compared.where(F.col("previous").isNotNull())
-        .where(~F.col("finishers").eqNullSafe(F.col("previous.finishers")))
+        compared.where(F.col("finish") != F.col("previous.finish"))
         .select("*", sections.each_lane())
         .select(
             "page_id",

@@ -1,7 +1,8 @@
 """From fetch attempts to pages: route each url and keep its current copy.
 
-Reading markup costs far more than shuffling it, so copies are reduced before anything is
-parsed. The reduction starts before the shuffle, which disarms urls fetched over and over.
+Most urls have one good copy, and what is read from a page is a small part of it. Pages are
+therefore read where they are scanned, and only the extract is shuffled to choose the current
+copy. That choice starts before the shuffle, which disarms urls fetched over and over.
 """
 
 from collections.abc import Iterable
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions import keys, urls
-from wakeline.functions.outline import outline
+from wakeline.functions.selectors import Elements, pick
 from wakeline.operators.ordering import latest_per_key
 
 PAGE_VERSION = ("fetched_at", "page_id")
@@ -21,21 +22,18 @@ PAGE_VERSION = ("fetched_at", "page_id")
 def with_route(rows: DataFrame, site: str = urls.SITE) -> DataFrame:
     """Add the url's `kind`, `jcd`, `hd`, `rno`, `sheet` and `race_id`; null where it has none."""
     url = F.col("url")
-    is_page = urls.has_page_form(url, site) & keys.date_of(urls.parameter(url, "hd")).isNotNull()
-    routed = F.col("kind") != urls.OTHER
-    sheet = F.coalesce(urls.parameter(url, "page").try_cast("int"), F.lit(1))
-    return (
-        rows.withColumn("kind", F.when(is_page, urls.page_name(url)).otherwise(urls.OTHER))
-        .withColumns(
-            {
-                "jcd": F.when(routed, urls.parameter(url, "jcd")),
-                "hd": F.when(routed, urls.parameter(url, "hd")),
-                "rno": F.when(routed, urls.parameter(url, "rno").try_cast("int")),
-                "sheet": F.when(F.col("kind") == urls.RESULT_LIST, sheet),
-            }
-        )
-        .withColumn("race_id", keys.race_id())
-    )
+    is_page = F.col("_is_page")
+    jcd, hd, rno, page = (urls.parameter(url, name) for name in ("jcd", "hd", "rno", "page"))
+    is_list = is_page & (urls.page_name(url) == urls.RESULT_LIST)
+    route = {
+        "kind": F.when(is_page, urls.page_name(url)).otherwise(urls.OTHER),
+        "jcd": F.when(is_page, jcd),
+        "hd": F.when(is_page, hd),
+        "rno": F.when(is_page, rno.try_cast("int")),
+        "sheet": F.when(is_list, F.coalesce(page.try_cast("int"), F.lit(1))),
+    }
+    routed = rows.withColumn("_is_page", urls.is_page_url(url, site)).withColumns(route)
+    return routed.withColumn("race_id", keys.race_id()).drop("_is_page")
 
 
 def is_good_copy() -> Column:
@@ -59,10 +57,9 @@ def current_copies(attempts: DataFrame, *kinds: str) -> DataFrame:
     return latest_per_key(good_copies(attempts, *kinds), ["url"], *PAGE_VERSION)
 
 
-def current_race_copies(attempts: DataFrame, kind: str) -> DataFrame:
-    """The current card or result of each race, partitioned so that work per race is local."""
-    copies = good_copies(attempts, kind).select("race_id", *PAGE_VERSION, "html")
-    return latest_per_key(copies, ["race_id"], *PAGE_VERSION)
+def race_copies(attempts: DataFrame, *kinds: str) -> DataFrame:
+    """All good copies of cards, of results, or of both, with the race that each is about."""
+    return good_copies(attempts, *kinds).select("race_id", "kind", *PAGE_VERSION, "html")
 
 
 def current_pages(attempts: DataFrame) -> DataFrame:
@@ -72,30 +69,20 @@ def current_pages(attempts: DataFrame) -> DataFrame:
     return current.join(copies, "url")
 
 
-def page_pairs(attempts: DataFrame) -> DataFrame:
-    """One row per race that has either page: its current `card` and `result`, or null.
-
-    This is a full outer join of current cards and current results, done in a single shuffle.
-    """
-
-    def newest(kind: str) -> Column:
-        return F.max(F.when(F.col("kind") == kind, F.struct(*PAGE_VERSION, "html")))
-
-    return (
-        good_copies(attempts, urls.CARD, urls.RESULT)
-        .groupBy("race_id")
-        .agg(newest(urls.CARD).alias("card"), newest(urls.RESULT).alias("result"))
-    )
-
-
 def with_hrefs(pages: DataFrame) -> DataFrame:
     """Replace `html` with `hrefs`, the page's link targets in document order."""
-    return pages.withColumn("hrefs", outline("html", "a[href]")["elements"]["link"]).drop("html")
+    links = Elements("a", "href")
+    picked = pages.withColumn("hrefs", pick("html", links=links.each(links.value_of("href"))))
+    return picked.withColumn("hrefs", F.col("hrefs.links.value")).drop("html")
+
+
+def current_hrefs(attempts: DataFrame) -> DataFrame:
+    """The `url`, `kind`, `page_id` and `hrefs` of every current page."""
+    copies = good_copies(attempts).select("url", "kind", *PAGE_VERSION, "html")
+    return latest_per_key(with_hrefs(copies), ["url"], *PAGE_VERSION)
 
 
 def page_links(attempts: DataFrame) -> DataFrame:
     """One row per link of each current page."""
-    links = with_hrefs(current_copies(attempts)).select(
-        "page_id", "url", F.posexplode("hrefs").alias("position", "href")
-    )
+    links = current_hrefs(attempts).select("*", F.posexplode("hrefs").alias("position", "href"))
     return links.select("page_id", (F.col("position") + 1).alias("link_no"), "url", "href")

@@ -19,7 +19,7 @@ _CONTENT = r'"?((?<=")(?:[^"]++|"")*+|[^",]*+)"?'
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
-    """Every line once, except accepted headers, with the `reason` to reject it or null."""
+    """Every line once, except accepted headers, with its keys and a `reason` to reject it."""
     text, bare_line = F.col("text"), F.regexp_replace("line_text", r"\r\z", "")
     is_header = without_byte_order_mark(text) == ",".join(ENTRY_COLUMNS)
     accepted_files = (
@@ -46,7 +46,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
         .join(accepted_files, "file_id", "left")
         .where(F.col("accepted").isNull() | (F.col("line_no") > 1))
         .withColumns(key_fields)
-        .select(*LINE_COLUMNS, text, reason.alias("reason"))
+        .select(*LINE_COLUMNS, text, *key_fields, reason.alias("reason"))
     )
 
 
@@ -54,13 +54,18 @@ def rejected_lines(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("reason").isNotNull())
 
 
+def sound_lines(checked: DataFrame) -> DataFrame:
+    return checked.where(F.col("reason").isNull())
+
+
 def restored_rows(checked: DataFrame) -> DataFrame:
     """The sound lines as repaired entry rows. A race that was stored twice keeps both."""
-    fields = F.regexp_extract_all(F.concat(F.lit(","), "text"), F.lit(f",{_CONTENT}"), 1)
-    values = (f"""replace(fields[{i}], '""', '"') AS {c}""" for i, c in enumerate(ENTRY_COLUMNS))
+    contents = F.regexp_extract_all(F.concat(F.lit(","), "text"), F.lit(f",{_CONTENT}"), 1)
+    fields = F.transform(contents, lambda content: F.replace(content, F.lit('""'), F.lit('"')))
+    values = (f"get(fields, {index}) AS {name}" for index, name in enumerate(ENTRY_COLUMNS))
     race_no = F.col("race_no")
     return repair_values(
-        checked.where(F.col("reason").isNull())
+        sound_lines(checked)
         .withColumn("fields", fields)
         .selectExpr(*LINE_COLUMNS, *values)
         .withColumn("race_no", F.when(race_no.rlike(r"^[0-9]{1,9}\z"), race_no.cast("int")))

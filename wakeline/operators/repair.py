@@ -26,8 +26,7 @@ WHOLE_NUMBER_COLUMNS = [
 
 
 def _has_valid_race_id() -> Column:
-    has_form = F.col("race_id").rlike(r"^(?!0000)[0-9]{12,19}\z")
-    return has_form & keys.date_of("race_id").isNotNull()
+    return F.col("race_id").rlike(rf"^{keys.REAL_DAY}[0-9]{{4,11}}\z")
 
 
 def _has_valid_lane() -> Column:

@@ -1,6 +1,6 @@
 """Run-log records and the text of notices. Nothing is sent anywhere."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions import keys, times
@@ -65,7 +65,9 @@ def run_records(runs: DataFrame, summary: DataFrame) -> DataFrame:
     starts = runs.drop("error_text").withColumns(
         {"step": F.lit("start"), "status": F.lit(RUNNING), "run_at": F.col("started_at")}
     )
-    ends = _ended_runs(runs, summary).withColumns({"step": F.lit("end"), "run_at": F.col("ended_at")})
+    ends = _ended_runs(runs, summary).withColumns(
+        {"step": F.lit("end"), "run_at": F.col("ended_at")}
+    )
     return as_records(starts.unionByName(ends, allowMissingColumns=True))
 
 

@@ -1,31 +1,37 @@
-"""The reading rules for each section of a race card and a result page.
+"""The sections of a race card and a result page: where each stands and the rules for its text.
 
-Every function takes the name of an outline column and returns an expression on it. A page is
-read in its own row, so sections need no shuffle and can be combined freely in one pass.
-Expressions are cached because building them takes many calls into the JVM.
+A page is read in its own row, so sections need no shuffle and can be combined freely in one pass.
 """
 
-from functools import cache
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import cache, cached_property
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.outline import Outline, class_contains, classes_are, has_class
+from wakeline.functions.selectors import (
+    GLUED,
+    PIECES,
+    SPACED,
+    Elements,
+    Reading,
+    fields,
+    pick,
+    with_class,
+)
 from wakeline.functions.text import ascii_digits, first_match, or_blank, or_null, strip_space
+from wakeline.functions.urls import CARD, RESULT
 from wakeline.schemas import BET_TYPES, LANES, LIST_BET_TYPES
 
-CARD_ELEMENTS = ("tr", "td", "div")
-TABLE_ELEMENTS = ("table", "tr", "td")
-START_ELEMENTS = ("table", "tr", "div", "span[class]", "img")
-CONDITION_ELEMENTS = ("div", "th", "td")
-RESULT_ELEMENTS = (*TABLE_ELEMENTS, *START_ELEMENTS, *CONDITION_ELEMENTS)
+TR, TD, TH, DIV, IMG = map(Elements, ("tr", "td", "th", "div", "img"))
 
 # A result page has tables of this class in the order finish, start, payouts, remarks.
-RESULT_TABLE_CLASS = "is-w495"
+RESULT_TABLES = with_class("table", "is-w495")
 FINISH_TABLE, START_TABLE, PAYOUT_TABLE = range(3)
 
-# The site's class names for the five weather readings.
-READING_CLASSES = {
+# The site's class names for the five weather readings, and its header for the winning move.
+WEATHER_CLASSES = {
     "temp": "is-direction",
     "weather": "is-weather",
     "wind_speed": "is-wind",
@@ -34,6 +40,13 @@ READING_CLASSES = {
 }
 WINNING_MOVE_HEADER = "決まり手"
 
+WEATHER_BLOCKS = {
+    name: Elements("div", "class", rf"^\s*weather1_bodyUnit\s+{token}\s*$")
+    for name, token in WEATHER_CLASSES.items()
+}
+# Racer details stand in divs, which an entrant's sub-rows lack.
+ENTRANT_ROWS = Elements("tr", holding=DIV)
+
 # Where an entrant's decimal form figures stand: (cell, text node), both counted from 0.
 FORM_FIGURES = {
     "mean_st": (3, 2),
@@ -48,169 +61,199 @@ FORM_FIGURES = {
 }
 
 
+@dataclass(frozen=True)
+class Section:
+    """`markup` picks text from pages of one kind, and `rules` turn that text into records."""
+
+    name: str
+    kind: str
+    markup: Reading
+    rules: Callable[[Column], Column] = lambda picked: picked
+
+    @cached_property
+    def records(self) -> Column:
+        """Kept because building an expression takes many calls into the JVM."""
+        return self.rules(F.col(f"{self.kind}.{self.name}.value")).alias(self.name)
+
+
+def read_sections(pages: DataFrame, *sections: Section) -> DataFrame:
+    """Replace `html` with a column per section, and `errors` with a field per section.
+
+    A section is empty on pages of another `kind`, and where reading it failed.
+    """
+    kept = [column for column in pages.columns if column != "html"]
+    picked = [
+        pick(
+            F.when(F.col("kind") == kind, F.col("html")),
+            **{section.name: section.markup for section in sections if section.kind == kind},
+        ).alias(kind)
+        for kind in kinds_of(*sections)
+    ]
+    errors = F.struct(*(F.col(f"{s.kind}.{s.name}.error").alias(s.name) for s in sections))
+    records = (section.records for section in sections)
+    return pages.select(*kept, *picked).select(*kept, *records, errors.alias("errors"))
+
+
+def kinds_of(*sections: Section) -> list[str]:
+    return sorted({section.kind for section in sections})
+
+
 def each_lane() -> Column:
     """Six rows for every input row, with the lanes as `waku`."""
     return F.explode(F.lit(list(LANES))).alias("waku")
 
 
-def for_lane(rows: str) -> Column:
-    """The section's row for the lane `waku`, or null. Of two such rows the later one counts."""
-    return F.try_element_at(F.filter(rows, lambda row: row["waku"] == F.col("waku")), F.lit(-1))
+def for_lane(records: str) -> Column:
+    """The section's record for the lane `waku`, or null. Of two such, the later one counts."""
+    return F.try_element_at(F.filter(records, lambda row: row["waku"] == F.col("waku")), F.lit(-1))
 
 
-def result_tables(page: Outline) -> Column:
-    return page.all("table", has_class(RESULT_TABLE_CLASS))
+def _entrant_markup(**readings: Reading) -> Reading:
+    shape = {"lane": TD.first(GLUED), "cells": TD.count(), "details": TD.nth(2, DIV.count())}
+    return ENTRANT_ROWS.each(fields(**shape, **readings))
 
 
-def _table_rows(page: Outline, table_no: int) -> Column:
-    return page.all("tr", within=F.get(result_tables(page), table_no))
+def _per_entrant(rows: Column, describe: Callable[[Column], list[Column]]) -> Column:
+    """An entrant's row has eight cells, a full-width lane digit and racer details."""
 
+    def is_entrant(row: Column) -> Column:
+        return (row["cells"] >= 8) & (row["details"] > 0) & row["lane"].isin(*"１２３４５６")
 
-def _table_texts(page: Outline, table_no: int) -> Column:
-    return F.transform(
-        _table_rows(page, table_no),
-        lambda row: F.transform(page.all("td", within=row), lambda cell: page.glued(cell)),
-    )
+    def record(row: Column) -> Column:
+        return F.struct(ascii_digits(row["lane"]).alias("waku"), *describe(row))
 
+    return F.transform(F.filter(rows, is_entrant), record)
 
-def _entrant_rows(page: Outline) -> Column:
-    """Rows with eight cells, a full-width lane digit and racer details; sub-rows lack one."""
 
-    def names_lane(cells: Column) -> Column:
-        return F.when(F.size(cells) >= 8, page.glued(cells[0]).isin(*"１２３４５６"))
+def _racer_and_equipment(row: Column) -> list[Column]:
+    branch_and_age = r"(\S+)/\S+\s+(\d+)歳"
+    return [
+        first_match(row["licence"], r"\d{4}").alias("reg_no"),
+        row["name"].alias("player_name"),
+        first_match(row["origin"], branch_and_age, 1).alias("branch"),
+        first_match(row["origin"], branch_and_age, 2).alias("age"),
+        F.upper(first_match(row["licence"], r"[A-Ba-b]\d")).alias("grade"),
+        first_match(row["motor"], r"^\d+").alias("motor_no"),
+        first_match(row["boat"], r"^\d+").alias("boat_no"),
+    ]
 
-    def describe(cells: Column) -> Column:
-        return F.struct(
-            ascii_digits(page.glued(cells[0])).alias("waku"),
-            page.all("div", within=cells[2]).alias("details"),
-            cells.alias("cells"),
-        )
 
-    rows = F.transform(page.all("tr"), lambda row: page.all("td", within=row))
-    described = F.transform(F.filter(rows, names_lane), describe)
-    return F.filter(described, lambda row: F.size(row["details"]) > 0)
+ENTRANTS = Section(
+    "entrants",
+    CARD,
+    _entrant_markup(
+        licence=TD.nth(2, DIV.nth(0, SPACED)),
+        name=TD.nth(2, DIV.nth(1, GLUED)),
+        origin=TD.nth(2, DIV.nth(2, SPACED)),
+        # Spaced, or the rates that follow would run into the number.
+        motor=TD.nth(6, SPACED),
+        boat=TD.nth(7, SPACED),
+    ),
+    lambda rows: _per_entrant(rows, _racer_and_equipment),
+)
 
 
-@cache
-def entrants(column: str) -> Column:
-    """Array of (waku, reg_no, player_name, branch, age, grade, motor_no, boat_no)."""
-    page = Outline(column)
-
-    def entrant(row: Column) -> Column:
-        licence, name, origin = (F.get(row["details"], i) for i in range(3))
-        branch_and_age = r"(\S+)/\S+\s+(\d+)歳"
-        # Only the first text node: the rates that follow would run into the number.
-        motor, boat = (F.get(page.pieces(row["cells"][i]), 0) for i in (6, 7))
-        return F.struct(
-            row["waku"].alias("waku"),
-            first_match(page.spaced(licence), r"\d{4}").alias("reg_no"),
-            or_blank(page.glued(name)).alias("player_name"),
-            first_match(page.spaced(origin), branch_and_age, 1).alias("branch"),
-            first_match(page.spaced(origin), branch_and_age, 2).alias("age"),
-            F.upper(first_match(page.spaced(licence), r"[A-Ba-b]\d")).alias("grade"),
-            first_match(motor, r"^\d+").alias("motor_no"),
-            first_match(boat, r"^\d+").alias("boat_no"),
-        )
+def _form_figures(row: Column) -> list[Column]:
+    """A figure that is absent or of another form is null."""
 
-    return F.transform(_entrant_rows(page), entrant)
+    def number(cell: int, piece: int, pattern: str, data_type: str) -> Column:
+        text = F.get(row[f"cell_{cell}"], piece)
+        return or_null(first_match(text, rf"^{pattern}\z", 1)).try_cast(data_type)
 
+    return [
+        number(3, 0, "F([0-9]+)", "int").alias("f_count"),
+        number(3, 1, "L([0-9]+)", "int").alias("l_count"),
+        *(
+            number(*place, r"([0-9]+(?:\.[0-9]{1,2})?)", "decimal(5,2)").alias(name)
+            for name, place in FORM_FIGURES.items()
+        ),
+    ]
 
-@cache
-def form_figures(column: str) -> Column:
-    """Array of (waku, f_count, l_count, *FORM_FIGURES); a figure of another form is null."""
-    page = Outline(column)
-
-    def figures(row: Column) -> Column:
-        def number(cell: int, piece: int, pattern: str, data_type: str) -> Column:
-            text = F.get(page.pieces(row["cells"][cell]), piece)
-            return or_null(first_match(text, rf"^{pattern}\z", 1)).try_cast(data_type)
-
-        return F.struct(
-            row["waku"].alias("waku"),
-            number(3, 0, "F([0-9]+)", "int").alias("f_count"),
-            number(3, 1, "L([0-9]+)", "int").alias("l_count"),
-            *(
-                number(*place, r"([0-9]+(?:\.[0-9]{1,2})?)", "decimal(5,2)").alias(name)
-                for name, place in FORM_FIGURES.items()
-            ),
-        )
 
-    return F.transform(_entrant_rows(page), figures)
+FORM = Section(
+    "form",
+    CARD,
+    _entrant_markup(**{f"cell_{cell}": TD.nth(cell, PIECES) for cell, _ in FORM_FIGURES.values()}),
+    lambda rows: _per_entrant(rows, _form_figures),
+)
 
 
-@cache
-def finishers(column: str) -> Column:
-    """Array of (waku, rank, result_time). Boats that did not finish are left out."""
-    rows = F.transform(
-        F.filter(_table_texts(Outline(column), FINISH_TABLE), lambda cells: F.size(cells) >= 4),
+def _finishers(rows: Column) -> Column:
+    """Boats that did not finish are left out."""
+    records = F.transform(
+        F.filter(rows, lambda cells: F.size(cells) >= 4),
         lambda cells: F.struct(
             cells[1].alias("waku"),
             ascii_digits(cells[0]).alias("rank"),
             cells[3].alias("result_time"),
         ),
     )
-    return F.filter(rows, lambda row: row["rank"].isin(*LANES) & row["waku"].isin(*LANES))
+    return F.filter(records, lambda row: row["rank"].isin(*LANES) & row["waku"].isin(*LANES))
 
 
-@cache
-def starters(column: str) -> Column:
-    """Array of (waku, course, st, st_flag). The lane is told only by the boat's picture."""
-    page = Outline(column)
-
-    def starter(box: Column) -> Column:
-        course = page.glued(page.first("span", class_contains("table1_boatImage1Number"), box))
-        timing = page.glued(page.first("span", has_class("table1_boatImage1TimeInner"), box))
-        return F.struct(
-            first_match(page.first("img", within=box)["link"], r"img_boat2_(\d)", 1).alias("waku"),
-            course.alias("course"),
-            first_match(timing, r"\.\d+").alias("st"),
-            first_match(timing, "^[FL]").alias("st_flag"),
-        )
+FINISH = Section(
+    "finish", RESULT, RESULT_TABLES.nth(FINISH_TABLE, TR.each(TD.each(GLUED))), _finishers
+)
 
-    boxes = F.transform(
-        _table_rows(page, START_TABLE),
-        lambda row: page.first("div", class_contains("table1_boatImage1"), row),
-    )
-    return F.filter(
-        F.transform(boxes, starter), lambda row: (row["course"] != "") & row["waku"].isin(*LANES)
+
+def _starters(boxes: Column) -> Column:
+    """The lane is told only by the boat's picture."""
+    records = F.transform(
+        boxes,
+        lambda box: F.struct(
+            first_match(box["picture"], r"img_boat2_(\d)", 1).alias("waku"),
+            box["course"].alias("course"),
+            first_match(box["timing"], r"\.\d+").alias("st"),
+            first_match(box["timing"], "^[FL]").alias("st_flag"),
+        ),
     )
+    return F.filter(records, lambda row: (row["course"] != "") & row["waku"].isin(*LANES))
 
 
-@cache
-def payouts(column: str) -> Column:
-    """Array of (bet_type, combo, amount) in page order.
+_START_BOX = Elements("div", "class", "table1_boatImage1").first(
+    fields(
+        course=Elements("span", "class", "table1_boatImage1Number").first(GLUED),
+        picture=IMG.first(IMG.value_of("src")),
+        timing=with_class("span", "table1_boatImage1TimeInner").first(GLUED),
+    )
+)
+START = Section("start", RESULT, RESULT_TABLES.nth(START_TABLE, TR.each(_START_BOX)), _starters)
 
-    The bet type spans rows: a four-cell row may name it, and later rows inherit it, even from
-    a row that pays nothing itself.
-    """
+
+def _payouts(rows: Column) -> Column:
+    """A four-cell row may name the bet type, which later rows inherit even if it pays nothing."""
 
     def add_row(earlier: Column, cells: Column) -> Column:
-        named = F.when(F.size(cells) == 4, or_null(cells[0]))
+        named = F.when((F.size(cells) == 4) & (cells[0] != ""), cells[0])
         inherited = F.try_element_at(earlier, F.lit(-1))["bet_type"]
-        row = F.struct(
+        record = F.struct(
             F.coalesce(named, inherited).alias("bet_type"),
             F.element_at(cells, -3).alias("combo"),
-            strip_space(F.translate(F.element_at(cells, -2), "¥,￥", "")).alias("amount"),
+            strip_space(F.regexp_replace(F.element_at(cells, -2), "[¥,￥]", "")).alias("amount"),
         )
-        return F.concat(earlier, F.array(row))
+        return F.concat(earlier, F.array(record))
 
-    table = _table_texts(Outline(column), PAYOUT_TABLE)
-    rows = F.aggregate(
-        F.filter(table, lambda cells: F.size(cells).between(3, 4)),
+    records = F.aggregate(
+        F.filter(rows, lambda cells: F.size(cells).between(3, 4)),
         F.array().cast("array<struct<bet_type: string, combo: string, amount: string>>"),
         add_row,
     )
     return F.filter(
-        rows, lambda row: (row["bet_type"] != "") & (row["combo"] != "") & (row["amount"] != "")
+        records, lambda row: (row["bet_type"] != "") & (row["combo"] != "") & (row["amount"] != "")
     )
 
 
+PAYOUTS = Section(
+    "payouts", RESULT, RESULT_TABLES.nth(PAYOUT_TABLE, TR.each(TD.each(GLUED))), _payouts
+)
+
+
 @cache
-def payout_columns(payouts_column: str) -> tuple[Column, ...]:
-    """The 14 payout columns from a column made by `payouts`."""
+def payout_columns() -> tuple[Column, ...]:
+    """The 14 payout columns from the records of `PAYOUTS`."""
 
     def entries_of(label: str) -> Column:
-        return F.filter(payouts_column, lambda row: row["bet_type"] == label)
+        return F.filter(PAYOUTS.name, lambda row: row["bet_type"] == label)
 
     columns = []
     for bet_type, (label, *names) in BET_TYPES.items():
@@ -222,29 +265,31 @@ def payout_columns(payouts_column: str) -> tuple[Column, ...]:
     return tuple(columns)
 
 
-def reading_block(page: Outline, name: str) -> Column:
-    return page.first("div", classes_are("weather1_bodyUnit", READING_CLASSES[name]))
-
-
-def winning_move_cell(page: Outline) -> Column:
-    blocks = F.filter(
-        page.all("div", has_class("table1")),
-        lambda block: page.glued(page.first("th", within=block)).contains(WINNING_MOVE_HEADER),
+def _conditions(picked: Column) -> Column:
+    """One record: the five readings, the winning move, and the sign that `temp` leaves out."""
+    readings = (
+        (picked[name] if name == "weather" else first_match(picked[name], r"[\d.]+")).alias(name)
+        for name in WEATHER_BLOCKS
+    )
+    moves = F.filter(picked["blocks"], lambda block: block["header"].contains(WINNING_MOVE_HEADER))
+    return F.struct(
+        *readings,
+        or_blank(F.try_element_at(moves, F.lit(-1))["cell"]).alias("kimari_te"),
+        (first_match(picked["temp"], r"^[^\d.]*-\.*\d") != "").alias("below_zero"),
     )
-    cells = F.transform(blocks, lambda block: page.first("td", within=block))
-    return F.try_element_at(F.array_compact(cells), F.lit(-1))
 
 
-@cache
-def conditions(column: str) -> Column:
-    """Struct of the five readings, the winning move, and the sign that `temp` leaves out."""
-    page = Outline(column)
-    readings = {name: page.glued(reading_block(page, name)) for name in READING_CLASSES}
-    return F.struct(
-        *(
-            (or_blank(text) if name == "weather" else first_match(text, r"[\d.]+")).alias(name)
-            for name, text in readings.items()
+CONDITIONS = Section(
+    "conditions",
+    RESULT,
+    fields(
+        **{name: block.first(GLUED) for name, block in WEATHER_BLOCKS.items()},
+        blocks=with_class("div", "table1", holding=TD).each(
+            fields(header=TH.first(GLUED), cell=TD.first(GLUED))
         ),
-        or_blank(page.glued(winning_move_cell(page))).alias("kimari_te"),
-        (first_match(readings["temp"], r"^[^\d.]*-\.*\d") != "").alias("below_zero"),
-    )
+    ),
+    _conditions,
+)
+
+# What the entry table is made of.
+ENTRY_SECTIONS = (ENTRANTS, FINISH, START, PAYOUTS, CONDITIONS)

@@ -60,9 +60,9 @@ def _conversions() -> tuple[Column, ...]:
     return tuple(value.alias(name) for name, value in values.items())
 
 
-def typed_entries(entries: DataFrame) -> DataFrame:
+def typed_entries(entries: DataFrame, *carry: str) -> DataFrame:
     """Type clean entry rows. Date, venue code and race number are taken from the race id."""
-    return entries.select("race_id", *_conversions())
+    return entries.select("race_id", *_conversions(), *carry)
 
 
 def race_documents(typed: DataFrame) -> DataFrame:

@@ -1,39 +1,52 @@
 """Find stored races that are incomplete or contradict themselves.
 
-The inputs are clean entries, so a race is a group of at most six rows.
+Only current rows are grouped, so a race is a group of at most six rows.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions import keys
-from wakeline.functions.text import names_of_true, or_null
+from wakeline.functions.text import names_of_true
+from wakeline.operators import repair
 from wakeline.operators.entries import known_venues
-from wakeline.operators.ordering import bucket_of, with_previous
+from wakeline.operators.ordering import bucket_of, latest_per_key, with_previous
 from wakeline.schemas import BET_TYPES, CONDITION_COLUMNS, GRADES, LANES, PAYOUT_COLUMNS
 
 
-def _has_repeats(values: str) -> Column:
-    return F.size(F.array_distinct(values)) < F.size(values)
+def _current_facts(archive: DataFrame) -> DataFrame:
+    """What the rules ask about each current row. Text enters the shuffle only as 64-bit hashes."""
+    course = F.col("course")
+    facts = {
+        "keys_agree": (
+            F.col("date").eqNullSafe(keys.dashed_date_of("race_id"))
+            & F.col("jcd").eqNullSafe(keys.venue_of("race_id"))
+            & F.col("race_no").eqNullSafe(keys.number_of("race_id"))
+        ),
+        "shared": F.xxhash64(*PAYOUT_COLUMNS, *CONDITION_COLUMNS),
+        "racer": F.when(F.col("reg_no") != "", F.xxhash64("reg_no")),
+        "grade_known": F.col("grade").isin("", *GRADES),
+        "has_course": course != "",
+        "course_bit": F.when(course.isin(*LANES), F.expr("shiftleft(1, int(course))")),
+        "ranked": F.col("rank") != "",
+    }
+    rows = repair.repair_values(repair.valid_rows(archive)).withColumns(facts)
+    return latest_per_key(rows, repair.ENTRY_KEY, *repair.ROW_VERSION)
 
 
-def broken_rules(entries: DataFrame, venues: DataFrame) -> DataFrame:
-    """One row per race and rule of the six-row table that it breaks."""
-    shared = F.struct(*PAYOUT_COLUMNS, *CONDITION_COLUMNS)
-    keys_agree = (
-        F.col("date").eqNullSafe(keys.dashed_date_of("race_id"))
-        & F.col("jcd").eqNullSafe(keys.venue_of("race_id"))
-        & F.col("race_no").eqNullSafe(keys.number_of("race_id"))
-    )
-    races = entries.groupBy("race_id").agg(
+def broken_rules(archive: DataFrame, venues: DataFrame) -> DataFrame:
+    """One row per race and rule of the six-row table that its current, repaired rows break."""
+    racers = (F.max(F.when(F.col("waku") == lane, F.col("racer"))) for lane in LANES)
+    by_race = _current_facts(archive).groupBy("race_id")
+    races = by_race.agg(
         F.count("*").alias("rows"),
-        (F.min(shared) != F.max(shared)).alias("uneven"),
-        F.bool_and(keys_agree).alias("keys_agree"),
-        F.bool_and(F.col("grade").isin("", *GRADES)).alias("grades_known"),
-        F.bool_and(F.col("course").isin("", *LANES)).alias("courses_known"),
-        F.bool_or(F.col("rank") != "").alias("ranked"),
-        F.collect_list(or_null("reg_no")).alias("racers"),
-        F.collect_list(or_null("course")).alias("courses"),
+        (F.min("shared") != F.max("shared")).alias("uneven"),
+        F.bool_and("keys_agree").alias("keys_agree"),
+        F.bool_and("grade_known").alias("grades_known"),
+        F.bool_or("ranked").alias("ranked"),
+        F.array_compact(F.array(*racers)).alias("racers"),
+        F.count_if("has_course").alias("courses"),
+        F.zeroifnull(F.bit_count(F.bit_or("course_bit"))).alias("distinct_known_courses"),
     )
     rules = names_of_true(
         lanes=F.col("rows") < len(LANES),
@@ -41,8 +54,8 @@ def broken_rules(entries: DataFrame, venues: DataFrame) -> DataFrame:
         key=~F.col("keys_agree"),
         venue=F.col("venue").isNull(),
         grade=~F.col("grades_known"),
-        racer_twice=_has_repeats("racers"),
-        course=~F.col("courses_known") | _has_repeats("courses"),
+        racer_twice=F.size(F.array_distinct("racers")) < F.size("racers"),
+        course=F.col("distinct_known_courses") < F.col("courses"),
         no_card=F.size("racers") == 0,
         no_result=~F.col("ranked"),
     )
@@ -59,8 +72,8 @@ def with_clear_podium(entries: DataFrame, *more: Column) -> DataFrame:
         F.when(F.count_if(at_place) == 1, F.max(F.when(at_place, F.col("waku"))))
         for at_place in (F.col("rank").cast("string") == place for place in "123")
     ]
-    races = entries.groupBy("race_id").agg(F.array_compact(F.array(*holders)).alias("podium"), *more)
-    return races.where(F.size("podium") == 3)
+    podium = F.array_compact(F.array(*holders)).alias("podium")
+    return entries.groupBy("race_id").agg(podium, *more).where(F.size("podium") == 3)
 
 
 def payout_contradictions(entries: DataFrame) -> DataFrame:

@@ -13,15 +13,15 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions import keys
+from wakeline.functions import keys, urls
+from wakeline.inputs import Inputs
 from wakeline.operators.calendar import month_name
-from wakeline.operators.entries import assemble
+from wakeline.operators.entries import assemble, read_races
 from wakeline.operators.ordering import bucket_of, running_totals
-from wakeline.operators.pages import about_months, page_pairs
+from wakeline.operators.pages import about_months
 from wakeline.plans.day_scan import DayScan
 from wakeline.plans.store import RACE, Progress, Store
 from wakeline.plans.takeover import Takeover
-from wakeline.sources.inputs import Inputs
 from wakeline.sources.scratch import materialize
 from wakeline.sources.tables import literal_rows
 
@@ -94,23 +94,21 @@ class MonthRun:
             self.mark_done(self.write_rows(races))
 
     def write_rows(self, races: DataFrame) -> DataFrame:
-        """The first half of a step. Only the pages of `races` are parsed."""
+        """The first half of a step. The pages of done races are not parsed."""
         steps = literal_rows(
             self.store.spark,
             [(m, state.last_step + 1, self._run_no[m]) for m, state in self.progress.items()],
             "file_month string, step int, run_no int",
         )
         taken = materialize(races.join(F.broadcast(steps), "file_month"), "taken-races")
-        # A cached list may name races that were run in another month.
-        race_months = [month for (month,) in taken.select(keys.month_of("race_id")).distinct().collect()]
-        pairs = page_pairs(about_months(self.inputs.attempts, race_months)).join(taken, "race_id")
+        races = read_races(self._attempts_for(taken)).join(taken, "race_id")
         pages = (
             F.when(F.col("result").isNull(), "card_only")
             .when(F.col("card").isNull(), "result_only")
             .otherwise("both")
         )
         carry = ["file_month", "step", "pages"]
-        rows = assemble(pairs.withColumn("pages", pages), self.inputs.venues, carry)
+        rows = assemble(races.withColumn("pages", pages), self.inputs.venues, carry)
         self.store.rows.replace_partitions(rows)
         return taken
 
@@ -154,6 +152,21 @@ class MonthRun:
             log.info("%s", reports[-1])
         return reports
 
+    def _attempts_for(self, taken: DataFrame) -> DataFrame:
+        """The fetch attempts to read for these races.
+
+        If whole months are taken, their pages need no join and so never enter a shuffle.
+        """
+        # A cached list may name races that were run in another month.
+        per_month = dict(taken.groupBy(keys.month_of("race_id")).count().collect())
+        attempts = about_months(self.inputs.attempts, per_month)
+        known = sum(state.total + state.unlisted_done for state in self.progress.values())
+        if sum(per_month.values()) == known and set(per_month) <= set(self.months):
+            return attempts
+        pages = (urls.race_url(kind, self.inputs.site) for kind in (urls.CARD, urls.RESULT))
+        wanted = materialize(taken.select(F.explode(F.array(*pages)).alias("url")), "wanted-urls")
+        return attempts.join(wanted, "url", "left_semi")
+
     def _load_progress(self) -> None:
         self.progress = self.store.progress(self.months)
 

@@ -2,15 +2,16 @@
 
 import logging
 import secrets
+import time
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass, replace
 from datetime import UTC, datetime
 
+from wakeline.inputs import Inputs
 from wakeline.operators import run_log
 from wakeline.operators.calendar import calendar, month_holdings, month_name, this_month
 from wakeline.plans.month_build import build_months
 from wakeline.plans.store import Store
-from wakeline.sources.inputs import Inputs
 from wakeline.sources.tables import literal_rows
 
 log = logging.getLogger(__name__)
@@ -40,7 +41,7 @@ class Backlog:
     """The months from the start of collection to `current_month` that still lack their output.
 
     A month has its output if the archive holds it, or if its month file has rows and none of its
-    races is pending. A month without rows therefore stays open.
+    races is pending. A month without rows therefore stays open. All runs share the time budget.
     """
 
     def __init__(
@@ -49,8 +50,10 @@ class Backlog:
         store: Store,
         current_month: str | None = None,
         repo_url: str | None = None,
+        budget_minutes: float | None = None,
     ):
         self.inputs, self.store, self.repo_url = inputs, store, repo_url
+        self._budget_minutes, self._opened = budget_minutes, time.monotonic()
         months = calendar(inputs.spark, current_month or this_month())
         holdings = month_holdings(months, inputs.archive, inputs.saves).collect()
         self.months = sorted(row["file_month"] for row in holdings)
@@ -95,9 +98,12 @@ class Backlog:
     def _build(self, runs: Sequence[RunState]) -> list[RunState]:
         months = [run.file_month for run in runs]
         resumed = [run.file_month for run in runs if run.resumed]
-        reports = build_months(self.inputs, self.store, months, resume=resumed)
-        reports = {report.file_month: report for report in reports}
-        counts = {month: numbers for month, *numbers in self.store.month_files.counts(months).collect()}
+        built = build_months(
+            self.inputs, self.store, months, resume=resumed, budget_minutes=self._minutes_left()
+        )
+        reports = {report.file_month: report for report in built}
+        written = self.store.month_files.counts(months).collect()
+        counts = {month: numbers for month, *numbers in written}
         ended = []
         for run in runs:
             report = reports[run.file_month]
@@ -115,6 +121,11 @@ class Backlog:
             )
         return ended
 
+    def _minutes_left(self) -> float | None:
+        if self._budget_minutes is None:
+            return None
+        return self._budget_minutes - (time.monotonic() - self._opened) / 60
+
     def _append(self, step: str, runs: Sequence[RunState], started_at: datetime) -> None:
         run_at = started_at if step == "start" else datetime.now(UTC)
         rows = [(*astuple(run), step, started_at, run_at, self.repo_url) for run in runs]

@@ -45,6 +45,7 @@ class Progress:
 
     total: int = 0
     done: int = 0
+    unlisted_done: int = 0
     rows: int = 0
     last_step: int = RESTORE_STEP
     last_run: int = 0
@@ -83,6 +84,7 @@ class Store:
             .agg(
                 F.count_if(step.isNull()).alias("total"),
                 F.count("batch_no").alias("done"),
+                (F.count(step) - F.count("batch_no")).alias("unlisted_done"),
                 F.sum("n_rows").alias("rows"),
                 F.max(step).alias("last_step"),
                 F.max("run_no").alias("last_run"),

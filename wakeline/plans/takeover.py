@@ -7,11 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions import keys
+from wakeline.inputs import Inputs
 from wakeline.operators import checkpoints, partial_files
 from wakeline.operators.ordering import latest_per_key
 from wakeline.plans.store import RACE, RESTORE_STEP, Store
-from wakeline.sources.inputs import Inputs
-from wakeline.sources.scratch import materialize
 
 
 class Takeover:
@@ -24,7 +23,7 @@ class Takeover:
 
     @cached_property
     def _ledger(self) -> DataFrame:
-        return materialize(checkpoints.ledger(checkpoints.current_saves(self._saves)), "ledger")
+        return checkpoints.ledger(checkpoints.current_saves(self._saves))
 
     @cached_property
     def _holdings(self) -> list:
@@ -55,9 +54,10 @@ class Takeover:
         """
         months = self.months_with_done_races
         done = self._ledger.where("done").select(*RACE, F.lit(RESTORE_STEP).alias("step"))
-        lines = partial_files.check_lines(self._inputs.partial_lines)
-        rows = partial_files.restored_rows(lines.where(F.col("file_month").isin(*months)))
-        rows = latest_per_key(rows, [*RACE, "waku"], "file_id", "line_no")
-        store.rows.replace_partitions(rows.join(done, RACE))
+        lines = partial_files.sound_lines(partial_files.check_lines(self._inputs.partial_lines))
+        lines = lines.where(F.col("file_month").isin(*months))
+        last = latest_per_key(lines, [*RACE, "waku"], "file_id", "line_no")
+        rows = partial_files.restored_rows(last.join(done, RACE, "left_semi"))
+        store.rows.replace_partitions(rows.withColumn("step", F.lit(RESTORE_STEP)))
         on_list = done.join(race_list, RACE, "left").withColumn("run_no", F.lit(0))
         store.mark_done(on_list, dict.fromkeys(months, RESTORE_STEP))

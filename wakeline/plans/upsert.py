@@ -21,12 +21,14 @@ def upsert_races(table: Table, entries: DataFrame) -> DataFrame:
     Returns each of these races with its `action`, 'replaced' or 'inserted'.
     """
     changes = materialize(entries.withColumns(keys.year_and_month()), "upsert-races")
-    stored = table.read(table.partitions_of(changes)).select("race_id").distinct()
+    months = table.partitions_of(changes)
+    table.recover()
+    stored = table.read(months).select("race_id").distinct()
     actions = (
         changes.select("race_id")
         .distinct()
         .join(stored.withColumn("action", F.lit("replaced")), "race_id", "left")
     )
     actions = materialize(actions.fillna("inserted"), "upsert-actions")
-    table.merge(changes, replacing("race_id"))
+    table.merge(changes, months, replacing("race_id"))
     return actions

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.inputs import Inputs
 from wakeline.operators import repair
 from wakeline.operators.calendar import month_name, month_range
 from wakeline.operators.summaries import file_year
@@ -13,7 +14,6 @@ from wakeline.plans.day_scan import DayScan
 from wakeline.plans.month_build import build_months, months_with_cached_list
 from wakeline.plans.store import Store
 from wakeline.sources.csv_files import CsvFiles, count_races_and_rows
-from wakeline.sources.inputs import Inputs
 from wakeline.sources.tables import literal_rows
 
 COMPLETE, INCOMPLETE, SKIPPED = "complete", "incomplete", "skipped"
@@ -32,7 +32,10 @@ class RangeReport:
 
 
 def select_months(
-    year: int, month: int | None = None, start_month: int | None = None, end_month: int | None = None
+    year: int,
+    month: int | None = None,
+    start_month: int | None = None,
+    end_month: int | None = None,
 ) -> list[str]:
     """One month of a year, or else an inclusive range of its months."""
     if month is not None:

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions import keys
-from wakeline.operators import payouts, repair, summaries, typed, validation
+from wakeline.inputs import Inputs
+from wakeline.operators import repair, summaries, typed, validation
 from wakeline.operators.calendar import FIRST_MONTH
 from wakeline.operators.entries import race_entries
 from wakeline.plans.upsert import entry_table, upsert_races
@@ -13,35 +14,26 @@ from wakeline.queries import CURRENT_MONTH
 from wakeline.queries.output import output_folder, report, write_by_race_month
 from wakeline.schemas import ENTRY_COLUMNS
 from wakeline.sources.csv_files import CsvFiles
-from wakeline.sources.inputs import Inputs
 from wakeline.sources.tables import write_table
 
 
-def clean_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return repair.current_rows(Inputs(spark, data_dir).archive).select("file_month", *ENTRY_COLUMNS)
-
-
-def typed_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return typed.typed_entries(clean_entries(spark, data_dir))
-
-
 def archive_repair(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store one repaired row per race and lane, by month, and quarantine the invalid rows."""
-    folder = output_folder(spark, output, "archive-repair")
-    write_table(repair.invalid_rows(Inputs(spark, data_dir).archive), f"{folder}/quarantine")
-    return write_table(clean_entries(spark, data_dir), f"{folder}/entries", "file_month")
+    inputs, folder = Inputs(spark, data_dir), output_folder(spark, output, "archive-repair")
+    write_table(repair.invalid_rows(inputs.archive), f"{folder}/quarantine")
+    return write_table(inputs.clean_entries, f"{folder}/entries", "file_month")
 
 
 def entries_typed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the clean entries with real types, by year and month."""
     folder = output_folder(spark, output, "entries-typed")
-    return write_by_race_month(typed_entries(spark, data_dir), f"{folder}/typed_entries")
+    return write_by_race_month(Inputs(spark, data_dir).typed_entries, f"{folder}/typed_entries")
 
 
 def archive_validation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the rules that each stored race breaks, and report the count per rule."""
-    folder = output_folder(spark, output, "archive-validation")
-    broken = validation.broken_rules(clean_entries(spark, data_dir), Inputs(spark, data_dir).venues)
+    inputs, folder = Inputs(spark, data_dir), output_folder(spark, output, "archive-validation")
+    broken = validation.broken_rules(inputs.archive, inputs.venues)
     findings = write_table(broken, f"{folder}/findings")
     report(findings.groupBy("rule").agg(F.count("*").alias("races")), f"{folder}/rule_counts")
     return findings
@@ -50,7 +42,7 @@ def archive_validation(spark: SparkSession, data_dir: str, output: str | None =
 def month_csv_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the clean entries as month CSV files, and return their records as read back."""
     files = CsvFiles(spark, f"{output_folder(spark, output, 'month-export')}/months", "file_month")
-    files.write(clean_entries(spark, data_dir))
+    files.write(Inputs(spark, data_dir).clean_entries)
     return files.read_records()
 
 
@@ -70,7 +62,7 @@ def archive_upsert(spark: SparkSession, data_dir: str, output: str | None = None
     """Store the clean entries, merge the races of the landed pages in, and return the result."""
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, output, "archive-upsert")
     table = entry_table(spark, f"{folder}/entries")
-    table.create(clean_entries(spark, data_dir).withColumns(keys.year_and_month()))
+    table.create(inputs.clean_entries.withColumns(keys.year_and_month()))
     actions = upsert_races(table, race_entries(inputs.attempts, inputs.venues))
     action = F.coalesce("action", F.lit("kept")).alias("action")
     return table.read().join(actions, "race_id", "left").select(action, *ENTRY_COLUMNS)
@@ -78,18 +70,18 @@ def archive_upsert(spark: SparkSession, data_dir: str, output: str | None = None
 
 def race_documents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store each race as one nested record."""
-    documents = typed.race_documents(typed_entries(spark, data_dir))
+    documents = typed.race_documents(Inputs(spark, data_dir).typed_entries)
     return write_table(documents, f"{output_folder(spark, output, 'race-documents')}/races")
 
 
 def archive_payouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per winning combination of each stored race."""
-    return payouts.winning_combinations(repair.first_lanes(Inputs(spark, data_dir).archive))
+    return Inputs(spark, data_dir).winning_combinations
 
 
 def payout_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored winning combinations that contradict the finishing order."""
-    return validation.payout_contradictions(clean_entries(spark, data_dir))
+    return validation.payout_contradictions(Inputs(spark, data_dir).clean_entries)
 
 
 def race_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

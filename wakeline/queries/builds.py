@@ -6,19 +6,18 @@ from itertools import accumulate, groupby
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wakeline.inputs import Inputs
 from wakeline.operators.calendar import month_name, month_range
 from wakeline.operators.fetch_log import RUN_BUDGET_MINUTES
 from wakeline.operators.summaries import file_year
 from wakeline.plans.day_scan import DayScan, indexed_months
-from wakeline.plans.month_build import RACE, MonthRun, build_months, half_limit
+from wakeline.plans.month_build import MonthRun, build_months, half_limit
 from wakeline.plans.schedule import Backlog, backfill, run_scheduled
-from wakeline.plans.store import RESTORE_STEP, Store
+from wakeline.plans.store import RACE, RESTORE_STEP, Store
 from wakeline.plans.year_build import COMPLETE, build_ranges
 from wakeline.queries import CURRENT_MONTH
-from wakeline.queries.archive import clean_entries
 from wakeline.queries.output import output_folder
 from wakeline.schemas import ENTRY_COLUMNS
-from wakeline.sources.inputs import Inputs
 from wakeline.sources.tables import literal_rows
 
 
@@ -55,9 +54,9 @@ def month_half_run(spark: SparkSession, data_dir: str, output: str | None = None
     taken = run.write_rows(run.first_pending(half_limit))
     run.mark_done(taken)
     figures = [
-        (r.file_month, r.total, before[r.file_month].done, r.rows - before[r.file_month].rows, r.complete)
-        for r in run.finish()
-        if r.total
+        (now.file_month, now.total, then.done, now.rows - then.rows, now.complete)
+        for now, then in zip(run.finish(), before.values())
+        if now.total
     ]
     schema = "file_month string, total long, done_before long, rows_built long, complete boolean"
     spans = taken.groupBy("file_month").agg(
@@ -106,8 +105,10 @@ def time_budget_run(
     months = indexed_months(inputs.attempts)
     reports = build_months(inputs, store, months, resume=True, budget_minutes=budget_minutes)
     schema = "file_month string, total bigint, done bigint, row_count bigint, complete boolean"
-    return literal_rows(spark, map(astuple, reports), schema).withColumns(
-        {"remaining": F.col("total") - F.col("done"), "budget_minutes": F.lit(float(budget_minutes))}
+    return (
+        literal_rows(spark, map(astuple, reports), schema)
+        .withColumn("remaining", F.col("total") - F.col("done"))
+        .withColumn("budget_minutes", F.lit(float(budget_minutes)))
     )
 
 
@@ -117,7 +118,8 @@ def year_build(spark: SparkSession, data_dir: str, output: str | None = None) ->
     scan = DayScan(inputs.attempts)
     years = (list(months) for _, months in groupby(scan.indexed_months, lambda month: month[:4]))
     ranges = [month_range(months[0], months[-1]) for months in years]
-    statuses = [item for r in build_ranges(inputs, store, ranges, scan) for item in r.statuses.items()]
+    reports = build_ranges(inputs, store, ranges, scan)
+    statuses = [item for report in reports for item in report.statuses.items()]
     month_counts = store.month_files.counts(m for m, status in statuses if status == COMPLETE)
     year_rows = store.year_files.counts().select("file_year", F.col("row_count").alias("year_rows"))
     return (
@@ -161,7 +163,7 @@ def forced_month_run(
     The month is run twice, which shows that a rebuild replaces its rows and doubles none.
     """
     inputs, store = _open(spark, data_dir, output)
-    store.month_files.write(clean_entries(spark, data_dir))
+    store.month_files.write(inputs.clean_entries)
     for _ in range(2):
         run_scheduled(Backlog(inputs.without("entry_archive"), store, CURRENT_MONTH), year, month)
     forced = F.col("file_month") == month_name(year, month)
@@ -178,8 +180,8 @@ def backfill_all_months(
     runs = backfill(Backlog(*_open(spark, data_dir, output), current_month))
     totals = accumulate(run.race_count for run in runs)
     rows = [
-        (run.file_month, no, run.resumed, run.race_count, run.row_count, run.remaining_months, total)
-        for no, (run, total) in enumerate(zip(runs, totals), start=1)
+        (r.file_month, run_no, r.resumed, r.race_count, r.row_count, r.remaining_months, total)
+        for run_no, (r, total) in enumerate(zip(runs, totals), start=1)
     ]
     schema = (
         "file_month string, run_no int, resumed boolean, race_count bigint, row_count bigint, "

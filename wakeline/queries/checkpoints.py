@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wakeline.inputs import Inputs
 from wakeline.operators import checkpoints, partial_files, repair
 from wakeline.operators.checkpoints import OWNER, current_saves
 from wakeline.queries.output import output_folder
 from wakeline.sources.checkpoint_files import read_checkpoints, write_checkpoints
-from wakeline.sources.inputs import Inputs
 from wakeline.sources.scratch import materialize
 from wakeline.sources.tables import write_table
 
@@ -67,7 +67,7 @@ def partial_csv_restore(spark: SparkSession, data_dir: str, output: str | None =
 def checkpoint_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Races marked done whose rows were lost, and stored rows that nothing marks done."""
     inputs, lane = Inputs(spark, data_dir), ["file_month", *repair.ENTRY_KEY]
-    partial = partial_files.restored_rows(partial_files.check_lines(inputs.partial_lines))
+    partial = partial_files.sound_lines(partial_files.check_lines(inputs.partial_lines))
     stored = partial.select(lane).unionByName(repair.valid_rows(inputs.archive).select(lane))
     states = materialize(checkpoints.race_states(current_saves(inputs.saves)), "race-states")
     return checkpoints.reconcile(states, stored)

@@ -5,13 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wakeline.inputs import Inputs
 from wakeline.models import card_scoring, evaluation, start_timing
 from wakeline.models.evaluation import model_entries, model_races, split_at
 from wakeline.models.finish_order import PlaceModel, likeliest_orders, win_chances
 from wakeline.operators.extraction import card_lanes
-from wakeline.queries.archive import typed_entries
 from wakeline.queries.output import output_folder, report
-from wakeline.sources.inputs import Inputs
 from wakeline.sources.tables import write_table
 
 # By default the archive's races are scored from the first day on, landed cards from the second.
@@ -21,7 +20,7 @@ TRIFECTA_PICKS = 5
 
 
 def _races(spark: SparkSession, data_dir: str) -> DataFrame:
-    return model_races(model_entries(typed_entries(spark, data_dir)))
+    return model_races(model_entries(Inputs(spark, data_dir).typed_entries))
 
 
 def win_score_model(
@@ -55,7 +54,7 @@ def start_timing_model(
 ) -> DataFrame:
     """Save a model of start timing, report its error, and predict the starts of later races."""
     folder = output_folder(spark, output, "timing-model")
-    rows = start_timing.timing_rows(model_entries(typed_entries(spark, data_dir)))
+    rows = start_timing.timing_rows(model_entries(Inputs(spark, data_dir).typed_entries))
     training, scored = split_at(rows, since)
     model = start_timing.fit(training)
     model.save(f"{folder}/model")
@@ -68,10 +67,10 @@ def score_new_cards(
     spark: SparkSession, data_dir: str, output: str | None = None, since: date = FIRST_CARD_DAY
 ) -> DataFrame:
     """Save a win model trained on the archive, load it, and store its scores for newer cards."""
-    folder = output_folder(spark, output, "card-scores")
-    training, _ = split_at(typed_entries(spark, data_dir), since)
+    inputs, folder = Inputs(spark, data_dir), output_folder(spark, output, "card-scores")
+    training, _ = split_at(inputs.typed_entries, since)
     card_scoring.train_and_save(model_entries(training), f"{folder}/model")
-    cards = card_lanes(Inputs(spark, data_dir).attempts.where(F.col("hd") >= f"{since:%Y%m%d}"))
+    cards = card_lanes(inputs.attempts.where(F.col("hd") >= f"{since:%Y%m%d}"))
     return write_table(card_scoring.score_cards(cards, f"{folder}/model"), f"{folder}/scores")
 
 

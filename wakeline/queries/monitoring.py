@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wakeline.inputs import Inputs
 from wakeline.operators import fetch_log, run_log
 from wakeline.operators.summaries import month_summary
 from wakeline.queries.output import output_folder
-from wakeline.sources.inputs import Inputs
 from wakeline.sources.tables import Table
 
 

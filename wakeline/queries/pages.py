@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wakeline.inputs import Inputs
 from wakeline.operators import decoding, entries, extraction, page_audits, pages
 from wakeline.queries.output import output_folder, write_by_race_month
-from wakeline.sources.inputs import Inputs
 from wakeline.sources.tables import write_table
 
 
@@ -16,6 +16,21 @@ def race_entries(spark: SparkSession, data_dir: str, output: str | None = None)
     return write_by_race_month(rows, f"{folder}/entries")
 
 
+def race_entries_typed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the landed races with real types, false and late starts flagged and frost signed."""
+    inputs, folder = Inputs(spark, data_dir), output_folder(spark, output, "race-entries-typed")
+    rows = entries.typed_race_entries(inputs.attempts, inputs.venues)
+    return write_by_race_month(rows, f"{folder}/typed_entries")
+
+
+def response_entries(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the six rows per race straight from undecoded response bytes."""
+    inputs, folder = Inputs(spark, data_dir), output_folder(spark, output, "response-entries")
+    decoded = decoding.decode_responses(inputs.table("raw_responses"))
+    rows = entries.race_entries(pages.with_route(decoding.as_attempts(decoded)), inputs.venues)
+    return write_by_race_month(rows, f"{folder}/entries")
+
+
 def page_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The page kind, venue, day and race number of every url that was asked for."""
     return pages.with_route(Inputs(spark, data_dir).table("race_pages").select("url").distinct())
@@ -33,11 +48,11 @@ def decode_responses(spark: SparkSession, data_dir: str, output: str | None = No
     One pass stores the pages under `outcome=decoded` and sets the other bodies aside, with their
     bytes, under `outcome=undecodable`.
     """
-    folder = output_folder(spark, output, "decode-responses")
+    path = f"{output_folder(spark, output, 'decode-responses')}/responses"
     decoded = decoding.decode_responses(Inputs(spark, data_dir).table("raw_responses"))
     outcome = F.when(F.col("encoding").isNull(), "undecodable").otherwise("decoded")
-    decoded.withColumn("outcome", outcome).write.parquet(f"{folder}/responses", partitionBy="outcome")
-    stored = spark.read.schema(decoded.schema).parquet(f"{folder}/responses")
+    decoded.withColumn("outcome", outcome).write.parquet(path, partitionBy="outcome")
+    stored = spark.read.schema(decoded.schema).parquet(path)
     return stored.select("response_id", "url", "encoding", "html")
 
 

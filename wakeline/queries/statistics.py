@@ -3,30 +3,30 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.analytics import betting, racers, rivalry, venues
-from wakeline.queries.archive import archive_payouts, typed_entries
+from wakeline.inputs import Inputs
 from wakeline.queries.output import output_folder
 from wakeline.sources.tables import write_table
 
 
 def racer_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store a register of racers with the periods of each name, branch and grade."""
-    register = racers.racer_history(typed_entries(spark, data_dir))
+    register = racers.racer_history(Inputs(spark, data_dir).typed_entries)
     return write_table(register, f"{output_folder(spark, output, 'racer-history')}/racers")
 
 
 def racer_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each racer's win rates and mean start timing, nationally and per venue."""
-    return racers.racer_record(typed_entries(spark, data_dir))
+    return racers.racer_record(Inputs(spark, data_dir).typed_entries)
 
 
 def racer_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every entry, its racer's form as it was known before race day."""
-    return racers.racer_form(typed_entries(spark, data_dir))
+    return racers.racer_form(Inputs(spark, data_dir).typed_entries)
 
 
 def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each pair of racers has fared against each other."""
-    return rivalry.head_to_head(typed_entries(spark, data_dir))
+    return rivalry.head_to_head(Inputs(spark, data_dir).typed_entries)
 
 
 def racer_strength(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,39 +36,39 @@ def racer_strength(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def equipment_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each venue's motors and boats, rated and ranked per year."""
-    return venues.equipment_rates(typed_entries(spark, data_dir))
+    return venues.equipment_rates(Inputs(spark, data_dir).typed_entries)
 
 
 def course_advantage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The advantage of each start course by venue and grade, with subtotals."""
-    return venues.course_advantage(typed_entries(spark, data_dir))
+    return venues.course_advantage(Inputs(spark, data_dir).typed_entries)
 
 
 def winning_move_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How races are won from each course at each venue."""
-    return venues.winning_move_mix(typed_entries(spark, data_dir))
+    return venues.winning_move_mix(Inputs(spark, data_dir).typed_entries)
 
 
 def weather_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """How weather and wind change inside wins, winning times and payouts."""
-    return venues.weather_effect(typed_entries(spark, data_dir))
+    return venues.weather_effect(Inputs(spark, data_dir).typed_entries)
 
 
 def series_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standings of each series of consecutive race days at a venue."""
-    return venues.series_standings(typed_entries(spark, data_dir))
+    return venues.series_standings(Inputs(spark, data_dir).typed_entries)
 
 
 def flat_bet_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """What staking 100 yen on the same combination in every race would have returned."""
-    return betting.flat_bet_returns(archive_payouts(spark, data_dir))
+    return betting.flat_bet_returns(Inputs(spark, data_dir).winning_combinations)
 
 
 def top_payouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten highest payouts of each bet type per venue and year."""
-    return betting.top_payouts(archive_payouts(spark, data_dir))
+    return betting.top_payouts(Inputs(spark, data_dir).winning_combinations)
 
 
 def payout_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated median, 90th and 99th percentile of payouts per bet type and venue."""
-    return betting.payout_quantiles(archive_payouts(spark, data_dir))
+    return betting.payout_quantiles(Inputs(spark, data_dir).winning_combinations)

@@ -1,62 +1,62 @@
-"""Jobs that replay an input table as a stream into a live table and return the stored result.
+"""Jobs that stream an input table into a live table and return the stored result.
 
-The table lands in several deliveries. The stream stops after each and restarts from its
-checkpoint for the next, as it would under a scheduler.
+A table that is a folder of many files is followed where it lies, so a later run with the same
+`output` takes in only the files that are new. A table of one or two files is replayed instead.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wakeline.inputs import Inputs
 from wakeline.queries.output import output_folder
-from wakeline.sources.inputs import Inputs
-from wakeline.sources.scratch import new_folder
-from wakeline.streaming.live_table import LiveTable, deliver
+from wakeline.streaming.live_table import LiveTable
 from wakeline.streaming.pages import FetchHealth, PagePairing, RaceDiscovery, RaceEntries
 from wakeline.streaming.records import CleanArchive, MonthProgress
 
-DELIVERIES = 3
+BATCHES = 3
 
 
-def _replay(table: LiveTable, data_dir: str) -> DataFrame:
-    rows = Inputs(table.spark, data_dir).table(table.source)
-    landing = new_folder(table.spark, "landing")
-    for _ in deliver(rows, rows.columns[0], landing.path, DELIVERIES):
-        table.catch_up(landing.path)
-    landing.remove()
+def _stream(table: LiveTable, data_dir: str) -> DataFrame:
+    inputs = Inputs(table.spark, data_dir)
+    rows = inputs.table(table.source)
+    if files_per_batch := len(rows.inputFiles()) // BATCHES:
+        table.catch_up(inputs.path(table.source), files_per_batch)
+    else:
+        table.replay(rows, BATCHES)
     return table.read()
 
 
 def stream_race_entries(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the six-row table current while cards and results land at different times."""
     root, venues = output_folder(spark, output, "live-entries"), Inputs(spark, data_dir).venues
-    return _replay(RaceEntries(spark, root, venues), data_dir)
+    return _stream(RaceEntries(spark, root, venues), data_dir)
 
 
 def stream_race_discovery(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Keep the race list current while day indexes and result lists land."""
-    return _replay(RaceDiscovery(spark, output_folder(spark, output, "live-races")), data_dir)
+    return _stream(RaceDiscovery(spark, output_folder(spark, output, "live-races")), data_dir)
 
 
 def stream_page_pairing(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Watch for races that lack their card or result, and measure the wait between the two."""
-    return _replay(PagePairing(spark, output_folder(spark, output, "live-pairing")), data_dir)
+    return _stream(PagePairing(spark, output_folder(spark, output, "live-pairing")), data_dir)
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Count attempts, throttling and failures per collector and hour while fetches land."""
-    return _replay(FetchHealth(spark, output_folder(spark, output, "live-health")), data_dir)
+    return _stream(FetchHealth(spark, output_folder(spark, output, "live-health")), data_dir)
 
 
 def stream_month_progress(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Keep each month's progress current while checkpoint saves land."""
-    return _replay(MonthProgress(spark, output_folder(spark, output, "live-progress")), data_dir)
+    return _stream(MonthProgress(spark, output_folder(spark, output, "live-progress")), data_dir)
 
 
 def stream_archive_merge(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Merge month-file rows into the clean table while files, corrections and repeats land."""
-    return _replay(CleanArchive(spark, output_folder(spark, output, "live-archive")), data_dir)
+    return _stream(CleanArchive(spark, output_folder(spark, output, "live-archive")), data_dir)

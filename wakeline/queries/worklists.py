@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.functions import urls
+from wakeline.inputs import Inputs
 from wakeline.operators import calendar, discovery, link_graph
 from wakeline.plans.day_scan import DayScan
 from wakeline.queries import CURRENT_MONTH
 from wakeline.queries.output import output_folder
-from wakeline.sources.inputs import Inputs
 from wakeline.sources.tables import write_table
 
 

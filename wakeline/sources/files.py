@@ -1,5 +1,6 @@
 """The few file operations that the DataFrame API lacks, on any Hadoop file system."""
 
+from collections.abc import Iterable
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -39,5 +40,12 @@ class OwnFolder(Folder):
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
         super().__init__(spark, f"{parent}/{prefix}-{uuid4().hex}")
 
-    def remove(self) -> None:
-        self._fs.delete(self._resolve(), True)
+    def move(self, names: Iterable[str], subfolder: str) -> None:
+        self._fs.mkdirs(self._resolve(subfolder))
+        for name in names:
+            target = self._resolve(f"{subfolder}/{name.rpartition('/')[2]}")
+            if not self._fs.rename(self._resolve(name), target):
+                raise OSError(f"cannot move {self.path}/{name} to {subfolder}")
+
+    def remove(self, name: str = "") -> None:
+        self._fs.delete(self._resolve(name), True)

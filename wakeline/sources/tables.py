@@ -50,6 +50,7 @@ class Table:
         self.path = self.folder.path
         self.schema = _struct(schema)
         self.partition_by = list(partition_by)
+        self._backups = Folder(spark, f"{self.path}.backups")
 
     def empty(self) -> DataFrame:
         return literal_rows(self.spark, [], self.schema)
@@ -91,35 +92,38 @@ class Table:
                 self.replace_partitions(rows)
 
     def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
-    ) -> list[str]:
-        """Replace the partitions that `changes` touches with `combine(stored, changes)`.
-
-        Returns their names. Swapping a partition is not atomic, so whenever stored rows are at
-        stake the new content is first staged beside the table, and the next merge finishes an
-        interrupted one. With an idempotent `combine`, a merge can be repeated at any point.
+        self,
+        changes: DataFrame,
+        partitions: Sequence[str],
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+    ) -> None:
+        """Replace `partitions`, in which all `changes` lie, with `combine(stored, changes)`.
+
+        Swapping a partition is not atomic, so the stored rows at stake are first copied beside
+        the table. A merge that is interrupted at any point can therefore be run again.
         """
-        staging = Folder(self.spark, f"{self.path}.staging")
-        self._publish_leftovers(staging)
-        with cached(changes):
-            touched = self.partitions_of(changes)
-            if any(map(self.folder.exists, touched)):
-                staged = OwnFolder(self.spark, staging.path, "merge")
-                combine(self.read(touched), changes).write.parquet(staged.path)
-                self._publish(staged.path)
-                staged.remove()
-            elif touched:
-                self.replace_partitions(combine(self.empty(), changes))
-        return touched
-
-    def _publish_leftovers(self, staging: Folder) -> None:
-        for name in staging.find("merge-*"):
-            if staging.exists(f"{name}/_SUCCESS") and not staging.exists(f"{name}/_PUBLISHED"):
-                self._publish(f"{staging.path}/{name}")
-                staging.touch(f"{name}/_PUBLISHED")
-
-    def _publish(self, staged: str) -> None:
-        self.replace_partitions(self.spark.read.schema(self.schema).parquet(staged))
+        self.recover()
+        at_stake = [name for name in partitions if self.folder.exists(name)]
+        if at_stake:
+            backup = OwnFolder(self.spark, self._backups.path, "merge")
+            self.read(at_stake).write.parquet(backup.path)
+            backup.touch("_PENDING")
+            self.replace_partitions(combine(self._read_backup(backup.path), changes))
+            backup.remove("_PENDING")
+            backup.remove()
+        elif partitions:
+            self.replace_partitions(combine(self.empty(), changes))
+
+    def recover(self) -> None:
+        """Put back the rows that an interrupted merge was about to replace."""
+        for marker in self._backups.find("merge-*/_PENDING"):
+            name = marker.partition("/")[0]
+            if not self._backups.exists(f"{name}/_RESTORED"):
+                self.replace_partitions(self._read_backup(f"{self._backups.path}/{name}"))
+                self._backups.touch(f"{name}/_RESTORED")
+
+    def _read_backup(self, path: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(path)
 
     def _partition(self) -> Column:
         parts = (F.concat(F.lit(f"{c}="), F.col(c).cast("string")) for c in self.partition_by)

@@ -1,25 +1,32 @@
 """Run a table's batch logic on the files that land in a folder."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from wakeline.functions.urls import SITE
 from wakeline.schemas import INPUT_TABLES
+from wakeline.sources.scratch import new_folder
 from wakeline.sources.tables import Table
 
 
 class LiveTable(ABC):
-    """Keeps its tables and its stream's checkpoint under `root`."""
+    """Keeps its tables and its stream's checkpoint under `root`.
 
-    # The input table whose schema the landed files have.
+    Tables of races and fetches are divided by month. `by_day` divides them by day, so that a
+    batch rewrites less where months are huge; it must stay the same for the life of a table.
+    """
+
+    # The input table whose schema the landed files have, and the columns of it that go unread.
     source: str
+    unread: tuple[str, ...] = ()
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = str(root)
+    def __init__(self, spark: SparkSession, root: str, site: str = SITE, by_day: bool = False):
+        self.spark, self.root, self.site, self.by_day = spark, str(root), site, by_day
 
     @abstractmethod
     def update(self, batch: DataFrame, batch_id: int) -> None:
@@ -31,7 +38,9 @@ class LiveTable(ABC):
 
     def start(self, landing: str, files_per_batch: int | None = None, **trigger) -> StreamingQuery:
         """Follow the folder from the checkpoint on, with a trigger like `processingTime`."""
-        reader = self.spark.readStream.schema(INPUT_TABLES[self.source])
+        columns = StructType.fromDDL(INPUT_TABLES[self.source])
+        schema = StructType([column for column in columns if column.name not in self.unread])
+        reader = self.spark.readStream.schema(schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         writer = reader.parquet(str(landing)).writeStream.foreachBatch(self.update)
@@ -47,16 +56,27 @@ class LiveTable(ABC):
         finally:
             query.stop()
 
-    def _table(self, name: str, schema: str, *partition_by: str) -> Table:
-        return Table(self.spark, f"{self.root}/{name}", schema, partition_by)
+    def replay(self, rows: DataFrame, deliveries: int) -> None:
+        """Take in stored rows that are not in files of batch size, in their stored order.
 
+        The stream stops after each delivery and restarts from its checkpoint for the next, as it
+        would under a scheduler.
+        """
+        folder = new_folder(self.spark, "replay")
+        # A file for every core in each delivery.
+        per_file = ceil(rows.count() / deliveries / self.spark.sparkContext.defaultParallelism)
+        writer = rows.drop(*self.unread).write.option("maxRecordsPerFile", per_file)
+        writer.parquet(f"{folder.path}/waiting")
+        files = folder.find("waiting/*.parquet")
+        per_delivery = ceil(len(files) / deliveries)
+        for first in range(0, len(files), per_delivery):
+            folder.move(files[first : first + per_delivery], "landed")
+            self.catch_up(f"{folder.path}/landed")
+        folder.remove()
 
-def deliver(rows: DataFrame, id_column: str, landing: str, deliveries: int) -> Iterator[int]:
-    """Replay a table into a landing folder, pausing after each delivery.
+    def _period(self, date: Column) -> Column:
+        """The partition of a date."""
+        return F.substring(date.cast("string"), 1, 10 if self.by_day else 7).alias("period")
 
-    Every row is delivered once. A hash of its id decides when, so rows arrive out of time order.
-    """
-    turn = F.pmod(F.xxhash64(id_column), F.lit(deliveries))
-    for delivery in range(deliveries):
-        rows.where(turn == delivery).write.mode("append").parquet(str(landing))
-        yield delivery
+    def _table(self, name: str, schema: str, *partition_by: str) -> Table:
+        return Table(self.spark, f"{self.root}/{name}", schema, partition_by)

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from wakeline.functions import keys, times, urls
 from wakeline.operators import discovery, fetch_log
-from wakeline.operators.entries import assemble
+from wakeline.operators.entries import assemble, read_races
 from wakeline.operators.ordering import keeping_latest, replacing
-from wakeline.operators.pages import PAGE_VERSION, good_copies, page_pairs, with_route
+from wakeline.operators.pages import PAGE_VERSION, good_copies, with_route
 from wakeline.schemas import CARD_COLUMNS, ENTRY_COLUMNS, ENTRY_DDL, RACE_COLUMNS, RESULT_COLUMNS
 from wakeline.sources.tables import cached
 from wakeline.streaming.live_table import LiveTable
@@ -24,32 +24,38 @@ class RaceEntries(LiveTable):
 
     source = "race_pages"
 
-    def __init__(self, spark: SparkSession, root: str, venues: DataFrame, site: str = urls.SITE):
-        super().__init__(spark, root)
-        self.venues, self.site = venues, site
+    def __init__(self, spark: SparkSession, root: str, venues: DataFrame, **options):
+        super().__init__(spark, root, **options)
+        self.venues = venues
         versions = f"card_version {_VERSION}, result_version {_VERSION}"
-        self.entries = self._table("entries", f"{ENTRY_DDL}, {versions}, month string", "month")
+        self.entries = self._table("entries", f"{ENTRY_DDL}, {versions}, period string", "period")
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        versions = {f"{page}_version": F.col(page).dropFields("html") for page in ("card", "result")}
-        pairs = page_pairs(with_route(batch, self.site)).withColumns(versions)
-        rows = assemble(pairs, self.venues, list(versions)).drop("error")
-        self.entries.merge(rows.withColumn("month", keys.month_of("race_id")), self._combine)
+        attempts = with_route(batch, self.site)
+        period = self._period(keys.dashed_date_of("race_id"))
+        # The urls tell which periods change, so the pages themselves are read only once.
+        answers = attempts.where((F.col("http_status") == 200) & F.col("rno").isNotNull())
+        periods = self.entries.partitions_of(answers.select(period))
+        versions = {f"{page}_version": F.col(f"{page}.version") for page in ("card", "result")}
+        rows = assemble(read_races(attempts).withColumns(versions), self.venues, list(versions))
+        self.entries.merge(rows.select("*", period), periods, self._combine)
 
     @staticmethod
     def _combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        touched = changes.where(F.col("waku") == "1").select("race_id")
-        rebuilt = (
-            stored.join(touched, "race_id", "left_semi")
-            .unionByName(changes)
-            .groupBy("month", "race_id", "waku")
-            .agg(
-                F.max(F.struct("card_version", *RACE_COLUMNS[1:], *CARD_COLUMNS)).alias("card"),
-                F.max(F.struct("result_version", *RESULT_COLUMNS)).alias("result"),
+        def from_newer(version: str, *columns: str) -> list[str]:
+            newer = f"new.{version} > old.{version} OR (old.{version} IS NULL AND new.arrived)"
+            return [f"if({newer}, new.{c}, old.{c}) AS {c}" for c in (version, *columns)]
+
+        new, key = changes.withColumn("arrived", F.lit(True)), ["period", "race_id", "waku"]
+        return (
+            stored.alias("old")
+            .join(new.alias("new"), key, "full")
+            .selectExpr(
+                *key,
+                *from_newer("card_version", *RACE_COLUMNS[1:], *CARD_COLUMNS),
+                *from_newer("result_version", *RESULT_COLUMNS),
             )
-            .select("month", "race_id", "waku", "card.*", "result.*")
         )
-        return stored.join(touched, "race_id", "left_anti").unionByName(rebuilt)
 
     def read(self) -> DataFrame:
         return self.entries.read().select(*ENTRY_COLUMNS)
@@ -60,22 +66,19 @@ class RaceDiscovery(LiveTable):
 
     source = "race_pages"
 
-    def __init__(self, spark: SparkSession, root: str, site: str = urls.SITE):
-        super().__init__(spark, root)
-        self.site = site
+    def __init__(self, spark: SparkSession, root: str, **options):
+        super().__init__(spark, root, **options)
         self.listings = self._table(
             "listings", f"{discovery.LISTING_SCHEMA}, file_month string", "file_month"
         )
-        self.races = self._table(
-            "races", "race_id string, file_month string, jcd string, hd string, rno int", "file_month"
-        )
+        race = "race_id string, file_month string, jcd string, hd string, rno int"
+        self.races = self._table("races", race, "file_month")
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         pages = discovery.listing_pages(with_route(batch, self.site))
-        months = self.listings.merge(
-            pages.withColumn("file_month", keys.month_of("hd")),
-            keeping_latest(["url"], *PAGE_VERSION),
-        )
+        with cached(pages.withColumn("file_month", keys.month_of("hd"))) as listings:
+            months = self.listings.partitions_of(listings)
+            self.listings.merge(listings, months, keeping_latest(["url"], *PAGE_VERSION))
         self.races.rewrite(months, discovery.listed_races(self.listings.read(months)))
 
     def read(self) -> DataFrame:
@@ -87,14 +90,13 @@ class PagePairing(LiveTable):
 
     source = "race_pages"
 
-    def __init__(self, spark: SparkSession, root: str, site: str = urls.SITE):
-        super().__init__(spark, root)
-        self.site = site
+    def __init__(self, spark: SparkSession, root: str, **options):
+        super().__init__(spark, root, **options)
         self.pairing = self._table(
             "pairing",
             "race_id string, status string, card_at timestamp, result_at timestamp, "
-            "wait_seconds double, month string",
-            "month",
+            "wait_seconds double, period string",
+            "period",
         )
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
@@ -102,12 +104,13 @@ class PagePairing(LiveTable):
             return F.when(F.col("kind") == kind, F.col("fetched_at"))
 
         sightings = good_copies(with_route(batch, self.site), urls.CARD, urls.RESULT).select(
-            keys.month_of("race_id").alias("month"),
+            self._period(keys.dashed_date_of("race_id")),
             "race_id",
             time_of(urls.CARD).alias("card_at"),
             time_of(urls.RESULT).alias("result_at"),
         )
-        self.pairing.merge(sightings, self._combine)
+        with cached(sightings):
+            self.pairing.merge(sightings, self.pairing.partitions_of(sightings), self._combine)
 
     @staticmethod
     def _combine(stored: DataFrame, sightings: DataFrame) -> DataFrame:
@@ -119,13 +122,13 @@ class PagePairing(LiveTable):
         wait = times.seconds_between("card_at", "result_at")
         return (
             sightings.unionByName(stored.select(*sightings.columns))
-            .groupBy("month", "race_id")
+            .groupBy("period", "race_id")
             .agg(F.min("card_at").alias("card_at"), F.min("result_at").alias("result_at"))
             .withColumns({"status": status, "wait_seconds": wait})
         )
 
     def read(self) -> DataFrame:
-        return self.pairing.read().drop("month")
+        return self.pairing.read().drop("period")
 
 
 class FetchHealth(LiveTable):
@@ -136,22 +139,25 @@ class FetchHealth(LiveTable):
     """
 
     source = "race_pages"
+    unread = ("url", "html")
 
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
+    def __init__(self, spark: SparkSession, root: str, **options):
+        super().__init__(spark, root, **options)
         hour = "collector_id bigint, hour_start timestamp"
         counts = "attempts bigint, ok bigint, not_found bigint, throttled bigint, failed bigint"
-        self.log = self._table("log", f"page_id bigint, {hour}, outcome string, month string", "month")
-        self.health = self._table("health", f"{hour}, {counts}, month string", "month")
+        attempt = f"page_id bigint, {hour}, outcome string"
+        self.log = self._table("log", f"{attempt}, period string", "period")
+        self.health = self._table("health", f"{hour}, {counts}, period string", "period")
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        hour, month = ["collector_id", "hour_start"], times.utc_month("hour_start")
-        with cached(fetch_log.hourly_attempts(batch).withColumn("month", month)) as attempts:
-            months = self.log.partitions_of(attempts)
+        hour, period = ["collector_id", "hour_start"], self._period(times.utc_date("hour_start"))
+        with cached(fetch_log.hourly_attempts(batch).select("*", period)) as attempts:
+            periods = self.log.partitions_of(attempts)
             self.log.append(attempts)
-            touched = self.log.read(months).join(attempts.select(*hour).distinct(), hour, "left_semi")
-            counted = fetch_log.hourly_health(touched).withColumn("month", month)
-            self.health.merge(counted, replacing(*hour))
+            hours = attempts.select(*hour).distinct()
+            touched = self.log.read(periods).join(hours, hour, "left_semi")
+            counted = fetch_log.hourly_health(touched).select("*", period)
+            self.health.merge(counted, periods, replacing(*hour))
 
     def read(self) -> DataFrame:
-        return self.health.read().drop("month")
+        return self.health.read().drop("period")

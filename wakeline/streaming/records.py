@@ -15,8 +15,8 @@ class MonthProgress(LiveTable):
 
     source = "checkpoint_saves"
 
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
+    def __init__(self, spark: SparkSession, root: str, **options):
+        super().__init__(spark, root, **options)
         self.saves = self._table(
             "current_saves",
             "collector_id bigint, file_month string, readable boolean, written_at timestamp, "
@@ -31,8 +31,10 @@ class MonthProgress(LiveTable):
         )
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        months = self.saves.merge(
+        months = self.saves.partitions_of(batch)
+        self.saves.merge(
             checkpoints.current_saves(batch).select(*self.saves.schema.names),
+            months,
             keeping_latest(checkpoints.OWNER, *checkpoints.SAVE_VERSION),
         )
         current = self.saves.read(months)
@@ -47,13 +49,13 @@ class CleanArchive(LiveTable):
 
     source = "entry_archive"
 
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
+    def __init__(self, spark: SparkSession, root: str, **options):
+        super().__init__(spark, root, **options)
         # Divided by the month of the race, as a correction may come in another month's file.
         self.entries = self._table(
             "entries",
-            f"row_id bigint, saved_at timestamp, file_month string, {ENTRY_DDL}, month string",
-            "month",
+            f"row_id bigint, saved_at timestamp, file_month string, {ENTRY_DDL}, period string",
+            "period",
         )
         self.quarantine = self._table(
             "quarantine", f"{INPUT_TABLES[self.source]}, reason string, batch_id bigint", "batch_id"
@@ -62,10 +64,12 @@ class CleanArchive(LiveTable):
     def update(self, batch: DataFrame, batch_id: int) -> None:
         rejected = repair.invalid_rows(batch).withColumn("batch_id", F.lit(batch_id))
         self.quarantine.replace_partitions(rejected)
+        valid = repair.valid_rows(batch).select("*", self._period(keys.dashed_date_of("race_id")))
         self.entries.merge(
-            repair.current_rows(batch).withColumn("month", keys.month_of("race_id")),
+            repair.repair_values(valid),
+            self.entries.partitions_of(valid),
             keeping_latest(repair.ENTRY_KEY, *repair.ROW_VERSION),
         )
 
     def read(self) -> DataFrame:
-        return self.entries.read().drop("month")
+        return self.entries.read().drop("period")

@@ -15,7 +15,6 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
             # A zone with daylight saving and a half-hour offset: no result may depend on it.
             "spark.sql.session.timeZone": "America/St_Johns",
         },

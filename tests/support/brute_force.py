@@ -10,6 +10,7 @@ from functools import cached_property
 from itertools import groupby, pairwise
 
 from tests.support.compare import sql_rows, stated_rows
+from tests.support.site import list_url
 from tests.support.tree import Node, parse
 from wakeline.functions.urls import SITE
 from wakeline.schemas import BET_TYPES, ENTRY_COLUMNS, LANES
@@ -323,23 +324,34 @@ class Pages:
                 )
         return rows
 
+    def _fetch_again(self, url: str, reason_if_landed: str) -> dict:
+        attempts = self.attempts[url]
+        if not attempts:
+            reason = "never_fetched"
+        elif url not in self.current:
+            reason = "not_found" if attempts[-1]["http_status"] == 404 else "failed"
+        else:
+            reason = reason_if_landed
+        last = attempts[-1]["fetched_at"] if attempts else None
+        return {"url": url, "reason": reason, "attempts": len(attempts), "last_fetched_at": last}
+
     @property
     def refetch_worklist(self):
         for race in self.race_worklist:
             for kind, url in (("racelist", race["card_url"]), ("raceresult", race["result_url"])):
-                attempts = self.attempts[url]
-                if not attempts:
-                    reason = "never_fetched"
-                elif url not in self.current:
-                    reason = "not_found" if attempts[-1]["http_status"] == 404 else "failed"
-                elif kind == "racelist" or self.current[url]["tree"].all("table", is_result_table):
+                page = self.current.get(url)
+                if page and (kind == "racelist" or page["tree"].all("table", is_result_table)):
                     continue
-                else:
-                    reason = "no_result"
-                yield {"url": url, "race_id": race["race_id"], "kind": kind, "reason": reason} | {
-                    "attempts": len(attempts),
-                    "last_fetched_at": attempts[-1]["fetched_at"] if attempts else None,
-                }
+                yield pick(race, "race_id") | {"kind": kind} | self._fetch_again(url, "no_result")
+
+    @property
+    def unlisted_meetings(self):
+        listed = grouped(self.race_worklist, "jcd", "hd")
+        for meeting in (m for m in self.month_meetings if m["in_month"]):
+            month, jcd, hd = meeting["scan_month"], meeting["jcd"], meeting["hd"]
+            if not listed[jcd, hd]:
+                state = self._fetch_again(list_url(jcd, hd), "no_races")
+                yield {"file_month": month, "jcd": jcd, "hd": hd} | state
 
     @property
     def link_depth(self):

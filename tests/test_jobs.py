@@ -4,6 +4,7 @@ import pytest
 
 from tests.support.compare import assert_same_rows
 from tests.support.expected import CLOCK_COLUMNS, expected_rows
+from tests.support.rows import write_inputs
 from wakeline.cli import jobs
 
 TESTED_ELSEWHERE = {
@@ -19,3 +20,11 @@ def test_job_gives_the_expected_rows(spark, dirty_dir, job):
     expected = expected_rows(job, dirty_dir)
     assert expected
     assert_same_rows(jobs()[job](spark, dirty_dir).drop(*CLOCK_COLUMNS.get(job, [])), expected)
+
+
+@pytest.mark.parametrize(
+    "job",
+    ["race_entries", "month_build", "checkpoint_advance", "hot_urls_approx", "stream_fetch_health"],
+)
+def test_job_runs_on_empty_tables(spark, tmp_path, job):
+    assert jobs()[job](spark, write_inputs(tmp_path)).collect() == []

@@ -4,6 +4,7 @@ import csv
 import json
 import shutil
 from collections import Counter
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -21,11 +22,12 @@ from tests.support.rows import (
     stored,
     write_inputs,
 )
+from wakeline import cli
 from wakeline.inputs import Inputs
 from wakeline.operators.ordering import replacing
 from wakeline.queries import archive, checkpoints, monitoring, pages
 from wakeline.sources.csv_files import CsvFiles
-from wakeline.sources.scratch import shared_folder
+from wakeline.sources.scratch import materialize, removing_working_tables, shared_folder
 from wakeline.sources.tables import Table, literal_rows
 
 SCHEMA = "key int, value string, part int"
@@ -107,9 +109,9 @@ def test_an_advanced_checkpoint_is_one_json_document_in_the_collectors_layout(sp
     data = write_inputs(tmp_path, checkpoint_saves=[save(7, "2023-02", checkpoint([], listed))])
     for _ in range(2):
         checkpoints.checkpoint_advance(spark, data, tmp_path / "out")
-    (file,) = tmp_path.glob("out/checkpoints/file_month=2023-02/collector_id=7/part-*")
+    (file,) = tmp_path.glob("out/checkpoints/file_month=2023-02/part-*")
     document = json.loads(file.read_text())
-    assert document.pop("saved_at")
+    assert document.pop("saved_at") and document.pop("collector_id") == 7
     assert document == {"year": 2023, "month": 2, "done_items": listed[:50], "all_races": listed}
 
 
@@ -122,6 +124,31 @@ def test_logging_the_same_runs_again_adds_only_new_records(spark, tmp_path):
     assert tuples_of(log, "step", "status") == [("end", "error"), ("start", "running")]
 
 
+def test_a_collectors_folder_becomes_input_tables(spark, tmp_path):
+    def lines(*records: str) -> bytes:
+        return "".join(f"{line}\n" for line in (HEADER, *records)).encode("utf-8-sig")
+
+    races = [["01", "20230201", "1"], ["01", "20230201", "2"]]
+    january = csv_line("202301010101", "1", jcd="01", race_no="1", player_name='"a,""b"""')
+    files = {
+        "2023_01_races.csv": lines(january),
+        "2023_03_races.csv": "\n".encode("utf-8-sig"),
+        "2023_all_races.csv": lines(january),
+        "checkpoints/2023_02_checkpoint.json": checkpoint(races[:1], races).encode(),
+        "checkpoints/2023_02_partial.csv": lines(csv_line("202302010101", "1", st="0.1")),
+    }
+    (tmp_path / "files/one/checkpoints").mkdir(parents=True)
+    for name, content in files.items():
+        (tmp_path / "files/one" / name).write_bytes(content)
+
+    data = f"{tmp_path}/data"
+    assert cli.main(["import", "--files", f"{tmp_path}/files", "--data", data]) == 0
+    entries = tuples_of(Inputs(spark, data).archive, "file_month", "jcd", "race_no", "player_name")
+    assert entries == [("2023-01", "01", 1, 'a,"b"')]
+    assert tuples_of(checkpoints.pending_races(spark, data), "race_id") == [("202302010102",)]
+    assert tuples_of(checkpoints.partial_csv_restore(spark, data), "line_no", "st") == [(2, ".10")]
+
+
 def test_a_first_installation_needs_no_tables_of_earlier_runs(spark, tmp_path):
     inputs = Inputs(spark, str(tmp_path))
     assert inputs.archive.isEmpty() and inputs.saves.isEmpty()
@@ -133,3 +160,11 @@ def test_a_cluster_never_gets_a_local_working_folder(spark):
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_only_the_working_tables_of_a_block_are_removed_after_it(spark):
+    materialize(spark.range(1), "scoped-before")
+    with removing_working_tables():
+        assert materialize(spark.range(3), "scoped-inside").count() == 3
+    (left,) = Path(shared_folder(spark)).glob("wakeline/scoped-*")
+    assert left.name.startswith("scoped-before")

@@ -26,6 +26,8 @@ from wakeline.queries import (
     worklists,
 )
 from wakeline.session import get_session
+from wakeline.sources.collector_files import READERS
+from wakeline.sources.scratch import removing_working_tables
 
 _JOB_MODULES = (
     *(pages, worklists, builds, checkpoints, archive),
@@ -78,6 +80,12 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> int:
     return _report(backfill(_backlog(spark, args)))
 
 
+def _import(spark: SparkSession, args: argparse.Namespace) -> int:
+    for table, read in READERS.items():
+        read(spark, args.files).write.parquet(Inputs(spark, args.data).path(table))
+    return EXIT_COMPLETE
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> int:
     job = jobs()[args.job]
     stores = "output" in inspect.signature(job).parameters
@@ -127,6 +135,9 @@ def _parser() -> argparse.ArgumentParser:
 
     command("backfill", _backfill, backlog, "build every open month")
 
+    importing = command("import", _import, data, "turn collectors' files into input tables")
+    importing.add_argument("--files", required=True, help="folder that holds their folders")
+
     run = command("run", _run, data, "run a ready-made job")
     run.add_argument("job", choices=jobs(), metavar="job", help=", ".join(jobs()))
     run.add_argument("--output", help="folder for the job's tables")
@@ -137,4 +148,5 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("wakeline").setLevel(logging.INFO)
-    return args.action(SparkSession.getActiveSession() or get_session(), args)
+    with removing_working_tables():
+        return args.action(SparkSession.getActiveSession() or get_session(), args)

@@ -17,6 +17,8 @@ from wakeline.sources.scratch import materialize
 OWNER = ["collector_id", "file_month"]
 # Any readable save outranks every unreadable one.
 SAVE_VERSION = ("readable", "written_at", "save_id")
+# How many collectors' lists one task numbers; each list is at most one document long.
+COLLECTORS_PER_BUCKET = 100
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _DOCUMENT = "done_items variant, all_races variant, saved_at string"
@@ -123,8 +125,8 @@ def ledger(current: DataFrame) -> DataFrame:
     numbered = running_totals(
         materialize(_merged_races(current), "merged-races"),
         ["file_month"],
-        F.col("collector_id"),
-        ["position"],
+        F.floor(F.col("collector_id") / COLLECTORS_PER_BUCKET),
+        ["collector_id", "position"],
         list_pos=F.col("listed").cast("int"),
     )
     return numbered.select(
@@ -168,7 +170,7 @@ def advance_one_batch(current: DataFrame) -> DataFrame:
 
 
 def as_documents(current: DataFrame) -> DataFrame:
-    """The JSON `body` in which a collector would save these lists now."""
+    """The JSON `body` in which a collector would save these lists now, with its id added."""
 
     def item(race: Column) -> Column:
         return F.array(keys.venue_of(race), keys.day_of(race), keys.number_of(race).cast("string"))
@@ -179,9 +181,9 @@ def as_documents(current: DataFrame) -> DataFrame:
         F.transform("done", item).alias("done_items"),
         F.translate(local_time_text(F.current_timestamp()), " ", "T").alias("saved_at"),
         F.when(F.size("listed") > 0, F.transform("listed", item)).alias("all_races"),
+        "collector_id",
     )
-    layout = {"pretty": "true", "ignoreNullFields": "true"}
-    return current.select(*OWNER, F.to_json(document, layout).alias("body"))
+    return current.select(*OWNER, F.to_json(document, {"ignoreNullFields": "true"}).alias("body"))
 
 
 def progress_of(owners: DataFrame, current: DataFrame) -> DataFrame:

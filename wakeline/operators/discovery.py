@@ -130,32 +130,23 @@ def race_worklist(listings: DataFrame, site: str = urls.SITE) -> DataFrame:
     )
 
 
-def refetch_worklist(races: DataFrame, attempts: DataFrame, site: str = urls.SITE) -> DataFrame:
-    """The pages of `races` that are missing or still show no result, and why."""
-    pages = [
-        F.struct(urls.race_url(kind, site).alias("url"), F.lit(kind).alias("kind"))
-        for kind in (urls.CARD, urls.RESULT)
-    ]
-    wanted = races.select("race_id", F.inline(F.array(*pages)))
-
-    # By its name and not its route: a list may name race 0, whose urls have no route.
+def _fetches_of(attempts: DataFrame, *kinds: str) -> DataFrame:
+    """Chosen by page name, as a link may name a day or a race number that has no route."""
     kind = urls.page_name(F.col("url"))
-    fetches = attempts.where(kind.isin(urls.CARD, urls.RESULT)).select(
-        "url", kind.alias("kind"), *PAGE_VERSION, "http_status", "html"
-    )
-    tables = Section("tables", urls.RESULT, RESULT_TABLES.count())
-    history = (
-        read_sections(fetches.withColumn("good", is_good_copy()), tables)
-        .groupBy("url")
-        .agg(
-            F.count_distinct("page_id").alias("attempts"),
-            F.max(F.struct(*PAGE_VERSION, "http_status")).alias("last"),
-            F.max(F.when(F.col("good"), F.struct(*PAGE_VERSION, "tables"))).alias("copy"),
-        )
+    columns = ["url", *PAGE_VERSION, "http_status", "html", is_good_copy().alias("good")]
+    return attempts.where(kind.isin(*kinds)).select(kind.alias("kind"), *columns)
+
+
+def _to_fetch_again(wanted: DataFrame, fetches: DataFrame, defect: Column) -> DataFrame:
+    """The wanted urls that have no good copy, or whose current copy has a `defect`."""
+    copy = F.struct(*PAGE_VERSION, defect.alias("defect"))
+    history = fetches.groupBy("url").agg(
+        F.count_distinct("page_id").alias("attempts"),
+        F.max(F.struct(*PAGE_VERSION, "http_status")).alias("last"),
+        F.max(F.when(F.col("good"), copy)).alias("copy"),
     )
-    no_result = (F.col("kind") == urls.RESULT) & (F.col("copy.tables") == 0)
     reason = (
-        F.when(F.col("copy").isNotNull(), F.when(no_result, "no_result"))
+        F.when(F.col("copy").isNotNull(), F.col("copy.defect"))
         .when(F.col("last").isNull(), "never_fetched")
         .when(F.col("last.http_status") == 404, "not_found")
         .otherwise("failed")
@@ -163,12 +154,34 @@ def refetch_worklist(races: DataFrame, attempts: DataFrame, site: str = urls.SIT
     return (
         wanted.join(history, "url", "left")
         .select(
-            "url",
-            "race_id",
-            "kind",
+            *wanted.columns,
             reason.alias("reason"),
             F.zeroifnull("attempts").alias("attempts"),
             F.col("last.fetched_at").alias("last_fetched_at"),
         )
         .where(F.col("reason").isNotNull())
     )
+
+
+def refetch_worklist(races: DataFrame, attempts: DataFrame, site: str = urls.SITE) -> DataFrame:
+    """The pages of `races` that are missing or still show no result, and why."""
+    pages = [
+        F.struct(urls.race_url(kind, site).alias("url"), "race_id", F.lit(kind).alias("kind"))
+        for kind in (urls.CARD, urls.RESULT)
+    ]
+    tables = Section("tables", urls.RESULT, RESULT_TABLES.count())
+    fetches = read_sections(_fetches_of(attempts, urls.CARD, urls.RESULT), tables)
+    no_result = F.when((F.col("kind") == urls.RESULT) & (F.col("tables") == 0), "no_result")
+    return _to_fetch_again(races.select(F.inline(F.array(*pages))), fetches, no_result)
+
+
+def unlisted_meetings(listings: DataFrame, attempts: DataFrame, site: str = urls.SITE) -> DataFrame:
+    """The meetings that an index of their month names but that add no race to it, and why."""
+    meetings = (
+        month_meetings(listings)
+        .where("in_month")
+        .join(listings.where(F.size("race_numbers") > 0), ["jcd", "hd"], "left_anti")
+        .select(F.col("scan_month").alias("file_month"), "jcd", "hd")
+        .withColumn("url", urls.result_list_url("jcd", "hd", site))
+    )
+    return _to_fetch_again(meetings, _fetches_of(attempts, urls.RESULT_LIST), F.lit("no_races"))

@@ -163,17 +163,17 @@ def hot_urls(attempts: DataFrame, share: float = 0.01) -> DataFrame:
     Sketches of fixed size are merged in two levels, so no task sees one from every input split.
     """
     tracked = round(TRACKED_URLS * 0.01 / share)
-    sketches = attempts.groupBy(F.spark_partition_id() % SKETCH_GROUPS).agg(
+    sketches = attempts.groupBy(F.pmod(F.spark_partition_id(), F.lit(SKETCH_GROUPS))).agg(
         F.expr(f"approx_top_k_accumulate(url, {tracked})").alias("sketch"),
         F.count("*").alias("rows"),
     )
-    merged = sketches.agg(
+    # Unlike a global aggregate, this one is not evaluated when there is no sketch to combine.
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
         F.sum("rows").alias("total"),
     )
     return (
-        merged.where(F.col("total") > 0)
-        .select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {tracked})")), "total")
+        merged.select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {tracked})")), "total")
         .where(F.col("count") >= F.col("total") * share * 0.75)
         .select(F.col("item").alias("url"), F.col("count").alias("attempts"), "total")
     )

@@ -138,8 +138,7 @@ class MonthRun:
         """Write the month files that lag behind the ledger, and report on every month."""
         files = self.store.month_files
         stale = {m: p for m, p in self.progress.items() if not files.has_version(m, p.version)}
-        if any(state.rows for state in stale.values()):
-            files.write(self.store.entries(stale))
+        self.store.export(stale, files)
         files.write_empty(month for month, state in stale.items() if not state.rows)
         for month, state in stale.items():
             files.set_version(month, state.version)

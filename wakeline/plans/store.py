@@ -18,8 +18,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.schemas import ENTRY_COLUMNS, ENTRY_DDL
-from wakeline.sources.csv_files import CsvFiles
+from wakeline.operators.summaries import file_year
+from wakeline.schemas import ENTRY_DDL
+from wakeline.sources.csv_files import RECORDS_PER_FILE, CsvFiles
 from wakeline.sources.tables import Table
 
 # The step that holds what was taken over from the collectors' own checkpoints.
@@ -111,21 +112,25 @@ class Store:
         done = races.join(written, RACE, "left").where(F.col("error").isNull())
         self.ledger.replace_partitions(done.withColumns(entry))
 
-    def entries(self, progress: dict[str, Progress]) -> DataFrame:
-        """The rows of the done races of these months."""
+    def export(self, progress: dict[str, Progress], files: CsvFiles) -> None:
+        """Write the rows of the done races of these months to the month files or the year files.
+
+        The rows already lie by month, so they are shuffled only if they would fit in one file.
+        """
         rows = self.rows.read(
             _partition(month, step)
             for month, state in progress.items()
             for step in state.steps_with_rows
         )
-        return rows.where(F.col("error").isNull()).select("file_month", *ENTRY_COLUMNS)
+        if count := sum(state.rows for state in progress.values()):
+            done = rows.where(F.col("error").isNull()).select("*", file_year())
+            files.write(done, gather=count <= RECORDS_PER_FILE)
 
     def failures(self) -> DataFrame:
         """The races that are still pending because a page of theirs could not be read."""
-        race = ["file_month", "race_id"]
         failed = self.rows.read().where(F.col("error").isNotNull())
-        latest = failed.groupBy(*race).agg(F.max_by("error", "step").alias("error"))
-        return latest.join(self.ledger.read(), race, "left_anti")
+        latest = failed.groupBy(*RACE).agg(F.max_by("error", "step").alias("error"))
+        return latest.join(self.ledger.read(), RACE, "left_anti")
 
     def reset(self, months: Collection[str]) -> None:
         """Start these months anew. Their month files stay until new ones replace them."""

@@ -92,7 +92,7 @@ def build_ranges(
         reports.append(RangeReport({m: statuses.get(m, SKIPPED) for m in months}, written))
         combined += months if written else []
     if combined:
-        store.year_files.write(store.entries(store.progress(combined)).select("*", file_year()))
+        store.export(store.progress(combined), store.year_files)
     return reports
 
 

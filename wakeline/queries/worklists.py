@@ -59,6 +59,12 @@ def refetch_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     return discovery.refetch_worklist(discovery.listed_races(DayScan(attempts).listings), attempts)
 
 
+def unlisted_meetings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Meetings without a usable result list; a month counts as complete without their races."""
+    attempts = Inputs(spark, data_dir).attempts
+    return discovery.unlisted_meetings(DayScan(attempts).listings, attempts)
+
+
 def link_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's distance in links from a day index; null for pages that no day scan reaches."""
     return link_graph.link_depth(Inputs(spark, data_dir).attempts)

@@ -1,28 +1,36 @@
-"""Checkpoints as JSON files, one per collector and month."""
+"""Checkpoints as JSON Lines files: one document per collector and month, in a folder per month.
+
+A file for each document would multiply files with collectors, and committing them would take
+far longer than writing them.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wakeline.schemas import INPUT_TABLES
+from wakeline.sources.files import Folder
+from wakeline.sources.tables import literal_rows
+
 
 def write_checkpoints(documents: DataFrame, path: str) -> None:
-    """Write each `body` to `file_month=…/collector_id=…`, replacing the checkpoint there.
+    """Replace the checkpoints of the months in `documents` with their `body`.
 
     Spark writes to a staging folder and moves files into place only when all are complete, so
     a reader never sees half a checkpoint.
     """
-    owner = ["file_month", "collector_id"]
-    tasks = documents.sparkSession.sparkContext.defaultParallelism
-    # The cost lies in the number of files, not in their size, so all cores share the work.
-    writer = documents.select(*owner, "body").repartition(tasks, *owner).write.partitionBy(*owner)
-    writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").text(path)
+    by_month = documents.select("file_month", "body").hint("rebalance", "file_month")
+    writer = by_month.write.partitionBy("file_month").option("partitionOverwriteMode", "dynamic")
+    writer.mode("overwrite").text(path)
 
 
 def read_checkpoints(spark: SparkSession, path: str) -> DataFrame:
     """The files of `write_checkpoints` in the shape of the table of checkpoint saves."""
-    schema = "body string, file_month string, collector_id bigint"
-    return spark.read.schema(schema).text(path, wholetext=True).select(
-        F.xxhash64("_metadata.file_path").alias("save_id"),
-        "collector_id",
+    if not Folder(spark, path).find("file_month=*"):
+        return literal_rows(spark, [], INPUT_TABLES["checkpoint_saves"])
+    lines = spark.read.schema("body string, file_month string").text(path)
+    return lines.select(
+        F.xxhash64("body").alias("save_id"),
+        F.get_json_object("body", "$.collector_id").cast("bigint").alias("collector_id"),
         "file_month",
         F.col("_metadata.file_modification_time").alias("written_at"),
         "body",

@@ -44,12 +44,15 @@ class CsvFiles:
         self.folder = Folder(spark, path)
         self.period = period
 
-    def write(self, entries: DataFrame) -> None:
-        """Replace the periods that have rows in `entries`; each file is sorted by race and lane."""
-        labelled = entries.select(*ENTRY_COLUMNS, self._relabel("-", "_"))
-        ordered = labelled.hint("rebalance", self.period).sortWithinPartitions(
-            self.period, "race_id", "waku"
-        )
+    def write(self, entries: DataFrame, gather: bool = True) -> None:
+        """Replace the periods that have rows in `entries`; each file is sorted by race and lane.
+
+        `gather` brings each period's rows together first, so that it gets few files.
+        """
+        rows = entries.select(*ENTRY_COLUMNS, self._relabel("-", "_"))
+        if gather:
+            rows = rows.hint("rebalance", self.period)
+        ordered = rows.sortWithinPartitions(self.period, "race_id", "waku")
         self._save(ordered.toDF(*HEADER, self.period), header=True)
 
     def write_empty(self, periods: Iterable[str]) -> None:

@@ -5,12 +5,16 @@ broadcasts it only if it really is small.
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.sources.files import OwnFolder
 
+_working_folders: list[OwnFolder] = []
+
 
 @cache
 def _local_folder() -> str:
@@ -40,6 +44,7 @@ class WorkingTable:
     def save(self, rows: DataFrame) -> DataFrame:
         spark = rows.sparkSession
         folder = new_folder(spark, self._purpose)
+        _working_folders.append(folder)
         rows.write.parquet(folder.path)
         if self._folder:
             self._folder.remove()
@@ -50,3 +55,14 @@ class WorkingTable:
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute `rows` once, for several later uses."""
     return WorkingTable(purpose).save(rows)
+
+
+@contextmanager
+def removing_working_tables() -> Iterator[None]:
+    """Remove the working tables made during the block, whose results must be used up by its end."""
+    earlier = len(_working_folders)
+    try:
+        yield
+    finally:
+        while len(_working_folders) > earlier:
+            _working_folders.pop().remove()

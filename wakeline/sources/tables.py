@@ -59,7 +59,7 @@ class Table:
         """All rows, or those of the partitions named like `year=2024/month=3`."""
         if not self.folder.exists():
             return self.empty()
-        rows = self.spark.read.schema(self.schema).parquet(self.path).to(self.schema.toNullable())
+        rows = self.spark.read.schema(self.schema).parquet(self.path).select(self.schema.names)
         return rows if partitions is None else rows.where(self._partition().isin(*partitions))
 
     def partitions_of(self, rows: DataFrame) -> list[str]:

@@ -4,7 +4,7 @@ Windows here run over a racer's days, never over raw entries, so the calendar bo
 however many races one racer has.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wakeline.analytics.starts import mean_st, or_all, share, summed, tally
@@ -40,20 +40,25 @@ def racer_record(typed: DataFrame) -> DataFrame:
 
 def racer_form(typed: DataFrame, days: int = FORM_DAYS) -> DataFrame:
     """For every entry, its racer's form over the `days` before race day, at all venues and here."""
-    entries = _of_known_racers(typed)
-    day = F.unix_date("date")
-    by_day = Window.partitionBy("reg_no").orderBy(day)
-    recent = by_day.rangeBetween(-days, -1)
-    recent_here = Window.partitionBy("reg_no", "jcd").orderBy(day).rangeBetween(-days, -1)
-    earlier = by_day.rangeBetween(Window.unboundedPreceding, -1)
-    last_start = F.max(F.when(F.col("starts") > 0, day)).over(earlier)
     appearance = ["reg_no", "date", "jcd"]
-    form = tally(entries, *appearance).select(
+    entries = _of_known_racers(typed)
+    daily, day = tally(entries, *appearance).withColumn("day", F.unix_date("date")), F.col("day")
+
+    def up_to(days_back: int, *keys: str) -> WindowSpec:
+        by_day = Window.partitionBy("reg_no", *keys).orderBy(day)
+        return by_day.rangeBetween(Window.unboundedPreceding, -days_back)
+
+    def recent(name: str, *keys: str) -> Column:
+        """Two running sums; a sliding frame would be added up anew for every row."""
+        total, older = (F.sum(name).over(up_to(back, *keys)) for back in (1, days + 1))
+        return F.zeroifnull(total) - F.zeroifnull(older)
+
+    form = daily.select(
         *appearance,
-        *summed(lambda name: F.zeroifnull(F.sum(name).over(recent))),
-        F.zeroifnull(F.sum("starts").over(recent_here)).alias("local_starts"),
-        F.sum("wins").over(recent_here).alias("local_wins"),
-        (day - last_start).alias("rest_days"),
+        *summed(recent),
+        recent("starts", "jcd").alias("local_starts"),
+        recent("wins", "jcd").alias("local_wins"),
+        (day - F.max(F.when(F.col("starts") > 0, day)).over(up_to(1))).alias("rest_days"),
     )
     return entries.join(form, appearance).select(
         "race_id",

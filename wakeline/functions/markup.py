@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Stands in for bytes and character references that cannot be decoded.
+# Stands in for bytes and entities that cannot be decoded.
 UNREADABLE = "\N{REPLACEMENT CHARACTER}"
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -49,11 +49,11 @@ _SEGMENT = re.compile(
 )
 _FOLLOWS_BRACKET = np.array([bool(re.match(b"[A-Za-z/!?]", bytes([byte]))) for byte in range(256)])
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
-# In an attribute, "&copy=1" is a query parameter and not a character reference.
-_ATTRIBUTE_REFERENCE = re.compile(r"&(?:#\w+;?|\w+;)", re.ASCII)
+# In an attribute, "&copy=1" is a query parameter and not an entity.
+_ATTRIBUTE_ENTITY = re.compile(r"&(?:#\w+;?|\w+;)", re.ASCII)
 
 
-def _decode_references(text: str) -> str:
+def _decode_entities(text: str) -> str:
     try:
         return unescape(text)
     except ValueError:
@@ -62,7 +62,7 @@ def _decode_references(text: str) -> str:
 
 def _read_attributes(text: str) -> dict[str, str]:
     return {
-        name.lower(): _ATTRIBUTE_REFERENCE.sub(lambda m: _decode_references(m[0]), "".join(value))
+        name.lower(): _ATTRIBUTE_ENTITY.sub(lambda m: _decode_entities(m[0]), "".join(value))
         for name, *value in _ATTRIBUTE.findall(text)
     }
 
@@ -121,7 +121,7 @@ class Templates:
             tag = (opens or closes).lower()
             number = numbers.setdefault(tag, len(numbers))
             code = -number if closes else 0 if _is_empty(tag, attributes) else number
-            return code, opens and tag, attributes, _decode_references(text).strip()
+            return code, opens and tag, attributes, _decode_entities(text).strip()
 
         self.segment = cache(read_segment)
         self.attributes = cache(_read_attributes)

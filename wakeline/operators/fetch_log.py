@@ -3,13 +3,16 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions import times
+from wakeline.functions import times, urls
 from wakeline.operators.ordering import running_totals, with_previous
 from wakeline.operators.pages import PAGE_VERSION, is_good_copy
 
-# The collectors' limits: attempts per request, base wait before a retry, and length of a run.
+# The collectors' limits: attempts per request, base wait before a retry, least wait before a
+# new request, requests per session, and length of a run.
 MAX_ATTEMPTS = 4
 BACKOFF_SECONDS = 15
+MIN_WAIT_SECONDS = 0.8
+SESSION_REQUESTS = 80
 RUN_BUDGET_MINUTES = 310
 
 # Counters of the frequent-items sketch; its estimates are off by under 0.2% of all rows.
@@ -113,6 +116,36 @@ def retry_waits(attempts: DataFrame) -> DataFrame:
     )
 
 
+def sessions(attempts: DataFrame, site: str = urls.SITE) -> DataFrame:
+    """Whether each session of a collector kept to the pace and the length that spare the site.
+
+    A visit to the front page opens a session; fetches before the first one form session 0.
+    Retries are not counted as requests, as `retry_waits` judges them.
+    """
+    opens = F.col("url") == f"{site}/"
+    fetches = _each_once(
+        attempts.where(F.col("collector_id").isNotNull()),
+        "collector_id",
+        "fetched_at",
+        opens.cast("int").alias("opens"),
+        (~opens & (F.col("attempt") == 1)).alias("is_request"),
+    )
+    in_order = ["collector_id"], times.hour_no("fetched_at"), PAGE_VERSION
+    numbered = running_totals(fetches, *in_order, session_no=F.col("opens"))
+    waited = F.when(F.col("is_request"), times.seconds_between("previous.fetched_at", "fetched_at"))
+    return (
+        with_previous(numbered, *in_order, columns=["fetched_at"])
+        .groupBy("collector_id", "session_no")
+        .agg(
+            F.min("fetched_at").alias("opened_at"),
+            F.count_if("is_request").alias("requests"),
+            F.count_if(waited < MIN_WAIT_SECONDS).alias("too_soon"),
+            F.min(waited).alias("shortest_wait_seconds"),
+        )
+        .withColumn("overlong", F.col("requests") > SESSION_REQUESTS)
+    )
+
+
 def run_throughput(runs: DataFrame, attempts: DataFrame) -> DataFrame:
     """The fetches, pace and overrun of each run that ended.
 

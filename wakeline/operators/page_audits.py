@@ -23,7 +23,7 @@ _RESULT_LAYOUT = Section(
     fields(
         page=SPAN,
         tables=RESULT_TABLES.each(SPAN),
-        readings=with_class("div", "weather1_bodyUnit").each(SPAN),
+        readings=with_class("div", sections.WEATHER_BLOCK_CLASS).each(SPAN),
     ),
 )
 

@@ -5,7 +5,7 @@ therefore read where they are scanned, and only the extract is shuffled to choos
 copy. That choice starts before the shuffle, which disarms urls fetched over and over.
 """
 
-from collections.abc import Iterable
+from collections.abc import Collection
 from functools import reduce
 from operator import or_
 
@@ -46,8 +46,13 @@ def good_copies(attempts: DataFrame, *kinds: str) -> DataFrame:
     return copies.where(F.col("kind").isin(*kinds)) if kinds else copies
 
 
-def about_months(attempts: DataFrame, months: Iterable[str]) -> DataFrame:
-    """The attempts whose url names a day of these months, as a filter that reaches the scan."""
+def about_months(attempts: DataFrame, months: Collection[str]) -> DataFrame:
+    """The attempts whose url names a day of these months, as a filter that reaches the scan.
+
+    If the table is divided by that month as `page_month`, the other months are not opened at all.
+    """
+    if "page_month" in attempts.columns:
+        return attempts.where(F.col("page_month").isin(*months))
     tests = (F.col("url").contains(f"hd={month.replace('-', '')}") for month in months)
     return attempts.where(reduce(or_, tests, F.lit(False)))
 

@@ -51,7 +51,8 @@ def invalid_rows(archive: DataFrame) -> DataFrame:
 
 @cache
 def _repairs() -> dict[str, Column]:
-    text = {name: F.col(name) for name in ENTRY_COLUMNS if name != "race_no"}
+    """The key is sound already; rewriting it would hide from Spark how rows are partitioned."""
+    text = {name: F.col(name) for name in ENTRY_COLUMNS if name not in (*ENTRY_KEY, "race_no")}
     for name in WHOLE_NUMBER_COLUMNS:
         is_float = text[name].endswith(".0") & text[name].rlike(r"^[0-9]+\.0\z")
         text[name] = F.when(is_float, F.substring_index(name, ".", 1)).otherwise(text[name])
@@ -63,7 +64,7 @@ def _repairs() -> dict[str, Column]:
 
 
 def repair_values(rows: DataFrame) -> DataFrame:
-    """Undo the damage of guessed types. Repairing twice equals repairing once."""
+    """Undo the damage of guessed types in valid rows. Repairing twice equals repairing once."""
     return rows.withColumns(_repairs())
 
 

@@ -24,13 +24,14 @@ from wakeline.functions.text import ascii_digits, first_match, or_blank, or_null
 from wakeline.functions.urls import CARD, RESULT
 from wakeline.schemas import BET_TYPES, LANES, LIST_BET_TYPES
 
-TR, TD, TH, DIV, IMG = map(Elements, ("tr", "td", "th", "div", "img"))
-
-# A result page has tables of this class in the order finish, start, payouts, remarks.
-RESULT_TABLES = with_class("table", "is-w495")
-FINISH_TABLE, START_TABLE, PAYOUT_TABLE = range(3)
-
-# The site's class names for the five weather readings, and its header for the winning move.
+# The site's class names. A result page has tables of the first class in the order finish, start,
+# payouts, remarks.
+RESULT_TABLE_CLASS = "is-w495"
+START_BOX_CLASS = "table1_boatImage1"
+COURSE_CLASS = "table1_boatImage1Number"
+TIMING_CLASS = "table1_boatImage1TimeInner"
+TABLE_BLOCK_CLASS = "table1"
+WEATHER_BLOCK_CLASS = "weather1_bodyUnit"
 WEATHER_CLASSES = {
     "temp": "is-direction",
     "weather": "is-weather",
@@ -38,10 +39,24 @@ WEATHER_CLASSES = {
     "water_temp": "is-waterTemperature",
     "wave_height": "is-wave",
 }
+FINISH_TABLE, START_TABLE, PAYOUT_TABLE = range(3)
+
+# How the site writes its values, as patterns and plain text.
+CARD_LANES = "１２３４５６"
+REG_NO = r"\d{4}"
+GRADE = r"[A-Ba-b]\d"
+BRANCH_AND_AGE = r"(\S+)/\S+\s+(\d+)歳"
+EQUIPMENT_NO = r"^\d+"
+BOAT_PICTURE = r"img_boat2_(\d)"
+START_TIMING = r"\.\d+"
+CURRENCY_MARKS = "[¥,￥]"
+MEASUREMENT = r"[\d.]+"
 WINNING_MOVE_HEADER = "決まり手"
 
+TR, TD, TH, DIV, IMG = map(Elements, ("tr", "td", "th", "div", "img"))
+RESULT_TABLES = with_class("table", RESULT_TABLE_CLASS)
 WEATHER_BLOCKS = {
-    name: Elements("div", "class", rf"^\s*weather1_bodyUnit\s+{token}\s*$")
+    name: Elements("div", "class", rf"^\s*{WEATHER_BLOCK_CLASS}\s+{token}\s*$")
     for name, token in WEATHER_CLASSES.items()
 }
 # Racer details stand in divs, which an entrant's sub-rows lack.
@@ -117,7 +132,7 @@ def _per_entrant(rows: Column, describe: Callable[[Column], list[Column]]) -> Co
     """An entrant's row has eight cells, a full-width lane digit and racer details."""
 
     def is_entrant(row: Column) -> Column:
-        return (row["cells"] >= 8) & (row["details"] > 0) & row["lane"].isin(*"１２３４５６")
+        return (row["cells"] >= 8) & (row["details"] > 0) & row["lane"].isin(*CARD_LANES)
 
     def record(row: Column) -> Column:
         return F.struct(ascii_digits(row["lane"]).alias("waku"), *describe(row))
@@ -126,15 +141,14 @@ def _per_entrant(rows: Column, describe: Callable[[Column], list[Column]]) -> Co
 
 
 def _racer_and_equipment(row: Column) -> list[Column]:
-    branch_and_age = r"(\S+)/\S+\s+(\d+)歳"
     return [
-        first_match(row["licence"], r"\d{4}").alias("reg_no"),
+        first_match(row["licence"], REG_NO).alias("reg_no"),
         row["name"].alias("player_name"),
-        first_match(row["origin"], branch_and_age, 1).alias("branch"),
-        first_match(row["origin"], branch_and_age, 2).alias("age"),
-        F.upper(first_match(row["licence"], r"[A-Ba-b]\d")).alias("grade"),
-        first_match(row["motor"], r"^\d+").alias("motor_no"),
-        first_match(row["boat"], r"^\d+").alias("boat_no"),
+        first_match(row["origin"], BRANCH_AND_AGE, 1).alias("branch"),
+        first_match(row["origin"], BRANCH_AND_AGE, 2).alias("age"),
+        F.upper(first_match(row["licence"], GRADE)).alias("grade"),
+        first_match(row["motor"], EQUIPMENT_NO).alias("motor_no"),
+        first_match(row["boat"], EQUIPMENT_NO).alias("boat_no"),
     ]
 
 
@@ -201,20 +215,20 @@ def _starters(boxes: Column) -> Column:
     records = F.transform(
         boxes,
         lambda box: F.struct(
-            first_match(box["picture"], r"img_boat2_(\d)", 1).alias("waku"),
+            first_match(box["picture"], BOAT_PICTURE, 1).alias("waku"),
             box["course"].alias("course"),
-            first_match(box["timing"], r"\.\d+").alias("st"),
+            first_match(box["timing"], START_TIMING).alias("st"),
             first_match(box["timing"], "^[FL]").alias("st_flag"),
         ),
     )
     return F.filter(records, lambda row: (row["course"] != "") & row["waku"].isin(*LANES))
 
 
-_START_BOX = Elements("div", "class", "table1_boatImage1").first(
+_START_BOX = Elements("div", "class", START_BOX_CLASS).first(
     fields(
-        course=Elements("span", "class", "table1_boatImage1Number").first(GLUED),
+        course=Elements("span", "class", COURSE_CLASS).first(GLUED),
         picture=IMG.first(IMG.value_of("src")),
-        timing=with_class("span", "table1_boatImage1TimeInner").first(GLUED),
+        timing=with_class("span", TIMING_CLASS).first(GLUED),
     )
 )
 START = Section("start", RESULT, RESULT_TABLES.nth(START_TABLE, TR.each(_START_BOX)), _starters)
@@ -226,10 +240,11 @@ def _payouts(rows: Column) -> Column:
     def add_row(earlier: Column, cells: Column) -> Column:
         named = F.when((F.size(cells) == 4) & (cells[0] != ""), cells[0])
         inherited = F.try_element_at(earlier, F.lit(-1))["bet_type"]
+        amount = F.regexp_replace(F.element_at(cells, -2), CURRENCY_MARKS, "")
         record = F.struct(
             F.coalesce(named, inherited).alias("bet_type"),
             F.element_at(cells, -3).alias("combo"),
-            strip_space(F.regexp_replace(F.element_at(cells, -2), "[¥,￥]", "")).alias("amount"),
+            strip_space(amount).alias("amount"),
         )
         return F.concat(earlier, F.array(record))
 
@@ -268,7 +283,7 @@ def payout_columns() -> tuple[Column, ...]:
 def _conditions(picked: Column) -> Column:
     """One record: the five readings, the winning move, and the sign that `temp` leaves out."""
     readings = (
-        (picked[name] if name == "weather" else first_match(picked[name], r"[\d.]+")).alias(name)
+        (picked[name] if name == "weather" else first_match(picked[name], MEASUREMENT)).alias(name)
         for name in WEATHER_BLOCKS
     )
     moves = F.filter(picked["blocks"], lambda block: block["header"].contains(WINNING_MOVE_HEADER))
@@ -284,7 +299,7 @@ CONDITIONS = Section(
     RESULT,
     fields(
         **{name: block.first(GLUED) for name, block in WEATHER_BLOCKS.items()},
-        blocks=with_class("div", "table1", holding=TD).each(
+        blocks=with_class("div", TABLE_BLOCK_CLASS, holding=TD).each(
             fields(header=TH.first(GLUED), cell=TD.first(GLUED))
         ),
     ),

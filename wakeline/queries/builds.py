@@ -41,9 +41,10 @@ def month_resume(spark: SparkSession, data_dir: str, output: str | None = None)
     inputs, store = _open(spark, data_dir, output)
     months = indexed_months(inputs.attempts)
     build_months(inputs, store, months, resume=True)
-    origin = F.when(F.col("step") == RESTORE_STEP, "restored").otherwise("built").alias("origin")
-    rows = store.month_files.read(months).join(store.ledger.read(), RACE)
-    return rows.select("file_month", origin, *ENTRY_COLUMNS)
+    restored = store.ledger.read().where(F.col("step") == RESTORE_STEP)
+    origins = restored.select(*RACE, F.lit("restored").alias("origin"))
+    rows = store.month_files.read(months).join(origins, RACE, "left")
+    return rows.select("file_month", "origin", *ENTRY_COLUMNS).fillna({"origin": "built"})
 
 
 def month_half_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -40,6 +40,11 @@ def retry_wait_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetch_log.retry_waits(Inputs(spark, data_dir).attempts)
 
 
+def session_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether collectors paused between requests and renewed their sessions in time."""
+    return fetch_log.sessions(Inputs(spark, data_dir).attempts)
+
+
 def hot_urls_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The urls that take up 1% or more of all requests, found in bounded memory."""
     return fetch_log.hot_urls(Inputs(spark, data_dir).attempts)

@@ -51,13 +51,14 @@ def test_entries_of_a_month_take_one_shuffle_and_filter_in_the_scan(spark, dirty
     assert "EqualTo(http_status,200)" in plan and "StringContains(url,hd=202603)" in plan
 
 
-def test_pages_landed_by_month_are_pruned_by_folder(spark, tmp_path, plan_of):
+def test_pages_landed_by_month_and_kind_are_pruned_by_folder(spark, tmp_path, plan_of):
     landed = attempts(spark, *meeting("01", "20260301", 1), *meeting("01", "20260401", 2))
-    landed = landed.withColumn("page_month", keys.month_of("hd"))
-    landed.write.parquet(f"{tmp_path}/race_pages.parquet", partitionBy="page_month")
+    folders = {"page_month": keys.month_of("hd"), "page_kind": landed["kind"]}
+    landed.withColumns(folders).write.partitionBy(*folders).save(f"{tmp_path}/race_pages.parquet")
     march = pages.about_months(Inputs(spark, str(tmp_path)).attempts, ["2026-03"])
-    assert re.search(r"PartitionFilters: .*page_month#\d+ = 2026-03", plan_of(march))
-    assert march.count() == 4
+    cards = extraction.race_card(march)
+    assert re.search(r"PartitionFilters: .*= 2026-03.*= racelist", plan_of(cards))
+    assert cards.count() == 6
 
 
 def test_statistics_read_only_their_columns_of_the_archive(spark, dirty_dir, plan_of):

@@ -41,8 +41,13 @@ def is_good_copy() -> Column:
 
 
 def good_copies(attempts: DataFrame, *kinds: str) -> DataFrame:
-    """The attempts that brought a page, of these kinds or of any."""
+    """The attempts that brought a page, of these kinds or of any.
+
+    If the table is divided by kind as `page_kind`, the other kinds are not opened at all.
+    """
     copies = attempts.where(is_good_copy())
+    if kinds and "page_kind" in attempts.columns:
+        copies = copies.where(F.col("page_kind").isin(*kinds))
     return copies.where(F.col("kind").isin(*kinds)) if kinds else copies
 
 

@@ -29,6 +29,8 @@ log = logging.getLogger(__name__)
 
 # Under a time budget, the races per month of the first step, whose pace sizes the later ones.
 FIRST_STEP_RACES = 100_000
+# About as many races as have their compressed pages in one input split.
+RACES_PER_SPLIT = 100_000
 
 
 @dataclass(frozen=True)
@@ -152,19 +154,23 @@ class MonthRun:
         return reports
 
     def _attempts_for(self, taken: DataFrame) -> DataFrame:
-        """The fetch attempts to read for these races.
-
-        If whole months are taken, their pages need no join and so never enter a shuffle.
-        """
+        """The fetch attempts to read for these races."""
         # A cached list may name races that were run in another month.
         per_month = dict(taken.groupBy(keys.month_of("race_id")).count().collect())
-        attempts = about_months(self.inputs.attempts, per_month)
+        attempts, races = about_months(self.inputs.attempts, per_month), sum(per_month.values())
+
+        # The pages of whole months need no join, and so no shuffle.
         known = sum(state.total + state.unlisted_done for state in self.progress.values())
-        if sum(per_month.values()) == known and set(per_month) <= set(self.months):
-            return attempts
-        pages = (urls.race_url(kind, self.inputs.site) for kind in (urls.CARD, urls.RESULT))
-        wanted = materialize(taken.select(F.explode(F.array(*pages)).alias("url")), "wanted-urls")
-        return attempts.join(wanted, "url", "left_semi")
+        if races < known or set(per_month) - set(self.months):
+            pages = (urls.race_url(kind, self.inputs.site) for kind in (urls.CARD, urls.RESULT))
+            wanted = taken.select(F.explode(F.array(*pages)).alias("url"))
+            attempts = attempts.join(materialize(wanted, "wanted-urls"), "url", "left_semi")
+
+        # Pages land in time order, so a few small months would leave most cores without a split.
+        cores = self.store.spark.sparkContext.defaultParallelism
+        if len(per_month) + races // RACES_PER_SPLIT < cores:
+            attempts = attempts.hint("rebalance", "page_id")
+        return attempts
 
     def _load_progress(self) -> None:
         self.progress = self.store.progress(self.months)

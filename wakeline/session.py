@@ -7,6 +7,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Steps and batches repeat their plans, which have more than the default 100 generated classes.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -25,7 +25,6 @@ _WRITE = _FORMAT | {
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
-    "maxRecordsPerFile": RECORDS_PER_FILE,
     "partitionOverwriteMode": "dynamic",
 }
 
@@ -102,8 +101,8 @@ class CsvFiles:
         return F.translate(self.period, old, new).alias(self.period)
 
     def _save(self, rows: DataFrame, header: bool) -> None:
-        writer = rows.write.options(**_WRITE, header=header).partitionBy(self.period)
-        writer.mode("overwrite").csv(self.folder.path)
+        writer = rows.write.options(**_WRITE, header=header, maxRecordsPerFile=RECORDS_PER_FILE)
+        writer.partitionBy(self.period).mode("overwrite").csv(self.folder.path)
 
     def _load(self, columns: str, periods: Iterable[str] | None, **options) -> DataFrame:
         schema = f"{columns}, {self.period} string"

@@ -1 +1 @@
-"""Column expressions: keys, urls, text conversions, labels and page outlines."""
+"""Column expressions: keys, urls, text conversions, labels and selectors for pages."""

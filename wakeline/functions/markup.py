@@ -24,7 +24,8 @@ UNREADABLE = "\N{REPLACEMENT CHARACTER}"
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
-# Stretches in which a further "<" starts no tag. They are fenced in with a byte that UTF-8 lacks.
+# Stretches in which a further "<" starts no tag: comments, scripts, styles, and tags that hold
+# one. Before a page is cut, they are fenced in with a byte that UTF-8 lacks.
 _FENCE = b"\xff"
 _IN_TAG = r"""(?:[^>=]|=\s*(?:"[^"]*"|'[^']*'|[^\s"'>]))*"""
 _OPAQUE = "(?is)" + "|".join(
@@ -38,16 +39,17 @@ _OPAQUE = "(?is)" + "|".join(
     ]
 )
 _SEGMENT = re.compile(
-    r"""(?: <!--.* | <(?:script|style)[\s/>].*
-          | </(?P<closes>[^\s/>]*+) [^>]*+ >
-          | <(?P<opens>[a-z][^\s/>=]*+)
+    r"""(?: <!--.* | <(?:script|style)[\s/>].*   # holds nothing
+          | </(?P<closes>[^\s/>]*+) [^>]*+ >     # end tag
+          | <(?P<opens>[a-z][^\s/>=]*+)          # start tag; a quoted ">" does not end it
              (?P<attributes>(?:[^>=]++ | =\s*+(?:"[^"]*+"? | '[^']*+'?)?)*+) >
-          | <[!?] [^>]*+ >
-          | <[a-z/!?] .*
+          | <[!?] [^>]*+ >                       # declaration
+          | <[a-z/!?] .*                         # tag that is cut off
         )? (?P<text>.*)""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
-_FOLLOWS_BRACKET = np.array([bool(re.match(b"[A-Za-z/!?]", bytes([byte]))) for byte in range(256)])
+# For each byte, whether it makes markup of a "<" before it; any other "<" is text.
+_MAKES_MARKUP = np.array([bool(re.match(b"[A-Za-z/!?]", bytes([byte]))) for byte in range(256)])
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 # In an attribute, "&copy=1" is a query parameter and not an entity.
 _ATTRIBUTE_ENTITY = re.compile(r"&(?:#\w+;?|\w+;)", re.ASCII)
@@ -83,8 +85,9 @@ def _cut(html: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
 
     marks = np.flatnonzero((data == ord("<")) | (data == ord(_FENCE)))
     is_fence = data[marks] == ord(_FENCE)
-    is_tag = _FOLLOWS_BRACKET.take(data.take(marks + 1, mode="clip"))
-    cuts = np.append(marks[is_fence | (is_tag & ~np.logical_xor.accumulate(is_fence))], len(data))
+    is_tag = _MAKES_MARKUP.take(data.take(marks + 1, mode="clip"))
+    fenced_in = np.logical_xor.accumulate(is_fence)
+    cuts = np.append(marks[is_fence | (is_tag & ~fenced_in)], len(data))
     buffers = [None, pa.py_buffer(cuts), html.buffers()[2]]
     segments = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
     return segments.dictionary_encode(), np.searchsorted(cuts, page_starts)
@@ -120,8 +123,11 @@ class Templates:
             closes, opens, attributes, text = _SEGMENT.match(decoded).groups("")
             tag = (opens or closes).lower()
             number = numbers.setdefault(tag, len(numbers))
-            code = -number if closes else 0 if _is_empty(tag, attributes) else number
-            return code, opens and tag, attributes, _decode_entities(text).strip()
+            if closes:
+                code = -number
+            else:
+                code = 0 if _is_empty(tag, attributes) else number
+            return code, opens.lower(), attributes, _decode_entities(text).strip()
 
         self.segment = cache(read_segment)
         self.attributes = cache(_read_attributes)

@@ -1,7 +1,7 @@
 """Pick text out of pages, as `xpath` does for XML, so that Spark can work on it as columns.
 
     cells = Elements("tr").each(Elements("td").each(GLUED))
-    pages.select(pick("html", cells=cells)["cells"]["value"])    # array<array<string>>
+    pages.select(pick("html", cells))    # array<array<string>>
 
 Nothing here knows about races. A missing element reads as '' or an empty array, never as null.
 """
@@ -133,8 +133,11 @@ def with_class(tag: str, token: str, holding: Elements | None = None) -> Element
     return Elements(tag, "class", rf"(?<!\S){token}(?!\S)", holding)
 
 
-def _isolated(reading: Reading) -> Reading:
-    """Add an `error`. If reading fails, the pages are halved until the one at fault is found."""
+def isolated(reading: Reading) -> Reading:
+    """A struct of `value` and `error`, so that a page whose reading fails harms no other.
+
+    The pages are halved until the one at fault is found; its value is empty.
+    """
 
     def read(pages: Pages, roots: np.ndarray) -> pa.Array:
         try:
@@ -149,19 +152,15 @@ def _isolated(reading: Reading) -> Reading:
     return Reading(f"struct<value: {reading.data_type}, error: string>", read)
 
 
-def pick(html: Column | str, **readings: Reading) -> Column:
-    """A struct with the `value` and the `error` of each reading of the page.
-
-    A reading that fails is empty and has an error; other readings and pages are not affected.
-    """
-    page = fields(**{name: _isolated(reading) for name, reading in readings.items()})
+def pick(html: Column | str, reading: Reading) -> Column:
+    """The reading of each page."""
 
-    @F.arrow_udf(page.data_type)
+    @F.arrow_udf(reading.data_type)
     def read_markup(batch: pa.Array) -> pa.Array:
         bounds = np.linspace(0, len(batch), batch.nbytes // BYTES_AT_ONCE + 2, dtype=int)
         templates = Templates()
         chunks = (Pages(batch[start:stop], templates) for start, stop in pairwise(bounds))
-        return pa.concat_arrays([page.read(pages, pages.roots) for pages in chunks])
+        return pa.concat_arrays([reading.read(pages, pages.roots) for pages in chunks])
 
     # Without this mark the optimizer copies the call into filters and reads each page again.
     return read_markup.asNondeterministic()(html)

@@ -216,6 +216,7 @@ def month_progress(saves: DataFrame) -> DataFrame:
 def reconcile(states: DataFrame, stored: DataFrame) -> DataFrame:
     """Where `race_states` and stored entry rows disagree, in the months that have states."""
     race = ["file_month", "race_id"]
+    # One row per calendar month, however many races there are.
     months = F.broadcast(states.select("file_month").distinct())
     lane_bit = F.expr("shiftleft(1, cast(waku as int))")
     rows = stored.join(months, "file_month", "left_semi").select(*race, lane_bit.alias("lane_bit"))

@@ -95,8 +95,8 @@ def page_table_cells(attempts: DataFrame) -> DataFrame:
     table_no = F.array_max(F.transform("tables", number_if_around)).alias("table_no")
     return (
         current_copies(attempts, CARD, RESULT)
-        .select("page_id", pick("html", layout=layout).alias("page"))
-        .select("page_id", "page.layout.value.*")
+        .select("page_id", pick("html", layout).alias("page"))
+        .select("page_id", "page.*")
         .select("page_id", "tables", F.posexplode("rows").alias("pos", "row"))
         .select("page_id", (F.col("pos") + 1).alias("row_no"), table_no, "row.cells")
         .select("page_id", "row_no", "table_no", F.posexplode("cells").alias("pos", "cell"))

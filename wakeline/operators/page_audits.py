@@ -10,7 +10,7 @@ from wakeline.functions.times import hour_no
 from wakeline.functions.urls import CARD, RESULT
 from wakeline.operators import sections
 from wakeline.operators.extraction import current_sections
-from wakeline.operators.ordering import with_previous
+from wakeline.operators.ordering import latest_per_key, with_previous
 from wakeline.operators.pages import PAGE_VERSION, race_copies
 from wakeline.operators.sections import ENTRY_SECTIONS, RESULT_TABLES, Section
 from wakeline.sources.scratch import materialize
@@ -34,7 +34,7 @@ def layout_issues(attempts: DataFrame) -> DataFrame:
     # The plain search is the cheaper one and settles almost every page.
     whole = html.contains("</html>") | html.rlike("(?i)</html>")
     copies = race_copies(attempts, CARD, RESULT).withColumn("cut_off", ~whole)
-    entrants = F.when(is_card, F.size(F.array_distinct("entrants.waku")))
+    entrants = F.when(is_card, F.size(F.array_distinct("lanes.waku")))
     tables = F.when(~is_card, F.size("result.tables"))
     readings = F.array(*(f"conditions.{name}" for name in sections.WEATHER_BLOCKS))
     issues = names_of_true(
@@ -48,8 +48,10 @@ def layout_issues(attempts: DataFrame) -> DataFrame:
         no_payouts=(tables > 0) & (F.size("payouts") == 0),
         weather_gap=(tables > 0) & F.array_contains(readings, ""),
     )
-    pages = current_sections(copies, *ENTRY_SECTIONS, _RESULT_LAYOUT)
-    return pages.select("page_id", F.explode(issues).alias("issue"), "race_id")
+    of_results = (section for section in ENTRY_SECTIONS if section.kind == RESULT)
+    read = sections.read_sections(copies, sections.FILLED_LANES, *of_results, _RESULT_LAYOUT)
+    pages = latest_per_key(read.withColumn("issues", issues), ["race_id", "kind"], *PAGE_VERSION)
+    return pages.select("page_id", F.explode("issues").alias("issue"), "race_id")
 
 
 def section_outcomes(attempts: DataFrame) -> DataFrame:

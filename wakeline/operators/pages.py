@@ -82,8 +82,7 @@ def current_pages(attempts: DataFrame) -> DataFrame:
 def with_hrefs(pages: DataFrame) -> DataFrame:
     """Replace `html` with `hrefs`, the page's link targets in document order."""
     links = Elements("a", "href")
-    picked = pages.withColumn("hrefs", pick("html", links=links.each(links.value_of("href"))))
-    return picked.withColumn("hrefs", F.col("hrefs.links.value")).drop("html")
+    return pages.withColumn("hrefs", pick("html", links.each(links.value_of("href")))).drop("html")
 
 
 def current_hrefs(attempts: DataFrame) -> DataFrame:

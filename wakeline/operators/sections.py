@@ -17,6 +17,7 @@ from wakeline.functions.selectors import (
     Elements,
     Reading,
     fields,
+    isolated,
     pick,
     with_class,
 )
@@ -96,14 +97,13 @@ def read_sections(pages: DataFrame, *sections: Section) -> DataFrame:
 
     A section is empty on pages of another `kind`, and where reading it failed.
     """
+
+    def pick_from(kind: str) -> Column:
+        readings = {s.name: isolated(s.markup) for s in sections if s.kind == kind}
+        return pick(F.when(F.col("kind") == kind, F.col("html")), fields(**readings)).alias(kind)
+
     kept = [column for column in pages.columns if column != "html"]
-    picked = [
-        pick(
-            F.when(F.col("kind") == kind, F.col("html")),
-            **{section.name: section.markup for section in sections if section.kind == kind},
-        ).alias(kind)
-        for kind in kinds_of(*sections)
-    ]
+    picked = map(pick_from, kinds_of(*sections))
     errors = F.struct(*(F.col(f"{s.kind}.{s.name}.error").alias(s.name) for s in sections))
     records = (section.records for section in sections)
     return pages.select(*kept, *picked).select(*kept, *records, errors.alias("errors"))
@@ -118,6 +118,7 @@ def each_lane() -> Column:
     return F.explode(F.lit(list(LANES))).alias("waku")
 
 
+@cache
 def for_lane(records: str) -> Column:
     """The section's record for the lane `waku`, or null. Of two such, the later one counts."""
     return F.try_element_at(F.filter(records, lambda row: row["waku"] == F.col("waku")), F.lit(-1))
@@ -128,7 +129,9 @@ def _entrant_markup(**readings: Reading) -> Reading:
     return ENTRANT_ROWS.each(fields(**shape, **readings))
 
 
-def _per_entrant(rows: Column, describe: Callable[[Column], list[Column]]) -> Column:
+def _per_entrant(
+    rows: Column, describe: Callable[[Column], list[Column]] = lambda row: []
+) -> Column:
     """An entrant's row has eight cells, a full-width lane digit and racer details."""
 
     def is_entrant(row: Column) -> Column:
@@ -140,6 +143,9 @@ def _per_entrant(rows: Column, describe: Callable[[Column], list[Column]]) -> Co
     return F.transform(F.filter(rows, is_entrant), record)
 
 
+FILLED_LANES = Section("lanes", CARD, _entrant_markup(), _per_entrant)
+
+
 def _racer_and_equipment(row: Column) -> list[Column]:
     return [
         first_match(row["licence"], REG_NO).alias("reg_no"),

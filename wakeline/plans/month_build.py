@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions import keys, urls
+from wakeline.functions import keys
 from wakeline.inputs import Inputs
 from wakeline.operators.calendar import month_name
 from wakeline.operators.entries import assemble, read_races
@@ -103,14 +103,14 @@ class MonthRun:
             "file_month string, step int, run_no int",
         )
         taken = materialize(races.join(F.broadcast(steps), "file_month"), "taken-races")
-        races = read_races(self._attempts_for(taken)).join(taken, "race_id")
+        landed = read_races(self._attempts_for(taken)).join(taken, "race_id")
         pages = (
             F.when(F.col("result").isNull(), "card_only")
             .when(F.col("card").isNull(), "result_only")
             .otherwise("both")
         )
         carry = ["file_month", "step", "pages"]
-        rows = assemble(races.withColumn("pages", pages), self.inputs.venues, carry)
+        rows = assemble(landed.withColumn("pages", pages), self.inputs.venues, carry)
         self.store.rows.replace_partitions(rows)
         return taken
 
@@ -162,9 +162,10 @@ class MonthRun:
         # The pages of whole months need no join, and so no shuffle.
         known = sum(state.total + state.unlisted_done for state in self.progress.values())
         if races < known or set(per_month) - set(self.months):
-            pages = (urls.race_url(kind, self.inputs.site) for kind in (urls.CARD, urls.RESULT))
-            wanted = taken.select(F.explode(F.array(*pages)).alias("url"))
-            attempts = attempts.join(materialize(wanted, "wanted-urls"), "url", "left_semi")
+            # Joined by hash: that side is small, and Spark may split a race fetched over and over.
+            race = F.xxhash64("race_id")
+            wanted = taken.select(race.alias("wanted"))
+            attempts = attempts.join(wanted, race == F.col("wanted"), "left_semi")
 
         # Pages land in time order, so a few small months would leave most cores without a split.
         cores = self.store.spark.sparkContext.defaultParallelism

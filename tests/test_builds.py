@@ -89,6 +89,20 @@ def test_the_schedule_moves_on_until_no_month_is_open(inputs, store):
     assert store.run_log.read().count() == 4
 
 
+def test_a_month_built_before_its_end_opens_again_once_it_is_over(
+    spark, store, tmp_path, monkeypatch
+):
+    month = schedule.this_month()
+    pages = meeting("01", f"{month.replace('-', '')}01", races=1)
+    inputs = Inputs(spark, write_inputs(tmp_path / "data", race_pages=pages))
+    build_month(inputs, store, *map(int, month.split("-")))
+    assert month not in Backlog(inputs, store, month).open_months
+
+    monkeypatch.setattr(schedule, "this_month", lambda: "9999-01")
+    later = Backlog(inputs, store, month)
+    assert month in later.open_months and not later.resumes(month)
+
+
 def test_a_failed_run_is_logged_with_the_start_of_its_message(inputs, store, monkeypatch):
     def fail(*_args, **_options):
         raise OSError("x" * 600)

@@ -4,6 +4,7 @@ Months are written yyyy-MM. There are twelve a year however large the data, so t
 row per month or day may be broadcast or collected.
 """
 
+import time
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,8 +26,13 @@ def month_name(year: int, month: int) -> str:
     return f"{year:04d}-{month:02d}"
 
 
+def local_month(unix_seconds: float) -> str:
+    zone = timezone(timedelta(hours=LOCAL_UTC_OFFSET_HOURS))
+    return f"{datetime.fromtimestamp(unix_seconds, zone):%Y-%m}"
+
+
 def this_month() -> str:
-    return f"{datetime.now(timezone(timedelta(hours=LOCAL_UTC_OFFSET_HOURS))):%Y-%m}"
+    return local_month(time.time())
 
 
 def month_range(first: str, last: str) -> list[str]:

@@ -64,10 +64,10 @@ def fetch_outcomes(attempts: DataFrame) -> DataFrame:
 
 
 def hourly_attempts(attempts: DataFrame) -> DataFrame:
-    """Each attempt of a known collector once, reduced to its hour and outcome."""
+    """The attempts of known collectors, reduced to their hour and outcome."""
     known = attempts.where(F.col("collector_id").isNotNull())
     hour_start = times.utc_hour("fetched_at").alias("hour_start")
-    return _each_once(known, "collector_id", hour_start, outcome())
+    return known.select("page_id", "collector_id", hour_start, outcome())
 
 
 def hourly_health(hourly: DataFrame) -> DataFrame:

@@ -9,7 +9,13 @@ from datetime import UTC, datetime
 
 from wakeline.inputs import Inputs
 from wakeline.operators import run_log
-from wakeline.operators.calendar import calendar, month_holdings, month_name, this_month
+from wakeline.operators.calendar import (
+    calendar,
+    local_month,
+    month_holdings,
+    month_name,
+    this_month,
+)
 from wakeline.plans.month_build import build_months
 from wakeline.plans.store import Store
 from wakeline.sources.tables import literal_rows
@@ -41,7 +47,8 @@ class Backlog:
     """The months from the start of collection to `current_month` that still lack their output.
 
     A month has its output if the archive holds it, or if its month file has rows and none of its
-    races is pending. A month without rows therefore stays open. All runs share the time budget.
+    races is pending. A month without rows therefore stays open. One that was begun before its end
+    lacks its later days, so it opens again once it is over. All runs share the time budget.
     """
 
     def __init__(
@@ -64,9 +71,18 @@ class Backlog:
             for month, state in progress.items()
             if state.pending or (state.total and not files.has_version(month, state.version))
         }
-        closed = files.periods_with_rows() | {r["file_month"] for r in holdings if r["archived"]}
-        self.open_months = [m for m in self.months if m not in closed or m in unfinished]
-        self._checkpointed = unfinished | {r["file_month"] for r in holdings if r["checkpointed"]}
+        begun_early = {
+            month
+            for month, state in progress.items()
+            if state.begun_at and local_month(state.begun_at) <= month < this_month()
+        }
+        archived, saved = (
+            {row["file_month"] for row in holdings if row[flag]}
+            for flag in ("archived", "checkpointed")
+        )
+        closed = (files.periods_with_rows() | archived) - unfinished - begun_early
+        self.open_months = [month for month in self.months if month not in closed]
+        self._checkpointed = (unfinished | saved) - begun_early
 
     def resumes(self, month: str) -> bool:
         return month in self.open_months and month in self._checkpointed

@@ -51,6 +51,8 @@ class Progress:
     last_step: int = RESTORE_STEP
     last_run: int = 0
     steps_with_rows: Collection[int] = ()
+    # When the first race was marked done, in Unix seconds.
+    begun_at: int = 0
     # Changes whenever the ledger does; tells whether the month file is up to date.
     version: int = 0
 
@@ -90,6 +92,7 @@ class Store:
                 F.max(step).alias("last_step"),
                 F.max("run_no").alias("last_run"),
                 F.collect_set(F.when(F.col("n_rows") > 0, step)).alias("steps_with_rows"),
+                F.unix_seconds(F.min("saved_at")).alias("begun_at"),
                 F.unix_micros(F.max("saved_at")).alias("version"),
             )
         )

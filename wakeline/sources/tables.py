@@ -86,10 +86,14 @@ class Table:
 
     def rewrite(self, partitions: Sequence[str], rows: DataFrame) -> None:
         """Make `rows` the content of these partitions, emptying those it has nothing for."""
+
+        def files_of(partition: str) -> list[str]:
+            return self.folder.find(f"{partition}/*.parquet")
+
         if partitions:
-            with cached(rows):
-                self.empty_partitions(set(partitions) - set(self.partitions_of(rows)))
-                self.replace_partitions(rows)
+            before = {name: files_of(name) for name in partitions}
+            self.replace_partitions(rows)
+            self.empty_partitions(name for name in partitions if files_of(name) == before[name])
 
     def merge(
         self,

@@ -9,12 +9,16 @@ from wakeline.operators.entries import assemble, read_races
 from wakeline.operators.ordering import keeping_latest, replacing
 from wakeline.operators.pages import PAGE_VERSION, good_copies, with_route
 from wakeline.schemas import CARD_COLUMNS, ENTRY_COLUMNS, ENTRY_DDL, RACE_COLUMNS, RESULT_COLUMNS
-from wakeline.sources.tables import cached
 from wakeline.streaming.live_table import LiveTable
 
 _VERSION = "struct<fetched_at: timestamp, page_id: bigint>"
 
 
+def _answers(attempts: DataFrame, *kinds: str) -> DataFrame:
+    """Tells which partitions a batch touches without reading a page."""
+    return attempts.where((F.col("http_status") == 200) & F.col("kind").isin(*kinds))
+
+
 class RaceEntries(LiveTable):
     """The six-row table. A race appears with its first page and changes with every newer one.
 
@@ -33,8 +37,7 @@ class RaceEntries(LiveTable):
     def update(self, batch: DataFrame, batch_id: int) -> None:
         attempts = with_route(batch, self.site)
         period = self._period(keys.dashed_date_of("race_id"))
-        # The urls tell which periods change, so the pages themselves are read only once.
-        answers = attempts.where((F.col("http_status") == 200) & F.col("rno").isNotNull())
+        answers = _answers(attempts, urls.CARD, urls.RESULT)
         periods = self.entries.partitions_of(answers.select(period))
         versions = {f"{page}_version": F.col(f"{page}.version") for page in ("card", "result")}
         rows = assemble(read_races(attempts).withColumns(versions), self.venues, list(versions))
@@ -75,10 +78,11 @@ class RaceDiscovery(LiveTable):
         self.races = self._table("races", race, "file_month")
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        pages = discovery.listing_pages(with_route(batch, self.site))
-        with cached(pages.withColumn("file_month", keys.month_of("hd"))) as listings:
-            months = self.listings.partitions_of(listings)
-            self.listings.merge(listings, months, keeping_latest(["url"], *PAGE_VERSION))
+        attempts, month = with_route(batch, self.site), keys.month_of("hd").alias("file_month")
+        answers = _answers(attempts, urls.INDEX, urls.RESULT_LIST)
+        months = self.listings.partitions_of(answers.select(month))
+        pages = discovery.listing_pages(attempts).select("*", month)
+        self.listings.merge(pages, months, keeping_latest(["url"], *PAGE_VERSION))
         self.races.rewrite(months, discovery.listed_races(self.listings.read(months)))
 
     def read(self) -> DataFrame:
@@ -103,14 +107,17 @@ class PagePairing(LiveTable):
         def time_of(kind: str) -> Column:
             return F.when(F.col("kind") == kind, F.col("fetched_at"))
 
-        sightings = good_copies(with_route(batch, self.site), urls.CARD, urls.RESULT).select(
-            self._period(keys.dashed_date_of("race_id")),
+        attempts = with_route(batch, self.site)
+        period = self._period(keys.dashed_date_of("hd"))
+        answers = _answers(attempts, urls.CARD, urls.RESULT)
+        periods = self.pairing.partitions_of(answers.select(period))
+        sightings = good_copies(attempts, urls.CARD, urls.RESULT).select(
+            period,
             "race_id",
             time_of(urls.CARD).alias("card_at"),
             time_of(urls.RESULT).alias("result_at"),
         )
-        with cached(sightings):
-            self.pairing.merge(sightings, self.pairing.partitions_of(sightings), self._combine)
+        self.pairing.merge(sightings, periods, self._combine)
 
     @staticmethod
     def _combine(stored: DataFrame, sightings: DataFrame) -> DataFrame:
@@ -151,13 +158,12 @@ class FetchHealth(LiveTable):
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         hour, period = ["collector_id", "hour_start"], self._period(times.utc_date("hour_start"))
-        with cached(fetch_log.hourly_attempts(batch).select("*", period)) as attempts:
-            periods = self.log.partitions_of(attempts)
-            self.log.append(attempts)
-            hours = attempts.select(*hour).distinct()
-            touched = self.log.read(periods).join(hours, hour, "left_semi")
-            counted = fetch_log.hourly_health(touched).select("*", period)
-            self.health.merge(counted, periods, replacing(*hour))
+        attempts = fetch_log.hourly_attempts(batch).select("*", period)
+        periods = self.log.partitions_of(attempts)
+        self.log.append(attempts)
+        touched = self.log.read(periods).join(attempts.select(*hour).distinct(), hour, "left_semi")
+        counted = fetch_log.hourly_health(touched).select("*", period)
+        self.health.merge(counted, periods, replacing(*hour))
 
     def read(self) -> DataFrame:
         return self.health.read().drop("period")

@@ -39,16 +39,16 @@ class WorkingTable:
 
     def __init__(self, purpose: str):
         self._purpose = purpose
-        self._folder: OwnFolder | None = None
+        self.folder: OwnFolder | None = None
 
     def save(self, rows: DataFrame) -> DataFrame:
         spark = rows.sparkSession
         folder = new_folder(spark, self._purpose)
         _working_folders.append(folder)
         rows.write.parquet(folder.path)
-        if self._folder:
-            self._folder.remove()
-        self._folder = folder
+        if self.folder:
+            self.folder.remove()
+        self.folder = folder
         return spark.read.schema(rows.schema).parquet(folder.path)
 
 
@@ -58,11 +58,15 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 @contextmanager
-def removing_working_tables() -> Iterator[None]:
+def removing_working_tables(keep: WorkingTable | None = None) -> Iterator[None]:
     """Remove the working tables made during the block, whose results must be used up by its end."""
     earlier = len(_working_folders)
     try:
         yield
     finally:
-        while len(_working_folders) > earlier:
-            _working_folders.pop().remove()
+        made, _working_folders[earlier:] = _working_folders[earlier:], []
+        for folder in made:
+            if keep and folder is keep.folder:
+                _working_folders.append(folder)
+            else:
+                folder.remove()

@@ -51,21 +51,25 @@ _SPANS = "array<struct<start: int, end: int>>"
 
 
 def _cut(data: np.ndarray, offsets: np.ndarray, width: int, anchor_bytes: int) -> Columns:
-    """The row, first window, number of windows and anchor of each piece of the given texts."""
+    """Each piece's row, first window, number of windows, anchor, and if the anchor recurs in it."""
     most_windows = width - anchor_bytes + 1
-    anchors = sliding(np.minimum, window_hashes(data, anchor_bytes).view(np.int64), most_windows)
+    hashes = window_hashes(data, anchor_bytes).view(np.int64)
+    anchors = sliding(np.minimum, hashes, most_windows)
     last_ends = offsets[1:] - width + 1
     has_window = last_ends > offsets[:-1]
     is_edge = np.append(changes(anchors), True)
     is_edge[offsets[:-1][has_window]] = is_edge[last_ends[has_window]] = True
     edges = np.flatnonzero(is_edge)
-    # In periodic text one anchor can hold for any distance.
+    # In periodic text one anchor can hold for any distance, and a piece can match itself.
     parts = -(-np.diff(edges) // most_windows)
     starts = np.repeat(edges[:-1], parts) + most_windows * ranges(np.zeros_like(parts), parts)
     counts = np.diff(starts, append=len(anchors))
+    enters_again = hashes[most_windows - 1 :] == anchors
+    enters_again[starts] = False
+    recurs = np.logical_or.reduceat(enters_again, starts)
     rows = np.searchsorted(offsets, starts, "right") - 1
     inside = starts < last_ends[rows]
-    return rows[inside], (starts - offsets[rows])[inside], counts[inside], anchors[starts[inside]]
+    return [part[inside] for part in (rows, starts - offsets[rows], counts, anchors[starts], recurs)]
 
 
 def _documents(batch: pa.RecordBatch, rows: np.ndarray) -> Columns:
@@ -87,7 +91,7 @@ def _per_document(windows: DataFrame, name: str, *fields: str) -> DataFrame:
 
 
 def _candidates(texts: DataFrame, width: int, anchor_bytes: int) -> DataFrame:
-    """Per document, the ranges of windows whose anchor also occurs in another piece."""
+    """Per document, the ranges of windows whose anchor occurs more than once."""
 
     def anchors_of(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in filter(len, batches):
@@ -95,10 +99,10 @@ def _candidates(texts: DataFrame, width: int, anchor_bytes: int) -> DataFrame:
             for part in slices(unpack(batch["text"])[1], CHUNK_BYTES):
                 rows, *rest = _cut(*unpack(batch["text"][part]), width, anchor_bytes)
                 cuts.append((rows + part.start, *rest))
-            rows, starts, counts, anchors = map(np.concatenate, zip(*cuts))
+            rows, starts, counts, anchors, recurs = map(np.concatenate, zip(*cuts))
             _, firsts, n = np.unique(anchors, return_index=True, return_counts=True)
             in_batch = np.zeros(len(anchors), np.int32)
-            in_batch[firsts] = n
+            in_batch[firsts] = n + recurs[firsts]
             yield *_documents(batch, rows), starts, starts + counts, anchors, in_batch
 
     # Within a batch, the first piece of an anchor stands for all and the rest count 0. Those are
@@ -134,7 +138,7 @@ def _pieces(texts: DataFrame, candidates: DataFrame, width: int) -> DataFrame:
 def _cut_again(pieces: DataFrame, width: int, anchor_bytes: int) -> DataFrame:
     def cut(chunk: pa.RecordBatch) -> Columns:
         data, offsets = unpack(chunk["text"])
-        rows, starts, counts, anchors = _cut(data, offsets, width, anchor_bytes)
+        rows, starts, counts, anchors, _ = _cut(data, offsets, width, anchor_bytes)
         texts = _substrings(data, offsets[rows] + starts, counts + width - 1)
         starts = starts + chunk["start"].to_numpy()[rows]
         return *_documents(chunk, rows), starts, anchors, texts, chunk["copies"].take(rows)

@@ -2,8 +2,9 @@ import os
 
 import pytest
 
-from tests.support import odd_rows
+from tests.support import odd_rows, site
 from tests.support.rows import write_inputs
+from wakeline.functions.markup import Pages
 from wakeline.session import get_session
 
 
@@ -33,3 +34,17 @@ def sample_dir():
 def dirty_dir(sample_dir, tmp_path_factory):
     """A sample of the input tables with the odd rows added."""
     return write_inputs(tmp_path_factory.mktemp("dirty"), sample_dir("sf0.01"), **odd_rows.TABLES)
+
+
+@pytest.fixture
+def failing_text(monkeypatch):
+    """Makes the reading of `site.FAULT` raise an error; tasks carry the changed class with them."""
+    read, fault = Pages.texts, site.FAULT
+
+    def read_or_fail(pages, nodes):
+        texts = read(pages, nodes)
+        if fault in texts.to_pylist():
+            raise RuntimeError("injected")
+        return texts
+
+    monkeypatch.setattr(Pages, "texts", read_or_fail)

@@ -2,6 +2,7 @@
 
 import math
 from datetime import UTC, datetime
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -24,6 +25,11 @@ def _nulls_first(row: tuple) -> list:
     return [(value is not None, value) for value in row]
 
 
+def files_in(folder: Path, pattern: str = "**/*") -> set[tuple[Path, int]]:
+    """The files and when each was last written."""
+    return {(path, path.stat().st_mtime_ns) for path in folder.glob(pattern) if path.is_file()}
+
+
 def sql_rows(data_dir: str, text: str) -> list[dict]:
     with duckdb.connect() as connection:
         for table in INPUT_TABLES:

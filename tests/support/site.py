@@ -73,5 +73,7 @@ def result(order: str = "123456") -> str:
     return f"<html>{table(*finish)}{table(*starts)}{table(payout)}</html>"
 
 
-# Thousands of unclosed rows, each of which holds all later ones: too much for one Spark row.
+# Thousands of unclosed rows, each of which holds all later ones.
 ENDLESSLY_NESTED = "<tr><td><div>x" * 9_000
+# A text on which reading fails, under the fixture `failing_text`.
+FAULT = "FAULT"

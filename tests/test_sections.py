@@ -3,12 +3,15 @@
 import json
 from decimal import Decimal
 
+import pytest
+from pyspark.errors import PySparkException
+
 from tests.support import site
 from tests.support.compare import rows_of, tuples_of
-from tests.support.rows import attempts, fetch, response, write_inputs
+from tests.support.rows import attempts, fetch, response, stored, write_inputs
 from tests.support.site import card_url, entrant, result_url, row, table
 from wakeline.operators import extraction, page_audits
-from wakeline.queries import pages
+from wakeline.queries import archive, pages
 from wakeline.schemas import ENTRY_COLUMNS
 
 DAY = "20240101"
@@ -91,10 +94,10 @@ def test_responses_give_the_same_entries_in_every_encoding(spark, tmp_path):
     ]
 
 
-def test_a_failing_section_spares_the_other_sections_and_pages(spark):
-    # Made-up damage: endless nesting, an undecodable character, and a cut-off download.
+def test_a_failing_row_spares_the_other_rows_sections_and_pages(spark, failing_text):
+    # Made-up damage: an injected fault, an undecodable character, and a cut-off download.
     results = [
-        FINISH + START + table(site.ENDLESSLY_NESTED) + CONDITIONS,
+        FINISH + START + PAYOUTS.replace("2=3", site.FAULT) + CONDITIONS,
         table(row("1", "3", "", "&#xD800;"), row("2", "4", "", "")) + START,
         FINISH + START + PAYOUTS[: PAYOUTS.index("1=3")],
     ]
@@ -107,12 +110,30 @@ def test_a_failing_section_spares_the_other_sections_and_pages(spark):
     summary = {key: (row["status"], row["record_count"]) for key, row in outcomes.items()}
     sections = ("finish", "start", "payouts", "conditions")
     assert [[summary[rno, section] for section in sections] for rno in (1, 2, 3, 7)] == [
-        [("ok", 1), ("ok", 2), ("failed", 0), ("ok", 1)],
+        [("ok", 1), ("ok", 2), ("failed", 4), ("ok", 1)],
         [("failed", 2), ("ok", 2), ("missing", 0), ("missing", 0)],
         [("ok", 1), ("ok", 2), ("failed", 2), ("missing", 0)],
         [("ok", 1), ("ok", 2), ("ok", 5), ("ok", 1)],
     ]
     assert summary[7, "entrants"] == ("ok", 2)
-    assert outcomes[1, "payouts"]["error"].startswith("OverflowError")
+    assert outcomes[1, "payouts"]["error"] == "RuntimeError: injected"
     assert outcomes[3, "payouts"]["error"] == "the page ends inside the section"
     assert json.loads(outcomes[3, "payouts"]["records"])[1]["combo"] == "3-2-1"
+
+
+def test_no_job_hides_a_failure_or_lets_it_replace_good_rows(spark, tmp_path, failing_text):
+    finish = table(row("1", "3", "", "1'50\"3"), row("2", "4", "", site.FAULT))
+    data = write_inputs(
+        tmp_path,
+        race_pages=[fetch(result_url("01", DAY, 1), finish)],
+        entry_archive=[stored(f"{DAY}0101", "4", rank="2")],
+    )
+    entries = pages.race_entries(spark, data, tmp_path / "entries")
+    assert tuples_of(entries.where("rank != ''"), "waku") == [("3",)]
+    merged = archive.archive_upsert(spark, data, tmp_path / "merged")
+    assert tuples_of(merged, "action", "waku", "rank") == [("kept", "4", "2")]
+    for output in ("entries", "merged"):
+        quarantine = spark.read.parquet(f"{tmp_path}/{output}/quarantine")
+        assert tuples_of(quarantine) == [(f"{DAY}0101", "RuntimeError: injected")]
+    with pytest.raises(PySparkException, match=f"{DAY}0101: RuntimeError"):
+        pages.race_finish(spark, data).collect()

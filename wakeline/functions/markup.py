@@ -11,7 +11,7 @@ it), and each distinct segment and each distinct sequence of tags is read only o
 import re
 from collections import defaultdict
 from collections.abc import Hashable, Sequence
-from functools import cache
+from functools import cache, cached_property
 from html import unescape
 from itertools import pairwise
 
@@ -139,7 +139,7 @@ class Pages:
 
     An element is the position of its start tag and reaches up to `ends[element]`. `roots` are the
     pages themselves, and `nowhere` is an empty element that stands in for a missing one.
-    Selectors keep the elements they have found in `selected`.
+    Selectors keep the elements they have found in `selected`, and those they failed on in `faults`.
     """
 
     def __init__(self, html: pa.Array, templates: Templates):
@@ -157,6 +157,13 @@ class Pages:
         )
         self.text_nodes = self._positions(np.flatnonzero(pc.binary_length(self._texts)))
         self.selected: dict[Hashable, np.ndarray] = {}
+        self.faults: dict[int, str] | None = None
+
+    @cached_property
+    def text_before(self) -> np.ndarray:
+        """The number of characters of text before each position."""
+        lengths = pc.utf8_length(self._texts).to_numpy()[self._segment_at]
+        return np.insert(np.cumsum(lengths, dtype=np.int64), 0, 0)
 
     def find(self, tag: str, attribute: str | None = None, pattern: str = "") -> np.ndarray:
         """The elements of this name; given an attribute, those in which it matches `pattern`."""

@@ -7,8 +7,8 @@ Nothing here knows about races. A missing element reads as '' or an empty array,
 """
 
 import sys
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
@@ -27,8 +27,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Enough pages to share their templates; reading them takes about ten times their size in memory.
 BYTES_AT_ONCE = 2**24
-# Unclosed tags nest, so n rows can hold n² cells. More items than this fit in no Spark row.
-MAX_ITEMS = 2**25
 
 
 @dataclass(frozen=True)
@@ -44,10 +42,8 @@ def _lists(
 ) -> pa.Array:
     """One list for each range of item numbers."""
     offsets = np.insert(np.cumsum(counts), 0, 0)
-    if offsets[-1] > MAX_ITEMS:
-        raise OverflowError(f"nested elements repeat {offsets[-1]} items")
     numbers = np.arange(offsets[-1]) + np.repeat(first - offsets[:-1], counts)
-    return pa.ListArray.from_arrays(offsets.astype(np.int32), items(numbers))
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), items(numbers))
 
 
 def _pieces(pages: Pages, elements: np.ndarray) -> pa.Array:
@@ -55,6 +51,24 @@ def _pieces(pages: Pages, elements: np.ndarray) -> pa.Array:
     return _lists(first, stop - first, lambda numbers: pages.texts(pages.text_nodes[numbers]))
 
 
+def _length(pages: Pages, elements: np.ndarray) -> pa.Array:
+    return pa.array(pages.text_before[pages.ends[elements]] - pages.text_before[elements])
+
+
+def _guarded(reading: Reading, pages: Pages, elements: np.ndarray) -> pa.Array:
+    """Under `isolated`, halve the elements until those at fault are found; they read as empty."""
+    try:
+        return reading.read(pages, elements)
+    except Exception as failure:
+        if pages.faults is None or not len(elements):
+            raise
+        if len(elements) == 1:
+            pages.faults[elements[0]] = f"{type(failure).__name__}: {failure}"
+            return reading.read(pages, np.array([pages.nowhere]))
+    halves = np.array_split(elements, 2)
+    return pa.concat_arrays([_guarded(reading, pages, half) for half in halves])
+
+
 def fields(**readings: Reading) -> Reading:
     """Several readings of one element, as a struct."""
 
@@ -70,6 +84,8 @@ def fields(**readings: Reading) -> Reading:
 PIECES = Reading("array<string>", _pieces)
 GLUED = Reading("string", lambda pages, elements: pc.binary_join(_pieces(pages, elements), ""))
 SPACED = Reading("string", lambda pages, elements: pc.binary_join(_pieces(pages, elements), " "))
+# The number of characters in GLUED, found without joining them.
+LENGTH = Reading("bigint", _length)
 # Where an element lies. The numbers only serve to compare spans of the same page.
 SPAN = fields(
     start=Reading("bigint", lambda pages, elements: pa.array(elements)),
@@ -81,18 +97,26 @@ SPAN = fields(
 class Elements:
     """The descendants with this tag, in document order.
 
-    They can be narrowed to those whose `attribute` matches `pattern`, or that hold some others.
+    They can be narrowed to those whose `attribute` matches `pattern`, and by `where`.
     """
 
     tag: str
     attribute: str | None = None
     pattern: str = ""
-    holding: "Elements | None" = None
+    tests: tuple[tuple[Reading, int, float], ...] = ()
+
+    def where(self, number: Reading, least: int, most: float = np.inf) -> "Elements":
+        """Those for which a count or length is in a range.
+
+        Unclosed tags nest, so each of n rows can hold all the text after it. Rows that are ruled
+        out here cost nothing for that.
+        """
+        return replace(self, tests=(*self.tests, (number, least, most)))
 
     def each(self, value: Reading) -> Reading:
         def read(pages: Pages, parents: np.ndarray) -> pa.Array:
-            found, first, counts = self._inside(pages, parents)
-            return _lists(first, counts, lambda numbers: value.read(pages, found[numbers]))
+            found, first, counts = self.inside(pages, parents)
+            return _lists(first, counts, lambda numbers: _guarded(value, pages, found[numbers]))
 
         return Reading(f"array<{value.data_type}>", read)
 
@@ -100,7 +124,7 @@ class Elements:
         """`value` of one of the elements, counted from 0."""
 
         def read(pages: Pages, parents: np.ndarray) -> pa.Array:
-            found, first, counts = self._inside(pages, parents)
+            found, first, counts = self.inside(pages, parents)
             chosen = np.full(len(parents), pages.nowhere)
             chosen[counts > index] = found[first[counts > index] + index]
             return value.read(pages, chosen)
@@ -111,56 +135,56 @@ class Elements:
         return self.nth(0, value)
 
     def count(self) -> Reading:
-        return Reading("bigint", lambda pages, parents: pa.array(self._inside(pages, parents)[2]))
+        return Reading("bigint", lambda pages, parents: pa.array(self.inside(pages, parents)[2]))
 
     def value_of(self, attribute: str) -> Reading:
         """An attribute of such an element, for use with `each` or `nth`."""
         return Reading("string", lambda pages, found: pages.attribute(found, self.tag, attribute))
 
-    def _inside(self, pages: Pages, parents: np.ndarray) -> tuple[np.ndarray, ...]:
+    def inside(self, pages: Pages, parents: np.ndarray) -> tuple[np.ndarray, ...]:
         """All such elements; for each parent, the number of its first one and how many it has."""
         if self not in pages.selected:
             found = pages.find(self.tag, self.attribute, self.pattern)
-            if self.holding:
-                found = found[self.holding._inside(pages, found)[2] > 0]
+            for number, least, most in self.tests:
+                values = number.read(pages, found).to_numpy()
+                found = found[(values >= least) & (values <= most)]
             pages.selected[self] = found
         found = pages.selected[self]
         first, stop = np.searchsorted(found, [parents + 1, pages.ends[parents]])
         return found, first, np.maximum(stop - first, 0)
 
 
-def with_class(tag: str, token: str, holding: Elements | None = None) -> Elements:
-    return Elements(tag, "class", rf"(?<!\S){token}(?!\S)", holding)
+def with_class(tag: str, token: str) -> Elements:
+    return Elements(tag, "class", rf"(?<!\S){token}(?!\S)")
 
 
 def isolated(reading: Reading) -> Reading:
-    """A struct of `value` and `error`, so that a page whose reading fails harms no other.
-
-    The pages are halved until the one at fault is found; its value is empty.
-    """
+    """A struct of `value` and the page's first `error`. A row that fails harms no other row."""
 
     def read(pages: Pages, roots: np.ndarray) -> pa.Array:
-        try:
-            value, error = reading.read(pages, roots), pa.nulls(len(roots), pa.string())
-        except Exception as failure:
-            if len(roots) > 1:
-                return pa.concat_arrays([read(pages, half) for half in np.array_split(roots, 2)])
-            value = reading.read(pages, np.array([pages.nowhere]))
-            error = pa.array([f"{type(failure).__name__}: {failure}"])
-        return pa.StructArray.from_arrays([value, error], ["value", "error"])
+        pages.faults = {}
+        value, errors = _guarded(reading, pages, roots), [None] * len(roots)
+        for element, message in sorted(pages.faults.items(), reverse=True):
+            errors[np.searchsorted(roots, element, "right") - 1] = message
+        pages.faults = None
+        return pa.StructArray.from_arrays([value, pa.array(errors, "string")], ["value", "error"])
 
     return Reading(f"struct<value: {reading.data_type}, error: string>", read)
 
 
+def in_chunks(html: pa.Array) -> Iterator[tuple[int, Pages]]:
+    """The pages of a batch, some megabytes at a time, with the position of each chunk's first."""
+    bounds = np.linspace(0, len(html), html.nbytes // BYTES_AT_ONCE + 2, dtype=int)
+    templates = Templates()
+    return ((start, Pages(html[start:stop], templates)) for start, stop in pairwise(bounds))
+
+
 def pick(html: Column | str, reading: Reading) -> Column:
     """The reading of each page."""
 
     @F.arrow_udf(reading.data_type)
     def read_markup(batch: pa.Array) -> pa.Array:
-        bounds = np.linspace(0, len(batch), batch.nbytes // BYTES_AT_ONCE + 2, dtype=int)
-        templates = Templates()
-        chunks = (Pages(batch[start:stop], templates) for start, stop in pairwise(bounds))
-        return pa.concat_arrays([reading.read(pages, pages.roots) for pages in chunks])
+        return pa.concat_arrays([reading.read(pages, pages.roots) for _, pages in in_chunks(batch)])
 
     # Without this mark the optimizer copies the call into filters and reads each page again.
     return read_markup.asNondeterministic()(html)

@@ -27,7 +27,7 @@ def _decode_legacy(body: Column) -> Column:
 
 
 def decode_responses(responses: DataFrame) -> DataFrame:
-    """One row per response with `encoding` and `html`; `body` stays only where neither is found.
+    """Each row with its `encoding` and `html`; `body` stays only where neither is found.
 
     UTF-8 is decoded in the JVM. Only the remaining bodies are sent to Python.
     """
@@ -36,16 +36,12 @@ def decode_responses(responses: DataFrame) -> DataFrame:
     html = without_byte_order_mark(as_utf8).alias("html")
     utf8 = F.struct(F.lit("utf-8").alias("encoding"), html)
     legacy = _decode_legacy(F.when(~is_utf8, F.col("body")))
-    return (
-        responses.dropDuplicates(["response_id"])
-        .withColumn("decoded", F.when(is_utf8, utf8).otherwise(legacy))
-        .select(
-            "response_id",
-            "url",
-            "fetched_at",
-            "decoded.*",
-            F.when(F.col("decoded.encoding").isNull(), F.col("body")).alias("body"),
-        )
+    return responses.withColumn("decoded", F.when(is_utf8, utf8).otherwise(legacy)).select(
+        "response_id",
+        "url",
+        "fetched_at",
+        "decoded.*",
+        F.when(F.col("decoded.encoding").isNull(), F.col("body")).alias("body"),
     )
 
 

@@ -90,12 +90,17 @@ def assemble(races: DataFrame, venues: DataFrame, carry: Sequence[str] = ()) ->
 
 
 def race_entries(attempts: DataFrame, venues: DataFrame) -> DataFrame:
-    """The entries of every race that has a card or a result page."""
-    return assemble(read_races(attempts), venues).select(*ENTRY_COLUMNS)
+    """The entries of every race that has a card or a result page, and its `error` or null."""
+    return assemble(read_races(attempts), venues).select(*ENTRY_COLUMNS, "error")
+
+
+def failed_races(entries: DataFrame) -> DataFrame:
+    """What to quarantine: each race with a page that could not be read in full, and why."""
+    return entries.where(F.col("error").isNotNull()).select("race_id", "error").distinct()
 
 
 def typed_race_entries(attempts: DataFrame, venues: DataFrame) -> DataFrame:
     """`race_entries` with real types. `st_flag` is F, L or null, and `temp` has its sign."""
-    rows = typed_entries(assemble(read_races(attempts), venues), "st_flag", "below_zero")
+    rows = typed_entries(assemble(read_races(attempts), venues), "st_flag", "below_zero", "error")
     temp = F.when(F.col("below_zero"), -F.col("temp")).otherwise(F.col("temp"))
     return rows.withColumns({"temp": temp, "st_flag": or_null("st_flag")}).drop("below_zero")

@@ -1,14 +1,12 @@
 """Each section of the current cards and result pages as a table of its own."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wakeline.functions.selectors import GLUED, SPACED, SPAN, fields, pick
-from wakeline.functions.urls import CARD, RESULT
 from wakeline.operators import sections
 from wakeline.operators.ordering import latest_per_key
-from wakeline.operators.pages import PAGE_VERSION, current_copies, race_copies
-from wakeline.operators.sections import RESULT_TABLES, TD, TR, Section
+from wakeline.operators.pages import PAGE_VERSION, race_copies
+from wakeline.operators.sections import Section
 from wakeline.schemas import CARD_COLUMNS
 
 
@@ -22,8 +20,12 @@ def current_sections(copies: DataFrame, *wanted: Section) -> DataFrame:
 
 
 def _per_race(attempts: DataFrame, section: Section) -> DataFrame:
+    """These tables have no place for an error, so a failure stops the job and names its race."""
     pages = current_sections(race_copies(attempts, section.kind), section)
-    return pages.select("race_id", section.name)
+    error = F.col(f"errors.{section.name}")
+    failure = F.raise_error(F.concat_ws(": ", "race_id", error))
+    records = F.when(error.isNull(), F.col(section.name)).otherwise(failure)
+    return pages.select("race_id", records.alias(section.name))
 
 
 def _all_lanes(attempts: DataFrame, section: Section) -> DataFrame:
@@ -77,28 +79,3 @@ def race_payouts_wide(attempts: DataFrame) -> DataFrame:
 def race_conditions(attempts: DataFrame) -> DataFrame:
     """One row per result page with weather, water and the winning move."""
     return _per_race(attempts, sections.CONDITIONS).select("race_id", "conditions.*")
-
-
-def page_table_cells(attempts: DataFrame) -> DataFrame:
-    """Every table cell of the cards and result pages, with its position and text.
-
-    The cells are as large as their page, so here copies are reduced before they are read.
-    """
-    layout = fields(
-        tables=RESULT_TABLES.each(SPAN),
-        rows=TR.each(fields(span=SPAN, cells=TD.each(fields(glued=GLUED, spaced=SPACED)))),
-    )
-
-    def number_if_around(table: Column, number: Column) -> Column:
-        return F.when(F.col("row.span.start").between(table["start"], table["stop"]), number)
-
-    table_no = F.array_max(F.transform("tables", number_if_around)).alias("table_no")
-    return (
-        current_copies(attempts, CARD, RESULT)
-        .select("page_id", pick("html", layout).alias("page"))
-        .select("page_id", "page.*")
-        .select("page_id", "tables", F.posexplode("rows").alias("pos", "row"))
-        .select("page_id", (F.col("pos") + 1).alias("row_no"), table_no, "row.cells")
-        .select("page_id", "row_no", "table_no", F.posexplode("cells").alias("pos", "cell"))
-        .select("page_id", "row_no", (F.col("pos") + 1).alias("cell_no"), "table_no", "cell.*")
-    )

@@ -86,9 +86,15 @@ def with_hrefs(pages: DataFrame) -> DataFrame:
 
 
 def current_hrefs(attempts: DataFrame) -> DataFrame:
-    """The `url`, `kind`, `page_id` and `hrefs` of every current page."""
+    """The `url`, `kind`, `page_id` and `hrefs` of every current page.
+
+    Cards and results are many and seldom repeated, so they are read before the shuffle. The other
+    pages are few and are polled often, so they are reduced first.
+    """
     copies = good_copies(attempts).select("url", "kind", *PAGE_VERSION, "html")
-    return latest_per_key(with_hrefs(copies), ["url"], *PAGE_VERSION)
+    is_race = F.col("kind").isin(urls.CARD, urls.RESULT)
+    races = latest_per_key(with_hrefs(copies.where(is_race)), ["url"], *PAGE_VERSION)
+    return races.union(with_hrefs(latest_per_key(copies.where(~is_race), ["url"], *PAGE_VERSION)))
 
 
 def page_links(attempts: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.selectors import (
     GLUED,
+    LENGTH,
     PIECES,
     SPACED,
     Elements,
@@ -61,7 +62,7 @@ WEATHER_BLOCKS = {
     for name, token in WEATHER_CLASSES.items()
 }
 # Racer details stand in divs, which an entrant's sub-rows lack.
-ENTRANT_ROWS = Elements("tr", holding=DIV)
+ENTRANT_ROWS = TR.where(DIV.count(), least=1)
 
 # Where an entrant's decimal form figures stand: (cell, text node), both counted from 0.
 FORM_FIGURES = {
@@ -95,7 +96,7 @@ class Section:
 def read_sections(pages: DataFrame, *sections: Section) -> DataFrame:
     """Replace `html` with a column per section, and `errors` with a field per section.
 
-    A section is empty on pages of another `kind`, and where reading it failed.
+    A section is empty on pages of another `kind`, and lacks the rows whose reading failed.
     """
 
     def pick_from(kind: str) -> Column:
@@ -125,22 +126,21 @@ def for_lane(records: str) -> Column:
 
 
 def _entrant_markup(**readings: Reading) -> Reading:
-    shape = {"lane": TD.first(GLUED), "cells": TD.count(), "details": TD.nth(2, DIV.count())}
-    return ENTRANT_ROWS.each(fields(**shape, **readings))
+    """An entrant's row has eight cells, one character for the lane, and racer details."""
+    rows = TR.where(TD.count(), least=8).where(TD.first(LENGTH), 1, 1)
+    rows = rows.where(TD.nth(2, DIV.count()), least=1)
+    return rows.each(fields(lane=TD.first(GLUED), **readings))
 
 
 def _per_entrant(
     rows: Column, describe: Callable[[Column], list[Column]] = lambda row: []
 ) -> Column:
-    """An entrant's row has eight cells, a full-width lane digit and racer details."""
-
-    def is_entrant(row: Column) -> Column:
-        return (row["cells"] >= 8) & (row["details"] > 0) & row["lane"].isin(*CARD_LANES)
+    """The lane is a full-width digit."""
 
     def record(row: Column) -> Column:
         return F.struct(ascii_digits(row["lane"]).alias("waku"), *describe(row))
 
-    return F.transform(F.filter(rows, is_entrant), record)
+    return F.transform(F.filter(rows, lambda row: row["lane"].isin(*CARD_LANES)), record)
 
 
 FILLED_LANES = Section("lanes", CARD, _entrant_markup(), _per_entrant)
@@ -200,19 +200,16 @@ FORM = Section(
 
 def _finishers(rows: Column) -> Column:
     """Boats that did not finish are left out."""
-    records = F.transform(
-        F.filter(rows, lambda cells: F.size(cells) >= 4),
-        lambda cells: F.struct(
-            cells[1].alias("waku"),
-            ascii_digits(cells[0]).alias("rank"),
-            cells[3].alias("result_time"),
-        ),
-    )
+    records = F.transform(rows, lambda row: row.withField("rank", ascii_digits(row["rank"])))
     return F.filter(records, lambda row: row["rank"].isin(*LANES) & row["waku"].isin(*LANES))
 
 
+_FINISH_ROWS = (
+    TR.where(TD.count(), least=4).where(TD.first(LENGTH), 1, 1).where(TD.nth(1, LENGTH), 1, 1)
+)
+_FINISHER = fields(waku=TD.nth(1, GLUED), rank=TD.first(GLUED), result_time=TD.nth(3, GLUED))
 FINISH = Section(
-    "finish", RESULT, RESULT_TABLES.nth(FINISH_TABLE, TR.each(TD.each(GLUED))), _finishers
+    "finish", RESULT, RESULT_TABLES.nth(FINISH_TABLE, _FINISH_ROWS.each(_FINISHER)), _finishers
 )
 
 
@@ -243,30 +240,28 @@ START = Section("start", RESULT, RESULT_TABLES.nth(START_TABLE, TR.each(_START_B
 def _payouts(rows: Column) -> Column:
     """A four-cell row may name the bet type, which later rows inherit even if it pays nothing."""
 
-    def add_row(earlier: Column, cells: Column) -> Column:
-        named = F.when((F.size(cells) == 4) & (cells[0] != ""), cells[0])
-        inherited = F.try_element_at(earlier, F.lit(-1))["bet_type"]
-        amount = F.regexp_replace(F.element_at(cells, -2), CURRENCY_MARKS, "")
-        record = F.struct(
-            F.coalesce(named, inherited).alias("bet_type"),
-            F.element_at(cells, -3).alias("combo"),
-            strip_space(amount).alias("amount"),
-        )
-        return F.concat(earlier, F.array(record))
-
-    records = F.aggregate(
-        F.filter(rows, lambda cells: F.size(cells).between(3, 4)),
-        F.array().cast("array<struct<bet_type: string, combo: string, amount: string>>"),
-        add_row,
-    )
-    return F.filter(
-        records, lambda row: (row["bet_type"] != "") & (row["combo"] != "") & (row["amount"] != "")
-    )
+    def number_if_naming(cells: Column, index: Column) -> Column:
+        return F.when((F.size(cells) == 4) & (cells[0] != ""), index + 1)
 
+    def of_one_type(first: Column, following: Column) -> Column:
+        def record(cells: Column) -> Column:
+            amount = F.regexp_replace(F.element_at(cells, -2), CURRENCY_MARKS, "")
+            return F.struct(
+                F.element_at(rows, first)[0].alias("bet_type"),
+                F.element_at(cells, -3).alias("combo"),
+                strip_space(amount).alias("amount"),
+            )
+
+        count = F.coalesce(following, F.size(rows) + 1) - first
+        return F.transform(F.slice(rows, first, count), record)
+
+    naming = F.array_compact(F.transform(rows, number_if_naming))
+    records = F.flatten(F.zip_with(naming, F.slice(naming, 2, F.size(rows)), of_one_type))
+    return F.filter(records, lambda row: (row["combo"] != "") & (row["amount"] != ""))
 
-PAYOUTS = Section(
-    "payouts", RESULT, RESULT_TABLES.nth(PAYOUT_TABLE, TR.each(TD.each(GLUED))), _payouts
-)
+
+_PAYOUT_ROWS = TR.where(TD.count(), 3, 4).each(TD.each(GLUED))
+PAYOUTS = Section("payouts", RESULT, RESULT_TABLES.nth(PAYOUT_TABLE, _PAYOUT_ROWS), _payouts)
 
 
 @cache
@@ -300,14 +295,17 @@ def _conditions(picked: Column) -> Column:
     )
 
 
+_HEADED_BLOCKS = (
+    with_class("div", TABLE_BLOCK_CLASS)
+    .where(TD.count(), least=1)
+    .where(TH.first(LENGTH), least=len(WINNING_MOVE_HEADER))
+)
 CONDITIONS = Section(
     "conditions",
     RESULT,
     fields(
         **{name: block.first(GLUED) for name, block in WEATHER_BLOCKS.items()},
-        blocks=with_class("div", TABLE_BLOCK_CLASS, holding=TD).each(
-            fields(header=TH.first(GLUED), cell=TD.first(GLUED))
-        ),
+        blocks=_HEADED_BLOCKS.each(fields(header=TH.first(GLUED), cell=TD.first(GLUED))),
     ),
     _conditions,
 )

@@ -18,9 +18,9 @@ def entry_table(spark: SparkSession, path: str) -> Table:
 def upsert_races(table: Table, entries: DataFrame) -> DataFrame:
     """Replace or add whole races, rewriting only their months. Safe to run again.
 
-    Returns each of these races with its `action`, 'replaced' or 'inserted'.
+    `entries` is read several times. Returns each race with its `action`, 'replaced' or 'inserted'.
     """
-    changes = materialize(entries.withColumns(keys.year_and_month()), "upsert-races")
+    changes = entries.withColumns(keys.year_and_month())
     months = table.partitions_of(changes)
     table.recover()
     stored = table.read(months).select("race_id").distinct()

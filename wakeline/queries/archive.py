@@ -7,13 +7,14 @@ from wakeline.functions import keys
 from wakeline.inputs import Inputs
 from wakeline.operators import repair, summaries, typed, validation
 from wakeline.operators.calendar import FIRST_MONTH
-from wakeline.operators.entries import race_entries
+from wakeline.operators.entries import failed_races, race_entries
 from wakeline.plans.upsert import entry_table, upsert_races
 from wakeline.plans.year_build import export_archive_years
 from wakeline.queries import CURRENT_MONTH
 from wakeline.queries.output import output_folder, report, write_by_race_month
 from wakeline.schemas import ENTRY_COLUMNS
 from wakeline.sources.csv_files import CsvFiles
+from wakeline.sources.scratch import materialize
 from wakeline.sources.tables import write_table
 
 
@@ -59,11 +60,16 @@ def year_union_export(
 
 
 def archive_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the clean entries, merge the races of the landed pages in, and return the result."""
+    """Store the clean entries, merge the races of the landed pages in, and return the result.
+
+    A race whose pages cannot be read in full keeps its stored rows, and is named in `quarantine`.
+    """
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, output, "archive-upsert")
     table = entry_table(spark, f"{folder}/entries")
     table.create(inputs.clean_entries.withColumns(keys.year_and_month()))
-    actions = upsert_races(table, race_entries(inputs.attempts, inputs.venues))
+    landed = materialize(race_entries(inputs.attempts, inputs.venues), "landed-races")
+    write_table(failed_races(landed), f"{folder}/quarantine")
+    actions = upsert_races(table, landed.where("error IS NULL").drop("error"))
     action = F.coalesce("action", F.lit("kept")).alias("action")
     return table.read().join(actions, "race_id", "left").select(action, *ENTRY_COLUMNS)
 

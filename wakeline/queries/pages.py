@@ -4,36 +4,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.inputs import Inputs
-from wakeline.operators import decoding, entries, extraction, page_audits, pages
+from wakeline.operators import decoding, entries, extraction, page_audits, pages, table_cells
 from wakeline.queries.output import output_folder, write_by_race_month
 from wakeline.sources.tables import write_table
 
 
+def _store_entries(rows: DataFrame, folder: str, name: str = "entries") -> DataFrame:
+    """A race whose pages were read only in part keeps that part, and is named in `quarantine`."""
+    stored = write_by_race_month(rows, f"{folder}/{name}")
+    write_table(entries.failed_races(stored), f"{folder}/quarantine")
+    return stored.drop("error")
+
+
 def race_entries(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Turn cards and results into the table with six rows per race, stored by year and month."""
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, output, "race-entries")
     rows = entries.race_entries(inputs.attempts, inputs.venues)
-    return write_by_race_month(rows, f"{folder}/entries")
+    return _store_entries(rows, folder)
 
 
 def race_entries_typed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the landed races with real types, false and late starts flagged and frost signed."""
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, output, "race-entries-typed")
     rows = entries.typed_race_entries(inputs.attempts, inputs.venues)
-    return write_by_race_month(rows, f"{folder}/typed_entries")
+    return _store_entries(rows, folder, "typed_entries")
 
 
 def response_entries(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the six rows per race straight from undecoded response bytes."""
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, output, "response-entries")
     decoded = decoding.decode_responses(inputs.table("raw_responses"))
-    rows = entries.race_entries(pages.with_route(decoding.as_attempts(decoded)), inputs.venues)
-    return write_by_race_month(rows, f"{folder}/entries")
+    attempts = pages.with_route(decoding.as_attempts(decoded), inputs.site)
+    return _store_entries(entries.race_entries(attempts, inputs.venues), folder)
 
 
 def page_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The page kind, venue, day and race number of every url that was asked for."""
-    return pages.with_route(Inputs(spark, data_dir).table("race_pages").select("url").distinct())
+    inputs = Inputs(spark, data_dir)
+    return pages.with_route(inputs.table("race_pages").select("url").distinct(), inputs.site)
 
 
 def current_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -49,7 +57,8 @@ def decode_responses(spark: SparkSession, data_dir: str, output: str | None = No
     bytes, under `outcome=undecodable`.
     """
     path = f"{output_folder(spark, output, 'decode-responses')}/responses"
-    decoded = decoding.decode_responses(Inputs(spark, data_dir).table("raw_responses"))
+    responses = Inputs(spark, data_dir).table("raw_responses").dropDuplicates(["response_id"])
+    decoded = decoding.decode_responses(responses)
     outcome = F.when(F.col("encoding").isNull(), "undecodable").otherwise("decoded")
     decoded.withColumn("outcome", outcome).write.parquet(path, partitionBy="outcome")
     stored = spark.read.schema(decoded.schema).parquet(path)
@@ -63,7 +72,7 @@ def page_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_table_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table cells of cards and result pages, with their positions and text."""
-    return extraction.page_table_cells(Inputs(spark, data_dir).attempts)
+    return table_cells.page_table_cells(Inputs(spark, data_dir).attempts)
 
 
 def race_card(spark: SparkSession, data_dir: str) -> DataFrame:

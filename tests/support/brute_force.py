@@ -385,7 +385,7 @@ class Builds:
         self.partial = grouped(partial, "file_month")
         self.coverage = {r["file_month"]: r for r in stated_rows(self.data_dir, "month_coverage")}
 
-    def _race_list(self, month: str, resume: bool) -> list[str]:
+    def race_list(self, month: str, resume: bool) -> list[str]:
         cached = sorted((r["list_pos"], r["race_id"]) for r in self.ledgers[month] if r["listed"])
         scanned = [race["race_id"] for race in self.worklists[month]]
         return [race for _, race in cached] if resume and cached else scanned
@@ -396,7 +396,7 @@ class Builds:
     def _rows(self, month: str, resume: bool) -> list[dict]:
         done = self._done(month) if resume else set()
         rows = last_per_lane(row for row in self.partial[month] if row["race_id"] in done)
-        for race in set(self._race_list(month, resume)) - done:
+        for race in set(self.race_list(month, resume)) - done:
             rows += self.entries[race]
         return [{"file_month": month} | pick(row, *ENTRY_COLUMNS) for row in rows]
 
@@ -414,7 +414,7 @@ class Builds:
     @property
     def month_half_run(self):
         for month in self.indexed:
-            races, done = self._race_list(month, resume=True), self._done(month)
+            races, done = self.race_list(month, resume=True), self._done(month)
             pending = [race for race in races if race not in done]
             before = len(races) - len(pending)
             taken = pending[: max(max(len(races) // 2, 1) - before, 0) or None]
@@ -433,7 +433,7 @@ class Builds:
     @property
     def time_budget_run(self):
         for month in self.indexed:
-            total, rows = len(self._race_list(month, True)), len(self._rows(month, True))
+            total, rows = len(self.race_list(month, True)), len(self._rows(month, True))
             yield {"file_month": month, "total": total, "done": total, "row_count": rows} | {
                 "complete": total > 0 or month in self.with_meetings,
                 "remaining": 0,
@@ -484,13 +484,35 @@ class Builds:
         runs = list(self.backfill_all_months)
         for run in runs[:1]:
             month, resumed = run["file_month"], run["resumed"]
-            found = self._race_list(month, resumed) or month in self.with_meetings
+            found = self.race_list(month, resumed) or month in self.with_meetings
             both = {"target_month": f"{month[:4]}年{int(month[5:])}月", "resumed": resumed}
             start = {"step": "start", "status": "running", "remaining_months": len(runs)}
             end = {"step": "end", "status": "done" if found else "running"}
             yield both | start | counts_of([])
             yield both | end | pick(run, "race_count", "row_count", "remaining_months")
 
+    @property
+    def schedule_notices(self):
+        runs, n_months = list(self.backfill_all_months), len(self.coverage)
+        totals = ("total_months", "estimated_races", "stored_races")
+        notices, remaining = [], len(runs)
+        for run in runs:
+            year, month = map(int, run["file_month"].split("-"))
+            notices.append(("start", f"{year}年{month}月", remaining, None, None, None))
+            remaining = run["remaining_months"]
+        archived = [
+            r
+            for r in stated_rows(self.data_dir, "month_summary")
+            if r["file_month"] in self.coverage
+        ]
+        races = sum(month["race_count"] for month in runs + archived)
+        if not remaining:
+            notices += [("all_done", None, 0, n_months, n_months * n, races) for n in (1500, 288)]
+        for number, notice in enumerate(notices, 1):
+            yield dict(
+                zip(("kind", "target_month", "remaining_months", *totals), notice), notice_no=number
+            )
+
     @property
     def forced_month_run(self):
         months = grouped(stated_rows(self.data_dir, "archive_repair"), "file_month")

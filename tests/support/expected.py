@@ -15,7 +15,11 @@ SAME_AS = {
     "stream_page_pairing": "page_pairing",
     "stream_race_entries": "race_entries",
 }
-CLOCK_COLUMNS = {"checkpoint_advance": ["saved_at"], "scheduled_run": ["run_at", "elapsed_min"]}
+CLOCK_COLUMNS = {
+    "checkpoint_advance": ["saved_at"],
+    "schedule_notices": ["footer"],
+    "scheduled_run": ["run_at", "elapsed_min"],
+}
 
 
 @cache

@@ -1,17 +1,33 @@
 """Month builds over time: stopping, resuming, failing, scheduling and the command line."""
 
+import re
+from itertools import count
+from types import SimpleNamespace
+
 import pytest
 
 from tests.support import site
-from tests.support.compare import tuples_of
-from tests.support.rows import fetch, meeting, write_inputs
+from tests.support.compare import files_in, tuples_of
+from tests.support.rows import (
+    HEADER,
+    checkpoint,
+    csv_line,
+    fetch,
+    meeting,
+    partial_file,
+    save,
+    stored,
+    write_inputs,
+)
 from wakeline import cli
+from wakeline.functions.urls import SITE
 from wakeline.inputs import Inputs
-from wakeline.plans import schedule
-from wakeline.plans.month_build import MonthReport, MonthRun, build_month
+from wakeline.plans import pacing, schedule
+from wakeline.plans.month_build import MonthReport, build_month
 from wakeline.plans.schedule import Backlog, backfill, run_scheduled
 from wakeline.plans.store import Store
 from wakeline.plans.year_build import select_months
+from wakeline.queries import builds
 
 PAGES = [*meeting("01", "20230105", races=5), *meeting("02", "20230207", races=2)]
 
@@ -39,21 +55,53 @@ def test_two_half_runs_complete_a_month_and_a_third_changes_nothing(inputs, stor
     assert tuples_of(store.month_files.counts()) == [("2023-01", 5, 30)]
 
 
-def test_a_run_out_of_time_saves_its_progress(inputs, store):
-    run = MonthRun(inputs, store, ["2023-01"])
-    run.build_until(deadline=10, clock=iter([0, 11, 11]).__next__, first_step=3)
-    assert run.finish() == [MonthReport("2023-01", total=5, done=3, rows=18, complete=False)]
+def tick_by(monkeypatch, seconds: float) -> None:
+    """Let the clock that paces builds advance by so much at every look."""
+    monkeypatch.setattr(pacing, "time", SimpleNamespace(monotonic=count(0, seconds).__next__))
+
+
+def test_a_run_out_of_time_saves_its_progress(inputs, store, monkeypatch):
+    tick_by(monkeypatch, 40)
+    stopped = build_month(inputs, store, 2023, 1, budget_minutes=1, first_step=3)
+    assert stopped == MonthReport("2023-01", total=5, done=3, rows=18, complete=False)
 
     assert build_month(inputs, store, 2023, 1, resume=True, budget_minutes=0).done == 3
     assert build_month(inputs, store, 2023, 1, resume=True, budget_minutes=310).complete
     assert tuples_of(store.ledger.read(), "run_no") == [(1,), (1,), (1,), (2,), (2,)]
 
 
-def test_a_race_that_fails_stays_pending_until_a_better_copy_lands(spark, store, tmp_path):
+def test_the_budget_job_stops_inside_a_month_and_a_resume_equals_one_run(
+    spark, store, tmp_path, monkeypatch
+):
+    data = write_inputs(tmp_path / "data", race_pages=meeting("01", "20230105", races=70))
+    tick_by(monkeypatch, 200 * 60)
+    for expected in ((50, 70, False), (70, 70, True)):
+        report = builds.time_budget_run(spark, data, tmp_path / "store")
+        assert tuples_of(report, "done", "total", "complete") == [expected]
+    assert tuples_of(store.month_files.read()) == tuples_of(builds.month_build(spark, data))
+
+
+@pytest.mark.parametrize(
+    ("seconds", "budget_minutes", "next_step"), [(1, None, 800), (3_600, None, 100), (60, 5, 150)]
+)
+def test_steps_grow_by_their_pace_and_fit_the_time_left(
+    monkeypatch, seconds, budget_minutes, next_step
+):
+    tick_by(monkeypatch, seconds)
+    steps = pacing.Pacing(budget_minutes, first_step=50)
+    assert steps.begin_step()
+    steps.end_step()
+    assert steps.step_races == next_step
+
+
+def test_a_race_that_fails_stays_pending_until_a_better_copy_lands(
+    spark, store, tmp_path, failing_text
+):
     broken, done = (site.card_url("01", "20230105", rno) for rno in (2, 3))
-    pages = [*PAGES, fetch(broken, site.ENDLESSLY_NESTED, seconds=1)]
+    pages = [*PAGES, fetch(broken, site.card(site.FAULT), seconds=1)]
     inputs = Inputs(spark, write_inputs(tmp_path / "before", race_pages=pages))
-    assert build_month(inputs, store, 2023, 1) == MonthReport("2023-01", 5, 4, 24, complete=False)
+    report = build_month(inputs, store, 2023, 1, first_step=2)
+    assert report == MonthReport("2023-01", 5, 4, 24, complete=False)
     assert tuples_of(store.failures(), "race_id") == [("202301050102",)]
 
     pages += [fetch(url, site.card("newer"), seconds=2) for url in (broken, done)]
@@ -87,20 +135,101 @@ def test_the_schedule_moves_on_until_no_month_is_open(inputs, store):
     assert run_scheduled(backlog) is None
     assert backlog.total_races() == 7
     assert store.run_log.read().count() == 4
-
-
-def test_a_month_built_before_its_end_opens_again_once_it_is_over(
+    notices = tuples_of(store.notices.read())
+    assert [notice[:-1] for notice in notices] == [
+        (1, "start", "2023年1月", 2, None, None, None),
+        (2, "start", "2023年2月", 1, None, None, None),
+        (3, "all_done", None, 0, 2, 3_000, 7),
+        (4, "all_done", None, 0, 2, 576, 7),
+    ]
+    assert all(re.fullmatch(r"\d{4}-\d\d-\d\d \d\d:\d\d JST", notice[-1]) for notice in notices)
+
+
+def test_a_month_built_before_its_end_reopens_and_keeps_its_restored_rows(spark, store, tmp_path):
+    races = [["01", "20230105", "1"], ["09", "20230101", "1"]]
+    lines = (csv_line("202301010901", waku) for waku in "123456")
+    history = {
+        "checkpoint_saves": [save(900, "2023-01", checkpoint(races[1:], races))],
+        "partial_lines": partial_file("2023-01", HEADER, *lines),
+        "entry_archive": [stored("202302010101", "1")],
+    }
+    pages = meeting("01", "20230105", races=1)
+    inputs = Inputs(spark, write_inputs(tmp_path / "early", race_pages=pages, **history))
+    assert run_scheduled(Backlog(inputs, store, "2023-01")).row_count == 12
+    assert not Backlog(inputs, store, "2023-01").open_months
+
+    pages += meeting("03", "20230131", races=1)
+    inputs = Inputs(spark, write_inputs(tmp_path / "late", race_pages=pages, **history))
+    reopened = run_scheduled(Backlog(inputs, store, "2023-02"))
+    assert (reopened.resumed, reopened.status, reopened.row_count) == (True, "done", 18)
+    expected = [("202301010901",), ("202301050101",), ("202301310301",)]
+    assert tuples_of(store.month_files.read().select("race_id").distinct()) == expected
+    assert not Backlog(inputs, store, "2023-02").open_months
+
+
+def test_a_top_up_rewrites_only_what_changes_and_survives_a_stop(
     spark, store, tmp_path, monkeypatch
 ):
-    month = schedule.this_month()
-    pages = meeting("01", f"{month.replace('-', '')}01", races=1)
-    inputs = Inputs(spark, write_inputs(tmp_path / "data", race_pages=pages))
-    build_month(inputs, store, *map(int, month.split("-")))
-    assert month not in Backlog(inputs, store, month).open_months
+    no_pages, unlisted = ["01", "20230105", "5"], ["01", "20230105", "4"]
+    listed = [["01", "20230105", "1"], ["01", "20230105", "2"], no_pages]
+    saves = [save(900, "2023-01", checkpoint([unlisted], listed))]
+    early = [page for page in PAGES if "rno=5" not in page["url"]]
+    builds.month_resume(
+        spark,
+        write_inputs(tmp_path / "a", race_pages=early, checkpoint_saves=saves),
+        tmp_path / "store",
+    )
+    before, february = tuples_of(store.month_files.read()), files_in(
+        tmp_path, "store/months/*_02/*"
+    )
+    revised = fetch(site.result_url("01", "20230105", 2), site.result("654321"), seconds=1)
+    data = write_inputs(tmp_path / "b", race_pages=[*PAGES, revised])
+
+    def stop(*_arguments):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Store, "mark_done", stop)
+        builds.month_top_up(spark, data, tmp_path / "store")
+    assert tuples_of(store.month_files.read()) == before
+
+    rows = builds.month_top_up(spark, data, tmp_path / "store").where("jcd = '01' AND waku = '1'")
+    actions = ["kept", "updated", "added", "added", "added"]
+    assert tuples_of(rows, "race_no", "action", "rank") == list(zip(range(1, 6), actions, "16111"))
+    state = store.progress(["2023-01"])["2023-01"]
+    assert (state.total, state.done, state.rows) == (5, 5, 30)
+    assert files_in(tmp_path, "store/months/*_02/*") == february
+
+    files = files_in(tmp_path, "store/*/file_month=*/**/*")
+    assert set(
+        tuples_of(builds.month_top_up(spark, data, tmp_path / "store"), "action")
+    ) == {("kept",)}
+    assert files_in(tmp_path, "store/*/file_month=*/**/*") == files
+
+
+def test_an_interrupt_leaves_an_end_record_and_the_finished_steps(inputs, store, monkeypatch):
+    def interrupt(_pacing):
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(pacing.Pacing, "end_step", interrupt)
+    with pytest.raises(KeyboardInterrupt):
+        run_scheduled(Backlog(inputs, store, "2023-01", first_step=2))
+    log = tuples_of(store.run_log.read(), "step", "status", "error")
+    assert log == [("end", "error", "KeyboardInterrupt"), ("start", "running", "")]
+    assert tuples_of(store.notices.read(), "kind") == [("start",)]
+    assert store.progress(["2023-01"])["2023-01"].done == 2
+
 
-    monkeypatch.setattr(schedule, "this_month", lambda: "9999-01")
-    later = Backlog(inputs, store, month)
-    assert month in later.open_months and not later.resumes(month)
+def test_an_incomplete_range_does_not_report_an_earlier_year_file(spark, inputs, tmp_path):
+    whole = builds.year_build(spark, inputs.folder, tmp_path / "store")
+    assert tuples_of(whole, "year_rows") == [(42,)] * 2
+    data = write_inputs(
+        tmp_path / "later", race_pages=[*PAGES, fetch(site.index_url("20230301"), "")]
+    )
+    cut_short = builds.year_build(spark, data, tmp_path / "store")
+    assert tuples_of(
+        cut_short, "status", "year_rows"
+    ) == [("complete", None)] * 2 + [("incomplete", None)]
 
 
 def test_a_failed_run_is_logged_with_the_start_of_its_message(inputs, store, monkeypatch):
@@ -138,3 +267,16 @@ def test_the_command_line_stores_the_result_of_any_job(spark, inputs, tmp_path):
     output = f"{tmp_path}/races"
     assert cli.main(["run", "meeting_races", "--data", inputs.folder, "--output", output]) == 0
     assert spark.read.parquet(output).count() == 7
+
+
+def test_the_command_line_passes_on_the_site_and_a_jobs_parameters(spark, tmp_path):
+    mirror = "https://mirror.example"
+    moved = [page | {"url": page["url"].replace(SITE, mirror)} for page in PAGES]
+    run = [
+        "run", "day_scan_plan", "--data", write_inputs(tmp_path, race_pages=moved), "--site", mirror
+    ]
+    assert cli.main([*run, "--current-month", "2023-01", "--output", f"{tmp_path}/plan"]) == 0
+    days = spark.read.parquet(f"{tmp_path}/plan").groupBy("status").count()
+    assert tuples_of(days) == [("landed", 1), ("never_fetched", 30)]
+    with pytest.raises(SystemExit, match="1"):
+        cli.main([*run, "--budget-minutes", "5"])

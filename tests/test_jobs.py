@@ -11,7 +11,7 @@ TESTED_ELSEWHERE = {
     *("parse_error_isolation", "race_entries_typed", "response_entries"),
     *("distinct_counts_approx", "hot_urls_approx", "payout_quantiles_approx"),
     *("win_score_model", "trifecta_forecast", "start_timing_model"),
-    *("score_new_cards", "score_walk_forward"),
+    *("score_new_cards", "score_walk_forward", "month_top_up"),
 }
 
 
@@ -24,7 +24,10 @@ def test_job_gives_the_expected_rows(spark, dirty_dir, job):
 
 @pytest.mark.parametrize(
     "job",
-    ["race_entries", "month_build", "checkpoint_advance", "hot_urls_approx", "stream_fetch_health"],
+    [
+        *("race_entries", "month_build", "month_top_up", "checkpoint_advance"),
+        *("collector_handover", "hot_urls_approx", "stream_fetch_health"),
+    ],
 )
 def test_job_runs_on_empty_tables(spark, tmp_path, job):
     assert jobs()[job](spark, write_inputs(tmp_path)).collect() == []

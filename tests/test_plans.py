@@ -8,7 +8,11 @@ from tests.support.rows import attempts, meeting
 from wakeline.functions import keys
 from wakeline.inputs import Inputs
 from wakeline.operators import entries, extraction, page_audits, pages
+from wakeline.operators.sieve import sieve
+from wakeline.plans.month_build import MonthRun
+from wakeline.plans.store import Store
 from wakeline.queries import statistics
+from wakeline.sources.tables import Table
 
 
 @pytest.fixture
@@ -31,7 +35,6 @@ def nodes(plan: str, name: str) -> list[str]:
         extraction.race_payouts_long,
         extraction.race_conditions,
         page_audits.layout_issues,
-        pages.page_links,
     ],
 )
 def test_pages_are_read_once_and_never_shuffled(spark, dirty_dir, plan_of, read):
@@ -42,6 +45,39 @@ def test_pages_are_read_once_and_never_shuffled(spark, dirty_dir, plan_of, read)
     assert any("Partial" in limit for limit in nodes(plan, "WindowGroupLimit"))
 
 
+def test_polled_pages_are_reduced_before_their_links_are_read(spark, dirty_dir, plan_of):
+    plan = plan_of(pages.page_links(Inputs(spark, dirty_dir).attempts))
+    of_races, of_polled = nodes(plan, "Exchange")
+    assert "html#" not in of_races and "hrefs#" not in of_polled
+    assert sum("Partial" in limit for limit in nodes(plan, "WindowGroupLimit")) == 2
+
+
+@pytest.fixture
+def no_automatic_broadcast(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.mark.parametrize("mode", ["full", "resume", "half"])
+def test_builds_never_shuffle_a_card_or_result(
+    spark, dirty_dir, tmp_path, plan_of, monkeypatch, no_automatic_broadcast, mode
+):
+    run = MonthRun(Inputs(spark, dirty_dir), Store(spark, tmp_path), ["2024-10"], mode != "full")
+    written = []
+    monkeypatch.setattr(Table, "replace_partitions", lambda _table, rows: written.append(rows))
+    run.write_rows(run.first_half() if mode == "half" else run.pending())
+    (plan,) = map(plan_of, written)
+    shuffles = nodes(plan, "Exchange")
+    assert shuffles and "html#" in plan and not any("html#" in shuffle for shuffle in shuffles)
+
+
+def test_a_sieve_passes_all_wanted_keys_and_few_others_even_when_full(spark, monkeypatch):
+    monkeypatch.setattr("wakeline.operators.sieve.MAX_WORDS", 256)
+    passed = {key for (key,) in sieve(spark.range(50_000), spark.range(1_000), "id").collect()}
+    assert passed >= set(range(1_000)) and len(passed) < 1_500
+
+
 def test_entries_of_a_month_take_one_shuffle_and_filter_in_the_scan(spark, dirty_dir, plan_of):
     inputs = Inputs(spark, dirty_dir)
     march = pages.about_months(inputs.attempts, ["2026-03"])

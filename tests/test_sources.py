@@ -8,8 +8,9 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import AnalysisException
 
-from tests.support.compare import tuples_of
+from tests.support.compare import files_in, tuples_of
 from tests.support.odd_rows import AWKWARD_TEXTS
 from tests.support.rows import (
     HEADER,
@@ -22,10 +23,9 @@ from tests.support.rows import (
     stored,
     write_inputs,
 )
-from wakeline import cli
 from wakeline.inputs import Inputs
 from wakeline.operators.ordering import replacing
-from wakeline.queries import archive, checkpoints, monitoring, pages
+from wakeline.queries import archive, checkpoints, monitoring, pages, statistics, worklists
 from wakeline.sources.csv_files import CsvFiles
 from wakeline.sources.scratch import materialize, removing_working_tables, shared_folder
 from wakeline.sources.tables import Table, literal_rows
@@ -104,15 +104,50 @@ def test_bad_input_is_set_aside_with_a_reason(spark, tmp_path):
     assert tuples_of(undecodable, "url", "body") == [("b", b"\xff\x81")]
 
 
-def test_an_advanced_checkpoint_is_one_json_document_in_the_collectors_layout(spark, tmp_path):
+def test_advancing_one_checkpoint_keeps_the_others_and_the_collectors_layout(spark, tmp_path):
     listed = [["01", "20230201", str(rno)] for rno in range(1, 61)]
-    data = write_inputs(tmp_path, checkpoint_saves=[save(7, "2023-02", checkpoint([], listed))])
-    for _ in range(2):
+    for folder, collectors, done in (("both", (1, 2), []), ("second", (2,), listed[:5])):
+        saves = [save(collector, "2023-02", checkpoint(done, listed)) for collector in collectors]
+        data = write_inputs(tmp_path / folder, checkpoint_saves=saves)
         checkpoints.checkpoint_advance(spark, data, tmp_path / "out")
-    (file,) = tmp_path.glob("out/checkpoints/file_month=2023-02/part-*")
-    document = json.loads(file.read_text())
-    assert document.pop("saved_at") and document.pop("collector_id") == 7
-    assert document == {"year": 2023, "month": 2, "done_items": listed[:50], "all_races": listed}
+    bodies = tuples_of(spark.read.parquet(f"{tmp_path}/out/checkpoints"), "collector_id", "body")
+    for (_, body), n_done in zip(bodies, (50, 55), strict=True):
+        document = json.loads(body)
+        assert document.pop("saved_at")
+        assert document == {
+            "year": 2023, "month": 2, "done_items": listed[:n_done], "all_races": listed
+        }
+
+
+def test_a_handover_writes_files_that_agree_and_touches_no_other_collector(spark, tmp_path):
+    races = [["01", "20230201", rno] for rno in ("2", "01", "3")]
+    lanes = [
+        csv_line(f"20230201010{rno}", waku) for rno, n in ((1, 6), (2, 5)) for waku in "123456"[:n]
+    ]
+    data = write_inputs(
+        tmp_path,
+        checkpoint_saves=[
+            save(900, "2023-02", checkpoint(races[:2], races)),
+            save(7, "2023-02", checkpoint(races)),
+        ],
+        partial_lines=partial_file("2023-02", HEADER, *lanes),
+    )
+    checkpoints.collector_handover(spark, data, tmp_path / "out")
+
+    def handed(kind: str, collector: int) -> str:
+        (file,) = tmp_path.glob(f"out/{kind}/collector_id={collector}/file_month=2023-02/part-*")
+        return file.read_text(encoding="utf-8")
+
+    own, other = (json.loads(handed("checkpoints", collector)) for collector in (900, 7))
+    assert own["done_items"] == own["all_races"][1:2] == [["01", "20230201", "1"]]
+    assert list(other) == ["year", "month", "done_items", "saved_at"] and not other["done_items"]
+    assert handed("partial", 900).splitlines() == [f"\N{BYTE ORDER MARK}{HEADER}", *lanes[:6]]
+    assert handed("partial", 7).splitlines() == [f"\N{BYTE ORDER MARK}{HEADER}"]
+
+    untouched = files_in(tmp_path, "out/*/collector_id=900/**/*")
+    again = checkpoints.collector_handover(spark, data, tmp_path / "out", collector_id=7)
+    assert tuples_of(again, "collector_id", "reopened") == [(7, True)] * 3
+    assert files_in(tmp_path, "out/*/collector_id=900/**/*") == untouched
 
 
 def test_logging_the_same_runs_again_adds_only_new_records(spark, tmp_path):
@@ -124,33 +159,11 @@ def test_logging_the_same_runs_again_adds_only_new_records(spark, tmp_path):
     assert tuples_of(log, "step", "status") == [("end", "error"), ("start", "running")]
 
 
-def test_a_collectors_folder_becomes_input_tables(spark, tmp_path):
-    def lines(*records: str) -> bytes:
-        return "".join(f"{line}\n" for line in (HEADER, *records)).encode("utf-8-sig")
-
-    races = [["01", "20230201", "1"], ["01", "20230201", "2"]]
-    january = csv_line("202301010101", "1", jcd="01", race_no="1", player_name='"a,""b"""')
-    files = {
-        "2023_01_races.csv": lines(january),
-        "2023_03_races.csv": "\n".encode("utf-8-sig"),
-        "2023_all_races.csv": lines(january),
-        "checkpoints/2023_02_checkpoint.json": checkpoint(races[:1], races).encode(),
-        "checkpoints/2023_02_partial.csv": lines(csv_line("202302010101", "1", st="0.1")),
-    }
-    (tmp_path / "files/one/checkpoints").mkdir(parents=True)
-    for name, content in files.items():
-        (tmp_path / "files/one" / name).write_bytes(content)
-
-    data = f"{tmp_path}/data"
-    assert cli.main(["import", "--files", f"{tmp_path}/files", "--data", data]) == 0
-    entries = tuples_of(Inputs(spark, data).archive, "file_month", "jcd", "race_no", "player_name")
-    assert entries == [("2023-01", "01", 1, 'a,"b"')]
-    assert tuples_of(checkpoints.pending_races(spark, data), "race_id") == [("202302010102",)]
-    assert tuples_of(checkpoints.partial_csv_restore(spark, data), "line_no", "st") == [(2, ".10")]
-
-
-def test_a_first_installation_needs_no_tables_of_earlier_runs(spark, tmp_path):
-    inputs = Inputs(spark, str(tmp_path))
+def test_only_building_and_planning_may_lack_the_tables_of_earlier_runs(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="entry_archive"):
+        statistics.racer_record(spark, str(tmp_path))
+    assert worklists.next_month_plan(spark, str(tmp_path)).first().next_month == "2023-01"
+    inputs = Inputs(spark, str(tmp_path)).with_optional_history()
     assert inputs.archive.isEmpty() and inputs.saves.isEmpty()
     assert inputs.venues.count() == 24
 

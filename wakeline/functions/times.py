@@ -38,6 +38,11 @@ def local_time_text(instant: Column | str) -> Column:
     return (epoch + F.make_dt_interval(secs=F.unix_seconds(instant))).cast("string")
 
 
+def local_minute_label(instant: Column | str) -> Column:
+    """Local time as 2024-03-05 10:07 JST."""
+    return F.concat(F.substring_index(local_time_text(instant), ":", 2), F.lit(" JST"))
+
+
 def month_title(file_month: Column | str) -> Column:
     """2024-03 as 2024年3月."""
     year, month = F.substring(file_month, 1, 4), F.substring(file_month, 6, 2).try_cast("int")

@@ -39,24 +39,40 @@ STANDARD_VENUES = {
     "23": "唐津",
     "24": "大村",
 }
+# The tables that earlier runs leave, and that a first installation does not have yet.
+HISTORY_TABLES = ("entry_archive", "checkpoint_saves", "partial_lines")
+SITE_SETTING = "spark.wakeline.site"
+
+
+def configured_site(spark: SparkSession) -> str:
+    """The scheme and host of the pages' urls."""
+    return spark.conf.get(SITE_SETTING, SITE)
 
 
 @dataclass(frozen=True)
 class Inputs:
     """Reads `<folder>/<table>.parquet`, always with a stated schema.
 
-    A first installation has only pages, so the tables that earlier runs leave may be absent.
+    A table that is absent is an error unless it is `optional`.
     """
 
     spark: SparkSession
     folder: str
-    site: str = SITE
     ignored: tuple[str, ...] = ()
+    optional: tuple[str, ...] = ("venues",)
+
+    @property
+    def site(self) -> str:
+        return configured_site(self.spark)
 
     def without(self, *names: str) -> "Inputs":
-        """The same inputs as if these tables were absent."""
+        """The same inputs as if these tables were empty."""
         return replace(self, ignored=(*self.ignored, *names))
 
+    def with_optional_history(self) -> "Inputs":
+        """For building and planning, which must also work before any run has left anything."""
+        return replace(self, optional=(*self.optional, *HISTORY_TABLES))
+
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
@@ -65,7 +81,8 @@ class Inputs:
 
     def _table_or(self, name: str, default=()) -> DataFrame:
         folder = Folder(self.spark, self.folder)
-        if name in self.ignored or (folder.exists() and not folder.exists(f"{name}.parquet")):
+        is_absent = folder.exists() and not folder.exists(f"{name}.parquet")
+        if name in self.ignored or (name in self.optional and is_absent):
             return literal_rows(self.spark, default, INPUT_TABLES[name])
         return self.table(name)
 

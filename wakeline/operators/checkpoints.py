@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from wakeline.functions import keys
 from wakeline.functions.times import local_time_text
 from wakeline.operators.ordering import latest_per_key, running_totals
-from wakeline.sources.scratch import materialize
 
 OWNER = ["collector_id", "file_month"]
 # Any readable save outranks every unreadable one.
@@ -99,7 +98,7 @@ def checkpoint_report(saves: DataFrame) -> DataFrame:
     )
 
 
-def _merged_races(current: DataFrame) -> DataFrame:
+def merged_races(current: DataFrame) -> DataFrame:
     """One row per month and race, placed at its first mention; a listing outranks a done mark."""
     each_race = F.posexplode(F.concat("listed", "done")).alias("position", "race_id")
     mentions = current.withColumn("listed_count", F.size("listed")).select("*", each_race)
@@ -117,13 +116,13 @@ def _merged_races(current: DataFrame) -> DataFrame:
 
 def race_states(current: DataFrame) -> DataFrame:
     """Whether any collector has `listed` a race for a month, and whether any has `done` it."""
-    return _merged_races(current).drop("collector_id", "position")
+    return merged_races(current).drop("collector_id", "position")
 
 
-def ledger(current: DataFrame) -> DataFrame:
-    """`race_states` with the race's keys and its position on the month's merged list."""
+def ledger(merged: DataFrame) -> DataFrame:
+    """`merged_races`, which are read twice, with their keys and positions on the month's list."""
     numbered = running_totals(
-        materialize(_merged_races(current), "merged-races"),
+        merged,
         ["file_month"],
         F.floor(F.col("collector_id") / COLLECTORS_PER_BUCKET),
         ["collector_id", "position"],
@@ -170,7 +169,7 @@ def advance_one_batch(current: DataFrame) -> DataFrame:
 
 
 def as_documents(current: DataFrame) -> DataFrame:
-    """The JSON `body` in which a collector would save these lists now, with its id added."""
+    """The JSON `body` in which a collector would save these lists now."""
 
     def item(race: Column) -> Column:
         return F.array(keys.venue_of(race), keys.day_of(race), keys.number_of(race).cast("string"))
@@ -181,7 +180,6 @@ def as_documents(current: DataFrame) -> DataFrame:
         F.transform("done", item).alias("done_items"),
         F.translate(local_time_text(F.current_timestamp()), " ", "T").alias("saved_at"),
         F.when(F.size("listed") > 0, F.transform("listed", item)).alias("all_races"),
-        "collector_id",
     )
     return current.select(*OWNER, F.to_json(document, {"ignoreNullFields": "true"}).alias("body"))
 

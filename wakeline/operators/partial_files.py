@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.text import without_byte_order_mark
+from wakeline.operators.ordering import bucket_of
 from wakeline.operators.repair import key_fault, repair_values
 from wakeline.schemas import ENTRY_COLUMNS
 
@@ -18,16 +19,19 @@ _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _CONTENT = r'"?((?<=")(?:[^"]++|"")*+|[^",]*+)"?'
 
 
-def check_lines(lines: DataFrame) -> DataFrame:
+def check_lines(lines: DataFrame, *carry: str) -> DataFrame:
     """Every line once, except accepted headers, with its keys and a `reason` to reject it."""
     text, bare_line = F.col("text"), F.regexp_replace("line_text", r"\r\z", "")
     is_header = without_byte_order_mark(text) == ",".join(ENTRY_COLUMNS)
+    # A file's verdict is given to each bucket of its lines, so no task gets all of a huge file.
+    bucket = bucket_of("line_no").alias("bucket")
     accepted_files = (
         lines.where(F.col("line_no") == 1)
         .withColumn("text", bare_line)
         .where(is_header)
         .select("file_id", F.lit(True).alias("accepted"))
         .distinct()
+        .join(lines.select("file_id", bucket).distinct(), "file_id")
     )
     key_fields = {
         name: F.regexp_extract(text, rf"^(?:{_FIELD},){{{ENTRY_COLUMNS.index(name)}}}{_CONTENT}", 1)
@@ -41,12 +45,12 @@ def check_lines(lines: DataFrame) -> DataFrame:
         .otherwise("bad_quoting")
     )
     return (
-        lines.select(*LINE_COLUMNS, bare_line.alias("text"))
+        lines.select(*LINE_COLUMNS, *carry, bucket, bare_line.alias("text"))
         .distinct()
-        .join(accepted_files, "file_id", "left")
+        .join(accepted_files, ["file_id", "bucket"], "left")
         .where(F.col("accepted").isNull() | (F.col("line_no") > 1))
         .withColumns(key_fields)
-        .select(*LINE_COLUMNS, text, *key_fields, reason.alias("reason"))
+        .select(*LINE_COLUMNS, *carry, text, *key_fields, reason.alias("reason"))
     )
 
 
@@ -58,7 +62,7 @@ def sound_lines(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("reason").isNull())
 
 
-def restored_rows(checked: DataFrame) -> DataFrame:
+def restored_rows(checked: DataFrame, *carry: str) -> DataFrame:
     """The sound lines as repaired entry rows. A race that was stored twice keeps both."""
     contents = F.regexp_extract_all(F.concat(F.lit(","), "text"), F.lit(f",{_CONTENT}"), 1)
     fields = F.transform(contents, lambda content: F.replace(content, F.lit('""'), F.lit('"')))
@@ -67,6 +71,6 @@ def restored_rows(checked: DataFrame) -> DataFrame:
     return repair_values(
         sound_lines(checked)
         .withColumn("fields", fields)
-        .selectExpr(*LINE_COLUMNS, *values)
+        .selectExpr(*LINE_COLUMNS, *carry, *values)
         .withColumn("race_no", F.when(race_no.rlike(r"^[0-9]{1,9}\z"), race_no.cast("int")))
     )

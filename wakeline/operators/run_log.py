@@ -75,7 +75,6 @@ def run_notices(runs: DataFrame, summary: DataFrame) -> DataFrame:
     """The formatted fields of the completion or error notice of each run that ended."""
     failed = F.col("status") == ERROR
     excerpt = or_blank(F.substring("error_text", 1, NOTICE_ERROR_LENGTH))
-    minute = F.substring_index(times.local_time_text("ended_at"), ":", 2)
     return _ended_runs(runs, summary).select(
         "run_id",
         F.when(failed, ERROR).otherwise(DONE).alias("kind"),
@@ -83,5 +82,5 @@ def run_notices(runs: DataFrame, summary: DataFrame) -> DataFrame:
         F.format_number("race_count", 0).alias("races_text"),
         F.format_number("row_count", 0).alias("rows_text"),
         F.when(failed, excerpt).alias("error_excerpt"),
-        F.concat(minute, F.lit(" JST")).alias("footer"),
+        times.local_minute_label("ended_at").alias("footer"),
     )

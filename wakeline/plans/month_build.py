@@ -1,12 +1,11 @@
-"""Build months into a store, from scratch or from where an earlier run stopped.
+"""Build months into a store: from scratch, from where an earlier run stopped, or as a top-up.
 
 All months of a run go through each step together, so the number of Spark jobs does not grow
-with the number of months.
+with the number of months. Pages are read where they are scanned, and are never shuffled.
 """
 
 import logging
-import time
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass
 from functools import reduce
 
@@ -14,24 +13,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions import keys
+from wakeline.functions.urls import CARD, RESULT
 from wakeline.inputs import Inputs
-from wakeline.operators.calendar import month_name
+from wakeline.operators.calendar import month_name, this_month
 from wakeline.operators.entries import assemble, read_races
 from wakeline.operators.ordering import bucket_of, running_totals
-from wakeline.operators.pages import about_months
+from wakeline.operators.pages import about_months, good_copies
+from wakeline.operators.sieve import sieve
 from wakeline.plans.day_scan import DayScan
-from wakeline.plans.store import RACE, Progress, Store
+from wakeline.plans.pacing import Pacing
+from wakeline.plans.store import RACE, RESTORE_STEP, Progress, Store
 from wakeline.plans.takeover import Takeover
+from wakeline.schemas import ENTRY_COLUMNS
 from wakeline.sources.scratch import materialize
 from wakeline.sources.tables import literal_rows
 
 log = logging.getLogger(__name__)
 
-# Under a time budget, the races per month of the first step, whose pace sizes the later ones.
-FIRST_STEP_RACES = 100_000
-# About as many races as have their compressed pages in one input split.
-RACES_PER_SPLIT = 100_000
-
 
 @dataclass(frozen=True)
 class MonthReport:
@@ -44,12 +42,20 @@ class MonthReport:
     complete: bool
 
 
+def _numbered(races: DataFrame) -> DataFrame:
+    """Add `queue_no`, which counts each month's races in work order."""
+    return running_totals(
+        races, ["file_month"], bucket_of("work_no"), ["work_no"], queue_no=F.lit(1)
+    )
+
+
 class MonthRun:
     """One run over some months. It learns all it knows from the store.
 
-    Starting a run stores the race list of every month that has none. `resume` is true for all
-    months or names some; the others start from scratch. A resumed month that is new to the store
-    first takes over the collectors' checkpoints and partial files.
+    Starting a run stores the race list of every month that has none, and notes that it was made
+    in `current_month`. `resume` is true for all months or names some; the others start from
+    scratch. A resumed month that is new to the store first takes over the collectors' checkpoints
+    and partial files.
     """
 
     def __init__(
@@ -59,17 +65,22 @@ class MonthRun:
         months: Iterable[str],
         resume: bool | Collection[str] = False,
         scan: DayScan | None = None,
+        current_month: str | None = None,
     ):
-        self.inputs, self.store, self.months = inputs, store, sorted(months)
+        self.inputs, self.store, self.months = inputs.with_optional_history(), store, sorted(months)
+        self._current_month = current_month or this_month()
         resumed = set(self.months if resume is True else resume or ())
         fresh = set(self.months) - resumed
         store.reset(fresh)
-        unlisted = {month for month, state in store.progress(resumed).items() if not state.total}
-        takeover = Takeover(inputs, unlisted)
+        self.progress = store.progress(sorted(resumed))
+        unlisted = {month for month, state in self.progress.items() if not state.total}
+        takeover = Takeover(self.inputs, unlisted)
         to_scan = fresh | (unlisted - takeover.months_with_list)
-        self._scan = scan or DayScan(inputs.attempts, to_scan)
-        self._store_race_lists(takeover, to_scan)
-        self._load_progress()
+        self._scan = scan or DayScan(self.inputs.attempts, to_scan)
+        if fresh or unlisted:
+            store.note_listing(fresh | unlisted, self._current_month)
+            self._store_race_lists(takeover, to_scan)
+            self._load_progress()
         self._run_no = {month: state.last_run + 1 for month, state in self.progress.items()}
 
     def pending(self) -> DataFrame:
@@ -78,40 +89,49 @@ class MonthRun:
         done = self.store.ledger.read().where(in_run)
         return self.store.race_list.read().where(in_run).join(done, RACE, "left_anti")
 
-    def first_pending(self, limit: Callable[[Progress], int]) -> DataFrame:
-        """The first pending races of each month, as many as `limit` gives for its progress."""
-        limits = [(month, limit(state)) for month, state in self.progress.items()]
-        if all(count >= self.progress[month].pending for month, count in limits):
+    def first_pending(self, limits: Mapping[str, int]) -> DataFrame:
+        """The first pending races of each month, as many as its limit."""
+        if all(limits[month] >= state.pending for month, state in self.progress.items()):
             return self.pending()
-        per_month = literal_rows(self.store.spark, limits, "file_month string, limit bigint")
-        queue = running_totals(
-            self.pending(), ["file_month"], bucket_of("work_no"), ["work_no"], queue_no=F.lit(1)
-        )
-        taken = queue.join(F.broadcast(per_month), "file_month").where("queue_no <= limit")
-        return taken.drop("queue_no", "limit")
+        queue = self._with_figures(_numbered(self.pending()), limits.items(), "limit bigint")
+        return queue.where("queue_no <= limit").drop("queue_no", "limit")
 
-    def build(self, races: DataFrame) -> None:
-        """One step: build these pending races and mark them done."""
-        if any(state.pending for state in self.progress.values()):
-            self.mark_done(self.write_rows(races))
+    def first_half(self) -> DataFrame:
+        """The races up to the middle of each list or, from there on, the rest."""
 
-    def write_rows(self, races: DataFrame) -> DataFrame:
-        """The first half of a step. The pages of done races are not parsed."""
-        steps = literal_rows(
-            self.store.spark,
-            [(m, state.last_step + 1, self._run_no[m]) for m, state in self.progress.items()],
-            "file_month string, step int, run_no int",
-        )
-        taken = materialize(races.join(F.broadcast(steps), "file_month"), "taken-races")
+        def limit(state: Progress) -> int:
+            to_middle = max(state.total // 2, 1) - state.done
+            return to_middle if to_middle > 0 else state.pending
+
+        return self.first_pending({month: limit(state) for month, state in self.progress.items()})
+
+    def months_with_rows_in_sight(self) -> set[str]:
+        """The months that have rows, or a pending race with a page. No page is parsed."""
+        pending = self.pending()
+        landed = good_copies(self._attempts_for(pending), CARD, RESULT).select("race_id").distinct()
+        months = pending.join(landed, "race_id").select("file_month").distinct().collect()
+        return {month for (month,) in months} | {m for m, p in self.progress.items() if p.rows}
+
+    def entries_of(self, taken: DataFrame) -> DataFrame:
+        """The rows of these races, with the other columns of `taken` and the `pages` found."""
         landed = read_races(self._attempts_for(taken)).join(taken, "race_id")
         pages = (
             F.when(F.col("result").isNull(), "card_only")
             .when(F.col("card").isNull(), "result_only")
             .otherwise("both")
         )
-        carry = ["file_month", "step", "pages"]
-        rows = assemble(landed.withColumn("pages", pages), self.inputs.venues, carry)
-        self.store.rows.replace_partitions(rows)
+        carry = [*taken.drop("race_id").columns, "pages"]
+        return assemble(landed.withColumn("pages", pages), self.inputs.venues, carry)
+
+    def build(self, races: DataFrame) -> None:
+        """One step: build these pending races and mark them done."""
+        if any(state.pending for state in self.progress.values()):
+            self.mark_done(self.write_rows(races))
+
+    def write_rows(self, races: DataFrame) -> DataFrame:
+        """The first half of a step."""
+        taken = self._take(races)
+        self.store.rows.replace_partitions(self.entries_of(taken))
         return taken
 
     def mark_done(self, taken: DataFrame) -> None:
@@ -120,21 +140,25 @@ class MonthRun:
         self.store.mark_done(taken, steps)
         self._load_progress()
 
-    def build_until(self, deadline: float, clock: Callable[[], float], first_step: int) -> None:
-        """Build in steps until `clock` passes the deadline, saving the checkpoint after each.
-
-        A step costs one scan of the pages, so steps double in size for as long as the pace of
-        the last one says that they will fit.
+    def build_in_steps(self, pacing: Pacing) -> None:
+        """Try every pending race, or as many as there is time for, with a checkpoint per step."""
+        failed = dict.fromkeys(self.months, 0)
+        while any(p.pending > failed[m] for m, p in self.progress.items()) and pacing.begin_step():
+            before = self.progress
+            # Races that failed stay at the head of the queue, and must not hold up the rest.
+            limits = {m: min(failed[m] + pacing.step_races, p.pending) for m, p in before.items()}
+            self.build(self.first_pending(limits))
+            failed = {m: limits[m] - (p.done - before[m].done) for m, p in self.progress.items()}
+            pacing.end_step()
+
+    def top_up(self, months: Collection[str]) -> None:
+        """Scan these months' days again, list the new races, and refresh the done ones.
+
+        Restored rows are left alone, as their pages may be gone. No race leaves a list.
         """
-        longest = max((state.total for state in self.progress.values()), default=0)
-        first_open = self.pending().agg(F.min("work_no")).first()[0]
-        reached, size = (first_open or longest + 1) - 1, first_step
-        while reached < longest and (started := clock()) < deadline:
-            self.build(self.pending().where(F.col("work_no").between(reached + 1, reached + size)))
-            reached += size
-            ended = clock()
-            room = (deadline - ended) / max(ended - started, 1e-3)
-            size = max(int(size * min(room, 2)), keys.BATCH_SIZE)
+        self._extend_lists(months)
+        self._refresh(months)
+        self.store.note_listing(months, self._current_month)
 
     def finish(self) -> list[MonthReport]:
         """Write the month files that lag behind the ledger, and report on every month."""
@@ -153,25 +177,46 @@ class MonthRun:
             log.info("%s", reports[-1])
         return reports
 
-    def _attempts_for(self, taken: DataFrame) -> DataFrame:
-        """The fetch attempts to read for these races."""
+    def _extend_lists(self, months: Collection[str]) -> None:
+        listed = self.store.race_list.read().where(F.col("file_month").isin(*months))
+        new = DayScan(self.inputs.attempts, months).worklist(months).join(listed, RACE, "left_anti")
+        done = self.store.latest_marks(months).select(*RACE, F.lit(True).alias("was_done"))
+        new = new.join(done, RACE, "left").fillna(False)
+        # One row per month.
+        ends = listed.groupBy("file_month").agg(F.max("work_no").alias("last_no"))
+        work_no = F.zeroifnull("last_no") + F.col("queue_no")
+        self.store.race_list.append(
+            _numbered(materialize(new, "new-races"))
+            .join(F.broadcast(ends), "file_month", "left")
+            .withColumns({"work_no": work_no, "batch_no": keys.batch_of(work_no)})
+        )
+
+    def _refresh(self, months: Collection[str]) -> None:
+        """A step for the done races whose pages now give other rows than the stored ones."""
+        is_restored = (F.col("step") == RESTORE_STEP) & (F.col("n_rows") > 0)
+        done = self.store.latest_marks(months).where(~is_restored)
+        races = self.store.race_list.read().where(F.col("file_month").isin(*months))
+        taken = self._take(races.join(done.select(*RACE, F.col("n_rows").alias("replaces")), RACE))
+        rows = materialize(self.entries_of(taken).where("error IS NULL"), "refreshed-rows")
+        stored = self.store.entries({month: self.progress[month] for month in months})
+        unseen = rows.join(stored, ["file_month", *ENTRY_COLUMNS], "left_anti")
+        changed = materialize(taken.join(unseen, RACE, "left_semi"), "changed-races")
+        self.store.rows.replace_partitions(rows.join(changed, RACE, "left_semi"))
+        self.mark_done(changed)
+
+    def _take(self, races: DataFrame) -> DataFrame:
+        steps = [(m, state.last_step + 1, self._run_no[m]) for m, state in self.progress.items()]
+        return materialize(self._with_figures(races, steps, "step int, run_no int"), "taken-races")
+
+    def _with_figures(self, races: DataFrame, by_month: Iterable[tuple], schema: str) -> DataFrame:
+        figures = literal_rows(self.store.spark, by_month, f"file_month string, {schema}")
+        return races.join(F.broadcast(figures), "file_month")
+
+    def _attempts_for(self, races: DataFrame) -> DataFrame:
+        """The fetch attempts of these races, and a few strays."""
         # A cached list may name races that were run in another month.
-        per_month = dict(taken.groupBy(keys.month_of("race_id")).count().collect())
-        attempts, races = about_months(self.inputs.attempts, per_month), sum(per_month.values())
-
-        # The pages of whole months need no join, and so no shuffle.
-        known = sum(state.total + state.unlisted_done for state in self.progress.values())
-        if races < known or set(per_month) - set(self.months):
-            # Joined by hash: that side is small, and Spark may split a race fetched over and over.
-            race = F.xxhash64("race_id")
-            wanted = taken.select(race.alias("wanted"))
-            attempts = attempts.join(wanted, race == F.col("wanted"), "left_semi")
-
-        # Pages land in time order, so a few small months would leave most cores without a split.
-        cores = self.store.spark.sparkContext.defaultParallelism
-        if len(per_month) + races // RACES_PER_SPLIT < cores:
-            attempts = attempts.hint("rebalance", "page_id")
-        return attempts
+        months = races.select(keys.month_of("race_id")).distinct().collect()
+        return sieve(about_months(self.inputs.attempts, [m for (m,) in months]), races, "race_id")
 
     def _load_progress(self) -> None:
         self.progress = self.store.progress(self.months)
@@ -181,24 +226,18 @@ class MonthRun:
         lists = [self._scan.worklist(to_scan)] if to_scan else []
         if takeover.months_with_list:
             lists.append(takeover.race_list())
-        races = reduce(lambda a, b: a.unionByName(b), lists, self.store.race_list.empty())
+        races = reduce(DataFrame.unionByName, lists)
         if takeover.months_with_done_races:
             races = materialize(races, "race-list")
             takeover.restore(self.store, races)
-        if lists:
-            self.store.race_list.replace_partitions(races)
+        self.store.race_list.replace_partitions(races.withColumn("was_done", F.lit(False)))
 
 
 def months_with_cached_list(inputs: Inputs, store: Store, months: Collection[str]) -> set[str]:
     """The months that a resumed run would build without a day scan."""
     in_store = {month for month, state in store.progress(months).items() if state.total}
-    return in_store | Takeover(inputs, set(months) - in_store).months_with_list
-
-
-def half_limit(progress: Progress) -> int:
-    """Races to take in half mode: up to the middle of the list or, from there on, the rest."""
-    to_middle = max(progress.total // 2, 1) - progress.done
-    return to_middle if to_middle > 0 else progress.pending
+    takeover = Takeover(inputs.with_optional_history(), set(months) - in_store)
+    return in_store | takeover.months_with_list
 
 
 def build_months(
@@ -207,23 +246,34 @@ def build_months(
     months: Iterable[str],
     *,
     resume: bool | Collection[str] = False,
+    top_up: Collection[str] = (),
     half: bool = False,
     budget_minutes: float | None = None,
+    first_step: int | None = None,
+    current_month: str | None = None,
     scan: DayScan | None = None,
+    when_listed: Callable[[MonthRun], None] = lambda run: None,
 ) -> list[MonthReport]:
     """Build these months and write their month files; other months stay untouched.
 
-    `half` stops at the middle of each race list, and `budget_minutes` when the time is used up.
-    The reports tell which months are incomplete; a run with `resume` carries on with them.
+    The months in `top_up` are resumed, and also brought up to date with pages that landed since.
+    `half` stops at the middle of each race list. Otherwise the build goes in steps, the first of
+    `first_step` races per month, and stops when `budget_minutes` are used up. The reports tell
+    which months are incomplete; a run with `resume` carries on with them.
     """
     if half and budget_minutes is not None:
         raise ValueError("choose half mode or a time budget, not both")
-    started = time.monotonic()
-    run = MonthRun(inputs, store, months, resume, scan)
-    if budget_minutes is not None:
-        run.build_until(started + budget_minutes * 60, time.monotonic, FIRST_STEP_RACES)
+    pacing, months = Pacing(budget_minutes, first_step), set(months)
+    top_up = months.intersection(top_up)
+    resumed = resume is True or {*(resume or ()), *top_up}
+    run = MonthRun(inputs, store, months, resumed, scan, current_month)
+    when_listed(run)
+    if top_up:
+        run.top_up(top_up)
+    if half:
+        run.build(run.first_half())
     else:
-        run.build(run.first_pending(half_limit) if half else run.pending())
+        run.build_in_steps(pacing)
     return run.finish()
 
 

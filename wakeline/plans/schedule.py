@@ -1,27 +1,28 @@
 """The unattended jobs: build the next open month, a forced month, or every open month."""
 
-import logging
 import secrets
 import time
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass, replace
 from datetime import UTC, datetime
 
+from pyspark.sql import functions as F
+
 from wakeline.inputs import Inputs
 from wakeline.operators import run_log
 from wakeline.operators.calendar import (
+    FIRST_MONTH,
     calendar,
-    local_month,
     month_holdings,
     month_name,
     this_month,
 )
-from wakeline.plans.month_build import build_months
+from wakeline.operators.summaries import month_summary
+from wakeline.plans.month_build import MonthRun, build_months
+from wakeline.plans.notices import Notices
 from wakeline.plans.store import Store
 from wakeline.sources.tables import literal_rows
 
-log = logging.getLogger(__name__)
-
 _STEP_SCHEMA = (
     "run_id bigint, file_month string, resumed boolean, remaining_months int, status string, "
     "race_count bigint, row_count bigint, error_text string, "
@@ -44,11 +45,12 @@ class RunState:
 
 
 class Backlog:
-    """The months from the start of collection to `current_month` that still lack their output.
+    """The months from `first_month` to `current_month` that still lack their output.
 
     A month has its output if the archive holds it, or if its month file has rows and none of its
-    races is pending. A month without rows therefore stays open. One that was begun before its end
-    lacks its later days, so it opens again once it is over. All runs share the time budget.
+    races is pending. A month without rows therefore stays open. One that was listed before its end
+    lacks its later days, so it opens again once it is over, for a top-up that keeps all it has.
+    All runs share the time budget.
     """
 
     def __init__(
@@ -58,37 +60,39 @@ class Backlog:
         current_month: str | None = None,
         repo_url: str | None = None,
         budget_minutes: float | None = None,
+        first_month: str = FIRST_MONTH,
+        first_step: int | None = None,
     ):
-        self.inputs, self.store, self.repo_url = inputs, store, repo_url
+        self.inputs, self.store, self.repo_url = inputs.with_optional_history(), store, repo_url
+        self.current_month, self.notices = current_month or this_month(), Notices(store.notices)
         self._budget_minutes, self._opened = budget_minutes, time.monotonic()
-        months = calendar(inputs.spark, current_month or this_month())
-        holdings = month_holdings(months, inputs.archive, inputs.saves).collect()
+        self._first_step = first_step
+        months = calendar(inputs.spark, self.current_month, first_month)
+        holdings = month_holdings(months, self.inputs.archive, self.inputs.saves).collect()
         self.months = sorted(row["file_month"] for row in holdings)
-        progress = store.progress(self.months)
         files = store.month_files
         unfinished = {
             month
-            for month, state in progress.items()
+            for month, state in store.progress(self.months).items()
             if state.pending or (state.total and not files.has_version(month, state.version))
         }
-        begun_early = {
-            month
-            for month, state in progress.items()
-            if state.begun_at and local_month(state.begun_at) <= month < this_month()
-        }
+        self._outdated = {month for month in store.listed_early() if month < self.current_month}
         archived, saved = (
             {row["file_month"] for row in holdings if row[flag]}
             for flag in ("archived", "checkpointed")
         )
-        closed = (files.periods_with_rows() | archived) - unfinished - begun_early
+        closed = (files.periods_with_rows() | archived) - unfinished - self._outdated
         self.open_months = [month for month in self.months if month not in closed]
-        self._checkpointed = (unfinished | saved) - begun_early
+        self._checkpointed = unfinished | saved | self._outdated
 
     def resumes(self, month: str) -> bool:
         return month in self.open_months and month in self._checkpointed
 
     def run(self, months: Sequence[str]) -> list[RunState]:
-        """Build these months in one pass, between start and end records in the run log."""
+        """Build these months in one pass, between start and end records in the run log.
+
+        A run that fails or is interrupted also gets its end record, and keeps its finished steps.
+        """
         started_at = datetime.now(UTC)
         runs = [
             RunState(secrets.randbits(63), month, self.resumes(month), len(self.open_months))
@@ -97,25 +101,40 @@ class Backlog:
         self._append("start", runs, started_at)
         try:
             ended = self._build(runs)
-        except Exception as error:
-            failed = [replace(run, status=run_log.ERROR, error_text=str(error)) for run in runs]
+        except BaseException as error:
+            text = str(error) or type(error).__name__
+            failed = [replace(run, status=run_log.ERROR, error_text=text) for run in runs]
             self._append("end", failed, started_at)
             raise
         self._append("end", ended, started_at)
         if not self.open_months:
-            log.info("all %d months are collected: %d races", len(self.months), self.total_races())
+            self.report_all_done(after_work=True)
         return ended
 
+    def report_all_done(self, after_work: bool) -> None:
+        self.notices.all_done(len(self.months), self.total_races(), after_work)
+
     def total_races(self) -> int:
-        """The distinct races in the archive and the month files together."""
-        archived = self.inputs.archive.select("race_id").where("race_id != ''")
-        return archived.union(self.store.month_files.read().select("race_id")).distinct().count()
+        """The races of the calendar's months: in its month file if it has one, else archived."""
+        files = self.store.month_files
+        written = files.periods_with_rows() & set(self.months)
+        archived = self.inputs.archive.where(F.col("file_month").isin(*set(self.months) - written))
+        counts = files.counts(written).unionByName(month_summary(archived).drop("last_saved_at"))
+        return counts.agg(F.zeroifnull(F.sum("race_count"))).first()[0]
 
     def _build(self, runs: Sequence[RunState]) -> list[RunState]:
         months = [run.file_month for run in runs]
-        resumed = [run.file_month for run in runs if run.resumed]
+        self.notices.starting({months[0]: len(self.open_months)})
         built = build_months(
-            self.inputs, self.store, months, resume=resumed, budget_minutes=self._minutes_left()
+            self.inputs,
+            self.store,
+            months,
+            resume=[run.file_month for run in runs if run.resumed],
+            top_up=self._outdated.intersection(months),
+            budget_minutes=self._minutes_left(),
+            first_step=self._first_step,
+            current_month=self.current_month,
+            when_listed=lambda run: self._announce_later_months(months, run),
         )
         reports = {report.file_month: report for report in built}
         written = self.store.month_files.counts(months).collect()
@@ -137,6 +156,16 @@ class Backlog:
             )
         return ended
 
+    def _announce_later_months(self, months: Sequence[str], run: MonthRun) -> None:
+        """The months of a pass are built together, but are counted down as if one by one."""
+        if len(months) > 1:
+            closing = run.months_with_rows_in_sight().intersection(self.open_months)
+            still_open = {
+                month: len(self.open_months) - len(closing.intersection(months[:position]))
+                for position, month in enumerate(months[1:], start=1)
+            }
+            self.notices.starting(still_open)
+
     def _minutes_left(self) -> float | None:
         if self._budget_minutes is None:
             return None
@@ -156,7 +185,7 @@ def run_scheduled(
     if year is not None and month is not None:
         return backlog.run([month_name(year, month)])[0]
     if not backlog.open_months:
-        log.info("all %d months are collected", len(backlog.months))
+        backlog.report_all_done(after_work=False)
         return None
     return backlog.run(backlog.open_months[:1])[0]
 
@@ -164,5 +193,7 @@ def run_scheduled(
 def backfill(backlog: Backlog, months_per_pass: int = 24) -> list[RunState]:
     """Run every open month once, earliest first. The months of a pass share its page scans."""
     months = list(backlog.open_months)
+    if not months:
+        backlog.report_all_done(after_work=False)
     passes = (months[i : i + months_per_pass] for i in range(0, len(months), months_per_pass))
     return [run for chosen in passes for run in backlog.run(chosen)]

@@ -1,37 +1,45 @@
 """The folder in which month builds keep their progress and their output.
 
     race_list/  each month's races in work order
+    listed/     a mark for each month, and each calendar month in which its list was made
     rows/       entry rows, by month and by the step that wrote them
     ledger/     the races that are done, by month and step
     months/     the month files
     years/      the year files
     run_log/    a start and an end record per scheduled run
+    notices/    the schedule's start and all-done notices
 
 The race list and the ledger together are a month's checkpoint. A step writes its rows first and
 its ledger partition second, and rows count only once the ledger names their step. A step that
-is interrupted in between is repeated under the same number and so replaces its own rows.
+is interrupted in between is repeated under the same number and so replaces its own rows. A top-up
+enters a race again under a later step, whose rows then count instead of the earlier ones.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wakeline.operators.ordering import latest_per_key
 from wakeline.operators.summaries import file_year
+from wakeline.plans.notices import NOTICE_SCHEMA
 from wakeline.schemas import ENTRY_DDL
-from wakeline.sources.csv_files import RECORDS_PER_FILE, CsvFiles
+from wakeline.sources.csv_files import CsvFiles
+from wakeline.sources.files import Folder
 from wakeline.sources.tables import Table
 
 # The step that holds what was taken over from the collectors' own checkpoints.
 RESTORE_STEP = 0
 RACE = ["file_month", "race_id"]
 
-_RACE_LIST = "file_month string, race_id string, work_no bigint, batch_no int"
+# `was_done` marks a race that a top-up listed when the ledger already had it.
+_RACE_LIST = "file_month string, race_id string, work_no bigint, batch_no int, was_done boolean"
 _ROWS = f"file_month string, step int, {ENTRY_DDL}, pages string, error string"
+# `replaces` is set where a race is entered again, to the number of rows that it had before.
 _LEDGER = (
     "file_month string, step int, race_id string, batch_no int, run_no int, pages string, "
-    "n_rows bigint, saved_at timestamp"
+    "n_rows bigint, saved_at timestamp, replaces bigint"
 )
 _RUN_LOG = (
     "run_id bigint, step string, title string, status string, target_month string, "
@@ -46,14 +54,12 @@ class Progress:
 
     total: int = 0
     done: int = 0
-    unlisted_done: int = 0
     rows: int = 0
     last_step: int = RESTORE_STEP
     last_run: int = 0
     steps_with_rows: Collection[int] = ()
-    # When the first race was marked done, in Unix seconds.
-    begun_at: int = 0
-    # Changes whenever the ledger does; tells whether the month file is up to date.
+    has_replaced_rows: bool = False
+    # Changes whenever the month's rows do; tells whether the month file is up to date.
     version: int = 0
 
     @property
@@ -74,26 +80,30 @@ class Store:
         self.rows = Table(spark, f"{root}/rows", _ROWS, ["file_month", "step"])
         self.ledger = Table(spark, f"{root}/ledger", _LEDGER, ["file_month", "step"])
         self.run_log = Table(spark, f"{root}/run_log", _RUN_LOG)
+        self.notices = Table(spark, f"{root}/notices", NOTICE_SCHEMA)
+        self._listed = Folder(spark, f"{root}/listed")
         self.month_files = CsvFiles(spark, f"{root}/months", "file_month")
         self.year_files = CsvFiles(spark, f"{root}/years", "file_year")
 
     def progress(self, months: Collection[str]) -> dict[str, Progress]:
-        listed = self.race_list.read().select("file_month")
-        step = F.col("step")
+        if not months or not self.race_list.folder.exists():
+            return dict.fromkeys(months, Progress())
+        listed = self.race_list.read().select("file_month", "was_done")
+        step, has_rows = F.col("step"), F.col("n_rows") > 0
+        first_mark_of_listed = F.col("batch_no").isNotNull() & F.col("replaces").isNull()
         counts = (
             listed.unionByName(self.ledger.read(), allowMissingColumns=True)
             .where(F.col("file_month").isin(*months))
             .groupBy("file_month")
             .agg(
                 F.count_if(step.isNull()).alias("total"),
-                F.count("batch_no").alias("done"),
-                (F.count(step) - F.count("batch_no")).alias("unlisted_done"),
-                F.sum("n_rows").alias("rows"),
+                F.count_if(first_mark_of_listed | F.col("was_done")).alias("done"),
+                F.sum(F.col("n_rows") - F.zeroifnull("replaces")).alias("rows"),
                 F.max(step).alias("last_step"),
                 F.max("run_no").alias("last_run"),
-                F.collect_set(F.when(F.col("n_rows") > 0, step)).alias("steps_with_rows"),
-                F.unix_seconds(F.min("saved_at")).alias("begun_at"),
-                F.unix_micros(F.max("saved_at")).alias("version"),
+                F.collect_set(F.when(has_rows, step)).alias("steps_with_rows"),
+                F.bool_or(F.zeroifnull("replaces") > 0).alias("has_replaced_rows"),
+                F.unix_micros(F.max(F.when(has_rows, F.col("saved_at")))).alias("version"),
             )
         )
         found = {month: Progress(*numbers) for month, *numbers in counts.fillna(0).collect()}
@@ -112,22 +122,40 @@ class Store:
             "n_rows": F.zeroifnull("n_rows"),
             "saved_at": F.current_timestamp(),
         }
+        if "replaces" not in races.columns:
+            entry["replaces"] = F.lit(None).cast("bigint")
         done = races.join(written, RACE, "left").where(F.col("error").isNull())
         self.ledger.replace_partitions(done.withColumns(entry))
 
-    def export(self, progress: dict[str, Progress], files: CsvFiles) -> None:
-        """Write the rows of the done races of these months to the month files or the year files.
+    def latest_marks(self, months: Collection[str]) -> DataFrame:
+        """The ledger entry that counts for each done race of these months."""
+        marks = self.ledger.read().where(F.col("file_month").isin(*months))
+        return latest_per_key(marks, RACE, "step")
 
-        The rows already lie by month, so they are shuffled only if they would fit in one file.
-        """
+    def entries(self, progress: dict[str, Progress]) -> DataFrame:
+        """The rows of the done races of these months."""
         rows = self.rows.read(
             _partition(month, step)
             for month, state in progress.items()
             for step in state.steps_with_rows
-        )
-        if count := sum(state.rows for state in progress.values()):
-            done = rows.where(F.col("error").isNull()).select("*", file_year())
-            files.write(done, gather=count <= RECORDS_PER_FILE)
+        ).where(F.col("error").isNull())
+        if any(state.has_replaced_rows for state in progress.values()):
+            return rows.join(self.latest_marks(progress), [*RACE, "step"], "left_semi")
+        return rows
+
+    def export(self, progress: dict[str, Progress], files: CsvFiles) -> None:
+        """Write the rows of these months to the month files or the year files."""
+        if any(state.rows for state in progress.values()):
+            files.write(self.entries(progress).select("*", file_year()))
+
+    def note_listing(self, months: Iterable[str], current_month: str) -> None:
+        for month in months:
+            self._listed.touch(f"{month}_in_{current_month}")
+
+    def listed_early(self) -> set[str]:
+        """The months whose races were last listed before they were over."""
+        latest = dict(name.split("_in_") for name in self._listed.find("[0-9]*_in_*"))
+        return {month for month, listed_in in latest.items() if listed_in <= month}
 
     def failures(self) -> DataFrame:
         """The races that are still pending because a page of theirs could not be read."""

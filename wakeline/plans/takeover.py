@@ -11,6 +11,7 @@ from wakeline.inputs import Inputs
 from wakeline.operators import checkpoints, partial_files
 from wakeline.operators.ordering import latest_per_key
 from wakeline.plans.store import RACE, RESTORE_STEP, Store
+from wakeline.sources.scratch import materialize
 
 
 class Takeover:
@@ -19,18 +20,19 @@ class Takeover:
     def __init__(self, inputs: Inputs, months: Collection[str]):
         self._inputs = inputs
         self._saves = inputs.saves.where(F.col("file_month").isin(*months))
-        self._found = bool(months) and not self._saves.isEmpty()
+        self._months = months
 
     @cached_property
-    def _ledger(self) -> DataFrame:
-        return checkpoints.ledger(checkpoints.current_saves(self._saves))
+    def _races(self) -> DataFrame:
+        merged = checkpoints.merged_races(checkpoints.current_saves(self._saves))
+        return materialize(merged, "merged-races")
 
     @cached_property
     def _holdings(self) -> list:
         """Each month, whether it has a list, and whether it has a done race."""
-        if not self._found:
+        if not self._months:
             return []
-        months = self._ledger.groupBy("file_month")
+        months = self._races.groupBy("file_month")
         return months.agg(F.bool_or("listed"), F.bool_or("done")).collect()
 
     @property
@@ -43,7 +45,8 @@ class Takeover:
 
     def race_list(self) -> DataFrame:
         position = F.col("list_pos")
-        return self._ledger.where("listed").select(
+        listed = checkpoints.ledger(self._races.where("listed"))
+        return listed.select(
             *RACE, position.alias("work_no"), keys.batch_of(position).alias("batch_no")
         )
 
@@ -53,9 +56,9 @@ class Takeover:
         A lane that was stored twice keeps its last line. Rows of races not done are dropped.
         """
         months = self.months_with_done_races
-        done = self._ledger.where("done").select(*RACE, F.lit(RESTORE_STEP).alias("step"))
-        lines = partial_files.sound_lines(partial_files.check_lines(self._inputs.partial_lines))
-        lines = lines.where(F.col("file_month").isin(*months))
+        done = self._races.where("done").select(*RACE, F.lit(RESTORE_STEP).alias("step"))
+        lines = self._inputs.partial_lines.where(F.col("file_month").isin(*months))
+        lines = partial_files.sound_lines(partial_files.check_lines(lines))
         last = latest_per_key(lines, [*RACE, "waku"], "file_id", "line_no")
         rows = partial_files.restored_rows(last.join(done, RACE, "left_semi"))
         store.rows.replace_partitions(rows.withColumn("step", F.lit(RESTORE_STEP)))

@@ -6,12 +6,13 @@ from itertools import accumulate, groupby
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wakeline.functions.keys import BATCH_SIZE
 from wakeline.inputs import Inputs
-from wakeline.operators.calendar import month_name, month_range
+from wakeline.operators.calendar import FIRST_MONTH, month_name, month_range
 from wakeline.operators.fetch_log import RUN_BUDGET_MINUTES
 from wakeline.operators.summaries import file_year
 from wakeline.plans.day_scan import DayScan, indexed_months
-from wakeline.plans.month_build import MonthRun, build_months, half_limit
+from wakeline.plans.month_build import MonthRun, build_months
 from wakeline.plans.schedule import Backlog, backfill, run_scheduled
 from wakeline.plans.store import RACE, RESTORE_STEP, Store
 from wakeline.plans.year_build import COMPLETE, build_ranges
@@ -41,18 +42,41 @@ def month_resume(spark: SparkSession, data_dir: str, output: str | None = None)
     inputs, store = _open(spark, data_dir, output)
     months = indexed_months(inputs.attempts)
     build_months(inputs, store, months, resume=True)
-    restored = store.ledger.read().where(F.col("step") == RESTORE_STEP)
+    restored = store.ledger.read().where(F.col("step") == RESTORE_STEP).where("n_rows > 0")
     origins = restored.select(*RACE, F.lit("restored").alias("origin"))
     rows = store.month_files.read(months).join(origins, RACE, "left")
     return rows.select("file_month", "origin", *ENTRY_COLUMNS).fillna({"origin": "built"})
 
 
+def month_top_up(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Bring the store's months up to date with the pages that have landed since they were built.
+
+    Returns the month files' rows with this run's `action` on their race: 'added', 'updated' or
+    'kept', and 'restored' for rows from partial files, which never change. Only months that change
+    are written again.
+    """
+    inputs, store = _open(spark, data_dir, output)
+    months = indexed_months(inputs.attempts)
+    steps = [(month, state.last_step) for month, state in store.progress(months).items()]
+    build_months(inputs, store, months, top_up=months)
+    action = (
+        F.when(F.col("step") == RESTORE_STEP, "restored")
+        .when(F.col("step") <= F.col("last_earlier_step"), "kept")
+        .when(F.col("replaces") > 0, "updated")
+        .otherwise("added")
+    )
+    earlier = literal_rows(spark, steps, "file_month string, last_earlier_step int")
+    marks = store.latest_marks(months).join(F.broadcast(earlier), "file_month")
+    rows = store.month_files.read(months).join(marks.select(*RACE, action.alias("action")), RACE)
+    return rows.select("file_month", "action", *ENTRY_COLUMNS)
+
+
 def month_half_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Resume every month in half mode; tell what was taken and which months are now complete."""
     inputs, store = _open(spark, data_dir, output)
     run = MonthRun(inputs, store, indexed_months(inputs.attempts), resume=True)
     before = run.progress
-    taken = run.write_rows(run.first_pending(half_limit))
+    taken = run.write_rows(run.first_half())
     run.mark_done(taken)
     figures = [
         (now.file_month, now.total, then.done, now.rows - then.rows, now.complete)
@@ -100,11 +124,17 @@ def time_budget_run(
     data_dir: str,
     output: str | None = None,
     budget_minutes: float = RUN_BUDGET_MINUTES,
+    first_step: int = BATCH_SIZE,
 ) -> DataFrame:
-    """Resume every month until the time budget is used up; tell how far each has come."""
+    """Resume every month until the time budget is used up; tell how far each has come.
+
+    The first step takes `first_step` races of each month, and later ones as many as fit the time.
+    """
     inputs, store = _open(spark, data_dir, output)
     months = indexed_months(inputs.attempts)
-    reports = build_months(inputs, store, months, resume=True, budget_minutes=budget_minutes)
+    reports = build_months(
+        inputs, store, months, resume=True, budget_minutes=budget_minutes, first_step=first_step
+    )
     schema = "file_month string, total bigint, done bigint, row_count bigint, complete boolean"
     return (
         literal_rows(spark, map(astuple, reports), schema)
@@ -122,7 +152,8 @@ def year_build(spark: SparkSession, data_dir: str, output: str | None = None) ->
     reports = build_ranges(inputs, store, ranges, scan)
     statuses = [item for report in reports for item in report.statuses.items()]
     month_counts = store.month_files.counts(m for m, status in statuses if status == COMPLETE)
-    year_rows = store.year_files.counts().select("file_year", F.col("row_count").alias("year_rows"))
+    written = [min(report.statuses)[:4] for report in reports if report.year_written]
+    year_rows = store.year_files.counts(written).selectExpr("file_year", "row_count AS year_rows")
     return (
         literal_rows(spark, statuses, "file_month string, status string")
         .join(month_counts, "file_month", "left")
@@ -138,10 +169,11 @@ def scheduled_run(
     data_dir: str,
     output: str | None = None,
     current_month: str = CURRENT_MONTH,
+    first_month: str = FIRST_MONTH,
 ) -> DataFrame:
     """Build or resume the earliest month without output; return its two run-log records."""
     inputs, store = _open(spark, data_dir, output)
-    run = run_scheduled(Backlog(inputs, store, current_month))
+    run = run_scheduled(Backlog(inputs, store, current_month, first_month=first_month))
     records = store.run_log.read().where(F.col("run_id") == (run.run_id if run else None))
     return records.select(
         "step",
@@ -176,9 +208,11 @@ def backfill_all_months(
     data_dir: str,
     output: str | None = None,
     current_month: str = CURRENT_MONTH,
+    first_month: str = FIRST_MONTH,
 ) -> DataFrame:
     """Run every month that has no output, earliest first, resuming where there is a checkpoint."""
-    runs = backfill(Backlog(*_open(spark, data_dir, output), current_month))
+    inputs, store = _open(spark, data_dir, output)
+    runs = backfill(Backlog(inputs, store, current_month, first_month=first_month))
     totals = accumulate(run.race_count for run in runs)
     rows = [
         (r.file_month, run_no, r.resumed, r.race_count, r.row_count, r.remaining_months, total)
@@ -189,3 +223,22 @@ def backfill_all_months(
         "remaining_months int, races_so_far bigint"
     )
     return literal_rows(spark, rows, schema)
+
+
+def schedule_notices(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    current_month: str = CURRENT_MONTH,
+    first_month: str = FIRST_MONTH,
+) -> DataFrame:
+    """Run the schedule to its end, and return the notices that it has stored; none is sent.
+
+    A 'start' notice precedes each month. Once no month is open there is an 'all_done' notice with
+    the totals, and a last launch confirms from the store that no work is left.
+    """
+    inputs, store = _open(spark, data_dir, output)
+    backlog = Backlog(inputs, store, current_month, first_month=first_month)
+    if backfill(backlog) and not backlog.open_months:
+        run_scheduled(Backlog(inputs, store, current_month, first_month=first_month))
+    return store.notices.read()

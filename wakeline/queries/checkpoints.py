@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.inputs import Inputs
-from wakeline.operators import checkpoints, partial_files, repair
+from wakeline.operators import calendar, checkpoints, partial_files, repair
 from wakeline.operators.checkpoints import OWNER, current_saves
+from wakeline.plans.handover import OWNED_RACE, Handover
+from wakeline.queries import CURRENT_MONTH
 from wakeline.queries.output import output_folder
-from wakeline.sources.checkpoint_files import read_checkpoints, write_checkpoints
+from wakeline.sources.checkpoint_files import checkpoint_table, write_checkpoints
 from wakeline.sources.scratch import materialize
 from wakeline.sources.tables import write_table
 
@@ -21,7 +23,8 @@ def checkpoint_load(spark: SparkSession, data_dir: str, output: str | None = Non
 
 def checkpoint_ledger(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge all collectors' checkpoints into a ledger with a row per race, stored by month."""
-    ledger = checkpoints.ledger(current_saves(Inputs(spark, data_dir).saves))
+    merged = checkpoints.merged_races(current_saves(Inputs(spark, data_dir).saves))
+    ledger = checkpoints.ledger(materialize(merged, "merged-races"))
     return write_table(ledger, f"{output_folder(spark, output, 'ledger')}/ledger", "file_month")
 
 
@@ -32,12 +35,13 @@ def pending_races(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def checkpoint_advance(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the checkpoints that follow from one more batch, and describe them as read back."""
-    path = f"{output_folder(spark, output, 'checkpoint-advance')}/checkpoints"
+    folder = output_folder(spark, output, "checkpoint-advance")
+    table = checkpoint_table(spark, f"{folder}/checkpoints")
     advanced = checkpoints.advance_one_batch(current_saves(Inputs(spark, data_dir).saves))
     advanced = materialize(advanced, "advanced-saves")
-    write_checkpoints(checkpoints.as_documents(advanced), path)
+    write_checkpoints(table, checkpoints.as_documents(advanced))
     return (
-        current_saves(read_checkpoints(spark, path))
+        current_saves(table.read())
         .join(advanced.select(*OWNER, "added"), OWNER)
         .select(
             *OWNER,
@@ -51,6 +55,50 @@ def checkpoint_advance(spark: SparkSession, data_dir: str, output: str | None =
     )
 
 
+def collector_handover(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    current_month: str = CURRENT_MONTH,
+    collector_id: int | None = None,
+    file_month: str | None = None,
+) -> DataFrame:
+    """Store a checkpoint and a partial file that agree, for each collector of an unfinished month.
+
+    A race stays done only if that collector's own lines hold all its six lanes; otherwise it is
+    `reopened`. Returns each race of the old checkpoints with its places in the new lists and its
+    number of rows, as read back. `collector_id` and `file_month` narrow down who is handed over.
+    """
+    inputs = Inputs(spark, data_dir)
+    archive = inputs.with_optional_history().archive
+    months = calendar.month_holdings(calendar.calendar(spark, current_month), archive, inputs.saves)
+    unfinished = [row.file_month for row in months.where("NOT archived").collect()]
+    saves = inputs.saves.where(F.col("file_month").isin(unfinished))
+    for column, wanted in zip(OWNER, (collector_id, file_month)):
+        saves = saves if wanted is None else saves.where(F.col(column) == wanted)
+    old = materialize(current_saves(saves).where("readable"), "stopped-saves")
+    files = Handover(spark, output_folder(spark, output, "handover"))
+    files.write(old, inputs.partial_lines)
+
+    new = materialize(files.saves(), "handed-over-saves")
+
+    def places(races: str, name: str) -> DataFrame:
+        numbered = new.select(*OWNER, F.posexplode(races).alias("index", "race_id"))
+        return numbered.select(*OWNED_RACE, (F.col("index").cast("bigint") + 1).alias(name))
+
+    reopened = F.col("was_done").isNotNull() & F.col("done_pos").isNull()
+    was_done = old.select(*OWNER, F.explode("done").alias("race_id"), F.lit(True).alias("was_done"))
+    return (
+        old.select(*OWNER, F.explode(F.array_union("listed", "done")).alias("race_id"))
+        .join(was_done, OWNED_RACE, "left")
+        .join(places("listed", "list_pos"), OWNED_RACE, "left")
+        .join(places("done", "done_pos"), OWNED_RACE, "left")
+        .join(files.rows().groupBy(OWNED_RACE).count(), OWNED_RACE, "left")
+        .withColumns({"n_rows": F.zeroifnull("count"), "reopened": reopened})
+        .drop("was_done", "count")
+    )
+
+
 def month_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listed, done and remaining races per month."""
     return checkpoints.month_progress(Inputs(spark, data_dir).saves)

@@ -42,7 +42,8 @@ def retry_wait_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether collectors paused between requests and renewed their sessions in time."""
-    return fetch_log.sessions(Inputs(spark, data_dir).attempts)
+    inputs = Inputs(spark, data_dir)
+    return fetch_log.sessions(inputs.attempts, inputs.site)
 
 
 def hot_urls_approx(spark: SparkSession, data_dir: str) -> DataFrame:

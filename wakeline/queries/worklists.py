@@ -15,7 +15,8 @@ def month_coverage(
     spark: SparkSession, data_dir: str, current_month: str = CURRENT_MONTH
 ) -> DataFrame:
     """Each calendar month as complete, partial or missing, and whether to reopen it."""
-    inputs, months = Inputs(spark, data_dir), calendar.calendar(spark, current_month)
+    inputs = Inputs(spark, data_dir).with_optional_history()
+    months = calendar.calendar(spark, current_month)
     return calendar.month_coverage(months, inputs.archive, inputs.saves)
 
 
@@ -23,7 +24,8 @@ def next_month_plan(
     spark: SparkSession, data_dir: str, current_month: str = CURRENT_MONTH
 ) -> DataFrame:
     """The next month to collect, and how many are left."""
-    inputs, months = Inputs(spark, data_dir), calendar.calendar(spark, current_month)
+    inputs = Inputs(spark, data_dir).with_optional_history()
+    months = calendar.calendar(spark, current_month)
     return calendar.next_month_plan(months, inputs.archive, inputs.saves)
 
 
@@ -31,8 +33,8 @@ def day_scan_plan(
     spark: SparkSession, data_dir: str, current_month: str = CURRENT_MONTH
 ) -> DataFrame:
     """Every day index that the calendar calls for, and whether it has landed."""
-    months = calendar.calendar(spark, current_month)
-    return calendar.day_scan_plan(months, Inputs(spark, data_dir).attempts)
+    inputs, months = Inputs(spark, data_dir), calendar.calendar(spark, current_month)
+    return calendar.day_scan_plan(months, inputs.attempts, inputs.site)
 
 
 def month_meetings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,22 +51,26 @@ def meeting_races(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def race_worklist(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store each month's ordered list of races, with batches and page urls."""
-    races = discovery.race_worklist(DayScan(Inputs(spark, data_dir).attempts).listings)
+    inputs = Inputs(spark, data_dir)
+    races = discovery.race_worklist(DayScan(inputs.attempts).listings, inputs.site)
     return write_table(races, f"{output_folder(spark, output, 'worklist')}/worklist", "file_month")
 
 
 def refetch_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages of listed races that should be fetched again, and why."""
-    attempts = Inputs(spark, data_dir).attempts
-    return discovery.refetch_worklist(discovery.listed_races(DayScan(attempts).listings), attempts)
+    inputs = Inputs(spark, data_dir)
+    races = discovery.listed_races(DayScan(inputs.attempts).listings)
+    return discovery.refetch_worklist(races, inputs.attempts, inputs.site)
 
 
 def unlisted_meetings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Meetings without a usable result list; a month counts as complete without their races."""
-    attempts = Inputs(spark, data_dir).attempts
-    return discovery.unlisted_meetings(DayScan(attempts).listings, attempts)
+    inputs = Inputs(spark, data_dir)
+    listings = DayScan(inputs.attempts).listings
+    return discovery.unlisted_meetings(listings, inputs.attempts, inputs.site)
 
 
 def link_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's distance in links from a day index; null for pages that no day scan reaches."""
-    return link_graph.link_depth(Inputs(spark, data_dir).attempts)
+    inputs = Inputs(spark, data_dir)
+    return link_graph.link_depth(inputs.attempts, inputs.site)

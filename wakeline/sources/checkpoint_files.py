@@ -1,4 +1,4 @@
-"""Checkpoints as JSON Lines files: one document per collector and month, in a folder per month.
+"""Checkpoints in the collectors' JSON layout, in a table keyed by collector and month.
 
 A file for each document would multiply files with collectors, and committing them would take
 far longer than writing them.
@@ -7,31 +7,25 @@ far longer than writing them.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wakeline.operators.checkpoints import OWNER
+from wakeline.operators.ordering import replacing
 from wakeline.schemas import INPUT_TABLES
-from wakeline.sources.files import Folder
-from wakeline.sources.tables import literal_rows
+from wakeline.sources.tables import Table
 
 
-def write_checkpoints(documents: DataFrame, path: str) -> None:
-    """Replace the checkpoints of the months in `documents` with their `body`.
+def checkpoint_table(spark: SparkSession, path: str) -> Table:
+    """It has the shape of the table of checkpoint saves, with one save per collector and month."""
+    return Table(spark, path, INPUT_TABLES["checkpoint_saves"], ["file_month"])
 
-    Spark writes to a staging folder and moves files into place only when all are complete, so
-    a reader never sees half a checkpoint.
+
+def as_saves(documents: DataFrame) -> DataFrame:
+    identity = {"save_id": F.xxhash64(*OWNER, "body"), "written_at": F.current_timestamp()}
+    return documents.withColumns(identity)
+
+
+def write_checkpoints(table: Table, documents: DataFrame) -> None:
+    """Replace the checkpoints of these collectors and months with their `body`, and no others.
+
+    Spark moves files into place only when all are complete, so a reader never sees half of one.
     """
-    by_month = documents.select("file_month", "body").hint("rebalance", "file_month")
-    writer = by_month.write.partitionBy("file_month").option("partitionOverwriteMode", "dynamic")
-    writer.mode("overwrite").text(path)
-
-
-def read_checkpoints(spark: SparkSession, path: str) -> DataFrame:
-    """The files of `write_checkpoints` in the shape of the table of checkpoint saves."""
-    if not Folder(spark, path).find("file_month=*"):
-        return literal_rows(spark, [], INPUT_TABLES["checkpoint_saves"])
-    lines = spark.read.schema("body string, file_month string").text(path)
-    return lines.select(
-        F.xxhash64("body").alias("save_id"),
-        F.get_json_object("body", "$.collector_id").cast("bigint").alias("collector_id"),
-        "file_month",
-        F.col("_metadata.file_modification_time").alias("written_at"),
-        "body",
-    )
+    table.merge(as_saves(documents), table.partitions_of(documents), replacing(*OWNER))

@@ -20,8 +20,8 @@ HEADER_BYTES = len(f"{','.join(HEADER)}\n".encode())
 RECORDS_PER_FILE = 500_000
 
 _FORMAT = {"escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
-_READ = _FORMAT | {"header": True, "multiLine": True}
-_WRITE = _FORMAT | {
+READ_OPTIONS = _FORMAT | {"header": True, "multiLine": True}
+WRITE_OPTIONS = _FORMAT | {
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -43,14 +43,11 @@ class CsvFiles:
         self.folder = Folder(spark, path)
         self.period = period
 
-    def write(self, entries: DataFrame, gather: bool = True) -> None:
-        """Replace the periods that have rows in `entries`; each file is sorted by race and lane.
-
-        `gather` brings each period's rows together first, so that it gets few files.
-        """
+    def write(self, entries: DataFrame) -> None:
+        """Replace the periods that have rows in `entries`; each file is sorted by race and lane."""
+        # Rebalancing gathers a period's rows into few files but splits one that is large.
         rows = entries.select(*ENTRY_COLUMNS, self._relabel("-", "_"))
-        if gather:
-            rows = rows.hint("rebalance", self.period)
+        rows = rows.hint("rebalance", self.period)
         ordered = rows.sortWithinPartitions(self.period, "race_id", "waku")
         self._save(ordered.toDF(*HEADER, self.period), header=True)
 
@@ -101,13 +98,14 @@ class CsvFiles:
         return F.translate(self.period, old, new).alias(self.period)
 
     def _save(self, rows: DataFrame, header: bool) -> None:
-        writer = rows.write.options(**_WRITE, header=header, maxRecordsPerFile=RECORDS_PER_FILE)
-        writer.partitionBy(self.period).mode("overwrite").csv(self.folder.path)
+        options = WRITE_OPTIONS | {"header": header, "maxRecordsPerFile": RECORDS_PER_FILE}
+        writer = rows.write.options(**options).partitionBy(self.period)
+        writer.mode("overwrite").csv(self.folder.path)
 
     def _load(self, columns: str, periods: Iterable[str] | None, **options) -> DataFrame:
         schema = f"{columns}, {self.period} string"
         if not self.folder.exists():
             return literal_rows(self.spark, [], schema)
-        rows = self.spark.read.schema(schema).options(**_READ, **options).csv(self.folder.path)
-        rows = rows.withColumn(self.period, self._relabel("_", "-"))
+        reader = self.spark.read.schema(schema).options(**READ_OPTIONS, **options)
+        rows = reader.csv(self.folder.path).withColumn(self.period, self._relabel("_", "-"))
         return rows if periods is None else rows.where(F.col(self.period).isin(*periods))

@@ -1,11 +1,28 @@
 """Live tables under late, repeated and replayed batches, and across restarts."""
 
+from itertools import count
+
 import pyarrow.parquet as pq
+import pytest
 
 from tests.support import site
-from tests.support.compare import tuples_of
-from tests.support.rows import arrow_table, at, checkpoint, fetch, frame, save, stored
+from tests.support.compare import files_in, tuples_of
+from tests.support.rows import (
+    arrow_table,
+    at,
+    checkpoint,
+    fetch,
+    frame,
+    meeting,
+    save,
+    stored,
+    write_inputs,
+)
+from wakeline.cli import jobs
+from wakeline.operators.ordering import keeping_latest
 from wakeline.queries.streams import stream_page_pairing
+from wakeline.sources.tables import literal_rows
+from wakeline.streaming.batch_log import BatchLog
 from wakeline.streaming.live_table import LiveTable
 from wakeline.streaming.pages import FetchHealth, RaceDiscovery, RaceEntries
 from wakeline.streaming.records import CleanArchive, MonthProgress
@@ -13,15 +30,17 @@ from wakeline.streaming.records import CleanArchive, MonthProgress
 DAY = "20260301"
 CARD, RESULT = site.card_url("01", DAY, 1), site.result_url("01", DAY, 1)
 
+_batch_ids = count()
+
 
 def take(table: LiveTable, *batches: list[dict]):
     for rows in batches:
-        table.update(frame(table.spark, table.source, rows), batches.index(rows))
+        table.update(frame(table.spark, table.source, rows), next(_batch_ids))
     return table.read()
 
 
 def test_card_and_result_are_each_replaced_only_by_a_newer_copy(spark, tmp_path):
-    table = RaceEntries(spark, tmp_path, frame(spark, "venues", []), by_day=True)
+    table = RaceEntries(spark, tmp_path, frame(spark, "venues", []))
 
     def lane_one(*batches: list[dict]) -> list[tuple]:
         return tuples_of(take(table, *batches).where("waku = '1'"), "date", "player_name", "rank")
@@ -32,7 +51,45 @@ def test_card_and_result_are_each_replaced_only_by_a_newer_copy(spark, tmp_path)
     newer = [fetch(RESULT, "", seconds=6), fetch(CARD, "gone", seconds=6, status=404)]
     assert lane_one(newer, []) == [("2026-03-01", "a", "")]
     assert table.read().count() == 6
-    assert (tmp_path / "entries/period=2026-03-01").is_dir()
+
+
+def test_a_batch_writes_only_its_own_races_and_rewrites_nothing(spark, tmp_path):
+    table = RaceEntries(spark, tmp_path, frame(spark, "venues", []))
+    month = [
+        fetch(site.card_url("01", f"202603{day:02}", 1), site.card(), 9) for day in range(1, 9)
+    ]
+    take(table, month)
+    for seconds, name in ((10, "newer"), (1, "older")):
+        before = files_in(tmp_path, "**/*.parquet")
+        entries = take(table, [fetch(CARD, site.card(name), seconds)])
+        after = files_in(tmp_path, "**/*.parquet")
+        assert before < after
+        assert spark.read.parquet(*(str(path) for path, _ in after - before)).count() == 1
+        assert tuples_of(entries.groupBy("player_name").count()) == [("newer", 6), ("試験", 42)]
+
+
+def test_a_copy_that_fails_never_replaces_a_sound_one(spark, tmp_path, failing_text):
+    table = RaceEntries(spark, tmp_path, frame(spark, "venues", []))
+    failing = [fetch(url, site.card(site.FAULT), 1) for url in (CARD, site.card_url("01", DAY, 2))]
+    entries = take(table, [fetch(CARD, site.card("sound"))], failing)
+    assert entries.where("player_name = 'sound'").count() == 6
+    assert tuples_of(table.quarantine()) == [(f"{DAY}0102", "RuntimeError: injected")]
+
+
+def test_batches_are_compacted_and_a_replayed_or_broken_one_does_no_harm(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("wakeline.streaming.batch_log.FAN_IN", 2)
+    log = BatchLog(spark, tmp_path, "key int, version int", keeping_latest(["key"], "version"))
+    literal_rows(spark, [(9, 9)], log.schema).write.parquet(f"{tmp_path}/batches_4_4")
+    for batch_id in (0, 1, 2, 3, 3, 4):
+        assert (9, 9) not in tuples_of(log.read())
+        log.add(literal_rows(spark, [(batch_id % 3, batch_id)], log.schema), batch_id)
+    assert tuples_of(log.read()) == [(0, 3), (1, 4), (2, 2)]
+    assert log.superseded() == ["batches_0_0", "batches_0_1", "batches_2_2"]
+    assert {
+        file.split("/")[-2] for file in log.read().inputFiles()
+    } == {"batches_0_3", "batches_4_4"}
 
 
 def test_a_list_waits_for_its_index_and_a_newer_index_withdraws_it(spark, tmp_path):
@@ -74,12 +131,26 @@ def test_a_restart_takes_in_only_the_files_that_are_new(spark, tmp_path):
     def run_after(*fetches: dict) -> list[tuple]:
         for row in fetches:
             pq.write_table(arrow_table("race_pages", [row]), landing / f"{row['page_id']}.parquet")
-        pairing = stream_page_pairing(spark, str(tmp_path), tmp_path / "live")
+        pairing = stream_page_pairing(spark, str(tmp_path), tmp_path / "live", batch_bytes=1)
         return tuples_of(pairing, "status", "wait_seconds")
 
-    assert run_after(*(fetch(CARD, "", seconds) for seconds in (5, 3, 4))) == [("card_only", None)]
-    files = set(tmp_path.glob("live/pairing/**/*"))
+    assert run_after(fetch(CARD, "", seconds=5)) == [("card_only", None)]
+    files = files_in(tmp_path)
     assert run_after() == [("card_only", None)]
-    assert set(tmp_path.glob("live/pairing/**/*")) == files
-    assert run_after(fetch(RESULT, "", seconds=1.5)) == [("paired", -1.5)]
+    assert files_in(tmp_path) == files
+    later = [fetch(CARD, "", seconds=3), fetch(RESULT, "", seconds=1.5), fetch(CARD, "", seconds=4)]
+    assert run_after(*later) == [("paired", -1.5)]
     assert len(list(tmp_path.glob("live/checkpoint/commits/[0-9]"))) == 4
+
+
+@pytest.mark.parametrize("job", [job for job in jobs() if job.startswith("stream_")])
+def test_a_second_run_on_a_single_file_changes_nothing(spark, tmp_path, job):
+    data = write_inputs(
+        tmp_path,
+        race_pages=meeting("01", DAY, races=1),
+        checkpoint_saves=[save(1, "2026-03", checkpoint([]))],
+        entry_archive=[stored("202302010101", "1")],
+    )
+    first, files = tuples_of(jobs()[job](spark, data, tmp_path / "live")), files_in(tmp_path)
+    assert tuples_of(jobs()[job](spark, data, tmp_path / "live")) == first != []
+    assert files_in(tmp_path) == files

@@ -38,9 +38,9 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], *version: str) -> DataF
     return first_per_key(rows, keys, *map(F.desc, version))
 
 
-def keeping_latest(keys: Sequence[str], *version: str) -> MergeRule:
-    """A rule for `Table.merge`: of stored and new rows, each key keeps its greatest version."""
-    return lambda stored, new: latest_per_key(stored.unionByName(new), keys, *version)
+def keeping_latest(keys: Sequence[str], *version: str) -> Callable[[DataFrame], DataFrame]:
+    """A rule for `BatchLog`: each key keeps its greatest version."""
+    return lambda rows: latest_per_key(rows, keys, *version)
 
 
 def replacing(*keys: str) -> MergeRule:

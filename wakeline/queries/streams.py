@@ -1,62 +1,73 @@
 """Jobs that stream an input table into a live table and return the stored result.
 
-A table that is a folder of many files is followed where it lies, so a later run with the same
-`output` takes in only the files that are new. A table of one or two files is replayed instead.
+The table is followed where it lies, in batches of at most `batch_bytes` of files, so a later run
+with the same `output` takes in only the files that are new. `landing` names another folder for
+that table's files than the one in `data_dir`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.inputs import Inputs
 from wakeline.queries.output import output_folder
-from wakeline.streaming.live_table import LiveTable
+from wakeline.sources.files import Folder
+from wakeline.streaming.live_table import BATCH_BYTES, LiveTable
 from wakeline.streaming.pages import FetchHealth, PagePairing, RaceDiscovery, RaceEntries
 from wakeline.streaming.records import CleanArchive, MonthProgress
 
-BATCHES = 3
 
-
-def _stream(table: LiveTable, data_dir: str) -> DataFrame:
-    inputs = Inputs(table.spark, data_dir)
-    rows = inputs.table(table.source)
-    if files_per_batch := len(rows.inputFiles()) // BATCHES:
-        table.catch_up(inputs.path(table.source), files_per_batch)
-    else:
-        table.replay(rows, BATCHES)
+def _stream(
+    table: LiveTable, data_dir: str, landing: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    landing = landing or Inputs(table.spark, data_dir).path(table.source)
+    if not Folder(table.spark, landing).exists():
+        raise FileNotFoundError(landing)
+    table.catch_up(landing, batch_bytes)
     return table.read()
 
 
-def stream_race_entries(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_race_entries(
+    spark: SparkSession, data_dir: str, output: str | None = None, **source
+) -> DataFrame:
     """Keep the six-row table current while cards and results land at different times."""
     root, venues = output_folder(spark, output, "live-entries"), Inputs(spark, data_dir).venues
-    return _stream(RaceEntries(spark, root, venues), data_dir)
+    return _stream(RaceEntries(spark, root, venues), data_dir, **source)
 
 
 def stream_race_discovery(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, **source
 ) -> DataFrame:
     """Keep the race list current while day indexes and result lists land."""
-    return _stream(RaceDiscovery(spark, output_folder(spark, output, "live-races")), data_dir)
+    table = RaceDiscovery(spark, output_folder(spark, output, "live-races"))
+    return _stream(table, data_dir, **source)
 
 
-def stream_page_pairing(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_page_pairing(
+    spark: SparkSession, data_dir: str, output: str | None = None, **source
+) -> DataFrame:
     """Watch for races that lack their card or result, and measure the wait between the two."""
-    return _stream(PagePairing(spark, output_folder(spark, output, "live-pairing")), data_dir)
+    table = PagePairing(spark, output_folder(spark, output, "live-pairing"))
+    return _stream(table, data_dir, **source)
 
 
-def stream_fetch_health(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_fetch_health(
+    spark: SparkSession, data_dir: str, output: str | None = None, **source
+) -> DataFrame:
     """Count attempts, throttling and failures per collector and hour while fetches land."""
-    return _stream(FetchHealth(spark, output_folder(spark, output, "live-health")), data_dir)
+    table = FetchHealth(spark, output_folder(spark, output, "live-health"))
+    return _stream(table, data_dir, **source)
 
 
 def stream_month_progress(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, **source
 ) -> DataFrame:
     """Keep each month's progress current while checkpoint saves land."""
-    return _stream(MonthProgress(spark, output_folder(spark, output, "live-progress")), data_dir)
+    table = MonthProgress(spark, output_folder(spark, output, "live-progress"))
+    return _stream(table, data_dir, **source)
 
 
 def stream_archive_merge(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, **source
 ) -> DataFrame:
     """Merge month-file rows into the clean table while files, corrections and repeats land."""
-    return _stream(CleanArchive(spark, output_folder(spark, output, "live-archive")), data_dir)
+    table = CleanArchive(spark, output_folder(spark, output, "live-archive"))
+    return _stream(table, data_dir, **source)

@@ -1,7 +1,7 @@
 """Tables that are kept up to date as files land.
 
 Rows can land weeks late and none may be dropped, so no watermark would ever let Spark's state
-store forget a key. State is kept in tables divided by date instead, and a batch rewrites only
-the partitions that it touches. Every merge keeps the newest, the earliest or the distinct rows,
-so repeats, replays and the order of arrival change nothing.
+store forget a key. Instead each batch adds what it says as a small table of its own, and reading
+keeps the newest, the earliest or the distinct rows of all. A batch thus costs what it holds and
+rewrites nothing, and repeats, replays and the order of arrival change no result.
 """

@@ -1,32 +1,28 @@
 """Run a table's batch logic on the files that land in a folder."""
 
 from abc import ABC, abstractmethod
-from math import ceil
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from wakeline.functions.urls import SITE
+from wakeline.inputs import configured_site
 from wakeline.schemas import INPUT_TABLES
-from wakeline.sources.scratch import new_folder
-from wakeline.sources.tables import Table
+from wakeline.streaming.batch_log import BatchLog
 
+BATCH_BYTES = 2**36
 
-class LiveTable(ABC):
-    """Keeps its tables and its stream's checkpoint under `root`.
 
-    Tables of races and fetches are divided by month. `by_day` divides them by day, so that a
-    batch rewrites less where months are huge; it must stay the same for the life of a table.
-    """
+class LiveTable(ABC):
+    """Keeps its tables and its stream's checkpoint under `root`; they only make sense together."""
 
     # The input table whose schema the landed files have, and the columns of it that go unread.
     source: str
     unread: tuple[str, ...] = ()
 
-    def __init__(self, spark: SparkSession, root: str, site: str = SITE, by_day: bool = False):
-        self.spark, self.root, self.site, self.by_day = spark, str(root), site, by_day
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root, self.site = spark, str(root), configured_site(spark)
 
     @abstractmethod
     def update(self, batch: DataFrame, batch_id: int) -> None:
@@ -36,47 +32,29 @@ class LiveTable(ABC):
     def read(self) -> DataFrame:
         """The stored result."""
 
-    def start(self, landing: str, files_per_batch: int | None = None, **trigger) -> StreamingQuery:
-        """Follow the folder from the checkpoint on, with a trigger like `processingTime`."""
+    def start(self, landing: str, batch_bytes: int = BATCH_BYTES, **trigger) -> StreamingQuery:
+        """Follow a folder or a file from the checkpoint on, with a trigger like `processingTime`.
+
+        A batch takes as many whole files as fit in `batch_bytes`, and at least one.
+        """
         columns = StructType.fromDDL(INPUT_TABLES[self.source])
         schema = StructType([column for column in columns if column.name not in self.unread])
-        reader = self.spark.readStream.schema(schema)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        writer = reader.parquet(str(landing)).writeStream.foreachBatch(self.update)
+        reader = self.spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
+        # A stream cannot be pointed at a single file, but at a pattern that matches one.
+        parent, slash, name = str(landing).rstrip("/").rpartition("/")
+        files = reader.parquet(f"{parent}{slash}{{{name}}}", recursiveFileLookup=True)
+        writer = files.writeStream.foreachBatch(self.update)
         if trigger:
             writer = writer.trigger(**trigger)
         return writer.start(checkpointLocation=f"{self.root}/checkpoint")
 
-    def catch_up(self, landing: str, files_per_batch: int | None = None) -> None:
+    def catch_up(self, landing: str, batch_bytes: int = BATCH_BYTES) -> None:
         """Take in the files that have landed since the last run, then stop."""
-        query = self.start(landing, files_per_batch, availableNow=True)
+        query = self.start(landing, batch_bytes, availableNow=True)
         try:
             query.awaitTermination()
         finally:
             query.stop()
 
-    def replay(self, rows: DataFrame, deliveries: int) -> None:
-        """Take in stored rows that are not in files of batch size, in their stored order.
-
-        The stream stops after each delivery and restarts from its checkpoint for the next, as it
-        would under a scheduler.
-        """
-        folder = new_folder(self.spark, "replay")
-        # A file for every core in each delivery.
-        per_file = ceil(rows.count() / deliveries / self.spark.sparkContext.defaultParallelism)
-        writer = rows.drop(*self.unread).write.option("maxRecordsPerFile", per_file)
-        writer.parquet(f"{folder.path}/waiting")
-        files = folder.find("waiting/*.parquet")
-        per_delivery = ceil(len(files) / deliveries)
-        for first in range(0, len(files), per_delivery):
-            folder.move(files[first : first + per_delivery], "landed")
-            self.catch_up(f"{folder.path}/landed")
-        folder.remove()
-
-    def _period(self, date: Column) -> Column:
-        """The partition of a date."""
-        return F.substring(date.cast("string"), 1, 10 if self.by_day else 7).alias("period")
-
-    def _table(self, name: str, schema: str, *partition_by: str) -> Table:
-        return Table(self.spark, f"{self.root}/{name}", schema, partition_by)
+    def _log(self, name: str, schema: str, resolve: Callable[[DataFrame], DataFrame]) -> BatchLog:
+        return BatchLog(self.spark, f"{self.root}/{name}", schema, resolve)

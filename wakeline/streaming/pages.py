@@ -3,65 +3,55 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.functions import keys, times, urls
+from wakeline.functions import times, urls
 from wakeline.operators import discovery, fetch_log
 from wakeline.operators.entries import assemble, read_races
-from wakeline.operators.ordering import keeping_latest, replacing
+from wakeline.operators.ordering import keeping_latest
 from wakeline.operators.pages import PAGE_VERSION, good_copies, with_route
-from wakeline.schemas import CARD_COLUMNS, ENTRY_COLUMNS, ENTRY_DDL, RACE_COLUMNS, RESULT_COLUMNS
+from wakeline.schemas import ENTRY_COLUMNS, INPUT_TABLES
+from wakeline.sources.tables import literal_rows
 from wakeline.streaming.live_table import LiveTable
 
-_VERSION = "struct<fetched_at: timestamp, page_id: bigint>"
-
-
-def _answers(attempts: DataFrame, *kinds: str) -> DataFrame:
-    """Tells which partitions a batch touches without reading a page."""
-    return attempts.where((F.col("http_status") == 200) & F.col("kind").isin(*kinds))
+_PAGES = ("card", "result")
 
 
 class RaceEntries(LiveTable):
     """The six-row table. A race appears with its first page and changes with every newer one.
 
-    Rows remember which copy of each page they came from, so the card's columns and the result's
-    are replaced separately, and no page is kept or parsed twice.
+    What a card and a result say is stored with the copy that it came from, so each is replaced on
+    its own, and no page is kept or parsed twice. A copy that could be read only in part never
+    replaces a sound one from another batch.
     """
 
     source = "race_pages"
 
-    def __init__(self, spark: SparkSession, root: str, venues: DataFrame, **options):
-        super().__init__(spark, root, **options)
+    def __init__(self, spark: SparkSession, root: str, venues: DataFrame):
+        super().__init__(spark, root)
         self.venues = venues
-        versions = f"card_version {_VERSION}, result_version {_VERSION}"
-        self.entries = self._table("entries", f"{ENTRY_DDL}, {versions}, period string", "period")
+        schema = self._races_in(literal_rows(spark, [], INPUT_TABLES[self.source])).schema
+        self.races = self._log("races", schema.toNullable().toDDL(), self._newest)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        attempts = with_route(batch, self.site)
-        period = self._period(keys.dashed_date_of("race_id"))
-        answers = _answers(attempts, urls.CARD, urls.RESULT)
-        periods = self.entries.partitions_of(answers.select(period))
-        versions = {f"{page}_version": F.col(f"{page}.version") for page in ("card", "result")}
-        rows = assemble(read_races(attempts).withColumns(versions), self.venues, list(versions))
-        self.entries.merge(rows.select("*", period), periods, self._combine)
+        self.races.add(self._races_in(batch), batch_id)
+
+    def read(self) -> DataFrame:
+        return assemble(self.races.read(), self.venues).select(*ENTRY_COLUMNS)
+
+    def quarantine(self) -> DataFrame:
+        """The races that rest on a page which could not be read in full, and why."""
+        error = F.coalesce(*(f"{page}.error" for page in _PAGES)).alias("error")
+        return self.races.read().select("race_id", error).dropna()
+
+    def _races_in(self, batch: DataFrame) -> DataFrame:
+        return read_races(with_route(batch, self.site))
 
     @staticmethod
-    def _combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        def from_newer(version: str, *columns: str) -> list[str]:
-            newer = f"new.{version} > old.{version} OR (old.{version} IS NULL AND new.arrived)"
-            return [f"if({newer}, new.{c}, old.{c}) AS {c}" for c in (version, *columns)]
-
-        new, key = changes.withColumn("arrived", F.lit(True)), ["period", "race_id", "waku"]
-        return (
-            stored.alias("old")
-            .join(new.alias("new"), key, "full")
-            .selectExpr(
-                *key,
-                *from_newer("card_version", *RACE_COLUMNS[1:], *CARD_COLUMNS),
-                *from_newer("result_version", *RESULT_COLUMNS),
-            )
-        )
+    def _newest(races: DataFrame) -> DataFrame:
+        def best(page: str) -> Column:
+            rank = F.struct(F.isnull(f"{page}.error"), f"{page}.version")
+            return F.max_by(page, F.when(F.col(page).isNotNull(), rank)).alias(page)
 
-    def read(self) -> DataFrame:
-        return self.entries.read().select(*ENTRY_COLUMNS)
+        return races.groupBy("race_id").agg(*map(best, _PAGES))
 
 
 class RaceDiscovery(LiveTable):
@@ -69,24 +59,17 @@ class RaceDiscovery(LiveTable):
 
     source = "race_pages"
 
-    def __init__(self, spark: SparkSession, root: str, **options):
-        super().__init__(spark, root, **options)
-        self.listings = self._table(
-            "listings", f"{discovery.LISTING_SCHEMA}, file_month string", "file_month"
-        )
-        race = "race_id string, file_month string, jcd string, hd string, rno int"
-        self.races = self._table("races", race, "file_month")
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        latest = keeping_latest(["url"], *PAGE_VERSION)
+        self.listings = self._log("listings", discovery.LISTING_SCHEMA, latest)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        attempts, month = with_route(batch, self.site), keys.month_of("hd").alias("file_month")
-        answers = _answers(attempts, urls.INDEX, urls.RESULT_LIST)
-        months = self.listings.partitions_of(answers.select(month))
-        pages = discovery.listing_pages(attempts).select("*", month)
-        self.listings.merge(pages, months, keeping_latest(["url"], *PAGE_VERSION))
-        self.races.rewrite(months, discovery.listed_races(self.listings.read(months)))
+        self.listings.add(discovery.listing_pages(with_route(batch, self.site)), batch_id)
 
     def read(self) -> DataFrame:
-        return self.races.read()
+        races = discovery.listed_races(self.listings.read())
+        return races.select("race_id", "file_month", "jcd", "hd", "rno")
 
 
 class PagePairing(LiveTable):
@@ -94,49 +77,38 @@ class PagePairing(LiveTable):
 
     source = "race_pages"
 
-    def __init__(self, spark: SparkSession, root: str, **options):
-        super().__init__(spark, root, **options)
-        self.pairing = self._table(
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        self.pairing = self._log(
             "pairing",
             "race_id string, status string, card_at timestamp, result_at timestamp, "
-            "wait_seconds double, period string",
-            "period",
+            "wait_seconds double",
+            self._earliest,
         )
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         def time_of(kind: str) -> Column:
             return F.when(F.col("kind") == kind, F.col("fetched_at"))
 
-        attempts = with_route(batch, self.site)
-        period = self._period(keys.dashed_date_of("hd"))
-        answers = _answers(attempts, urls.CARD, urls.RESULT)
-        periods = self.pairing.partitions_of(answers.select(period))
-        sightings = good_copies(attempts, urls.CARD, urls.RESULT).select(
-            period,
-            "race_id",
-            time_of(urls.CARD).alias("card_at"),
-            time_of(urls.RESULT).alias("result_at"),
+        sightings = good_copies(with_route(batch, self.site), urls.CARD, urls.RESULT).select(
+            "race_id", time_of(urls.CARD).alias("card_at"), time_of(urls.RESULT).alias("result_at")
         )
-        self.pairing.merge(sightings, periods, self._combine)
+        self.pairing.add(self._earliest(sightings), batch_id)
+
+    def read(self) -> DataFrame:
+        return self.pairing.read()
 
     @staticmethod
-    def _combine(stored: DataFrame, sightings: DataFrame) -> DataFrame:
-        status = (
-            F.when(F.col("result_at").isNull(), "card_only")
-            .when(F.col("card_at").isNull(), "result_only")
-            .otherwise("paired")
-        )
-        wait = times.seconds_between("card_at", "result_at")
-        return (
-            sightings.unionByName(stored.select(*sightings.columns))
-            .groupBy("period", "race_id")
-            .agg(F.min("card_at").alias("card_at"), F.min("result_at").alias("result_at"))
-            .withColumns({"status": status, "wait_seconds": wait})
+    def _earliest(sightings: DataFrame) -> DataFrame:
+        card_at, result_at = F.min("card_at"), F.min("result_at")
+        status = F.when(result_at.isNull(), "card_only").when(card_at.isNull(), "result_only")
+        return sightings.groupBy("race_id").agg(
+            status.otherwise("paired").alias("status"),
+            card_at.alias("card_at"),
+            result_at.alias("result_at"),
+            times.seconds_between(card_at, result_at).alias("wait_seconds"),
         )
 
-    def read(self) -> DataFrame:
-        return self.pairing.read().drop("period")
-
 
 class FetchHealth(LiveTable):
     """Attempts, throttling and failures per collector and hour.
@@ -147,23 +119,26 @@ class FetchHealth(LiveTable):
 
     source = "race_pages"
     unread = ("url", "html")
+    _HOUR = ["collector_id", "hour_start"]
 
-    def __init__(self, spark: SparkSession, root: str, **options):
-        super().__init__(spark, root, **options)
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
         hour = "collector_id bigint, hour_start timestamp"
         counts = "attempts bigint, ok bigint, not_found bigint, throttled bigint, failed bigint"
-        attempt = f"page_id bigint, {hour}, outcome string"
-        self.log = self._table("log", f"{attempt}, period string", "period")
-        self.health = self._table("health", f"{hour}, {counts}, period string", "period")
+        attempt = f"day date, page_id bigint, {hour}, outcome string"
+        self.log = self._log("log", attempt, resolve=lambda attempts: attempts)
+        self.health = self._log(
+            "health", f"{hour}, {counts}, batch_id bigint", keeping_latest(self._HOUR, "batch_id")
+        )
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        hour, period = ["collector_id", "hour_start"], self._period(times.utc_date("hour_start"))
-        attempts = fetch_log.hourly_attempts(batch).select("*", period)
-        periods = self.log.partitions_of(attempts)
-        self.log.append(attempts)
-        touched = self.log.read(periods).join(attempts.select(*hour).distinct(), hour, "left_semi")
-        counted = fetch_log.hourly_health(touched).select("*", period)
-        self.health.merge(counted, periods, replacing(*hour))
+        attempts = fetch_log.hourly_attempts(batch).withColumn("day", times.utc_date("hour_start"))
+        self.log.add(attempts, batch_id)
+        days = [day for (day,) in attempts.select("day").distinct().collect()]
+        hours = attempts.select(self._HOUR).distinct()
+        touched = self.log.read(F.col("day").isin(days)).join(hours, self._HOUR, "left_semi")
+        counted = fetch_log.hourly_health(touched).withColumn("batch_id", F.lit(batch_id))
+        self.health.add(counted, batch_id)
 
     def read(self) -> DataFrame:
-        return self.health.read().drop("period")
+        return self.health.read().drop("batch_id")

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.functions import keys
 from wakeline.operators import checkpoints, repair
 from wakeline.operators.ordering import keeping_latest
 from wakeline.schemas import ENTRY_DDL, INPUT_TABLES
@@ -15,33 +14,30 @@ class MonthProgress(LiveTable):
 
     source = "checkpoint_saves"
 
-    def __init__(self, spark: SparkSession, root: str, **options):
-        super().__init__(spark, root, **options)
-        self.saves = self._table(
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        self.saves = self._log(
             "current_saves",
-            "collector_id bigint, file_month string, readable boolean, written_at timestamp, "
+            "file_month string, collector_id bigint, readable boolean, written_at timestamp, "
             "save_id bigint, done array<string>, listed array<string>",
-            "file_month",
+            keeping_latest(checkpoints.OWNER, *checkpoints.SAVE_VERSION),
         )
-        self.progress = self._table(
+        self.progress = self._log(
             "progress",
             "file_month string, collectors bigint, total bigint, done bigint, remaining bigint, "
-            "stray_done bigint, complete boolean",
-            "file_month",
+            "stray_done bigint, complete boolean, batch_id bigint",
+            keeping_latest(["file_month"], "batch_id"),
         )
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        months = self.saves.partitions_of(batch)
-        self.saves.merge(
-            checkpoints.current_saves(batch).select(*self.saves.schema.names),
-            months,
-            keeping_latest(checkpoints.OWNER, *checkpoints.SAVE_VERSION),
-        )
-        current = self.saves.read(months)
-        self.progress.replace_partitions(checkpoints.progress_of(current, current))
+        self.saves.add(checkpoints.current_saves(batch), batch_id)
+        months = [month for (month,) in batch.select("file_month").distinct().collect()]
+        current = self.saves.read(F.col("file_month").isin(months))
+        progress = checkpoints.progress_of(current, current)
+        self.progress.add(progress.withColumn("batch_id", F.lit(batch_id)), batch_id)
 
     def read(self) -> DataFrame:
-        return self.progress.read()
+        return self.progress.read().drop("batch_id")
 
 
 class CleanArchive(LiveTable):
@@ -49,27 +45,19 @@ class CleanArchive(LiveTable):
 
     source = "entry_archive"
 
-    def __init__(self, spark: SparkSession, root: str, **options):
-        super().__init__(spark, root, **options)
-        # Divided by the month of the race, as a correction may come in another month's file.
-        self.entries = self._table(
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        self.entries = self._log(
             "entries",
-            f"row_id bigint, saved_at timestamp, file_month string, {ENTRY_DDL}, period string",
-            "period",
-        )
-        self.quarantine = self._table(
-            "quarantine", f"{INPUT_TABLES[self.source]}, reason string, batch_id bigint", "batch_id"
+            f"row_id bigint, saved_at timestamp, file_month string, {ENTRY_DDL}",
+            keeping_latest(repair.ENTRY_KEY, *repair.ROW_VERSION),
         )
+        rejected = f"{INPUT_TABLES[self.source]}, reason string"
+        self.quarantine = self._log("quarantine", rejected, lambda rows: rows.distinct())
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        rejected = repair.invalid_rows(batch).withColumn("batch_id", F.lit(batch_id))
-        self.quarantine.replace_partitions(rejected)
-        valid = repair.valid_rows(batch).select("*", self._period(keys.dashed_date_of("race_id")))
-        self.entries.merge(
-            repair.repair_values(valid),
-            self.entries.partitions_of(valid),
-            keeping_latest(repair.ENTRY_KEY, *repair.ROW_VERSION),
-        )
+        self.quarantine.add(repair.invalid_rows(batch), batch_id)
+        self.entries.add(repair.repair_values(repair.valid_rows(batch)), batch_id)
 
     def read(self) -> DataFrame:
-        return self.entries.read().drop("period")
+        return self.entries.read()

@@ -4,16 +4,18 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Iterable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wakeline.functions.urls import SITE
-from wakeline.inputs import Inputs
+from wakeline.inputs import SITE_SETTING, Inputs, configured_site
+from wakeline.operators.calendar import FIRST_MONTH, this_month
 from wakeline.operators.fetch_log import RUN_BUDGET_MINUTES
 from wakeline.operators.run_log import DONE, EXIT_COMPLETE, EXIT_FAILED, EXIT_INCOMPLETE
+from wakeline.plans.file_import import ImportStore
 from wakeline.plans.schedule import Backlog, RunState, backfill, run_scheduled
 from wakeline.plans.store import Store
-from wakeline.plans.year_build import build_year
+from wakeline.plans.year_build import build_year, select_months
 from wakeline.queries import (
     archive,
     builds,
@@ -26,13 +28,19 @@ from wakeline.queries import (
     worklists,
 )
 from wakeline.session import get_session
-from wakeline.sources.collector_files import READERS
 from wakeline.sources.scratch import removing_working_tables
 
 _JOB_MODULES = (
     *(pages, worklists, builds, checkpoints, archive),
     *(monitoring, streams, statistics, forecasts),
 )
+# The parameters that `run` passes on to the jobs that have them, with their types.
+_JOB_OPTIONS = {
+    **dict.fromkeys(("current_month", "first_month", "file_month", "landing"), str),
+    **dict.fromkeys(("year", "month", "collector_id", "first_step", "batch_bytes"), int),
+    "budget_minutes": float,
+    "since": date.fromisoformat,
+}
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -46,11 +54,12 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def _open(spark: SparkSession, args: argparse.Namespace) -> tuple[Inputs, Store]:
-    return Inputs(spark, args.data, args.site), Store(spark, args.store)
+    return Inputs(spark, args.data), Store(spark, args.store)
 
 
 def _backlog(spark: SparkSession, args: argparse.Namespace) -> Backlog:
-    return Backlog(*_open(spark, args), args.current_month, args.repo_url, args.budget_minutes)
+    names = ("current_month", "first_month", "repo_url", "budget_minutes", "first_step")
+    return Backlog(*_open(spark, args), **{name: getattr(args, name) for name in names})
 
 
 def _report(runs: Iterable[RunState]) -> int:
@@ -65,7 +74,9 @@ def _report(runs: Iterable[RunState]) -> int:
 def _build(spark: SparkSession, args: argparse.Namespace) -> int:
     limit = {"half": True} if args.half else {"budget_minutes": args.budget_minutes}
     months = args.year, args.month, args.start_month, args.end_month
-    report = build_year(*_open(spark, args), *months, resume=args.resume, **limit)
+    options = {"resume": args.resume or args.top_up, "first_step": args.first_step, **limit}
+    top_up = select_months(*months) if args.top_up else ()
+    report = build_year(*_open(spark, args), *months, top_up=top_up, **options)
     for month, status in report.statuses.items():
         print(month, status)
     return EXIT_COMPLETE if report.complete else EXIT_INCOMPLETE
@@ -81,15 +92,23 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def _import(spark: SparkSession, args: argparse.Namespace) -> int:
-    for table, read in READERS.items():
-        read(spark, args.files).write.parquet(Inputs(spark, args.data).path(table))
+    report = ImportStore(spark, args.data).take_in(args.files)
+    months = ", ".join(report.changed_months) or "no month"
+    print(f"import {report.import_no}: {months} changed, {report.set_aside:,} set aside")
     return EXIT_COMPLETE
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> int:
     job = jobs()[args.job]
-    stores = "output" in inspect.signature(job).parameters
-    result = job(spark, args.data, output=args.output) if stores else job(spark, args.data)
+    signature = inspect.signature(job)
+    defaults = {"output": args.output, "current_month": this_month()}
+    options = {name: value for name, value in defaults.items() if name in signature.parameters}
+    options |= {name: value for name, value in vars(args).items() if name in _JOB_OPTIONS}
+    try:
+        signature.bind(spark, args.data, **options)
+    except TypeError as mismatch:
+        _parser().error(f"{args.job} {mismatch}")
+    result, stores = job(spark, args.data, **options), "output" in options
     if args.output and not stores:
         result.write.parquet(args.output)
     else:
@@ -106,12 +125,14 @@ class _Parser(argparse.ArgumentParser):
 def _parser() -> argparse.ArgumentParser:
     data = _Parser(add_help=False)
     data.add_argument("--data", required=True, help="folder of the input tables")
+    data.add_argument("--site", help="scheme and host of the pages' urls")
     store = _Parser(add_help=False, parents=[data])
     store.add_argument("--store", required=True, help="folder for progress and month files")
-    store.add_argument("--site", default=SITE, help="scheme and host of the pages' urls")
+    store.add_argument("--first-step", type=int, help="races per month before the first checkpoint")
     store.add_argument("--budget-minutes", type=float, default=RUN_BUDGET_MINUTES)
     backlog = _Parser(add_help=False, parents=[store])
     backlog.add_argument("--current-month", help="yyyy-MM; by default the month it is in Japan")
+    backlog.add_argument("--first-month", default=FIRST_MONTH, help="where the calendar starts")
     backlog.add_argument("--repo-url", help="copied into the run log")
 
     parser = _Parser(prog="wakeline", description=__doc__)
@@ -127,6 +148,7 @@ def _parser() -> argparse.ArgumentParser:
     for option in ("--month", "--start-month", "--end-month"):
         build.add_argument(option, type=int)
     build.add_argument("--resume", action="store_true", help="keep the races already done")
+    build.add_argument("--top-up", action="store_true", help="resume, and take in newer pages")
     build.add_argument("--half", action="store_true", help="stop at the middle of each month")
 
     schedule = command("schedule", _schedule, backlog, "build the earliest open month")
@@ -135,12 +157,14 @@ def _parser() -> argparse.ArgumentParser:
 
     command("backfill", _backfill, backlog, "build every open month")
 
-    importing = command("import", _import, data, "turn collectors' files into input tables")
+    importing = command("import", _import, data, "take collectors' files into the input tables")
     importing.add_argument("--files", required=True, help="folder that holds their folders")
 
     run = command("run", _run, data, "run a ready-made job")
     run.add_argument("job", choices=jobs(), metavar="job", help=", ".join(jobs()))
     run.add_argument("--output", help="folder for the job's tables")
+    for name, kind in _JOB_OPTIONS.items():
+        run.add_argument(f"--{name.replace('_', '-')}", type=kind, default=argparse.SUPPRESS)
     return parser
 
 
@@ -148,5 +172,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("wakeline").setLevel(logging.INFO)
-    with removing_working_tables():
-        return args.action(SparkSession.getActiveSession() or get_session(), args)
+    spark = SparkSession.getActiveSession() or get_session()
+    usual_site = configured_site(spark)
+    spark.conf.set(SITE_SETTING, args.site or usual_site)
+    try:
+        with removing_working_tables():
+            return args.action(spark, args)
+    finally:
+        spark.conf.set(SITE_SETTING, usual_site)

@@ -1,79 +1,87 @@
-"""Turn the folders that collectors keep on disk into input tables.
+"""Read the folders that collectors keep on disk, and month files as this library writes them.
 
     <collector>/2024_03_<any name>.csv                  month file
+    file_month=2024_03/<any name>.csv                   month file, or part of one
     <collector>/checkpoints/2024_03_checkpoint.json     checkpoint
     <collector>/checkpoints/2024_03_partial.csv         rows of a stopped run
 
-Nothing is cleaned here and no type is guessed; the jobs on these tables do the repairs.
+No value is cleaned here and no type is guessed. Ids come from paths within the root folder, so
+they are the same wherever and however often a folder is delivered.
 """
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.functions.text import to_integer
+from wakeline.functions.text import without_byte_order_mark
+from wakeline.operators.ordering import running_totals
 from wakeline.schemas import ENTRY_COLUMNS
+from wakeline.sources.files import Folder
 
-_MONTH_PREFIX = "[0-9][0-9][0-9][0-9]_[0-9][0-9]_"
+_MONTH = "[0-9][0-9][0-9][0-9]_[0-9][0-9]"
+_MONTH_OF_PATH = rf"(?:^|/)(?:file_month=(?={_MONTH}/)|(?={_MONTH}_))({_MONTH}).[^/]*\z"
 
 
-def _reader(spark: SparkSession, name: str, schema: str) -> DataFrameReader:
-    search = {"recursiveFileLookup": True, "pathGlobFilter": _MONTH_PREFIX + name}
-    return spark.read.schema(schema).options(**search)
+class CollectorFiles:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, str(root)
+        self._depth = Folder(spark, root).depth()
 
+    def month_files(self) -> DataFrame:
+        """The `file`, `file_month` and `saved_at` of every month file, also of empty ones."""
+        return self._of_month_files(self._reader("*.csv").format("binaryFile").load(self.root))
 
-def _file_month() -> Column:
-    return F.translate(F.substring("_metadata.file_name", 1, 7), "_", "-").alias("file_month")
+    def month_records(self) -> DataFrame:
+        """Their records as text, headers included; `position` grows along each file.
 
+        A record that does not have the 37 fields is also given whole, as `malformed`.
+        """
+        schema = ", ".join(f"{column} string" for column in [*ENTRY_COLUMNS, "malformed"])
+        records = self._reader("*.csv").schema(schema)
+        records = records.csv(
+            self.root, multiLine=True, escape='"', columnNameOfCorruptRecord="malformed"
+        )
+        position = F.monotonically_increasing_id().alias("position")
+        records = self._of_month_files(records, position, "malformed", *ENTRY_COLUMNS)
+        return records.withColumn("race_id", without_byte_order_mark(F.col("race_id")))
+
+    def saves(self) -> DataFrame:
+        files = self._reader(f"{_MONTH}_checkpoint.json").schema("body string")
+        return files.text(self.root, wholetext=True).select(
+            F.xxhash64(self._file(), "body").alias("save_id"),
+            *self._owner(),
+            F.col("_metadata.file_modification_time").alias("written_at"),
+            "body",
+        )
 
-def _collector_id() -> Column:
-    folder = F.regexp_replace("_metadata.file_path", r"/[^/]*\z", "")
-    return F.xxhash64(folder).alias("collector_id")
+    def partial_blocks(self) -> DataFrame:
+        """The lines of partial files, read in parallel blocks, for `number_lines` once stored."""
+        files = self._reader(f"{_MONTH}_partial.csv").schema("line_text string")
+        return files.text(self.root, lineSep="\n").select(
+            F.xxhash64(self._file()).alias("file_id"),
+            *self._owner(),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("position"),
+            "line_text",
+        )
 
+    def _reader(self, name: str) -> DataFrameReader:
+        return self.spark.read.options(recursiveFileLookup=True, pathGlobFilter=name)
 
-def read_month_files(spark: SparkSession, root: str) -> DataFrame:
-    """The rows of all month files. A file with another header fails the job, by its name."""
-    schema = ", ".join(f"{column} string" for column in ENTRY_COLUMNS)
-    rows = _reader(spark, "*.csv", schema).csv(
-        root, header=True, enforceSchema=False, multiLine=True, escape='"'
-    )
-    return (
-        rows.where(~F.col("_metadata.file_name").endswith("_partial.csv"))
-        .select(
-            F.monotonically_increasing_id().alias("row_id"),
-            _file_month(),
-            F.col("_metadata.file_modification_time").alias("saved_at"),
-            *ENTRY_COLUMNS,
-        )
-        .withColumn("race_no", to_integer(F.col("race_no")))
-    )
-
-
-def read_saves(spark: SparkSession, root: str) -> DataFrame:
-    files = _reader(spark, "checkpoint.json", "body string").text(root, wholetext=True)
-    return files.select(
-        F.xxhash64("_metadata.file_path").alias("save_id"),
-        _collector_id(),
-        _file_month(),
-        F.col("_metadata.file_modification_time").alias("written_at"),
-        "body",
-    )
-
-
-def read_partial_lines(spark: SparkSession, root: str) -> DataFrame:
-    """A partial file is read whole to number its lines; its collector held it in memory too."""
-    files = _reader(spark, "partial.csv", "text string").text(root, wholetext=True)
-    lines = F.split(F.regexp_replace("text", r"\n\z", ""), "\n")
-    return files.select(
-        F.xxhash64("_metadata.file_path").alias("file_id"),
-        _collector_id(),
-        _file_month(),
-        F.posexplode(lines).alias("line_no", "line_text"),
-    ).withColumn("line_no", F.col("line_no") + 1)
-
-
-# The reader for each input table.
-READERS = {
-    "entry_archive": read_month_files,
-    "checkpoint_saves": read_saves,
-    "partial_lines": read_partial_lines,
-}
+    def _file(self) -> Column:
+        root = rf"^[^/]*(?://[^/]*)?(?:/[^/]+){{{self._depth}}}/"
+        return F.regexp_replace("_metadata.file_path", root, "")
+
+    def _owner(self) -> tuple[Column, Column]:
+        folder = F.regexp_replace(self._file(), r"[^/]*\z", "")
+        month = F.translate(F.regexp_extract(self._file(), _MONTH_OF_PATH, 1), "_", "-")
+        return F.xxhash64(folder).alias("collector_id"), month.alias("file_month")
+
+    def _of_month_files(self, rows: DataFrame, *columns: Column | str) -> DataFrame:
+        saved_at = F.col("_metadata.file_modification_time").alias("saved_at")
+        rows = rows.select(self._file().alias("file"), self._owner()[1], saved_at, *columns)
+        return rows.where((F.col("file_month") != "") & ~F.col("file").endswith("_partial.csv"))
+
+
+def number_lines(blocks: DataFrame) -> DataFrame:
+    lines = running_totals(blocks, ["file_id"], F.col("block"), ["position"], line_no=F.lit(1))
+    return lines.drop("block", "position").withColumn("line_no", F.col("line_no").cast("int"))

@@ -1,6 +1,5 @@
 """The few file operations that the DataFrame API lacks, on any Hadoop file system."""
 
-from collections.abc import Iterable
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -27,6 +26,10 @@ class Folder:
         found = self._fs.globStatus(self._resolve(pattern)) or []
         return sorted("/".join(item.getPath().toString().split("/")[-depth:]) for item in found)
 
+    def depth(self) -> int:
+        """The number of names in the folder's absolute path."""
+        return self._fs.makeQualified(self._resolve()).depth()
+
     def size(self, name: str) -> int:
         return self._fs.getContentSummary(self._resolve(name)).getLength()
 
@@ -40,12 +43,5 @@ class OwnFolder(Folder):
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
         super().__init__(spark, f"{parent}/{prefix}-{uuid4().hex}")
 
-    def move(self, names: Iterable[str], subfolder: str) -> None:
-        self._fs.mkdirs(self._resolve(subfolder))
-        for name in names:
-            target = self._resolve(f"{subfolder}/{name.rpartition('/')[2]}")
-            if not self._fs.rename(self._resolve(name), target):
-                raise OSError(f"cannot move {self.path}/{name} to {subfolder}")
-
     def remove(self, name: str = "") -> None:
         self._fs.delete(self._resolve(name), True)

@@ -92,7 +92,7 @@ class Table:
 
         if partitions:
             before = {name: files_of(name) for name in partitions}
-            self.replace_partitions(rows)
+            self.merge(rows, partitions, lambda _stored, new: new)
             self.empty_partitions(name for name in partitions if files_of(name) == before[name])
 
     def merge(

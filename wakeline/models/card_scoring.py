@@ -5,31 +5,42 @@ from pyspark.sql import functions as F
 
 from wakeline.functions import keys
 from wakeline.functions.text import to_integer
-from wakeline.models.evaluation import model_races
-from wakeline.models.features import FINISH_RECORDS
+from wakeline.models.features import MOTOR, RACER, VENUE, with_track_records
 from wakeline.models.finish_order import PlaceModel, as_races, win_chances
 
+_CARD_RECORDS = (RACER, VENUE)
+
+
+def _without_unknowns(entries: DataFrame) -> DataFrame:
+    """A card tells no weather, and a new season's motors have no record.
+
+    Both are blanked in training as in scoring, so that the model leans on neither.
+    """
+    unknown = F.lit(None).cast("double")
+    return entries.withColumns(dict.fromkeys(["wind_speed", *MOTOR.measures], unknown))
+
 
 def train_and_save(entries: DataFrame, path: str) -> None:
     """Save the win model together with the track records at the end of the training races."""
-    PlaceModel.fit(model_races(entries)).save(f"{path}/win")
-    for record in FINISH_RECORDS:
+    known = _without_unknowns(with_track_records(entries, *_CARD_RECORDS))
+    PlaceModel.fit(as_races(known, "rank")).save(f"{path}/win")
+    for record in _CARD_RECORDS:
         record.overall(entries).write.parquet(f"{path}/{record.name}_records")
 
 
 def score_cards(card_lanes: DataFrame, path: str) -> DataFrame:
-    """A win probability for each row of `extraction.card_lanes`. A card tells no weather."""
+    """A win probability for each row of `extraction.card_lanes`."""
     entries = card_lanes.select(
         "race_id",
         keys.date_of("race_id").alias("date"),
         keys.venue_of("race_id").alias("jcd"),
-        *(to_integer(F.col(name)).alias(name) for name in ("waku", "reg_no", "motor_no")),
+        *(to_integer(F.col(name)).alias(name) for name in ("waku", "reg_no")),
         "grade",
-        F.lit(None).cast("double").alias("wind_speed"),
         F.col("reg_no").alias("printed_reg_no"),
     )
-    for record in FINISH_RECORDS:
+    for record in _CARD_RECORDS:
         saved = entries.sparkSession.read.parquet(f"{path}/{record.name}_records")
         entries = record.attach(entries, saved)
-    scored = win_chances(as_races(entries, "printed_reg_no"), PlaceModel.load(f"{path}/win"))
+    races = as_races(_without_unknowns(entries), "printed_reg_no")
+    scored = win_chances(races, PlaceModel.load(f"{path}/win"))
     return scored.withColumnRenamed("printed_reg_no", "reg_no")

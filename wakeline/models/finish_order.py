@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from wakeline.functions import keys
 from wakeline.models.features import FINISH_FEATURES, feature_array
-from wakeline.operators.ordering import top_per_key
 from wakeline.sources.tables import cached, literal_rows
 
 # The weight of the L2 penalty in training rows, so that it fades as the data grows.
@@ -122,15 +121,24 @@ def win_chances(races: DataFrame, model: PlaceModel) -> DataFrame:
 
 def likeliest_orders(races: DataFrame, win: PlaceModel, place: PlaceModel, count: int) -> DataFrame:
     """Each race's `count` likeliest orders of the first three, out of the 120 possible."""
-    orders = ", ".join(f"struct{order}" for order in permutations(range(1, 7), 3))
-    podium = ["first", "second", "third"]
-    first, second, third = (F.element_at("to_place", F.col(lane)) for lane in podium)
-    wins = F.element_at("to_win", F.col("first"))
-    forecasts = (
-        races.select("race_id", win.chances().alias("to_win"), place.chances().alias("to_place"))
-        .select("*", F.inline(F.expr(f"array({orders})")).alias(*podium))
-        .withColumn("probability", wins * second / (1 - first) * third / (1 - first - second))
+    orders = ", ".join(f"array{order}" for order in permutations(range(1, 7), 3))
+
+    def forecast(order: Column) -> Column:
+        first, second, third = (F.element_at("to_place", order[place]) for place in range(3))
+        wins = F.element_at("to_win", order[0])
+        chance = wins * second / (1 - first) * third / (1 - first - second)
+        return F.struct((-chance).alias("doubt"), order.alias("order"))
+
+    likeliest = F.slice(F.sort_array(F.transform(F.expr(f"array({orders})"), forecast)), 1, count)
+    chances = F.struct(win.chances().alias("to_win"), place.chances().alias("to_place"))
+    return (
+        # As generated columns, the chances cannot be inlined and computed once per order.
+        races.select("race_id", F.inline(F.array(chances)))
+        .select("race_id", F.posexplode(likeliest).alias("index", "pick"))
+        .select(
+            "race_id",
+            (F.col("index") + 1).alias("pick_no"),
+            F.array_join(F.col("pick.order").cast("array<string>"), "-").alias("combo"),
+            (-F.col("pick.doubt")).alias("probability"),
+        )
     )
-    best = top_per_key(forecasts, ["race_id"], [F.desc("probability"), *podium], count, "pick_no")
-    combo = F.concat_ws("-", *podium).alias("combo")
-    return best.select("race_id", "pick_no", combo, "probability")

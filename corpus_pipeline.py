@@ -30,7 +30,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Emit each row up to twice, under its own id, so that sources, null too, meet their weights."""
+    """Emit each row up to twice, under its own id, so sources, null too, meet their weights."""
     return mixing.mix(docs, RECIPE)
 
 

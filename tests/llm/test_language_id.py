@@ -22,11 +22,15 @@ def test_held_out_documents_are_recognized(spark, sample_dir):
 
 
 def test_many_scripts_and_odd_rows(spark):
-    known = [(i, prose(i, 300, letters), lang) for i, (lang, letters) in enumerate(ALPHABETS.items())]
+    known = [
+        (i, prose(i, 300, letters), lang) for i, (lang, letters) in enumerate(ALPHABETS.items())
+    ]
     model = train(table(spark, [*known, known[3], (20, None, "a"), (21, "unlabelled", None)]))
     assert model.languages[:2] == ("a", "d") and model.masks.shape[0] == 2
 
-    unseen = [(i, prose(99, 12, letters).upper(), "x") for i, letters in enumerate(ALPHABETS.values())]
+    unseen = [
+        (i, prose(99, 12, letters).upper(), "x") for i, letters in enumerate(ALPHABETS.values())
+    ]
     late = (30, prose(1, 500, ALPHABETS["a"]) + " " + prose(2, 50_000, ALPHABETS["h"]))
     rows = [*unseen, late, (31, "12 + 3.4 = ½ 😀"), (32, "ש"), *ODD_ROWS]
     found = identify(table(spark, rows), model).collect()
@@ -42,7 +46,9 @@ def test_chance_hits_of_a_full_filter_do_not_decide(spark):
     model = train(table(spark, known), Profile(slot_bits=9, probes=1))
     assert model.false_positive_rates[0] > 0.7
     text = table(spark, [(1, prose(3, 150, "xy") + " " + prose(4, 400, "αβγδεζηθικλμ"))])
-    uncorrected = language_id.LanguageFilter(model.languages, model.masks, np.zeros(2), model.profile)
+    uncorrected = language_id.LanguageFilter(
+        model.languages, model.masks, np.zeros(2), model.profile
+    )
     assert identify(text, uncorrected).first().lang_pred == "large"
     assert identify(text, model).first().lang_pred == "small"
 

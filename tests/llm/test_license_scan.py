@@ -26,12 +26,16 @@ def matches(spark, texts, **options):
 def test_every_template_is_told_from_all_others(spark):
     texts = [f"Ünï 😀 {prose(i, i)} “{t.text}” {prose(-i, i % 5)}" for i, t in enumerate(TEMPLATES)]
     for template, text, found in zip(TEMPLATES, texts, matches(spark, texts)):
-        assert [(m.license, m.kind, m.coverage) for m in found] == [(template.license, template.kind, 1)]
+        assert [
+            (m.license, m.kind, m.coverage) for m in found
+        ] == [(template.license, template.kind, 1)]
         assert text[found[0].start : found[0].end] == template.text.rstrip(".")
 
 
 def test_edits_lower_the_coverage_and_split_the_spans(spark):
-    changed = MIT.upper().replace("MERGE, PUBLISH,", "").replace("ANY PERSON", "ANY NEW KIND OF PERSON")
+    changed = MIT.upper().replace("MERGE, PUBLISH,", "").replace(
+        "ANY PERSON", "ANY NEW KIND OF PERSON"
+    )
     texts = [changed.replace("\n", "\n * "), MIT[:150], "Released under the Acme License."]
     (match,), half, unnamed = matches(spark, texts)
     assert match.license == "MIT" and 0.95 < match.coverage < 1
@@ -47,8 +51,12 @@ def test_every_occurrence_in_a_long_text_is_found(spark):
 
 
 def test_a_match_never_spans_two_documents(spark):
-    docs = table(spark, enumerate(["Released under the", "MIT License", "All rights", "reserved"]), 1)
-    assert bag(scan_licenses(docs.sortWithinPartitions("doc_id")).selectExpr("size(matches)")) == {(0,): 4}
+    docs = table(
+        spark, enumerate(["Released under the", "MIT License", "All rights", "reserved"]), 1
+    )
+    assert bag(
+        scan_licenses(docs.sortWithinPartitions("doc_id")).selectExpr("size(matches)")
+    ) == {(0,): 4}
 
 
 def test_templates_of_ones_own(spark):
@@ -70,7 +78,9 @@ def test_the_job_finds_what_a_plain_search_finds_without_a_shuffle(spark, sample
     assert "Exchange" not in plan_of(found)
     rows = found.join(queries.read_table(spark, sample_dir("sf0.1")), "doc_id").collect()
     stated = [{name for notice, name in NOTICES.items() if notice in row.text} for row in rows]
-    assert all(names <= set(row.licenses) <= set(NOTICES.values()) for names, row in zip(stated, rows))
+    assert all(
+        names <= set(row.licenses) <= set(NOTICES.values()) for names, row in zip(stated, rows)
+    )
     # A few near copies have a notice with a changed word, which only the alignment finds.
     assert sum(names != set(row.licenses) for names, row in zip(stated, rows)) < 10
 

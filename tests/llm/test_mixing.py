@@ -34,7 +34,9 @@ def check(plan, rows, recipe):
     for source, target in reshared(sizes, weights, recipe.volume, recipe.max_epochs).items():
         own = [row for row in plan if row.source == source]
         expected = target / (sizes[source] or 1)
-        assert all(r.source_size == sizes[source] and r.target == pytest.approx(target) for r in own)
+        assert all(
+            r.source_size == sizes[source] and r.target == pytest.approx(target) for r in own
+        )
         assert all(row.taken == row.size * row.copies for row in own)
         assert {row.copies for row in own} <= {math.floor(expected), math.ceil(expected)}
         assert abs(sum(row.copies for row in own) - expected * len(own)) < 1
@@ -44,7 +46,9 @@ def check(plan, rows, recipe):
 def corpus():
     """One source holds half the rows; code point order differs from UTF-16's for the last two."""
     draw, sources = random.Random(0), ["hot"] * 6 + ["Z", "a", "", None, "Ａ", "😀"]
-    rows = [(i, prose(i, draw.choice([5, 5, 40, 90, 900])), "en", sources[i % 12]) for i in range(900)]
+    rows = [
+        (i, prose(i, draw.choice([5, 5, 40, 90, 900])), "en", sources[i % 12]) for i in range(900)
+    ]
     return filled(rows + ODD_ROWS)
 
 
@@ -67,7 +71,9 @@ def test_the_mix_holds_the_planned_copies_in_any_partitioning(spark):
 
 
 def test_the_job_meets_its_targets(spark, sample_dir):
-    docs = queries.read_table(spark, sample_dir("sf0.01")).select("doc_id", "text", "lang", "source")
+    docs = queries.read_table(spark, sample_dir("sf0.01")).select(
+        "doc_id", "text", "lang", "source"
+    )
     check(queries.source_mix(spark, sample_dir("sf0.01")).collect(), docs.collect(), queries.RECIPE)
 
 

@@ -53,8 +53,12 @@ def hard_texts():
     family = [edited(prose(2, 150), 100 + i, 1 + i % 6) for i in range(120)]
     boilerplate = [f"{prose(3, 120)} {prose(300 + i, 6 + i // 2)}" for i in range(80)]
     # 17 of 20 shingles are exactly 85%, and 16 of 19 are less.
-    cut = [" ".join(prose(seed, 22).split()[:n]) for seed, n in ((4, 22), (4, 19), (5, 21), (5, 18))]
-    return [*chain, *family, *boilerplate, *cut, "A b", "a\tB ", "b a", "a b c", "É", "é", "one one"]
+    cut = [
+        " ".join(prose(seed, 22).split()[:n]) for seed, n in ((4, 22), (4, 19), (5, 21), (5, 18))
+    ]
+    return [
+        *chain, *family, *boilerplate, *cut, "A b", "a\tB ", "b a", "a b c", "É", "é", "one one"
+    ]
 
 
 def test_components_are_those_of_all_pairs_even_with_tiny_tiles(spark):
@@ -72,7 +76,9 @@ def test_the_job_matches_all_pairs(spark, sample_dir):
 
 def test_stars_flatten_a_long_path_and_a_hub(spark):
     path = random.Random(1).sample(range(200), 200)
-    links = [*zip(path, path[1:]), *((900, leaf) for leaf in range(500, 1000)), (300, 301), (301, 300)]
+    links = [
+        *zip(path, path[1:]), *((900, leaf) for leaf in range(500, 1000)), (300, 301), (301, 300)
+    ]
     groups = components({node for link in links for node in link}, links)
     expected = [(node, min(group)) for node, group in groups.items() if node != min(group)]
     given_links = literal_rows(spark, [*links, (None, 5)], "a long, b long")
@@ -84,7 +90,9 @@ def test_hashed_sets_overlap_as_the_shingles_do(texts, width):
     hashed = minhash.shingle_sets(pa.array(texts, pa.string()), width)
     for a, text in zip(hashed, texts):
         assert len(a) == len(shingles(text, width))
-        assert len(np.intersect1d(a, hashed[0])) == len(shingles(text, width) & shingles(texts[0], width))
+        assert len(np.intersect1d(a, hashed[0])) == len(
+            shingles(text, width) & shingles(texts[0], width)
+        )
 
 
 def test_signatures_estimate_the_similarity(spark):
@@ -92,7 +100,9 @@ def test_signatures_estimate_the_similarity(spark):
     docs = table(spark, enumerate(texts)).select(columns.ref(), columns.text_bytes())
     a, b = (list(row.signature) for row in minhash.sketch(docs, similarity).collect())
     first, second = (shingles(text, 5) for text in texts)
-    assert np.equal(a, b).mean() == pytest.approx(len(first & second) / len(first | second), abs=0.06)
+    assert np.equal(a, b).mean() == pytest.approx(
+        len(first & second) / len(first | second), abs=0.06
+    )
 
 
 def test_bands_follow_the_threshold():

@@ -60,14 +60,18 @@ def test_odd_rows_make_the_round_trip(spark, vocabulary):
     rows = [*ODD_ROWS, (1, "a" * 70_000), (2, "  two spaces  ")]
     encoded = encode(table(spark, rows), vocabulary)
     assert bag(decode(encoded, vocabulary)) == bag(row[:2] for row in rows)
-    assert all(row.lossless and row.n_pieces == len(row.piece_ids or []) for row in encoded.collect())
+    assert all(
+        row.lossless and row.n_pieces == len(row.piece_ids or []) for row in encoded.collect()
+    )
     assert decode(encode(table(spark, []), vocabulary), vocabulary).count() == 0
 
 
 def test_the_draw_depends_on_key_and_seed_alone(spark, vocabulary):
     def pieces(partitions, seed):
         docs = table(spark, [(i, prose(0, 80)) for i in (None, *range(20), 0)], partitions)
-        return {(row.doc_id, *row.piece_ids) for row in encode(docs, vocabulary, seed=seed).collect()}
+        return {
+            (row.doc_id, *row.piece_ids) for row in encode(docs, vocabulary, seed=seed).collect()
+        }
 
     first = pieces(1, seed=0)
     assert first == pieces(5, seed=0) and not first & pieces(1, seed=1)
@@ -84,4 +88,6 @@ def test_ids_that_no_text_encodes_to(spark, vocabulary, library):
 def test_the_job_encodes_every_document(spark, sample_dir, library):
     docs = queries.read_table(spark, sample_dir("sf0.001"))
     found = queries.sampled_pieces(spark, sample_dir("sf0.001")).collect()
-    assert bag((row.doc_id, library.decode(row.piece_ids)) for row in found) == bag(docs, "doc_id", "text")
+    assert bag(
+        (row.doc_id, library.decode(row.piece_ids)) for row in found
+    ) == bag(docs, "doc_id", "text")

@@ -13,7 +13,9 @@ def test_held_out_labels_are_predicted_and_scores_are_calibrated(spark, sample_d
     folder = sample_dir("sf0.1")
     scores = queries.quality_scores(spark, folder)
     assert scores.count() == queries.read_table(spark, folder).count()
-    rows = scores.where("held_out").join(queries.read_table(spark, folder, "labels"), "doc_id").toPandas()
+    rows = scores.where("held_out").join(
+        queries.read_table(spark, folder, "labels"), "doc_id"
+    ).toPandas()
     assert rows.kept[rows.quality == 1].mean() > 0.98 and rows.kept[rows.quality == 0].mean() < 0.1
     assert ((rows.score - rows.quality) ** 2).mean() < 0.02
     for view in ("content_score", "metadata_score"):
@@ -23,13 +25,15 @@ def test_held_out_labels_are_predicted_and_scores_are_calibrated(spark, sample_d
 def test_the_metadata_view_teaches_junk_that_no_label_shows(spark):
     """Made-up junk of two kinds from one source; only the first kind is ever labelled."""
     good = [(i, prose(i, 100), "en", "books") for i in range(200)]
-    known_junk = [(i, prose(i, 100, "$%&#"), "en", "spam") for i in range(200, 240)]
+    known_junk = [(i, prose(i, 100, "$%&#*+<>=@!"), "en", "spam") for i in range(200, 240)]
     new_junk = [(i, prose(i, 100, "aeioulmnrstxz"), "en", "spam") for i in range(240, 400)]
     views = extract_views(table(spark, good + known_junk + new_junk))
     labels = literal_rows(spark, [(i, int(i < 200)) for i in range(160, 240)], LABELS)
 
     def content_score_of_new_junk(rounds):
-        model = co_train(views, labels, CoTraining(rounds=rounds, per_round=300, min_confidence=0.8))
+        model = co_train(
+            views, labels, CoTraining(rounds=rounds, per_round=300, min_confidence=0.8)
+        )
         assert (model.taught["content"] > 0) == (model.taught["metadata"] > 0) == (rounds > 0)
         return score(views, model).where("doc_id >= 240").agg({"content_score": "avg"}).first()[0]
 
@@ -49,7 +53,9 @@ def test_odd_rows_are_scored_the_same_in_any_partitioning(spark):
     assert all(0 <= row[1] <= 1 for row in results[0])
 
 
-@pytest.mark.parametrize(("rows", "labels", "share"), [([], [], None), (ODD_ROWS, [(9004, 1)], 2 / 3)])
+@pytest.mark.parametrize(
+    ("rows", "labels", "share"), [([], [], None), (ODD_ROWS, [(9004, 1)], 2 / 3)]
+)
 def test_without_both_classes_every_score_is_the_prior(spark, rows, labels, share):
     views = extract_views(table(spark, rows), metadata=())
     scores = score(views, co_train(views, literal_rows(spark, labels, LABELS))).collect()
@@ -63,4 +69,6 @@ def test_regression_recovers_known_weights():
     model = logistic.fit(features, good, ridge=1e-3)
     assert [*model.weights, model.bias] == pytest.approx([2, -1, 0, -0.5], abs=0.1)
     overconfident = logistic.Linear(model.weights * 5, 3.0)
-    assert logistic.calibrated(overconfident, features, good).weights == pytest.approx(model.weights, abs=0.05)
+    assert logistic.calibrated(
+        overconfident, features, good
+    ).weights == pytest.approx(model.weights, abs=0.05)

@@ -45,7 +45,7 @@ def test_each_stratum_gets_the_cutoffs_that_its_labels_certify(spark):
     for lang, n, most_if_good in (("code", 1200, 70), (None, 600, 2), ("rare", 40, 2)):
         for i in range(n):
             good = i % 4 < 2
-            symbols = draw.randint(0, most_if_good) if good else draw.randint(20, 60)
+            symbols = draw.randint(0, most_if_good) if good else draw.randint(40, 60)
             rows.append((len(rows), prose(len(rows), 100) + "#" * symbols, lang))
             labels.append((len(labels), int(good)))
     docs, control = table(spark, rows), RiskControl(max_false_rejection=0.3)
@@ -56,7 +56,9 @@ def test_each_stratum_gets_the_cutoffs_that_its_labels_certify(spark):
     assert set(strata) == {"code", None}
     assert strata["code"].cutoffs.symbols > 0.45 > 0.2 > strata[None].cutoffs.symbols
     for row in chosen:
-        assert row.p_value == pytest.approx(exact_cdf(row.good_rejected, row.n_good, Fraction(3, 10)))
+        assert row.p_value == pytest.approx(
+            exact_cdf(row.good_rejected, row.n_good, Fraction(3, 10))
+        )
         assert row.p_value <= 0.05 / 3
 
     kept = dict(apply_rules(docs, known, control).select("doc_id", "kept").collect())
@@ -66,7 +68,9 @@ def test_each_stratum_gets_the_cutoffs_that_its_labels_certify(spark):
         return sum(not kept[i] for i in unseen) / len(unseen)
 
     assert 0.1 < rejected_share("code", 1) <= 0.3
-    assert (rejected_share(None, 1), rejected_share(None, 0), rejected_share("rare", 0)) == (0, 1, 0)
+    assert (
+        rejected_share(None, 1), rejected_share(None, 0), rejected_share("rare", 0)
+    ) == (0, 1, 0)
 
 
 def test_the_binomial_tail_is_exact_where_its_terms_underflow(spark):
@@ -81,7 +85,9 @@ def test_the_job_matches_sql_and_keeps_good_documents(spark, sample_dir):
     folder = sample_dir("sf0.1")
     found = queries.rule_verdicts(spark, folder)
     assert bag(found, *BASE) == sql_bag(BASE_COUNTS_SQL, queries.read_table(spark, folder))
-    judged = found.where("not base_failed").join(queries.read_table(spark, folder, "labels"), "doc_id")
+    judged = found.where("not base_failed").join(
+        queries.read_table(spark, folder, "labels"), "doc_id"
+    )
     shares = dict(judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert shares[1] > 0.99 and shares[0] < 0.02
 

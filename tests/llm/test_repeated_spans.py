@@ -76,7 +76,9 @@ def test_spans_at_the_length_limit_and_odd_rows(spark):
 
 
 def test_crowded_anchors_are_split_without_losing_a_match(spark):
-    rows = [(i, prose(i, 3, "ab") + " shared boilerplate " + prose(-i, 3, "ab")) for i in range(400)]
+    rows = [
+        (i, prose(i, 3, "ab") + " shared boilerplate " + prose(-i, 3, "ab")) for i in range(400)
+    ]
     found = cleaned(spark, rows, min_bytes=28, anchor_bytes=4, max_anchor_bytes=300)
     assert found == bag(by_counting_windows(rows, 28))
 

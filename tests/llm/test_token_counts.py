@@ -10,7 +10,10 @@ from wakeline.sources.tables import literal_rows
 def lengths_by_another_library(texts):
     tokenizer = Tokenizer.from_file(queries.tokenizer_file("byte_bpe_50k.json"))
     tokenizer.encode_special_tokens = True
-    return [len(e.ids) for e in tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
+    return [
+        len(e.ids)
+        for e in tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)
+    ]
 
 
 def counted(spark, rows):
@@ -18,7 +21,9 @@ def counted(spark, rows):
 
 
 def test_odd_rows_and_huge_runs_are_counted_exactly(spark):
-    runs = ["a" + "\n" * 1_100_001 + "b", "a" + "\n " * 60_000 + " b" + "\n" * 20_000, "ab" * 600_000]
+    runs = [
+        "a" + "\n" * 1_100_001 + "b", "a" + "\n " * 60_000 + " b" + "\n" * 20_000, "ab" * 600_000
+    ]
     rows = [*enumerate([*runs, "<|endoftext|> it's"]), *ODD_ROWS]
     lengths = lengths_by_another_library(row[1] for row in rows)
     assert bag(counted(spark, rows)) == bag(zip((row[0] for row in rows), lengths))
@@ -28,7 +33,16 @@ def test_the_job_gives_the_histogram_and_its_sums(spark, sample_dir):
     texts = [row.text for row in queries.read_table(spark, sample_dir("sf0.001")).collect()]
     n = np.array(lengths_by_another_library(texts))
     expected = [
-        (k, sum(n == k), sum(n >= k), n[n >= k].sum(), n.clip(max=k).sum(), np.mean(n <= k), len(n), n.sum())
+        (
+            k,
+            sum(n == k),
+            sum(n >= k),
+            n[n >= k].sum(),
+            n.clip(max=k).sum(),
+            np.mean(n <= k),
+            len(n),
+            n.sum(),
+        )
         for k in set(n)
     ]
     assert bag(queries.token_lengths(spark, sample_dir("sf0.001"))) == bag(expected)
@@ -40,7 +54,9 @@ def test_any_limit_and_any_quantile_is_answered_from_the_profile(spark):
     limits, shares = [0, 1, 3, 4, 10_000, 250_000, 10**9], [0.0, 0.2, 0.25, 0.5, 0.99, 1.0]
     totals = [(k, sum(n > k), n.clip(max=k).sum(), (n - k).clip(min=0).sum()) for k in limits]
     assert bag(truncated_totals(profile, limits)) == bag(totals)
-    assert bag(quantiles(profile, shares)) == bag(zip(shares, np.quantile(n, shares, method="inverted_cdf")))
+    assert bag(quantiles(profile, shares)) == bag(
+        zip(shares, np.quantile(n, shares, method="inverted_cdf"))
+    )
 
 
 def test_an_empty_table(spark):

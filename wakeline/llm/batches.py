@@ -60,7 +60,7 @@ def unpack(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def pack(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The inverse of `unpack`, as a binary column."""
-    buffers = [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(np.ascontiguousarray(data))]
+    buffers = [None, *map(pa.py_buffer, (offsets.astype(np.int64), np.ascontiguousarray(data)))]
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 

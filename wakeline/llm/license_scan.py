@@ -61,14 +61,15 @@ class _Words:
         return np.searchsorted(self.firsts, words, "right") - 1
 
     def fingerprints(self, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """The winnowed hashes and the words they start in; `wanted` sifts them by their low bits."""
+        """The winnowed hashes and the words they start in; `wanted` sifts them by low bits."""
         letters_before = offsets_of(self.ends - self.starts)
         hashes = window_hashes(self.data[self.is_letter], GRAM).view(np.int64)
         # A sequence across two texts wins all its windows, so neither text affects the other.
         crossing = (letters_before[self.firsts][:, None] - np.arange(1, GRAM)).ravel()
         hashes[crossing[(crossing >= 0) & (crossing < len(hashes))]] = _INVALID
         minima = sliding(np.minimum, np.pad(hashes, WINDOW - 1, constant_values=_INVALID), WINDOW)
-        chosen = np.flatnonzero((hashes == sliding(np.maximum, minima, WINDOW)) & (hashes > _INVALID))
+        wins_a_window = hashes == sliding(np.maximum, minima, WINDOW)
+        chosen = np.flatnonzero(wins_a_window & (hashes > _INVALID))
         if wanted is not None:
             chosen = chosen[wanted[hashes[chosen] & len(wanted) - 1]]
         return hashes[chosen], np.searchsorted(letters_before, chosen, "right") - 1
@@ -143,7 +144,7 @@ class _Index:
         self.sieve[hashes & len(self.sieve) - 1] = True
 
     def candidates(self, words: _Words) -> Iterator[tuple[int, int, np.ndarray]]:
-        """Texts and templates with enough hits, and where each hit would have the template start."""
+        """Texts and templates with enough hits, and where each hit puts the template's start."""
         hashes, places = words.fingerprints(self.sieve)
         firsts = np.searchsorted(self.hashes, hashes)
         counts = np.searchsorted(self.hashes, hashes, "right") - firsts
@@ -218,7 +219,7 @@ def scan_licenses(
         found: list[list[_Match]] = [[] for _ in range(len(chunk))]
         for text, template, hits in index.candidates(words):
             found[text] += index.matches(words, text, template, hits)
-        reports = [matches and list(index.report(words, i, matches)) for i, matches in enumerate(found)]
+        reports = [list(index.report(words, i, own)) if own else [] for i, own in enumerate(found)]
         return chunk["doc_id"], reports
 
     texts = docs.select(columns.doc_id(), columns.text_bytes())

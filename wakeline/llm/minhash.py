@@ -102,7 +102,8 @@ def sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
         minima = np.full((len(sets), n_hashes), np.iinfo(np.uint64).max)
         for least, shingles in zip(minima, sets):
             for start in range(0, len(shingles), _SHINGLES_AT_ONCE):
-                hashes = np.multiply.outer(factors, shingles[start : start + _SHINGLES_AT_ONCE] >> 32)
+                keys = shingles[start : start + _SHINGLES_AT_ONCE] >> 32
+                hashes = np.multiply.outer(factors, keys)
                 hashes += addends[:, None]
                 np.minimum(least, hashes.min(axis=1), out=least)
         minima >>= 32
@@ -110,7 +111,7 @@ def sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
         return (
             chunk["ref"],
             [len(shingles) for shingles in sets],
-            [hashlib.sha256(shingles).digest()[:16] if len(shingles) else None for shingles in sets],
+            [hashlib.sha256(members).digest()[:16] if len(members) else None for members in sets],
             pack_matrix(minima.astype(np.uint8)),
             pa.FixedSizeListArray.from_arrays(banded.sum(axis=1).view(np.int64), n_bands),
         )

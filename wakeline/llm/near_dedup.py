@@ -48,10 +48,9 @@ class _Contenders:
     @classmethod
     def among(cls, nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> "_Contenders":
         members = nodes.select("node", F.explode("buckets").alias("bucket"))
-        members = members.where(bloom.repetition(members.select("bucket"))("bucket"))
-        members = with_totals(
-            materialize(members, "banded"), "bucket", "node", hub=(F.min, "node"), last=(F.max, "node")
-        )
+        may_be_shared = bloom.repetition(members.select("bucket"))("bucket")
+        members = materialize(members.where(may_be_shared), "banded")
+        members = with_totals(members, "bucket", "node", hub=(F.min, "node"), last=(F.max, "node"))
         members = materialize(members.where("hub < last").drop("last"), "bucket-members")
         signatures = nodes.select("node", "ref", "n_shingles", "signature")
         signatures = signatures.join(members.select("node").distinct(), "node")

@@ -75,8 +75,8 @@ class Vocabulary:
         is_byte = np.array(model.is_byte(ids))
         if is_byte.sum() != 256:
             raise ValueError(f"{model_file} has no byte fallback")
-        silent = np.any([model.is_control(ids), model.is_unknown(ids), model.is_unused(ids)], axis=0)
-        is_text = ~(is_byte | silent)
+        silent = [model.is_control(ids), model.is_unknown(ids), model.is_unused(ids)]
+        is_text = ~np.any([is_byte, *silent], axis=0)
         spellings = [
             bytes([int(name[1:-1], 16)]) if byte else name.replace(_SPACE_MARK, " ").encode() * text
             for name, byte, text in zip(model.id_to_piece(ids), is_byte, is_text.tolist())

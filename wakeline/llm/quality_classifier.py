@@ -61,7 +61,7 @@ class CoTraining:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The calibrated views, the labels' log odds, and how many pseudo-labels each view was given."""
+    """The calibrated views, the labels' log odds, and how many pseudo-labels each view got."""
 
     views: dict[str, Linear]
     prior: float

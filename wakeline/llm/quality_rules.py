@@ -84,7 +84,7 @@ RULES = (
 
 @dataclass(frozen=True)
 class RiskControl:
-    """With this `confidence`, no stratum loses more than `max_false_rejection` of its good texts."""
+    """With `confidence`, no stratum loses more than `max_false_rejection` of its good texts."""
 
     max_false_rejection: float = 0.05
     confidence: float = 0.95

@@ -68,8 +68,9 @@ def _cut(data: np.ndarray, offsets: np.ndarray, width: int, anchor_bytes: int) -
     enters_again[starts] = False
     recurs = np.logical_or.reduceat(enters_again, starts)
     rows = np.searchsorted(offsets, starts, "right") - 1
-    inside = starts < last_ends[rows]
-    return [part[inside] for part in (rows, starts - offsets[rows], counts, anchors[starts], recurs)]
+    pieces = rows, starts - offsets[rows], counts, anchors[starts], recurs
+    within_a_text = starts < last_ends[rows]
+    return [column[within_a_text] for column in pieces]
 
 
 def _documents(batch: pa.RecordBatch, rows: np.ndarray) -> Columns:

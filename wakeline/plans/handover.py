@@ -18,7 +18,6 @@ from wakeline.sources.checkpoint_files import as_saves
 from wakeline.sources.csv_files import HEADER, READ_OPTIONS, WRITE_OPTIONS
 from wakeline.sources.scratch import materialize
 
-_OWNER_DDL = "collector_id bigint, file_month string"
 OWNED_RACE = [*OWNER, "race_id"]
 
 
@@ -47,12 +46,14 @@ class Handover:
 
     def saves(self) -> DataFrame:
         """The stored checkpoints, as `checkpoints.current_saves`."""
-        documents = self.spark.read.schema(f"body string, {_OWNER_DDL}").text(self._checkpoints)
+        reader = self.spark.read.schema("body string, collector_id string, file_month string")
+        documents = reader.text(self._checkpoints)
+        documents = documents.withColumn("collector_id", F.col("collector_id").cast("bigint"))
         return checkpoints.current_saves(as_saves(documents))
 
     def rows(self) -> DataFrame:
-        reader = self.spark.read.schema(f"{ENTRY_DDL}, {_OWNER_DDL}").options(**READ_OPTIONS)
-        return reader.csv(self._partial).fillna("")
+        reader = self.spark.read.schema(f"{ENTRY_DDL}, collector_id bigint, file_month string")
+        return reader.options(**READ_OPTIONS).csv(self._partial).fillna("")
 
     def _write_rows(self, owners: DataFrame, rows: DataFrame) -> None:
         """The header is written as a row, so that a collector without rows gets its file too."""

@@ -126,7 +126,8 @@ def train(docs: DataFrame, profile: Profile = Profile()) -> LanguageFilter:
     Repeated rows count each time. An empty table gives a filter without languages, and more than
     `MAX_LANGUAGES` are refused, which bounds the filter at 64 MiB with the default profile.
     """
-    labelled = docs.select(F.col("lang").cast("string"), columns.text_bytes()).dropna()
+    labelled = docs.select(F.col("lang").cast("string"), columns.text_bytes())
+    labelled = labelled.where("lang IS NOT NULL")
     attested = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang")
     languages = [row.lang for row in attested.take(MAX_LANGUAGES + 1)]
     if len(languages) > MAX_LANGUAGES:

@@ -22,7 +22,7 @@ from wakeline.sources.scratch import materialize
 # How byte-level BPE vocabularies of the GPT-2 family split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Unicode's white space, which is what \s means in that pattern.
-_SPACES = r"\t-\r \x85\xa0  -     　"
+_SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # The part of a long run of white space that the pattern takes as one. The tokenizer's own matcher
 # runs out of stack on such runs, so they are found here and merged without being matched.
 _LONG_BLANK = re.compile(rf"(?<![{_SPACES}])([{_SPACES}]{{10000,}})(?![^{_SPACES}])")

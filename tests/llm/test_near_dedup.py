@@ -64,7 +64,7 @@ def hard_texts():
 def test_components_are_those_of_all_pairs_even_with_tiny_tiles(spark):
     texts = hard_texts()
     rows = [*zip(random.Random(0).sample(range(1000), len(texts)), texts), *ODD_ROWS]
-    found = find_near_copies(table(spark, rows), Similarity(3, 85), block_nodes=16)
+    found = find_near_copies(table(spark, rows), Similarity(3, 85), block_weight=6_000)
     assert bag(found, *RESULT) == bag(all_pairs_result(rows, 3, 85))
 
 

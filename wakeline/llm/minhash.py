@@ -2,13 +2,14 @@
 
 import hashlib
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from wakeline.llm import columns
 from wakeline.llm.batches import (
@@ -18,8 +19,8 @@ from wakeline.llm.batches import (
     offsets_of,
     owners,
     pack_matrix,
+    ranges,
     unpack,
-    unpack_matrix,
 )
 from wakeline.llm.hashing import lower_ascii, mix, span_hashes, word_bounds
 
@@ -53,7 +54,7 @@ class Similarity:
         """The longest bands, and so the fewest chance candidates, that miss rarely enough."""
         return max(r for r in range(1, self.n_hashes + 1) if self.band_miss(r) <= self.max_miss)
 
-    @property
+    @cached_property
     def min_agreement(self) -> int:
         """The number of equal signature entries that a candidate needs."""
         n, p = self.n_hashes, self.percent / 100
@@ -120,38 +121,63 @@ def sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return map_chunks(texts, sketches, f"ref {columns.REF_TYPE}, {schema}")
 
 
-def signatures_agree(left: str, right: str, similarity: Similarity) -> Column:
-    n_hashes, needed = similarity.n_hashes, similarity.min_agreement
-
-    @F.arrow_udf("boolean")
-    def agree(these: pa.Array, those: pa.Array) -> pa.Array:
-        equal = unpack_matrix(these, n_hashes) == unpack_matrix(those, n_hashes)
-        return pa.array(np.count_nonzero(equal, axis=1) >= needed)
-
-    return agree(left, right)
-
-
-def similar_pairs(pairs: DataFrame, similarity: Similarity) -> DataFrame:
-    """The `node` and `partner` of the rows whose `text` and `partner_text` have similar sets."""
+class _Overlaps:
+    """Exact intersection sizes among some sets, which may be nearly the same.
 
-    def confirm(chunk: pa.RecordBatch) -> Columns:
-        these = shingle_sets(chunk["text"], similarity.shingle_words)
-        those = shingle_sets(chunk["partner_text"], similarity.shingle_words)
-        similar = [
-            similarity.reached(len(np.intersect1d(a, b, assume_unique=True)), len(a), len(b))
-            for a, b in zip(these, those)
-        ]
-        return chunk["node"].filter(similar), chunk["partner"].filter(similar)
-
-    return map_chunks(pairs, confirm, "node long, partner long")
-
-
-def shingles_of(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """One row for each `node` and each member of the set of its `text`."""
+    Each set is held as its difference from the members that most sets have. That keeps the
+    distance between any two, and leaves only a few members of a near copy to be looked at.
+    """
 
-    def members(chunk: pa.RecordBatch) -> Columns:
+    def __init__(self, sets: list[np.ndarray]):
+        members, holders = np.unique(np.concatenate(sets), return_counts=True)
+        usual = members[2 * holders > len(sets)]
+        deviations = [np.setxor1d(shingles, usual, assume_unique=True) for shingles in sets]
+        self.sizes = np.array([len(shingles) for shingles in sets])
+        self._counts = np.array([len(deviation) for deviation in deviations])
+        self._offsets = offsets_of(self._counts)
+        self._deviations = np.searchsorted(members, np.concatenate(deviations))
+        self._marks = np.zeros(len(members), bool)
+
+    def common(self, one: int, others: np.ndarray) -> np.ndarray:
+        own, counts = slice(*self._offsets[one : one + 2]), self._counts[others]
+        self._marks[self._deviations[own]] = True
+        is_own = self._marks[self._deviations[ranges(self._offsets[others], counts)]]
+        self._marks[self._deviations[own]] = False
+        shared = np.diff(offsets_of(is_own)[offsets_of(counts)])
+        distances = self._counts[one] + counts - 2 * shared
+        return (self.sizes[one] + self.sizes[others] - distances) // 2
+
+
+def spanning_links(
+    texts: pa.Array, signatures: np.ndarray, roots: np.ndarray, split: int, similarity: Similarity
+) -> Iterator[tuple[int, int]]:
+    """Just enough similar pairs to connect all that can be, given that equal `roots` already are.
+
+    Texts before `split` are tried against those from there on, or all against all if it is 0.
+    A pair must first agree in its signatures, and is then confirmed on its full sets.
+    """
+    roots, needed, overlaps = roots.copy(), similarity.min_agreement, None
+    for one in range(split or len(texts)):
+        first = max(one + 1, split)
+        others = first + np.flatnonzero(roots[first:] != roots[one])
+        others = others[np.count_nonzero(signatures[others] == signatures[one], axis=1) >= needed]
+        if not len(others):
+            continue
+        overlaps = overlaps or _Overlaps(shingle_sets(texts, similarity.shingle_words))
+        sizes = overlaps.sizes
+        others = others[similarity.reached(overlaps.common(one, others), sizes[one], sizes[others])]
+        joined, firsts = np.unique(roots[others], return_index=True)
+        roots[np.isin(roots, joined)] = roots[one]
+        yield from ((one, other) for other in others[firsts].tolist())
+
+
+def shingle_holders(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each `shingle` of a chunk, its number of `holders` there, and the `node` of one."""
+
+    def count(chunk: pa.RecordBatch) -> Columns:
         sets = shingle_sets(chunk["text"], similarity.shingle_words)
         rows = owners(offsets_of([len(shingles) for shingles in sets]))
-        return chunk["node"].take(rows), np.concatenate(sets).view(np.int64)
+        shingles, firsts, n = np.unique(np.concatenate(sets), return_index=True, return_counts=True)
+        return shingles.view(np.int64), n, chunk["node"].take(rows[firsts])
 
-    return map_chunks(texts, members, "node long, shingle long")
+    return map_chunks(texts, count, "shingle long, holders long, node long", limit=2**22)

@@ -1,28 +1,26 @@
 """Groups of near duplicates, by MinHash banding and connected components.
 
-Rows with the same shingle set are one *node*. Nodes that share a bucket are candidates; those
-whose signatures agree are compared on their full sets, and linked if similar. A bucket may hold
-millions of nodes, so its pairs are never listed:
-
-1. Each node is tried against the first node of its bucket. That connects most groups of copies.
-2. A bucket within one component has nothing to add. The others are cut into tiles of bounded size,
-   in which each node proposes its best few partners from other components.
-3. The second step is repeated with a growing quota until no tile has held a proposal back.
-
-The components are therefore the same as if every pair of every bucket had been tried.
+Rows with the same shingle set are one *node*, and nodes that share a bucket are candidates. The
+least node of a bucket is its *hub*. Buckets with the same hub mostly hold the same nodes, and are
+examined together as one *family*. A family may have millions of nodes, so its pairs are never
+listed. It is cut into tiles of bounded size, each of which verifies its candidates by signature,
+confirms them on full sets, and gives only as many links as it takes to connect them.
+
+1. Every node goes to at most two tiles of each of its families. That settles a family that fits in
+   one tile, and connects the copies in a larger one, whose tiles overlap.
+2. Where a larger family still spans components, all that is outside its largest component meets
+   all the rest, block by block.
+
+So no pair of any bucket goes untried unless it is already connected.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import pairwise
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.llm import bloom, columns, minhash
-from wakeline.llm.batches import Columns, map_batches, offsets_of, unpack_matrix
+from wakeline.llm.batches import unpack_matrix
 from wakeline.llm.components import connected_components
 from wakeline.llm.hot_keys import lookup, with_totals
 from wakeline.llm.minhash import Similarity
@@ -30,202 +28,131 @@ from wakeline.llm.survivors import one_per_group
 from wakeline.operators.ordering import first_per_key
 from wakeline.sources.scratch import materialize
 
-# A tile pairs two blocks of a bucket, each with this many nodes on average.
-BLOCK_NODES = 256
-_FIRST_QUOTA = 4
-_QUOTA_GROWTH = 16
-
-
-@dataclass(frozen=True)
-class _Contenders:
-    """The nodes that share a bucket with another."""
-
-    members: DataFrame
-    signatures: DataFrame
-    texts: DataFrame
-    similarity: Similarity
-
-    @classmethod
-    def among(cls, nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> "_Contenders":
-        members = nodes.select("node", F.explode("buckets").alias("bucket"))
-        may_be_shared = bloom.repetition(members.select("bucket"))("bucket")
-        members = materialize(members.where(may_be_shared), "banded")
-        members = with_totals(members, "bucket", "node", hub=(F.min, "node"), last=(F.max, "node"))
-        members = materialize(members.where("hub < last").drop("last"), "bucket-members")
-        signatures = nodes.select("node", "ref", "n_shingles", "signature")
-        signatures = signatures.join(members.select("node").distinct(), "node")
-        signatures = materialize(signatures, "contenders")
-        texts = texts.where(bloom.membership(signatures.select("ref"))("ref"))
-        texts = first_per_key(texts, ["ref"], F.length("text")).join(signatures, "ref")
-        texts = materialize(texts.select("node", "text"), "contender-texts")
-        return cls(members, signatures.drop("ref"), texts, similarity)
-
-    def texts_of(self, nodes: DataFrame) -> DataFrame:
-        """The texts of these nodes, and perhaps of a few more."""
-        return self.texts.where(bloom.membership(nodes)("node"))
-
-    def hub_pairs(self) -> DataFrame:
-        pairs = self.members.where("node != hub").select("node", F.col("hub").alias("partner"))
-        partners = self.signatures.select("node", "signature").toDF("partner", "partner_signature")
-        pairs = lookup(pairs.distinct().join(self.signatures, "node"), partners, "partner", "node")
-        agree = minhash.signatures_agree("signature", "partner_signature", self.similarity)
-        return materialize(pairs.where(agree).select("node", "partner"), "hub-pairs")
-
-    def confirmed(self, pairs: DataFrame) -> DataFrame:
-        """The pairs that are similar. A partner may be in any number of them."""
-        texts = self.texts_of(pairs.select(F.explode(F.array("node", "partner"))))
-        pairs = pairs.select("node", "partner").join(texts, "node")
-        pairs = lookup(pairs, texts.toDF("partner", "partner_text"), "partner", "node")
-        return minhash.similar_pairs(pairs, self.similarity)
-
-
-def _open_buckets(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """The members of buckets that span components, with the largest component of each bucket."""
-    members = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    layout = (
-        members.groupBy("bucket", "root")
-        .count()
-        .groupBy("bucket")
-        .agg(F.max(F.struct("count", "root")).alias("major"), F.sum("count").alias("size"))
-        .where("size > major.count")
+# A node weighs its shingles and a fixed amount, so a block has about a thousand nodes at most.
+BLOCK_WEIGHT = 2**19
+_NODE_WEIGHT = 2**9
+
+
+def _families(nodes: DataFrame) -> DataFrame:
+    """One row for each node and `hub` of a bucket that it shares, with the `family_weight`."""
+    weight = (F.col("n_shingles") + _NODE_WEIGHT).alias("weight")
+    banded = nodes.select("node", "ref", weight, F.explode("buckets").alias("bucket"))
+    may_be_shared = bloom.repetition(banded.select("bucket"))("bucket")
+    banded = materialize(banded.where(may_be_shared), "banded")
+    members = with_totals(banded, "bucket", "node", hub=(F.min, "node"), last=(F.max, "node"))
+    members = members.where("hub < last").drop("bucket", "last").distinct()
+    members = materialize(members, "family-members")
+    weighed = with_totals(members, "hub", "node", family_weight=(F.sum, "weight"))
+    return materialize(weighed, "families")
+
+
+def _links(tiles: DataFrame, similarity: Similarity) -> DataFrame:
+    """A tile whose nodes are on two sides compares one side with the other."""
+
+    def link(tile: pa.Table) -> pa.Table:
+        (tile,) = tile.sort_by([("side", "descending")]).combine_chunks().to_batches()
+        signatures = unpack_matrix(tile["signature"], similarity.n_hashes)
+        roots, split = tile["root"].to_numpy(), tile["side"].true_count
+        pairs = list(minhash.spanning_links(tile["text"], signatures, roots, split, similarity))
+        nodes = tile["node"].to_numpy()[np.array(pairs, np.int64).reshape(-1, 2)]
+        return pa.table({"node": nodes[:, 0], "partner": nodes[:, 1]})
+
+    tiles = tiles.select("hub", "tile", "side", "node", "root", "signature", "text")
+    return tiles.groupBy("hub", "tile").applyInArrow(link, "node long, partner long")
+
+
+def _overlapping_tiles(families: DataFrame, texts: DataFrame, block_weight: int) -> DataFrame:
+    n_tiles = F.ceil(F.col("family_weight") / block_weight)
+    draws = (F.pmod(F.xxhash64("node", F.lit(draw)), n_tiles) for draw in range(2))
+    tiles = F.array_distinct(F.array(*draws))
+    return families.join(texts, "node").withColumns(
+        {"tile": F.explode(tiles), "side": F.lit(False), "root": F.col("node")}
     )
-    return materialize(lookup(members, layout, "bucket", "node"), "open-buckets")
 
 
-def _thinned(members: DataFrame, contenders: _Contenders, block_nodes: int) -> DataFrame:
-    """Add `n_shared`, a bound on what a node has in common with any other in the bucket.
+def _hopeless(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The nodes with too many shingles of their own to be similar to any other of these.
 
-    Boilerplate crowds a bucket with nodes that are not alike. There, the shingles that no other
-    crowded node has are counted, and a node with too many of them leaves: it can match nothing.
+    That rids a family of the unlike texts which boilerplate has crowded into it.
     """
-    is_crowded = F.col("size") > block_nodes
-    crowd = members.where(is_crowded).select("node")
-    members = members.join(contenders.signatures.drop("signature"), "node")
-    n_shared = F.col("n_shingles")
-    if not crowd.isEmpty():
-        private = (
-            minhash.shingles_of(contenders.texts_of(crowd), contenders.similarity)
-            .groupBy("shingle")
-            .agg(F.min("node").alias("node"), F.count("*").alias("holders"))
-            .where("holders = 1")
-            .groupBy("node")
-            .agg(F.count("*").alias("n_private"))
-        )
-        members = members.join(private, "node", "left")
-        n_shared -= F.zeroifnull(F.when(is_crowded, F.col("n_private")))
-    members = members.where(contenders.similarity.reached(n_shared, F.col("n_shingles"), n_shared))
-    return materialize(members.select("bucket", "node", n_shared.alias("n_shared")), "thinned")
-
-
-def _tiles(members: DataFrame, block_nodes: int) -> DataFrame:
-    """One row for each pair of a bucket's blocks, unless both are of its largest component."""
-    minor_blocks = F.ceil((F.col("size") - F.col("major.count")) / block_nodes)
-    major_blocks = F.ceil(F.col("major.count") / block_nodes)
-    is_minor = F.col("root") != F.col("major.root")
-    scatter = F.xxhash64("node")
-    block = F.when(is_minor, F.pmod(scatter, minor_blocks)).otherwise(
-        minor_blocks + F.pmod(scatter, major_blocks)
+    shared = F.col("n_shingles") - F.col("count")
+    return (
+        minhash.shingle_holders(texts.select("node", "text"), similarity)
+        .groupBy("shingle")
+        .agg(F.min("node").alias("node"), F.sum("holders").alias("holders"))
+        .where("holders = 1")
+        .groupBy("node")
+        .count()
+        .join(texts.select("node", "n_shingles"), "node")
+        .where(~similarity.reached(shared, F.col("n_shingles"), shared))
     )
-    blocks_met = minor_blocks + F.when(is_minor, major_blocks).otherwise(0)
-    other = F.col("other")
-    member = F.struct(
-        *("node", "root", "n_shingles", "n_shared"),
-        (block <= other).alias("proposes"),
-        (block >= other).alias("receives"),
-        "signature",
+
+
+def _crossing_tiles(members: DataFrame, texts: DataFrame, block_weight: int) -> DataFrame:
+    """A tile for each two blocks of a family, unless both are of its largest component."""
+    layout = (
+        members.groupBy("hub", "root")
+        .agg(F.sum("weight").alias("weight"))
+        .groupBy("hub")
+        .agg(F.max(F.struct("weight", "root")).alias("major"), F.sum("weight").alias("total"))
+        .where("total > major.weight")
     )
+    minor_blocks = F.ceil((F.col("total") - F.col("major.weight")) / block_weight)
+    major_blocks = F.ceil(F.col("major.weight") / block_weight)
+    is_minor, scatter = F.col("root") != F.col("major.root"), F.xxhash64("node")
+    block = F.when(is_minor, F.pmod(scatter, minor_blocks))
+    block = block.otherwise(minor_blocks + F.pmod(scatter, major_blocks))
+    blocks_met, other = minor_blocks + F.when(is_minor, major_blocks).otherwise(0), F.col("other")
+    tile = F.least(block, other) * (minor_blocks + major_blocks) + F.greatest(block, other)
     return (
-        members.withColumn("other", F.explode(F.sequence(F.lit(0), blocks_met - 1)))
-        .groupBy("bucket", F.least(block, other), F.greatest(block, other))
-        .agg(F.collect_list(member).alias("members"))
-        .where(F.size("members") > 1)
-        .select("members")
+        lookup(members, layout, "hub", "node")
+        .join(texts, "node")
+        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks_met - 1)))
+        .withColumns({"tile": tile, "side": block < other})
     )
 
 
-def _proposals(tiles: DataFrame, similarity: Similarity, quota: int) -> DataFrame:
-    """Each node's best partners in each tile, and whether the quota `held_back` any more."""
-    n_hashes, needed = similarity.n_hashes, similarity.min_agreement
-
-    def propose(batch: pa.RecordBatch) -> Iterator[Columns]:
-        *fields, signatures = batch["members"].flatten().flatten()
-        node, root, size, shared, proposes, receives = (f.to_numpy(False) for f in fields)
-        signatures = unpack_matrix(signatures, n_hashes)
-        for first, end in pairwise(offsets_of(batch["members"].value_lengths()).tolist()):
-            left = first + np.flatnonzero(proposes[first:end])[:, None]
-            right = first + np.flatnonzero(receives[first:end])
-            # Within one block every node does both, and a pair is left to its greater node.
-            possible = (root[left] != root[right]) & (~receives[left] | (node[left] > node[right]))
-            common = np.minimum(shared[left], shared[right])
-            rows, cols = np.nonzero(possible & similarity.reached(common, size[left], size[right]))
-            left, right = left[rows, 0], right[cols]
-            agreement = np.count_nonzero(signatures[left] == signatures[right], axis=1)
-            passed = np.flatnonzero(agreement >= needed)
-            if len(passed):
-                passed = passed[np.lexsort((node[right[passed]], -agreement[passed], left[passed]))]
-                left, right = left[passed], right[passed]
-                taken = np.arange(len(left)) - np.searchsorted(left, left) < quota
-                yield node[left[taken]], node[right[taken]], np.full(taken.sum(), not taken.all())
-
-    def by_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            for start in range(0, len(batch), 64):
-                if found := list(propose(batch[start : start + 64])):
-                    yield list(map(np.concatenate, zip(*found)))
-
-    proposals = map_batches(tiles, by_batch, "node long, partner long, held_back boolean")
-    proposals = proposals.groupBy("node", "partner").agg(F.bool_or("held_back").alias("held_back"))
-    return materialize(proposals, "proposals")
-
-
-def _roots(contenders: _Contenders, block_nodes: int) -> DataFrame:
-    roots = connected_components(contenders.confirmed(contenders.hub_pairs()))
-    members = _open_buckets(contenders.members.where("node != hub").drop("hub"), roots)
-    members = _thinned(members, contenders, block_nodes)
-    quota = _FIRST_QUOTA
-    while True:
-        members = _open_buckets(members.select("bucket", "node", "n_shared"), roots)
-        tiles = _tiles(members.join(contenders.signatures, "node"), block_nodes)
-        proposals = _proposals(tiles, contenders.similarity, quota)
-        if proposals.isEmpty():
-            return roots
-        links = materialize(contenders.confirmed(proposals), "links")
-        if not links.isEmpty():
-            roots = connected_components(roots.union(links))
-        if proposals.where("held_back").isEmpty():
-            return roots
-        quota *= _QUOTA_GROWTH
-
-
-def _groups(docs: DataFrame, similarity: Similarity, block_nodes: int) -> DataFrame:
+def _roots(
+    nodes: DataFrame, texts: DataFrame, similarity: Similarity, block_weight: int
+) -> DataFrame:
+    families = _families(nodes)
+    texts = texts.where(bloom.membership(families.select("ref"))("ref"))
+    texts = first_per_key(texts, ["ref"], F.length("text")).join(nodes, "ref")
+    texts = materialize(texts.select("node", "n_shingles", "signature", "text"), "family-texts")
+    links = _links(_overlapping_tiles(families, texts, block_weight), similarity)
+    roots = connected_components(links)
+
+    crowd = families.where(F.col("family_weight") > block_weight).select("hub", "node", "weight")
+    if crowd.isEmpty():
+        return roots
+    texts = texts.where(bloom.membership(crowd.select("node"))("node"))
+    crowd = crowd.join(_hopeless(texts, similarity), "node", "left_anti")
+    crowd = crowd.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    tiles = _crossing_tiles(materialize(crowd, "crowd"), texts, block_weight)
+    return connected_components(roots.union(_links(tiles, similarity)))
+
+
+def _groups(docs: DataFrame, similarity: Similarity, block_weight: int) -> DataFrame:
     texts = docs.select(columns.ref(), columns.text_bytes())
     # The serial number tells repeated rows apart; writing the table fixes it.
     rows = minhash.sketch(texts, similarity).withColumn("serial", F.monotonically_increasing_id())
     rows = materialize(rows, "sketches")
-    with_words = rows.where(F.col("digest").isNotNull())
+    with_words = rows.where("digest IS NOT NULL")
+    nodes = first_per_key(with_words, ["digest"], "ref").withColumnRenamed("serial", "node")
+    nodes = materialize(nodes, "nodes")
+
+    roots = _roots(nodes, texts, similarity, block_weight)
+    groups = nodes.join(roots, "node", "left").selectExpr("digest", "coalesce(root, node) AS group")
     narrow = ["ref", "serial", "n_shingles"]
-    classes = with_totals(
-        with_words.select(*narrow, "digest"), "digest", "serial", node=(F.min, "serial")
-    )
-    classes = materialize(classes.drop("digest"), "equal-sets")
-    later_copies = classes.where("serial != node").select("serial")
-    nodes = with_words.join(later_copies, "serial", "left_anti").withColumnRenamed("serial", "node")
-    nodes = materialize(nodes.drop("digest"), "nodes")
-
-    roots = _roots(_Contenders.among(nodes, texts, similarity), block_nodes)
-    grouped = (
-        lookup(classes, roots, "node", "serial", "left")
-        .select(*narrow, F.coalesce("root", "node").alias("group"))
-        .union(rows.where(F.col("digest").isNull()).select(*narrow, "serial"))
-    )
+    grouped = lookup(with_words, groups, "digest", "serial").select(*narrow, "group")
+    grouped = grouped.union(rows.where("digest IS NULL").select(*narrow, "serial"))
     precedence = F.struct(F.isnull("ref.doc_id").alias("unnamed"), "ref.doc_id", "serial")
-    return with_totals(
-        grouped, "group", "serial", winner=(F.min, precedence), group_size=(F.sum, F.lit(1))
-    )
+    totals = {"winner": (F.min, precedence), "group_size": (F.sum, F.lit(1))}
+    return with_totals(materialize(grouped, "grouped"), "group", "serial", **totals)
 
 
 def find_near_copies(
-    docs: DataFrame, similarity: Similarity = Similarity(), block_nodes: int = BLOCK_NODES
+    docs: DataFrame, similarity: Similarity = Similarity(), block_weight: int = BLOCK_WEIGHT
 ) -> DataFrame:
     """One row per input row: doc_id, n_shingles, component_id, kept and group_size.
 
@@ -233,9 +160,9 @@ def find_near_copies(
     A null or empty text is linked with nothing, and long texts are compared whole. Shingles are
     compared by 64-bit hash. A null id loses to any other. Every row is judged by its own text, and
     exactly one row of a component is kept even if ids tie. An empty table gives an empty result.
-    `block_nodes` bounds the work of one tile and has no effect on the result.
+    `block_weight` bounds the work of one tile and has no effect on the result.
     """
-    return _groups(docs, similarity, block_nodes).select(
+    return _groups(docs, similarity, block_weight).select(
         *("ref.doc_id", "n_shingles"),
         F.col("winner.doc_id").alias("component_id"),
         (F.col("serial") == F.col("winner.serial")).alias("kept"),
@@ -244,8 +171,8 @@ def find_near_copies(
 
 
 def drop_near_copies(
-    docs: DataFrame, similarity: Similarity = Similarity(), block_nodes: int = BLOCK_NODES
+    docs: DataFrame, similarity: Similarity = Similarity(), block_weight: int = BLOCK_WEIGHT
 ) -> DataFrame:
     """The rows that `find_near_copies` keeps, with all their columns."""
-    copies = _groups(docs, similarity, block_nodes).where("group_size > 1")
+    copies = _groups(docs, similarity, block_weight).where("group_size > 1")
     return one_per_group(docs, copies, F.asc_nulls_last)

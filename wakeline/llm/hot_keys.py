@@ -1,8 +1,9 @@
 """Give rows facts about their key when one key may hold most of the rows.
 
-Rows are salted by a column that varies within the key. Only the salts that occur are expanded,
-so rare keys cost nothing extra, and no task sees more than `SALTS` summaries of one key. Keys
-may not be null, though they may be structs with null fields.
+Rows are salted by a column that varies within the key, with as many salts as there are shuffle
+partitions. Only the salts that occur are expanded, so rare keys cost nothing extra, and a task
+sees at most one summary per salt of any key. Keys may not be null, though they may be structs with
+null fields.
 """
 
 from collections.abc import Callable
@@ -10,19 +11,18 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SALTS = 4096
-
 # An aggregate that can be applied to its own partial results (min, max or sum), and its input.
 Total = tuple[Callable[[Column | str], Column], Column | str]
 
 
-def salt_of(spread_by: Column | str) -> Column:
-    return F.pmod(F.xxhash64(spread_by), F.lit(SALTS)).cast("int")
+def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)).cast("int"))
 
 
 def with_totals(rows: DataFrame, key: str, spread_by: str, **totals: Total) -> DataFrame:
     """Add to each row the `totals` of all rows with its key."""
-    rows = rows.withColumn("_salt", salt_of(spread_by))
+    rows = _salted(rows, spread_by)
     partial = rows.groupBy(key, "_salt").agg(
         *(total(column).alias(name) for name, (total, column) in totals.items())
     )
@@ -37,6 +37,6 @@ def lookup(
     rows: DataFrame, facts: DataFrame, key: str, spread_by: str, how: str = "inner"
 ) -> DataFrame:
     """Join `rows` to `facts`, which has one row per key."""
-    rows = rows.withColumn("_salt", salt_of(spread_by))
+    rows = _salted(rows, spread_by)
     wanted = rows.select(key, "_salt").distinct().join(facts, key)
     return rows.join(wanted, [key, "_salt"], how).drop("_salt")

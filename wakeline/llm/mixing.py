@@ -13,10 +13,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.llm import columns
-from wakeline.llm.hot_keys import salt_of
 from wakeline.operators.ordering import running_totals
 from wakeline.sources.scratch import materialize
 
+# Documents of one source and size are numbered in so many cells.
+_SALTS = 1024
+
 
 @dataclass(frozen=True)
 class Recipe:
@@ -77,7 +79,7 @@ def _sized(docs: DataFrame, source: str, *carried: Column) -> DataFrame:
         F.struct(F.col(source).cast("string").alias("name")).alias("source"),
         F.regexp_count(columns.text(), F.lit(columns.WORD)).cast("long").alias("size"),
         F.xxhash64(columns.ref()).alias("draw"),
-    ).withColumn("salt", salt_of("draw"))
+    ).withColumn("salt", F.pmod("draw", F.lit(_SALTS)))
 
 
 def _with_copies(sized: DataFrame, recipe: Recipe) -> DataFrame:

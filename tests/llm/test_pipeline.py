@@ -37,7 +37,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     assert given - passed == Counter([*range(100, 120), *too_short])
     assert passed - distinct == Counter([0, 1, 9007, None])
     assert distinct - unlike == Counter([202])
-    assert set(mixed) == set(unlike) and mixed[9006] == 2 and mixed == encoded
+    assert set(mixed) == set(unlike) and mixed == encoded
+    assert mixed.total() == pytest.approx(1.5 * unlike.total(), abs=3)
     model = sentencepiece.SentencePieceProcessor(queries.tokenizer_file(queries.PIECE_MODEL))
     assert {(row.doc_id, model.decode(row.piece_ids)) for row in docs.collect()} == texts
 

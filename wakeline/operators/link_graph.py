@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions import urls
+from wakeline.operators.hot_keys import lookup
 from wakeline.operators.pages import current_hrefs
 from wakeline.sources.scratch import WorkingTable, materialize
 
@@ -56,12 +57,12 @@ def _advance(pages: DataFrame, links: DataFrame) -> DataFrame:
         .join(links, "url")
         .select(F.explode("targets").alias("url"), (F.col("depth") + 1).alias("offer"))
     )
-    page, ancestor = pages.alias("page"), pages.alias("ancestor")
-    by_shortcut = page.join(ancestor, F.col("page.ancestor") == F.col("ancestor.url")).select(
-        "page.url",
-        (F.col("ancestor.depth") + F.col("page.hops")).cast("int").alias("offer"),
-        F.col("ancestor.ancestor").alias("next_ancestor"),
-        F.col("ancestor.hops").alias("next_hops"),
+    ancestors = pages.select("url", "depth", "ancestor", "hops")
+    ancestors = ancestors.toDF("ancestor", "its_depth", "next_ancestor", "next_hops")
+    # All sheets of a long list end up with the same ancestor.
+    descendants = pages.select("url", "ancestor", "hops").where("ancestor IS NOT NULL")
+    by_shortcut = lookup(descendants, ancestors, "ancestor", spread_by="url").selectExpr(
+        "url", "int(its_depth + hops) AS offer", "next_ancestor", "next_hops"
     )
     offers = (
         by_link.unionByName(by_shortcut, allowMissingColumns=True)

@@ -17,8 +17,9 @@ _working_folders: list[OwnFolder] = []
 
 
 @cache
-def _local_folder() -> str:
-    return tempfile.mkdtemp(prefix="wakeline-")
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """For local mode, where all tasks share one machine. It is removed when Python exits."""
+    return tempfile.TemporaryDirectory(prefix="wakeline-", ignore_cleanup_errors=True)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -26,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
     if folder:
         return folder.rstrip("/")
     if spark.sparkContext.master.partition("[")[0] == "local":
-        return _local_folder()
+        return _local_folder().name
     raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
 
 

@@ -39,7 +39,7 @@ def test_base_counts_match_sql_and_rule_alone_without_labels(spark):
     assert all(row.level == 0 and row.kept != row.base_failed for row in rows.values())
 
 
-def test_each_stratum_gets_the_cutoffs_that_its_labels_certify(spark):
+def test_each_stratum_gets_the_cutoffs_that_its_labels_certify(spark, monkeypatch):
     """Good texts in `code` hold many symbols, and `rare` has too few labels to certify anything."""
     draw, rows, labels = random.Random(0), [], []
     for lang, n, most_if_good in (("code", 1200, 70), (None, 600, 2), ("rare", 40, 2)):
@@ -62,6 +62,8 @@ def test_each_stratum_gets_the_cutoffs_that_its_labels_certify(spark):
         assert row.p_value <= 0.05 / 3
 
     kept = dict(apply_rules(docs, known, control).select("doc_id", "kept").collect())
+    monkeypatch.setattr(quality_rules, "MAX_BROADCAST_STRATA", 1)
+    assert dict(apply_rules(docs, known, control).select("doc_id", "kept").collect()) == kept
 
     def rejected_share(lang, quality):
         unseen = [i for i, label in labels[1::2] if rows[i][2] == lang and label == quality]

@@ -8,7 +8,7 @@ within a polylogarithmic number of rounds.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.llm.hot_keys import with_totals
+from wakeline.operators.hot_keys import with_totals
 from wakeline.sources.scratch import WorkingTable
 
 

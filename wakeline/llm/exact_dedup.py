@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from wakeline.llm import bloom, columns
 from wakeline.llm.batches import Columns, map_chunks
-from wakeline.llm.hot_keys import with_totals
 from wakeline.llm.survivors import one_per_group
+from wakeline.operators.hot_keys import with_totals
 from wakeline.sources.scratch import materialize
 
 EXACT_COPIES_SQL = """

@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from wakeline.llm import bloom, columns, minhash
 from wakeline.llm.batches import unpack_matrix
 from wakeline.llm.components import connected_components
-from wakeline.llm.hot_keys import lookup, with_totals
 from wakeline.llm.minhash import Similarity
 from wakeline.llm.survivors import one_per_group
+from wakeline.operators.hot_keys import lookup, with_totals
 from wakeline.operators.ordering import first_per_key
 from wakeline.sources.scratch import materialize
 

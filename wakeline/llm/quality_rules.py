@@ -20,11 +20,14 @@ from pyspark.sql import functions as F
 from wakeline.llm import columns
 from wakeline.llm.columns import let
 from wakeline.llm.labels import agreed_labels
+from wakeline.operators.hot_keys import lookup
 from wakeline.sources.scratch import materialize
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 SYMBOL = r"[#*$%&|<>]"
+# The levels of so many strata are broadcast; more are joined with salt, to the same result.
+MAX_BROADCAST_STRATA = 100_000
 
 BASE_COUNTS_SQL = r"""
 WITH docs AS (
@@ -233,13 +236,13 @@ def calibrate(measured: DataFrame, labels: DataFrame, control: RiskControl) -> D
 
 
 def _judged(measured: DataFrame, labels: DataFrame, control: RiskControl) -> DataFrame:
-    # As a written table its size is known, so Spark broadcasts it only if it is small.
     levels = materialize(calibrate(measured, labels, control).select("stratum", "level"), "levels")
-    return (
-        measured.join(levels, "stratum", "left")
-        .withColumn("level", F.zeroifnull("level"))
-        .withColumn("kept", ~F.col("base_failed") & (F.col("rejected_from") > F.col("level")))
-    )
+    if levels.count() <= MAX_BROADCAST_STRATA:
+        placed = measured.join(F.broadcast(levels), "stratum", "left")
+    else:
+        placed = lookup(measured, levels, "stratum", spread_by="doc_id", how="left")
+    kept = ~F.col("base_failed") & (F.col("rejected_from") > F.col("level"))
+    return placed.withColumn("level", F.zeroifnull("level")).withColumn("kept", kept)
 
 
 def apply_rules(
@@ -270,6 +273,6 @@ def apply_rules(
 def drop_rejected(
     docs: DataFrame, labels: DataFrame, control: RiskControl = RiskControl()
 ) -> DataFrame:
-    """The rows that `apply_rules` keeps, with all their columns. No text is shuffled."""
+    """The rows that `apply_rules` keeps, with all their columns."""
     measured = measure(docs, control, columns.whole_row())
     return _judged(measured, labels, control).where("kept").select("row.*")

@@ -33,6 +33,9 @@ from wakeline.llm.batches import (
 from wakeline.llm.hashing import GAMMA, mix
 from wakeline.llm.piece_vocabulary import Vocabulary
 
+# The most text that one lattice is built for. It takes over a hundred times as much memory.
+_LATTICE_BYTES = 4 * CHUNK_BYTES
+
 
 @dataclass(frozen=True)
 class _Lattice:
@@ -101,6 +104,24 @@ def _filter_forward(
     return _Lattice(after[offsets[1:] - 1], first_edges, sources, pieces, cumulative)
 
 
+def _sample_backward(
+    lattice: _Lattice, lengths: np.ndarray, nodes: np.ndarray, ends: np.ndarray, streams: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Walk all occurrences back from their `ends` at once, giving each piece and where it ends."""
+    while len(nodes):
+        draws = (mix(streams + ends.view(np.uint64) * GAMMA) >> 11).view(np.int64) * 2.0**-53
+        edges = lattice.first_edges[nodes]
+        undecided = np.flatnonzero(draws >= lattice.cumulative[edges])
+        while len(undecided):
+            edges[undecided] += 1
+            undecided = undecided[draws[undecided] >= lattice.cumulative[edges[undecided]]]
+        pieces = lattice.pieces[edges]
+        yield pieces, ends
+        nodes, ends = lattice.sources[edges], ends - lengths[pieces]
+        unfinished = np.flatnonzero(nodes != 0)
+        nodes, ends, streams = nodes[unfinished], ends[unfinished], streams[unfinished]
+
+
 def sample_pieces(
     vocabulary: Vocabulary, sharpness: float, texts: pa.Array, seeds: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -116,25 +137,17 @@ def sample_pieces(
     is_cut[1:-1] = ~vocabulary.joins[data[:-1].astype(np.uint16) << 8 | data[1:]]
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
-    segments = pack(data, cuts).dictionary_encode()
-    weights = vocabulary.log_weights(sharpness)
-    lattice = _filter_forward(vocabulary, weights, *unpack(segments.dictionary))
-
     streams = mix(seeds.view(np.uint64)) - offsets[:-1].view(np.uint64) * GAMMA
     streams = np.repeat(streams, np.diff(np.searchsorted(cuts, offsets)))
-    nodes, ends = lattice.final_nodes[segments.indices.to_numpy()], cuts[1:]
-    lengths, ending_at = np.diff(vocabulary.offsets), np.full(len(data) + 1, -1, np.int32)
-    while len(nodes):
-        draws = (mix(streams + ends.view(np.uint64) * GAMMA) >> 11).view(np.int64) * 2.0**-53
-        edges = lattice.first_edges[nodes]
-        undecided = np.flatnonzero(draws >= lattice.cumulative[edges])
-        while len(undecided):
-            edges[undecided] += 1
-            undecided = undecided[draws[undecided] >= lattice.cumulative[edges[undecided]]]
-        ending_at[ends] = pieces = lattice.pieces[edges]
-        nodes, ends = lattice.sources[edges], ends - lengths[pieces]
-        unfinished = np.flatnonzero(nodes != 0)
-        nodes, ends, streams = nodes[unfinished], ends[unfinished], streams[unfinished]
+
+    weights, lengths = vocabulary.log_weights(sharpness), np.diff(vocabulary.offsets)
+    ending_at = np.full(len(data) + 1, -1, np.int32)
+    for part in slices(cuts, _LATTICE_BYTES):
+        segments = pack(data, cuts[part.start : part.stop + 1]).dictionary_encode()
+        lattice = _filter_forward(vocabulary, weights, *unpack(segments.dictionary))
+        nodes = lattice.final_nodes[segments.indices.to_numpy()]
+        for pieces, at in _sample_backward(lattice, lengths, nodes, cuts[1:][part], streams[part]):
+            ending_at[at] = pieces
     ends = np.flatnonzero(ending_at >= 0)
     return ending_at[ends], np.searchsorted(ends, offsets, "right")
 

@@ -1,10 +1,11 @@
-"""The bucketed operators give what one plain window over the whole key gives."""
+"""The bucketed and salted operators give what one plain window over the whole key gives."""
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows
+from wakeline.operators.hot_keys import lookup, with_totals
 from wakeline.operators.ordering import bucket_of, running_totals, with_previous
 
 
@@ -31,3 +32,16 @@ def test_running_totals_carry_over_buckets(rows):
 def test_the_previous_row_is_found_across_buckets(rows):
     found = with_previous(rows, ["key"], bucket_of("position"), ["position"], ["value"])
     assert_same_rows(found, rows.withColumn("previous", F.lag(F.struct("value")).over(whole_key())))
+
+
+def test_totals_reach_every_row_of_a_key(rows):
+    found = with_totals(rows, "key", "position", total=(F.sum, "value"), top=(F.max, "position"))
+    key = Window.partitionBy("key")
+    expected = {"total": F.sum("value").over(key), "top": F.max("position").over(key)}
+    assert_same_rows(found, rows.withColumns(expected))
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_lookup_is_a_join(spark, rows, how):
+    facts = spark.range(0, 80, 2).selectExpr("id AS key", "-id AS fact")
+    assert_same_rows(lookup(rows, facts, "key", "position", how), rows.join(facts, "key", how))

@@ -16,7 +16,9 @@ from wakeline.operators.ordering import latest_per_key
 from wakeline.schemas import ENTRY_COLUMNS, ENTRY_DDL, LANES
 from wakeline.sources.checkpoint_files import as_saves
 from wakeline.sources.csv_files import HEADER, READ_OPTIONS, WRITE_OPTIONS
+from wakeline.sources.files import Folder
 from wakeline.sources.scratch import materialize
+from wakeline.sources.tables import literal_rows
 
 OWNED_RACE = [*OWNER, "race_id"]
 
@@ -46,9 +48,11 @@ class Handover:
 
     def saves(self) -> DataFrame:
         """The stored checkpoints, as `checkpoints.current_saves`."""
-        reader = self.spark.read.schema("body string, collector_id string, file_month string")
-        documents = reader.text(self._checkpoints)
-        documents = documents.withColumn("collector_id", F.col("collector_id").cast("bigint"))
+        schema = "body string, collector_id bigint, file_month string"
+        if Folder(self.spark, self._checkpoints).find("collector_id=*"):
+            documents = self.spark.read.schema(schema).text(self._checkpoints)
+        else:
+            documents = literal_rows(self.spark, [], schema)
         return checkpoints.current_saves(as_saves(documents))
 
     def rows(self) -> DataFrame:

@@ -81,15 +81,16 @@ def test_batches_are_compacted_and_a_replayed_or_broken_one_does_no_harm(
 ):
     monkeypatch.setattr("wakeline.streaming.batch_log.FAN_IN", 2)
     log = BatchLog(spark, tmp_path, "key int, version int", keeping_latest(["key"], "version"))
-    literal_rows(spark, [(9, 9)], log.schema).write.parquet(f"{tmp_path}/batches_4_4")
+    literal_rows(spark, [(9, 9)], log.schema).write.parquet(f"{tmp_path}/batches-4-4-unfinished")
     for batch_id in (0, 1, 2, 3, 3, 4):
         assert (9, 9) not in tuples_of(log.read())
         log.add(literal_rows(spark, [(batch_id % 3, batch_id)], log.schema), batch_id)
     assert tuples_of(log.read()) == [(0, 3), (1, 4), (2, 2)]
-    assert log.superseded() == ["batches_0_0", "batches_0_1", "batches_2_2"]
-    assert {
-        file.split("/")[-2] for file in log.read().inputFiles()
-    } == {"batches_0_3", "batches_4_4"}
+    folders = {file.split("/")[-2] for file in log.read().inputFiles()}
+    assert {name[:11] for name in folders} == {"batches-0-3", "batches-4-4"}
+    assert [name[:11] for name in log.superseded()] == ["batches-0-0", "batches-0-1", "batches-2-2"]
+    with pytest.raises(RuntimeError, match="ahead"):
+        log.add(literal_rows(spark, [], log.schema), 0)
 
 
 def test_a_list_waits_for_its_index_and_a_newer_index_withdraws_it(spark, tmp_path):

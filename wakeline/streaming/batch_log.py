@@ -1,24 +1,27 @@
 """A table to which each batch of a stream adds a folder, and which is resolved when read."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from wakeline.sources.files import Folder
+from wakeline.sources.files import Folder, OwnFolder
 from wakeline.sources.tables import literal_rows
 
-# So many folders of one size are compacted into one of the next.
+# So many parts of one size are compacted into one of the next.
 FAN_IN = 16
 _COMPLETE = "_COMPLETE"
 
 
-def _name(first: int, last: int) -> str:
-    return f"batches_{first}_{last}"
+class _Part(NamedTuple):
+    first: int
+    last: int
+    name: str
 
 
 class BatchLog:
-    """The folder `batches_<first>_<last>` holds those batches' rows, and counts once complete.
+    """The folder `batches-<first>-<last>-<id>` holds those batches' rows, and counts once complete.
 
     `resolve` reduces any rows to those that count, and must give the same whether it is applied
     once or first to parts. Files are sorted by the first column, so filters on it skip row groups.
@@ -34,20 +37,25 @@ class BatchLog:
         self.schema, self.resolve = StructType.fromDDL(schema), resolve
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
-        """Store a batch's rows, unless an earlier attempt at the batch already has."""
+        """Store a batch's rows, unless an earlier attempt at the batch already has.
+
+        Only the last batch is ever replayed. An older id means that the stream has lost its
+        checkpoint, and would take other rows for those stored.
+        """
+        parts = self._current()
+        if parts and parts[-1].last > batch_id:
+            raise RuntimeError(f"{self.folder.path} is ahead of its stream's checkpoint")
+        if parts and parts[-1].last == batch_id:
+            return
         span = 1
         while (batch_id + 1) % (span * FAN_IN) == 0:
             span *= FAN_IN
-        first = batch_id + 1 - span
-        name = _name(first, batch_id)
-        if self.folder.exists(f"{name}/{_COMPLETE}"):
-            return
-        rows = rows.to(self.schema)
-        if earlier := [(start, end) for start, end in self._current() if first <= start < batch_id]:
-            rows = self.resolve(self._load(earlier).union(rows)).to(self.schema)
-        writer = rows.sortWithinPartitions(self.schema.names[0]).write
-        writer.mode("overwrite").parquet(f"{self.folder.path}/{name}")
-        self.folder.touch(f"{name}/{_COMPLETE}")
+        first, rows = batch_id + 1 - span, rows.to(self.schema)
+        if taken_in := [part for part in parts if part.first >= first]:
+            rows = self.resolve(self._load(taken_in).union(rows)).to(self.schema)
+        folder = OwnFolder(self.spark, self.folder.path, f"batches-{first}-{batch_id}")
+        rows.sortWithinPartitions(self.schema.names[0]).write.parquet(folder.path)
+        folder.touch(_COMPLETE)
 
     def read(self, keys: Column | None = None) -> DataFrame:
         """The rows that count: all, or those of the keys that meet a condition."""
@@ -55,22 +63,22 @@ class BatchLog:
         return self.resolve(rows if keys is None else rows.where(keys))
 
     def superseded(self) -> list[str]:
-        """The folders that compaction has made needless, for the operator to expire."""
-        return [_name(*span) for span in sorted(set(self._complete()) - set(self._current()))]
-
-    def _complete(self) -> list[tuple[int, int]]:
-        names = (marker.partition("/")[0] for marker in self.folder.find(f"batches_*/{_COMPLETE}"))
-        return [tuple(map(int, name.split("_")[1:])) for name in names]
-
-    def _current(self) -> list[tuple[int, int]]:
-        current: list[tuple[int, int]] = []
-        for first, last in sorted(self._complete(), key=lambda span: (span[0], -span[1])):
-            if not current or first > current[-1][1]:
-                current.append((first, last))
+        """The folders that compaction has made needless, for a retention job to expire."""
+        return [part.name for part in sorted(set(self._complete()) - set(self._current()))]
+
+    def _complete(self) -> list[_Part]:
+        names = (marker.partition("/")[0] for marker in self.folder.find(f"batches-*/{_COMPLETE}"))
+        return [_Part(*map(int, name.split("-")[1:3]), name) for name in names]
+
+    def _current(self) -> list[_Part]:
+        current: list[_Part] = []
+        for part in sorted(self._complete(), key=lambda part: (part.first, -part.last)):
+            if not current or part.first > current[-1].last:
+                current.append(part)
         return current
 
-    def _load(self, spans: list[tuple[int, int]]) -> DataFrame:
-        if not spans:
+    def _load(self, parts: Sequence[_Part]) -> DataFrame:
+        if not parts:
             return literal_rows(self.spark, [], self.schema)
-        paths = (f"{self.folder.path}/{_name(*span)}" for span in spans)
+        paths = (f"{self.folder.path}/{part.name}" for part in parts)
         return self.spark.read.schema(self.schema).parquet(*paths)

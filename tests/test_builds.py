@@ -113,7 +113,6 @@ def test_a_race_that_fails_stays_pending_until_a_better_copy_lands(
 
 
 def test_a_month_too_large_for_one_file_keeps_all_its_rows(inputs, store, monkeypatch):
-    monkeypatch.setattr("wakeline.plans.store.RECORDS_PER_FILE", 12)
     monkeypatch.setattr("wakeline.sources.csv_files.RECORDS_PER_FILE", 12)
     build_month(inputs, store, 2023, 1)
     assert len(store.month_files.folder.find("file_month=2023_01/*.csv")) == 3

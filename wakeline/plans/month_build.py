@@ -49,6 +49,11 @@ def _numbered(races: DataFrame) -> DataFrame:
     )
 
 
+def _with_was_done(races: DataFrame, done: DataFrame) -> DataFrame:
+    marked = done.select(*RACE, F.lit(True).alias("was_done"))
+    return races.join(marked, RACE, "left").fillna({"was_done": False})
+
+
 class MonthRun:
     """One run over some months. It learns all it knows from the store.
 
@@ -180,8 +185,7 @@ class MonthRun:
     def _extend_lists(self, months: Collection[str]) -> None:
         listed = self.store.race_list.read().where(F.col("file_month").isin(*months))
         new = DayScan(self.inputs.attempts, months).worklist(months).join(listed, RACE, "left_anti")
-        done = self.store.latest_marks(months).select(*RACE, F.lit(True).alias("was_done"))
-        new = new.join(done, RACE, "left").fillna(False)
+        new = _with_was_done(new, self.store.latest_marks(months))
         # One row per month.
         ends = listed.groupBy("file_month").agg(F.max("work_no").alias("last_no"))
         work_no = F.zeroifnull("last_no") + F.col("queue_no")
@@ -228,9 +232,11 @@ class MonthRun:
             lists.append(takeover.race_list())
         races = reduce(DataFrame.unionByName, lists)
         if takeover.months_with_done_races:
-            races = materialize(races, "race-list")
-            takeover.restore(self.store, races)
-        self.store.race_list.replace_partitions(races.withColumn("was_done", F.lit(False)))
+            takeover.restore(self.store)
+            races = _with_was_done(races, takeover.done_races())
+        else:
+            races = races.withColumn("was_done", F.lit(False))
+        self.store.race_list.replace_partitions(races)
 
 
 def months_with_cached_list(inputs: Inputs, store: Store, months: Collection[str]) -> set[str]:

@@ -33,7 +33,7 @@ from wakeline.sources.tables import Table
 RESTORE_STEP = 0
 RACE = ["file_month", "race_id"]
 
-# `was_done` marks a race that a top-up listed when the ledger already had it.
+# `was_done` marks a race that the ledger already had, without a batch, when it was listed.
 _RACE_LIST = "file_month string, race_id string, work_no bigint, batch_no int, was_done boolean"
 _ROWS = f"file_month string, step int, {ENTRY_DDL}, pages string, error string"
 # `replaces` is set where a race is entered again, to the number of rows that it had before.

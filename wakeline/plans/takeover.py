@@ -50,17 +50,20 @@ class Takeover:
             *RACE, position.alias("work_no"), keys.batch_of(position).alias("batch_no")
         )
 
-    def restore(self, store: Store, race_list: DataFrame) -> None:
+    def done_races(self) -> DataFrame:
+        return self._races.where("done").select(*RACE)
+
+    def restore(self, store: Store) -> None:
         """Store the rows of the done races, and then the done races themselves.
 
         A lane that was stored twice keeps its last line. Rows of races not done are dropped.
         """
-        months = self.months_with_done_races
-        done = self._races.where("done").select(*RACE, F.lit(RESTORE_STEP).alias("step"))
+        months, done = self.months_with_done_races, self.done_races()
         lines = self._inputs.partial_lines.where(F.col("file_month").isin(*months))
         lines = partial_files.sound_lines(partial_files.check_lines(lines))
         last = latest_per_key(lines, [*RACE, "waku"], "file_id", "line_no")
         rows = partial_files.restored_rows(last.join(done, RACE, "left_semi"))
         store.rows.replace_partitions(rows.withColumn("step", F.lit(RESTORE_STEP)))
-        on_list = done.join(race_list, RACE, "left").withColumn("run_no", F.lit(0))
-        store.mark_done(on_list, dict.fromkeys(months, RESTORE_STEP))
+        no_batch = F.lit(None).cast("int")
+        marks = {"step": F.lit(RESTORE_STEP), "run_no": F.lit(0), "batch_no": no_batch}
+        store.mark_done(done.withColumns(marks), dict.fromkeys(months, RESTORE_STEP))

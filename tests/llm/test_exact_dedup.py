@@ -1,6 +1,9 @@
+import re
+
+import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import ODD_ROWS, bag, prose, sql_bag, table
+from tests.llm.corpus import ODD_ROWS, bag, plan_of, prose, sql_bag, table
 from wakeline.llm import bloom, queries
 from wakeline.llm.exact_dedup import EXACT_COPIES_SQL, drop_exact_copies, find_exact_copies
 
@@ -38,6 +41,13 @@ def test_dropping_keeps_one_whole_row_of_each_group(spark):
     assert bag(left, "doc_id", "kept") == bag((row[0], "kept") for row in verdicts if row[3])
 
 
+@pytest.mark.parametrize("operator", [find_exact_copies, drop_exact_copies])
+def test_rows_that_the_filter_clears_pass_no_shuffle(spark, sample_dir, operator):
+    plan = plan_of(operator(queries.read_table(spark, sample_dir("sf0.001"))))
+    cleared, suspects = re.split(r"\n *\+- ", plan.partition("Union")[2], maxsplit=1)
+    assert "FileScan" in cleared and "Exchange" not in cleared and "Exchange" in suspects
+
+
 def test_an_empty_table(spark):
     assert find_exact_copies(table(spark, [])).count() == 0
 

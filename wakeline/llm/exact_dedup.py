@@ -41,7 +41,7 @@ def _groups(docs: DataFrame, max_filter_bytes: int) -> DataFrame:
     hashed = materialize(hashed.withColumn("serial", F.monotonically_increasing_id()), "digests")
     may_repeat = bloom.repetition(hashed.select("digest"), max_filter_bytes)("digest")
 
-    precedence = F.struct("ref.doc_id", "serial")
+    precedence = F.struct("ref", "serial")
     one = F.lit(1).cast("long")
     unique = hashed.where(~may_repeat).withColumns({"winner": precedence, "group_size": one})
     compared = with_totals(
@@ -64,7 +64,7 @@ def find_exact_copies(docs: DataFrame, max_filter_bytes: int = bloom.MAX_FILTER_
     """
     return _groups(docs, max_filter_bytes).select(
         "ref.doc_id",
-        F.col("winner.doc_id").alias("keep_id"),
+        F.col("winner.ref.doc_id").alias("keep_id"),
         "group_size",
         (F.col("serial") == F.col("winner.serial")).alias("kept"),
         F.translate(F.hex("digest"), "ABCDEF", "abcdef").alias("text_sha256"),
@@ -74,4 +74,4 @@ def find_exact_copies(docs: DataFrame, max_filter_bytes: int = bloom.MAX_FILTER_
 def drop_exact_copies(docs: DataFrame, max_filter_bytes: int = bloom.MAX_FILTER_BYTES) -> DataFrame:
     """The rows that `find_exact_copies` keeps, with all their columns."""
     copies = _groups(docs, max_filter_bytes).where("group_size > 1")
-    return one_per_group(docs, copies.withColumnRenamed("digest", "group"), F.desc_nulls_last)
+    return one_per_group(docs, copies, max_filter_bytes=max_filter_bytes)

@@ -146,7 +146,7 @@ def _groups(docs: DataFrame, similarity: Similarity, block_weight: int) -> DataF
     narrow = ["ref", "serial", "n_shingles"]
     grouped = lookup(with_words, groups, "digest", "serial").select(*narrow, "group")
     grouped = grouped.union(rows.where("digest IS NULL").select(*narrow, "serial"))
-    precedence = F.struct(F.isnull("ref.doc_id").alias("unnamed"), "ref.doc_id", "serial")
+    precedence = F.struct(F.isnull("ref.doc_id").alias("unnamed"), "ref", "serial")
     totals = {"winner": (F.min, precedence), "group_size": (F.sum, F.lit(1))}
     return with_totals(materialize(grouped, "grouped"), "group", "serial", **totals)
 
@@ -159,12 +159,13 @@ def find_near_copies(
     `component_id` is the smallest id that a chain of similar texts reaches, and that row is kept.
     A null or empty text is linked with nothing, and long texts are compared whole. Shingles are
     compared by 64-bit hash. A null id loses to any other. Every row is judged by its own text, and
-    exactly one row of a component is kept even if ids tie. An empty table gives an empty result.
-    `block_weight` bounds the work of one tile and has no effect on the result.
+    exactly one row of a component is kept: if ids tie, a hash of the text decides. An empty table
+    gives an empty result. `block_weight` bounds the work of one tile and has no effect on the
+    result.
     """
     return _groups(docs, similarity, block_weight).select(
         *("ref.doc_id", "n_shingles"),
-        F.col("winner.doc_id").alias("component_id"),
+        F.col("winner.ref.doc_id").alias("component_id"),
         (F.col("serial") == F.col("winner.serial")).alias("kept"),
         "group_size",
     )
@@ -175,4 +176,4 @@ def drop_near_copies(
 ) -> DataFrame:
     """The rows that `find_near_copies` keeps, with all their columns."""
     copies = _groups(docs, similarity, block_weight).where("group_size > 1")
-    return one_per_group(docs, copies, F.asc_nulls_last)
+    return one_per_group(docs, copies, exempt=~columns.text().rlike(columns.WORD))

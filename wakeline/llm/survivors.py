@@ -1,7 +1,5 @@
 """Reduce each group of duplicates to one row, without shuffling the texts of other rows."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,18 +8,29 @@ from wakeline.operators.ordering import first_per_key
 from wakeline.sources.scratch import materialize
 
 
-def one_per_group(docs: DataFrame, members: DataFrame, order: Callable[[str], Column]) -> DataFrame:
-    """`docs` with only the first row of each group, by the given order of `doc_id`.
+def one_per_group(
+    docs: DataFrame,
+    groups: DataFrame,
+    exempt: Column | bool = False,
+    max_filter_bytes: int = bloom.MAX_FILTER_BYTES,
+) -> DataFrame:
+    """`docs` with only the winner of each group.
+
+    `groups` has each row's `ref` and `serial`, and those of its group's `winner`. Rows with one
+    `ref` must be in one group, unless they are `exempt`, in which case they all stay. They are
+    ordered by their other values, so that every run keeps the same one.
 
-    `members` has the `ref` and `group` of the rows that are in a group. Rows that tie on
-    `doc_id` are ordered by their other values, so that every run keeps the same one.
+    Only the losers and the filter's false positives are shuffled, and only once. Repeats are
+    reduced before that, so a row that occurs very often crowds no task.
     """
-    members = materialize(members.select("ref", "group").distinct(), "group-members")
-    rows = docs.select(columns.whole_row(), columns.ref())
-    alone, suspects = bloom.split_by_facts(rows, members, "ref")
-    # A false positive of the filter has no group, and makes one of its own.
-    suspects = suspects.withColumn("own", F.when(F.col("group").isNull(), F.col("ref")))
-    tie_break = F.xxhash64(F.col("row").cast("string"))
-    suspects = suspects.withColumns({"id": F.col("ref.doc_id"), "tie_break": tie_break})
-    firsts = first_per_key(suspects, ["group", "own"], order("id"), "tie_break")
-    return alone.select("row.*").union(firsts.select("row.*"))
+    losers = groups.where("serial != winner.serial")
+    losers = losers.selectExpr("ref", "ref = winner.ref AS repeats_winner").distinct()
+    losers = materialize(losers, "losers")
+    # With the nullable fields of the written key, the join can reuse the window's partitioning.
+    ref = columns.ref().cast(columns.REF_TYPE).alias("ref")
+    rows = docs.select(columns.whole_row(), ref, F.lit(exempt).alias("exempt"))
+    may_lose = ~F.col("exempt") & bloom.membership(losers.select("ref"), max_filter_bytes)("ref")
+    suspects = rows.where(may_lose).withColumn("tie_break", F.xxhash64(F.col("row").cast("string")))
+    suspects = first_per_key(suspects, ["ref"], "tie_break")
+    cleared = suspects.join(losers.where("NOT repeats_winner"), "ref", "left_anti")
+    return rows.where(~may_lose).select("row.*").union(cleared.select("row.*"))

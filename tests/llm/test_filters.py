@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_ROWS, bag, edited, plan_of, prose, table
-from wakeline.llm import bloom, exact_dedup, near_dedup
+from wakeline.llm import bloom, exact_dedup, near_dedup, quality_rules, queries
 
 
 @pytest.fixture
@@ -40,3 +40,25 @@ def test_dropping_copies_shuffles_rows_once_and_reduces_repeats_before(spark, wi
     # The second exchange is that of the losers' references.
     assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["ref", "ref"]
     assert re.search(r"WindowGroupLimit .* Partial", plan)
+
+
+def test_dropping_rejected_rows_neither_stores_nor_shuffles_texts(
+    spark, sample_dir, monkeypatch, without_broadcasts
+):
+    stored, materialize = [], quality_rules.materialize
+
+    def recording(rows, purpose):
+        stored.extend(rows.columns)
+        return materialize(rows, purpose)
+
+    monkeypatch.setattr(quality_rules, "materialize", recording)
+    docs, labels = (
+        queries.read_table(spark, sample_dir("sf0.01"), name) for name in ("documents", "labels")
+    )
+    kept = quality_rules.drop_rejected(docs, labels)
+    assert stored and not {"text", "row"} & set(stored)
+    assert "Exchange hashpartitioning" not in plan_of(kept)
+    assert plan_of(kept).count("sort_array") == 1
+    verdicts = quality_rules.apply_rules(docs, labels)
+    assert not verdicts.where("NOT kept AND NOT base_failed").isEmpty()
+    assert bag(kept, "doc_id") == bag(verdicts.where("kept"), "doc_id")

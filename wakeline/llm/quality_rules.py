@@ -21,6 +21,7 @@ from wakeline.llm import columns
 from wakeline.llm.columns import let
 from wakeline.llm.labels import agreed_labels
 from wakeline.operators.hot_keys import lookup
+from wakeline.operators.sieve import sieve
 from wakeline.sources.scratch import materialize
 
 MIN_WORDS = 50
@@ -174,18 +175,18 @@ def _rejecting_level(rule: Rule, levels: int) -> Column:
     return F.when(progress < 0, 1).otherwise(F.floor(progress * (levels - 1)) + 2)
 
 
-def measure(docs: DataFrame, control: RiskControl, *carried: Column) -> DataFrame:
-    """A written table of doc_id, stratum, counts, base_failed and the first rejecting level."""
+def _texts(docs: DataFrame, control: RiskControl, *carried: Column) -> DataFrame:
     stratum = F.array(*(F.col(name).cast("string") for name in control.strata))
-    counted = docs.select(
-        *carried,
-        columns.doc_id(),
-        stratum.cast("array<string>").alias("stratum"),
-        text_counts(columns.text()).alias("counts"),
-    )
+    stratum = stratum.cast("array<string>").alias("stratum")
+    return docs.select(*carried, columns.doc_id(), stratum, columns.text())
+
+
+def _measured(texts: DataFrame, control: RiskControl) -> DataFrame:
+    # As the output of a generator, the counts are not inlined into each filter that uses them.
+    counted = texts.withColumn("counts", F.explode(F.array(text_counts(F.col("text")))))
     n_words, n_repeats = F.col("counts.n_words"), F.col("counts.n_repeat_words")
     levels = [_rejecting_level(rule, control.levels) for rule in control.rules]
-    return materialize(counted, "text-counts").withColumns(
+    return counted.drop("text").withColumns(
         {
             "base_failed": (n_words < MIN_WORDS) | (100 * n_repeats > MAX_REPEAT_PERCENT * n_words),
             "rejected_from": F.least(*levels, F.lit(control.levels + 1)),
@@ -193,6 +194,11 @@ def measure(docs: DataFrame, control: RiskControl, *carried: Column) -> DataFram
     )
 
 
+def measure(docs: DataFrame, control: RiskControl) -> DataFrame:
+    """A written table of doc_id, stratum, counts, base_failed and the first rejecting level."""
+    return materialize(_measured(_texts(docs, control), control), "text-counts")
+
+
 def calibrate(measured: DataFrame, labels: DataFrame, control: RiskControl) -> DataFrame:
     """The chosen level of each stratum that has a certified one, with its cutoffs and evidence."""
     good = F.col("good")
@@ -235,8 +241,8 @@ def calibrate(measured: DataFrame, labels: DataFrame, control: RiskControl) -> D
     )
 
 
-def _judged(measured: DataFrame, labels: DataFrame, control: RiskControl) -> DataFrame:
-    levels = materialize(calibrate(measured, labels, control).select("stratum", "level"), "levels")
+def _judged(measured: DataFrame, calibration: DataFrame) -> DataFrame:
+    levels = materialize(calibration.select("stratum", "level"), "levels")
     if levels.count() <= MAX_BROADCAST_STRATA:
         placed = measured.join(F.broadcast(levels), "stratum", "left")
     else:
@@ -262,7 +268,8 @@ def apply_rules(
         for rule in control.rules
     ]
     base_counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    return _judged(measure(docs, control), labels, control).select(
+    measured = measure(docs, control)
+    return _judged(measured, calibrate(measured, labels, control)).select(
         "doc_id",
         *(f"counts.{name}" for name in base_counts),
         *("base_failed", "kept", "level"),
@@ -273,6 +280,12 @@ def apply_rules(
 def drop_rejected(
     docs: DataFrame, labels: DataFrame, control: RiskControl = RiskControl()
 ) -> DataFrame:
-    """The rows that `apply_rules` keeps, with all their columns."""
-    measured = measure(docs, control, columns.whole_row())
-    return _judged(measured, labels, control).where("kept").select("row.*")
+    """The rows that `apply_rules` keeps, with all their columns.
+
+    One scan counts the labelled texts to calibrate, and a second judges every row where it is
+    read. No text is shuffled or written to a working table.
+    """
+    labelled = sieve(_texts(docs, control), labels.select(columns.doc_id()), "doc_id")
+    calibration = calibrate(_measured(labelled, control), labels, control)
+    measured = _measured(_texts(docs, control, columns.whole_row()), control)
+    return _judged(measured, calibration).where("kept").select("row.*")

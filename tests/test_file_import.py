@@ -8,8 +8,11 @@ from tests.support.compare import files_in, tuples_of
 from tests.support.rows import HEADER, checkpoint, csv_line
 from wakeline import cli
 from wakeline.inputs import Inputs
+from wakeline.operators import sieve
+from wakeline.plans import file_import
 from wakeline.plans.file_import import ImportReport, ImportStore
 from wakeline.queries import checkpoints
+from wakeline.sources.scratch import materialize
 
 RACES = [["01", "20230201", "1"], ["01", "20230201", "2"]]
 JANUARY = csv_line("202301010101", "1", jcd="01", race_no="1", player_name='" a,""b""\nc"')
@@ -106,3 +109,41 @@ def test_what_cannot_be_read_is_set_aside_and_costs_no_stored_row(spark, tmp_pat
         ("one/2023_05_races.csv", "bad_waku"),
         ("one/2023_05_races.csv", "field_count"),
     ]
+
+
+def may(*races_and_ranks: tuple[int, str]) -> dict[str, bytes]:
+    records = (csv_line(f"2023050101{race:02}", "1", rank=rank) for race, rank in races_and_ranks)
+    return {"2023_05_races.csv": lines(*records)}
+
+
+def test_only_races_that_differ_are_merged_row_by_row(spark, tmp_path, monkeypatch):
+    store, merged = ImportStore(spark, f"{tmp_path}/data"), []
+    usual = [(race, "1") for race in range(1, 50)]
+
+    def counting(rows, purpose):
+        table = materialize(rows, purpose)
+        if purpose == "imported-rows":
+            merged.append(table.count())
+        return table
+
+    monkeypatch.setattr(file_import, "materialize", counting)
+    store.take_in(deliver(tmp_path / "a", may(*usual, (50, "1"))))
+    corrected = deliver(tmp_path / "b", may(*usual, (50, "2")))
+    assert [store.take_in(corrected).changed_months for _ in range(2)] == [["2023-05"], []]
+    assert merged == [50, 1]
+    assert tuples_of(store.entries.read(), "rank", "last_import") == [("1", 1)] * 49 + [("2", 2)]
+
+
+def test_strays_of_a_crowded_filter_neither_lose_nor_double_a_row(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sieve, "MAX_WORDS", 1)
+    store = ImportStore(spark, f"{tmp_path}/data")
+    store.take_in(deliver(tmp_path / "a", may(*((race, "1") for race in range(1, 80)))))
+    ranks = {race: "2" if race % 10 == 0 else "1" for race in range(5, 95)}
+    store.take_in(deliver(tmp_path / "b", may((7, "3"), (7, "3"), *ranks.items())))
+
+    rows = store.entries.read()
+    assert tuples_of(rows, "race_id", "rank", "first_import", "last_import") == [
+        (f"2023050101{race:02}", rank, 1 + (race >= 80), 1 + (race >= 80 or rank == "2"))
+        for race, rank in ranks.items()
+    ]
+    assert len(set(tuples_of(rows, "row_id"))) == len(ranks)

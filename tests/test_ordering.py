@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows
 from wakeline.operators.hot_keys import lookup, with_totals
-from wakeline.operators.ordering import bucket_of, running_totals, with_previous
+from wakeline.operators.ordering import (
+    bucket_of,
+    latest_per_key,
+    latest_where_repeated,
+    running_totals,
+    with_previous,
+)
 
 
 def whole_key():
@@ -45,3 +51,9 @@ def test_totals_reach_every_row_of_a_key(rows):
 def test_a_salted_lookup_is_a_join(spark, rows, how):
     facts = spark.range(0, 80, 2).selectExpr("id AS key", "-id AS fact")
     assert_same_rows(lookup(rows, facts, "key", "position", how), rows.join(facts, "key", how))
+
+
+def test_choosing_only_among_repeats_keeps_the_latest_row_of_every_key(spark):
+    rows = spark.range(900).selectExpr("if(id % 3 = 0, nullif(id % 4, 0), id) AS key", "id")
+    latest = latest_where_repeated(rows, ["key"], "id")
+    assert_same_rows(latest, latest_per_key(rows, ["key"], "id"))

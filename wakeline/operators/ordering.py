@@ -11,6 +11,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wakeline.operators.sieve import sieve, sieved_out
+
 MergeRule = Callable[[DataFrame, DataFrame], DataFrame]
 
 # For buckets cut from a column of distinct integers: the most rows that one bucket can hold.
@@ -38,6 +40,17 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], *version: str) -> DataF
     return first_per_key(rows, keys, *map(F.desc, version))
 
 
+def latest_where_repeated(rows: DataFrame, keys: Sequence[str], *version: str) -> DataFrame:
+    """`latest_per_key` for wide, stored rows whose keys seldom repeat.
+
+    It reads `rows` three times, so that those with a key of their own need not be shuffled.
+    """
+    rows = rows.withColumn("_key", F.xxhash64(*keys))
+    repeated = rows.groupBy("_key").count().where("count > 1")
+    latest = latest_per_key(sieve(rows, repeated, "_key"), keys, *version)
+    return sieved_out(rows, repeated, "_key").unionByName(latest).drop("_key")
+
+
 def keeping_latest(keys: Sequence[str], *version: str) -> Callable[[DataFrame], DataFrame]:
     """A rule for `BatchLog`: each key keeps its greatest version."""
     return lambda rows: latest_per_key(rows, keys, *version)

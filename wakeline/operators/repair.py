@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions import keys
 from wakeline.functions.text import or_blank
-from wakeline.operators.ordering import first_per_key, latest_per_key
+from wakeline.operators.ordering import first_per_key, latest_per_key, latest_where_repeated
 from wakeline.schemas import ENTRY_COLUMNS, LANES, PAYOUT_COLUMNS
 
 ENTRY_KEY = ("race_id", "waku")
@@ -68,12 +68,16 @@ def repair_values(rows: DataFrame) -> DataFrame:
     return rows.withColumns(_repairs())
 
 
-def current_rows(archive: DataFrame, key: Sequence[str] = ENTRY_KEY) -> DataFrame:
+def current_rows(
+    archive: DataFrame, key: Sequence[str] = ENTRY_KEY, shuffle_all: bool = True
+) -> DataFrame:
     """The latest valid row of each race and lane, repaired.
 
-    Adding `file_month` to `key` cleans each month file on its own.
+    Adding `file_month` to `key` cleans each month file on its own. Without `shuffle_all` the rows
+    are the same, but only repeated keys are shuffled, at the price of two more scans.
     """
-    return repair_values(latest_per_key(valid_rows(archive), key, *ROW_VERSION))
+    latest = latest_per_key if shuffle_all else latest_where_repeated
+    return repair_values(latest(valid_rows(archive), key, *ROW_VERSION))
 
 
 def first_lanes(archive: DataFrame) -> DataFrame:

@@ -14,13 +14,21 @@ def _word_and_bits(key: str) -> tuple[Column, Column]:
     return F.pmod(F.xxhash64(key), F.lit(MAX_WORDS)), F.expr(" | ".join(bits))
 
 
+def _filter_of(wanted: DataFrame, key: str) -> tuple[DataFrame, Column]:
+    word, bits = _word_and_bits(key)
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    return F.broadcast(words), (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+
+
 def sieve(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The rows whose `key` is in `wanted`, and some strays that an exact join must remove later.
 
     This is a Bloom filter held as a table. Unlike a semi join, it never shuffles `rows`, however
     many keys are wanted.
     """
-    word, bits = _word_and_bits(key)
-    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    is_set = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
-    return rows.join(F.broadcast(words), is_set, "left_semi")
+    return rows.join(*_filter_of(wanted, key), "left_semi")
+
+
+def sieved_out(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Exactly the rows that `sieve` leaves out. None of their keys is in `wanted`."""
+    return rows.join(*_filter_of(wanted, key), "left_anti")

@@ -8,6 +8,9 @@
 
 Only months that change are written. An import that was stopped can be run again, and then has the
 same number.
+
+Entry rows are wide and most are delivered unchanged. Races are therefore compared by digest where
+they are scanned, and only those that differ are merged row by row.
 """
 
 from dataclasses import dataclass
@@ -17,13 +20,15 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.text import or_blank
 from wakeline.operators import repair
-from wakeline.operators.ordering import latest_per_key, replacing, running_totals
+from wakeline.operators.ordering import latest_where_repeated, replacing, running_totals
+from wakeline.operators.sieve import sieve, sieved_out
 from wakeline.schemas import ENTRY_COLUMNS, INPUT_TABLES
 from wakeline.sources.collector_files import CollectorFiles, number_lines
 from wakeline.sources.files import Folder
 from wakeline.sources.scratch import materialize
 from wakeline.sources.tables import Table
 
+_RACE = ["file_month", "race_id"]
 _ROW = ["file_month", *repair.ENTRY_KEY]
 _VALUES = [name for name in ENTRY_COLUMNS if name not in _ROW]
 # New rows are numbered in so many groups, which a hash of their key fills evenly.
@@ -73,34 +78,32 @@ class ImportStore:
     ) -> list[str]:
         self.entries.recover()
         stored = self.entries.read(self.entries.partitions_of(files))
-        is_new, is_missing = F.col("old.row_id").isNull(), F.col("new.saved_at").isNull()
-        is_changed = ~is_missing & (is_new | (_values("old") != _values("new")))
-        is_dropped = is_missing & ~F.col("file_month").isin(faulty_months)
-        latest = (
-            F.when(is_changed, F.col(f"new.{name}")).otherwise(F.col(f"old.{name}")).alias(name)
-            for name in ["saved_at", *_VALUES]
-        )
-        merged = stored.alias("old").join(rows.alias("new"), _ROW, "full")
-        merged = merged.select(
-            *(*_ROW, "row_id", *latest),
-            F.coalesce("first_import", F.lit(import_no)).alias("first_import"),
-            F.when(is_changed, import_no).otherwise(F.col("last_import")).alias("last_import"),
-            is_changed.alias("changed"),
-            is_dropped.alias("dropped"),
-        )
-        merged = materialize(merged, "imported-rows")
+        races = materialize(_differing_races(stored, rows), "differing-races")
+        if races.isEmpty():
+            return []
+        stored, rows = (sieve(side, races, "race_id") for side in (stored, rows))
+        rows = latest_where_repeated(rows, _ROW, "saved_at", "file", "position")
+        merged = materialize(_merged_rows(stored, rows, faulty_months, import_no), "imported-rows")
         months = merged.where("changed OR dropped").select("file_month").distinct().collect()
         months = sorted(month for (month,) in months)
         if months:
             kept = merged.where(F.col("file_month").isin(months) & ~F.col("dropped"))
-            self.entries.rewrite([f"file_month={m}" for m in months], self._with_row_ids(kept))
+            self.entries.rewrite(
+                [f"file_month={month}" for month in months],
+                self._with_row_ids(kept.drop("changed", "dropped")),
+                lambda old, new: sieved_out(old, races, "race_id").unionByName(new),
+            )
         return months
 
     def _with_row_ids(self, rows: DataFrame) -> DataFrame:
+        """Only keys are numbered: a race's rows share most values and compress if kept together."""
         last_id = self.entries.read().agg(F.zeroifnull(F.max("row_id"))).first()[0]
         group = F.pmod(F.xxhash64(*_ROW), F.lit(_NUMBERING_GROUPS))
-        new = running_totals(rows.where("row_id IS NULL"), [], group, _ROW, number=F.lit(1))
-        new = new.withColumn("row_id", F.col("number") + last_id).drop("number")
+        new = rows.where("row_id IS NULL")
+        numbers = running_totals(new.select(_ROW), [], group, _ROW, number=F.lit(1))
+        by_lane = F.map_from_entries(F.collect_list(F.struct("waku", "number"))).alias("numbers")
+        new = new.join(numbers.groupBy(_RACE).agg(by_lane).hint("shuffle_merge"), _RACE)
+        new = new.withColumn("row_id", F.col("numbers")[F.col("waku")] + last_id).drop("numbers")
         return rows.where("row_id IS NOT NULL").unionByName(new)
 
     def _add_saves(self, files: CollectorFiles) -> None:
@@ -125,12 +128,54 @@ def _values(side: str) -> Column:
     return F.struct(*(f"{side}.{name}" for name in _VALUES))
 
 
+def _differing_races(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The races whose delivered rows are not just the stored ones, by count and 128-bit digest."""
+    hashes = {f"hash_{seed}": F.xxhash64(F.lit(seed), *ENTRY_COLUMNS) for seed in range(2)}
+    old, new = (
+        rows.withColumns(hashes).select(*_RACE, *hashes, F.lit(sign).alias("surplus"))
+        for rows, sign in ((stored, -1), (delivered, 1))
+    )
+    balances = F.array(F.sum("surplus"), *map(F.bit_xor, hashes)).alias("balances")
+    races = old.union(new).groupBy(_RACE).agg(balances)
+    return races.where(F.exists("balances", lambda balance: balance != 0)).select("race_id")
+
+
+def _merged_rows(
+    stored: DataFrame, delivered: DataFrame, faulty_months: list[str], import_no: int
+) -> DataFrame:
+    """Each row of either side as it is now, and whether the import `changed` or `dropped` it."""
+    is_new, is_missing = F.col("old.row_id").isNull(), F.col("new.saved_at").isNull()
+    is_changed = ~is_missing & (is_new | (_values("old") != _values("new")))
+    is_dropped = is_missing & ~F.col("file_month").isin(faulty_months)
+    latest = (
+        F.when(is_changed, F.col(f"new.{name}")).otherwise(F.col(f"old.{name}")).alias(name)
+        for name in ["saved_at", *_VALUES]
+    )
+    known = stored.alias("old").join(sieve(delivered, stored, "race_id").alias("new"), _ROW, "full")
+    known = known.select(
+        *(*_ROW, "row_id", *latest),
+        F.coalesce("first_import", F.lit(import_no)).alias("first_import"),
+        F.when(is_changed, import_no).otherwise(F.col("last_import")).alias("last_import"),
+        is_changed.alias("changed"),
+        is_dropped.alias("dropped"),
+    )
+    unknown = sieved_out(delivered, stored, "race_id").select(
+        *(*_ROW, "saved_at", *_VALUES),
+        *(F.lit(import_no).alias(name) for name in ("first_import", "last_import")),
+        F.lit(True).alias("changed"),
+        F.lit(False).alias("dropped"),
+    )
+    return known.unionByName(unknown, allowMissingColumns=True)
+
+
 def _checked_records(files: CollectorFiles) -> tuple[DataFrame, DataFrame]:
-    """The sound rows of the month files, one per month, race and lane, and what is set aside."""
+    """The sound rows of the month files, with their `file` and `position`, and what is set aside."""
     records = materialize(files.month_records(), "delivered-records")
     record = F.coalesce("malformed", F.concat_ws(",", *map(or_blank, ENTRY_COLUMNS)))
     records = records.withColumn("record", record)
-    headers = records.groupBy("file").agg(
+    starts = records.groupBy("file").agg(F.min("position").alias("position"))
+    first_records = sieve(records, starts, "position")
+    headers = first_records.groupBy("file").agg(
         F.min("position").alias("header_position"), F.min_by("record", "position").alias("record")
     )
     is_header = F.col("record") == ",".join(ENTRY_COLUMNS)
@@ -148,6 +193,6 @@ def _checked_records(files: CollectorFiles) -> tuple[DataFrame, DataFrame]:
         rows.where("reason IS NOT NULL").select("file", "file_month", "reason", "record")
         for rows in (headers, records)
     ]
-    sound = latest_per_key(records.where("reason IS NULL"), _ROW, "saved_at", "file", "position")
+    sound = records.where("reason IS NULL").select(*_ROW, "saved_at", "file", "position", *_VALUES)
     sound = sound.withColumn("race_no", F.col("race_no").try_cast("int")).fillna("")
-    return sound.select(*_ROW, "saved_at", *_VALUES), rejects[0].union(rejects[1])
+    return sound, rejects[0].union(rejects[1])

@@ -84,15 +84,23 @@ class Table:
                 no_rows = self.empty().drop(*self.partition_by)
                 no_rows.write.mode("overwrite").parquet(f"{self.path}/{name}")
 
-    def rewrite(self, partitions: Sequence[str], rows: DataFrame) -> None:
-        """Make `rows` the content of these partitions, emptying those it has nothing for."""
+    def rewrite(
+        self,
+        partitions: Sequence[str],
+        rows: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame] = lambda _stored, new: new,
+    ) -> None:
+        """Make `rows` the content of these partitions, emptying those it has nothing for.
+
+        As in `merge`, `combine` can keep some of the stored rows.
+        """
 
         def files_of(partition: str) -> list[str]:
             return self.folder.find(f"{partition}/*.parquet")
 
         if partitions:
             before = {name: files_of(name) for name in partitions}
-            self.merge(rows, partitions, lambda _stored, new: new)
+            self.merge(rows, partitions, combine)
             self.empty_partitions(name for name in partitions if files_of(name) == before[name])
 
     def merge(

@@ -5,6 +5,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.text import without_byte_order_mark
+from wakeline.session import use_small_batches
 
 # Tried in this order after UTF-8. Much EUC-JP is also valid Shift_JIS, but seldom the reverse.
 LEGACY_ENCODINGS = ("euc-jp", "shift_jis")
@@ -23,7 +24,8 @@ def _decode_legacy(body: Column) -> Column:
     def decode_legacy(bodies: pd.Series) -> pd.DataFrame:
         return pd.DataFrame(map(decode, bodies), columns=["encoding", "html"])
 
-    return decode_legacy(body)
+    # Without this mark the optimizer copies the call into filters, each with a worker of its own.
+    return decode_legacy.asNondeterministic()(body)
 
 
 def decode_responses(responses: DataFrame) -> DataFrame:
@@ -31,6 +33,7 @@ def decode_responses(responses: DataFrame) -> DataFrame:
 
     UTF-8 is decoded in the JVM. Only the remaining bodies are sent to Python.
     """
+    use_small_batches(responses.sparkSession)
     as_utf8 = F.col("body").cast("string")
     is_utf8 = F.is_valid_utf8(as_utf8)
     html = without_byte_order_mark(as_utf8).alias("html")

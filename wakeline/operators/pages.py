@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from wakeline.functions import keys, urls
 from wakeline.functions.selectors import Elements, pick
 from wakeline.operators.ordering import latest_per_key
+from wakeline.session import use_small_batches
 
 PAGE_VERSION = ("fetched_at", "page_id")
 
@@ -81,6 +82,7 @@ def current_pages(attempts: DataFrame) -> DataFrame:
 
 def with_hrefs(pages: DataFrame) -> DataFrame:
     """Replace `html` with `hrefs`, the page's link targets in document order."""
+    use_small_batches(pages.sparkSession)
     links = Elements("a", "href")
     return pages.withColumn("hrefs", pick("html", links.each(links.value_of("href")))).drop("html")
 

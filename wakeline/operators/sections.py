@@ -25,6 +25,7 @@ from wakeline.functions.selectors import (
 from wakeline.functions.text import ascii_digits, first_match, or_blank, or_null, strip_space
 from wakeline.functions.urls import CARD, RESULT
 from wakeline.schemas import BET_TYPES, LANES, LIST_BET_TYPES
+from wakeline.session import use_small_batches
 
 # The site's class names. A result page has tables of the first class in the order finish, start,
 # payouts, remarks.
@@ -103,6 +104,7 @@ def read_sections(pages: DataFrame, *sections: Section) -> DataFrame:
         readings = {s.name: isolated(s.markup) for s in sections if s.kind == kind}
         return pick(F.when(F.col("kind") == kind, F.col("html")), fields(**readings)).alias(kind)
 
+    use_small_batches(pages.sparkSession)
     kept = [column for column in pages.columns if column != "html"]
     picked = map(pick_from, kinds_of(*sections))
     errors = F.struct(*(F.col(f"{s.kind}.{s.name}.error").alias(s.name) for s in sections))

@@ -12,11 +12,12 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-from wakeline.functions.markup import Pages
-from wakeline.functions.selectors import GLUED, LENGTH, SPACED, in_chunks
+from wakeline.functions.markup import Pages, Templates
+from wakeline.functions.selectors import GLUED, LENGTH, SPACED, chunks_of
 from wakeline.functions.urls import CARD, RESULT
 from wakeline.operators.pages import current_copies
 from wakeline.operators.sections import RESULT_TABLES, TD, TR
+from wakeline.session import use_small_batches
 
 # Tasks carry this module with them, so executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -69,9 +70,11 @@ def page_table_cells(attempts: DataFrame) -> DataFrame:
     """
 
     def flatten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        templates = Templates()
         for batch in batches:
-            for first, pages in in_chunks(batch["html"]):
-                yield from _cells(pages, batch["page_id"][first:])
+            for chunk in chunks_of(batch["html"]):
+                yield from _cells(Pages(batch["html"][chunk], templates), batch["page_id"][chunk])
 
+    use_small_batches(attempts.sparkSession)
     pages = current_copies(attempts, CARD, RESULT).select("page_id", "html")
     return pages.mapInArrow(flatten, _SCHEMA)

@@ -14,9 +14,20 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+PAGE_BATCH_BYTES = 2**22
 
 
 def get_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Without `master`, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("wakeline").config(map=SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand pages to Python a few megabytes at a time, unless the session names a size.
+
+    A worker holds several copies of a batch, which by default has up to 10,000 pages.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, PAGE_BATCH_BYTES)

@@ -3,11 +3,12 @@
 import pyarrow as pa
 import pytest
 
+from tests.support.compare import tuples_of
 from wakeline.functions import markup
 from wakeline.functions.markup import Pages, Templates
 from wakeline.functions.selectors import BYTES_AT_ONCE, GLUED, Elements, chunks_of
 from wakeline.functions.urls import CARD, page_prefix
-from wakeline.operators import decoding, entries, pages
+from wakeline.operators import decoding, entries, extraction, pages
 from wakeline.session import BATCH_BYTES_SETTING, use_small_batches
 
 CARDS = 120
@@ -55,3 +56,20 @@ def test_templates_are_forgotten_when_pages_share_little(monkeypatch):
         read = Pages(pa.array([f"<t{number}><p>{number}</t{number}>after"]), templates)
         assert Elements("p").each(GLUED).read(read, read.roots).to_pylist() == [[str(number)]]
         assert len(templates.segments) < 50
+
+
+@pytest.fixture
+def little_memory(monkeypatch):
+    """Makes reading five megabytes at once fail; tasks carry the changed class with them."""
+    read = Pages.__init__
+
+    def read_or_fail(self, html, templates):
+        if html.nbytes > 5 * 2**20:
+            raise MemoryError(f"{html.nbytes} bytes at once")
+        read(self, html, templates)
+
+    monkeypatch.setattr(Pages, "__init__", read_or_fail)
+
+
+def test_cards_are_read_in_little_memory(cards, little_memory):
+    assert tuples_of(extraction.race_card(cards), "waku", "reg_no") == [("1", "4001")] * CARDS

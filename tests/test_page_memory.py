@@ -8,7 +8,7 @@ from wakeline.functions import markup
 from wakeline.functions.markup import Pages, Templates
 from wakeline.functions.selectors import BYTES_AT_ONCE, GLUED, Elements, chunks_of
 from wakeline.functions.urls import CARD, page_prefix
-from wakeline.operators import decoding, entries, extraction, pages
+from wakeline.operators import decoding, entries, extraction, page_audits, pages
 from wakeline.session import BATCH_BYTES_SETTING, use_small_batches
 
 CARDS = 120
@@ -73,3 +73,8 @@ def little_memory(monkeypatch):
 
 def test_cards_are_read_in_little_memory(cards, little_memory):
     assert tuples_of(extraction.race_card(cards), "waku", "reg_no") == [("1", "4001")] * CARDS
+
+
+def test_layouts_are_audited_in_little_memory(cards, little_memory):
+    issues = tuples_of(page_audits.layout_issues(cards), "issue")
+    assert issues == [("cut_off",)] * CARDS + [("few_entrants",)] * CARDS

@@ -78,3 +78,8 @@ def test_cards_are_read_in_little_memory(cards, little_memory):
 def test_layouts_are_audited_in_little_memory(cards, little_memory):
     issues = tuples_of(page_audits.layout_issues(cards), "issue")
     assert issues == [("cut_off",)] * CARDS + [("few_entrants",)] * CARDS
+
+
+def test_links_are_read_in_little_memory(cards, little_memory):
+    links = tuples_of(pages.page_links(cards), "page_id", "href")
+    assert links == [(page, str(page)) for page in range(1, CARDS + 1)]

@@ -58,19 +58,6 @@ def test_templates_are_forgotten_when_pages_share_little(monkeypatch):
         assert len(templates.segments) < 50
 
 
-@pytest.fixture
-def little_memory(monkeypatch):
-    """Makes reading five megabytes at once fail; tasks carry the changed class with them."""
-    read = Pages.__init__
-
-    def read_or_fail(self, html, templates):
-        if html.nbytes > 5 * 2**20:
-            raise MemoryError(f"{html.nbytes} bytes at once")
-        read(self, html, templates)
-
-    monkeypatch.setattr(Pages, "__init__", read_or_fail)
-
-
 def test_cards_are_read_in_little_memory(cards, little_memory):
     assert tuples_of(extraction.race_card(cards), "waku", "reg_no") == [("1", "4001")] * CARDS
 
@@ -83,3 +70,9 @@ def test_layouts_are_audited_in_little_memory(cards, little_memory):
 def test_links_are_read_in_little_memory(cards, little_memory):
     links = tuples_of(pages.page_links(cards), "page_id", "href")
     assert links == [(page, str(page)) for page in range(1, CARDS + 1)]
+
+
+def test_typed_entries_are_made_in_little_memory(spark, cards, little_memory):
+    venues = spark.sql("SELECT '01' AS jcd, 'a venue' AS venue")
+    rows = tuples_of(entries.typed_race_entries(cards, venues), "race_no", "waku")
+    assert rows == [(race, lane) for race in range(1, CARDS + 1) for lane in range(1, 7)]

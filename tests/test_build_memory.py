@@ -17,6 +17,14 @@ def large_pages(tmp_path):
     return write_inputs(tmp_path / "data", race_pages=padded)
 
 
+def test_a_month_is_topped_up_in_little_memory(spark, tmp_path, large_pages, little_memory):
+    early = write_inputs(tmp_path / "early", race_pages=meeting("01", "20230101", 1))
+    builds.month_build(spark, early, f"{tmp_path}/store")
+    rows = builds.month_top_up(spark, large_pages, f"{tmp_path}/store").where("waku = '1'")
+    expected = [("added", "4001")] * (RACES - 1) + [("kept", "4001")]
+    assert tuples_of(rows, "action", "reg_no") == expected
+
+
 def test_a_year_is_built_in_little_memory(spark, tmp_path, large_pages, little_memory):
     months = builds.year_build(spark, large_pages, f"{tmp_path}/store")
     assert tuples_of(months, "status", "row_count") == [("complete", 6 * RACES)]

@@ -25,6 +25,11 @@ def test_a_month_is_topped_up_in_little_memory(spark, tmp_path, large_pages, lit
     assert tuples_of(rows, "action", "reg_no") == expected
 
 
+def test_a_build_is_restarted_in_little_memory(spark, tmp_path, large_pages, little_memory):
+    ledger = builds.build_restart(spark, large_pages, f"{tmp_path}/store")
+    assert tuples_of(ledger, "pages", "n_rows") == [("both", 6)] * RACES
+
+
 def test_a_year_is_built_in_little_memory(spark, tmp_path, large_pages, little_memory):
     months = builds.year_build(spark, large_pages, f"{tmp_path}/store")
     assert tuples_of(months, "status", "row_count") == [("complete", 6 * RACES)]

@@ -6,6 +6,7 @@ import pytest
 
 from tests.support.compare import files_in, tuples_of
 from tests.support.rows import HEADER, checkpoint, csv_line
+from tests.support.work import counting_work
 from wakeline import cli
 from wakeline.inputs import Inputs
 from wakeline.operators import sieve
@@ -147,3 +148,40 @@ def test_strays_of_a_crowded_filter_neither_lose_nor_double_a_row(spark, tmp_pat
         for race, rank in ranks.items()
     ]
     assert len(set(tuples_of(rows, "row_id"))) == len(ranks)
+
+
+def test_a_month_that_is_sound_and_unchanged_is_not_read_again_for_others(spark, tmp_path):
+    size = 3_000
+    january = lines(*(csv_line(f"2023010101{race:04}", "1") for race in range(size)))
+    store, usual = ImportStore(spark, f"{tmp_path}/data"), {"2023_01_races.csv": january}
+    store.take_in(deliver(tmp_path / "a", usual | april("11")))
+    others = april("12", "13") | {"2023_05_races.csv": lines("cut,off")}
+    with counting_work(spark) as work:
+        report = store.take_in(deliver(tmp_path / "b", usual | others))
+    assert report == ImportReport(2, ["2023-04"], set_aside=1)
+    # Delivered: parsing, header check and digest. Stored: digest and highest row id.
+    assert size <= work.rows_read < 6 * size
+
+
+def test_odd_files_and_repeated_records_are_each_accounted_for(spark, tmp_path):
+    store = ImportStore(spark, f"{tmp_path}/data")
+    store.take_in(deliver(tmp_path / "a", april("11")))
+    first, second = (csv_line("202305010101", lane) for lane in "12")
+    no_race, no_lane = csv_line("", "1"), csv_line("202305010101", "")
+    odd = {
+        "2023_05_races.csv": lines(first, HEADER, no_race, no_race, no_lane, first),
+        "2023_05_late_header.csv": f"{second}\n{HEADER}\ncut,off\n{second}\n".encode(),
+        "2023_06_races.csv": b"\n",
+    }
+    report = store.take_in(deliver(tmp_path / "b", april("11", "11") | odd))
+    assert report == ImportReport(2, ["2023-05"], set_aside=6)
+    rows = tuples_of(store.entries.read(), "file_month", "waku", "race_no", "row_id", "last_import")
+    assert rows == [("2023-04", "1", None, 1, 1), ("2023-05", "1", None, 2, 2)]
+    assert tuples_of(store.quarantine.read(), "file_month", "reason", "record") == [
+        ("2023-05", "bad_header", second),
+        ("2023-05", "bad_race_id", no_race),
+        ("2023-05", "bad_race_id", no_race),
+        ("2023-05", "bad_race_id", HEADER),
+        ("2023-05", "bad_waku", no_lane),
+        ("2023-06", "empty_file", None),
+    ]

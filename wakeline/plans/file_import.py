@@ -10,7 +10,9 @@ Only months that change are written. An import that was stopped can be run again
 same number.
 
 Entry rows are wide and most are delivered unchanged. Races are therefore compared by digest where
-they are scanned, and only those that differ are merged row by row.
+they are scanned, and only those that differ are merged row by row. The header check and that
+comparison also tell which months have faults, differences or repeated lanes; later steps read only
+those months.
 """
 
 from dataclasses import dataclass
@@ -31,6 +33,7 @@ from wakeline.sources.tables import Table
 _RACE = ["file_month", "race_id"]
 _ROW = ["file_month", *repair.ENTRY_KEY]
 _VALUES = [name for name in ENTRY_COLUMNS if name not in _ROW]
+_RECORD_VERSION = ("saved_at", "file", "position")
 # New rows are numbered in so many groups, which a hash of their key fills evenly.
 _NUMBERING_GROUPS = 2**14
 
@@ -64,10 +67,13 @@ class ImportStore:
         a month is set aside, the month loses no stored row.
         """
         files, import_no = CollectorFiles(self.spark, folder), len(self._imports.find("[0-9]*")) + 1
-        rows, rejects = _checked_records(files)
+        records = materialize(_with_faults(files.month_records()), "delivered-records")
+        month_files = materialize(_checked_files(files.month_files(), records), "delivered-files")
+        faults = month_files.where("set_aside > 0").groupBy("file_month").sum("set_aside")
+        faults = dict(faults.collect())
+        rows, rejects = _checked_records(records, month_files, list(faults))
         self.quarantine.replace_partitions(rejects.withColumn("import_no", F.lit(import_no)))
-        faults = dict(rejects.groupBy("file_month").count().collect())
-        changed = self._merge_months(rows, files.month_files(), list(faults), import_no)
+        changed = self._merge_months(rows, month_files, list(faults), import_no)
         self._add_saves(files)
         self._replace_partial_files(files)
         self._imports.touch(str(import_no))
@@ -79,13 +85,22 @@ class ImportStore:
         self.entries.recover()
         stored = self.entries.read(self.entries.partitions_of(files))
         races = materialize(_differing_races(stored, rows), "differing-races")
-        if races.isEmpty():
+        by_month = races.groupBy("file_month").agg(F.bool_or("is_new"), F.bool_or("repeats"))
+        differing = by_month.collect()
+        if not differing:
             return []
-        stored, rows = (sieve(side, races, "race_id") for side in (stored, rows))
-        rows = latest_where_repeated(rows, _ROW, "saved_at", "file", "position")
+        growing = [month for month, has_new_race, _ in differing if has_new_race]
+        in_doubt = [month for month, has_new_race, _ in differing if not has_new_race]
+        has_repeats = F.col("file_month").isin([m for m, _, repeats in differing if repeats])
+        stored, rows = (
+            sieve(side.where(F.col("file_month").isin(growing + in_doubt)), races, "race_id")
+            for side in (stored, rows)
+        )
+        latest = latest_where_repeated(rows.where(has_repeats), _ROW, *_RECORD_VERSION)
+        rows = rows.where(~has_repeats).unionByName(latest)
         merged = materialize(_merged_rows(stored, rows, faulty_months, import_no), "imported-rows")
-        months = merged.where("changed OR dropped").select("file_month").distinct().collect()
-        months = sorted(month for (month,) in months)
+        changes = merged.where(F.col("file_month").isin(in_doubt)).where("changed OR dropped")
+        months = sorted(growing + [m for (m,) in changes.select("file_month").distinct().collect()])
         if months:
             kept = merged.where(F.col("file_month").isin(months) & ~F.col("dropped"))
             self.entries.rewrite(
@@ -129,15 +144,24 @@ def _values(side: str) -> Column:
 
 
 def _differing_races(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    """The races whose delivered rows are not just the stored ones, by count and 128-bit digest."""
+    """The races whose delivered rows are not just the stored ones, by count and 128-bit digest.
+
+    A race `is_new` if its month has no stored row of it, and `repeats` if a lane comes twice.
+    """
     hashes = {f"hash_{seed}": F.xxhash64(F.lit(seed), *ENTRY_COLUMNS) for seed in range(2)}
     old, new = (
-        rows.withColumns(hashes).select(*_RACE, *hashes, F.lit(sign).alias("surplus"))
+        rows.withColumns(hashes).select(*_ROW, *hashes, F.lit(sign).alias("surplus"))
         for rows, sign in ((stored, -1), (delivered, 1))
     )
-    balances = F.array(F.sum("surplus"), *map(F.bit_xor, hashes)).alias("balances")
-    races = old.union(new).groupBy(_RACE).agg(balances)
-    return races.where(F.exists("balances", lambda balance: balance != 0)).select("race_id")
+    lane_bit = F.when(F.col("surplus") > 0, F.expr("shiftleft(1, try_cast(waku as int))"))
+    races = old.union(new).groupBy(_RACE)
+    races = races.agg(
+        F.array(F.sum("surplus"), *map(F.bit_xor, hashes)).alias("balances"),
+        (F.sum("surplus") == F.count(lane_bit)).alias("is_new"),
+        (F.count(lane_bit) > F.bit_count(F.bit_or(lane_bit))).alias("repeats"),
+    )
+    differs = F.exists("balances", lambda balance: balance != 0) | F.col("repeats")
+    return races.where(differs).drop("balances")
 
 
 def _merged_rows(
@@ -168,31 +192,52 @@ def _merged_rows(
     return known.unionByName(unknown, allowMissingColumns=True)
 
 
-def _checked_records(files: CollectorFiles) -> tuple[DataFrame, DataFrame]:
-    """The sound rows of the month files, with their `file` and `position`, and what is set aside."""
-    records = materialize(files.month_records(), "delivered-records")
-    record = F.coalesce("malformed", F.concat_ws(",", *map(or_blank, ENTRY_COLUMNS)))
-    records = records.withColumn("record", record)
-    starts = records.groupBy("file").agg(F.min("position").alias("position"))
-    first_records = sieve(records, starts, "position")
-    headers = first_records.groupBy("file").agg(
-        F.min("position").alias("header_position"), F.min_by("record", "position").alias("record")
-    )
-    is_header = F.col("record") == ",".join(ENTRY_COLUMNS)
-    file_fault = F.when(F.col("record").isNull(), "empty_file").when(~is_header, "bad_header")
-    headers = files.month_files().join(headers, "file", "left").withColumn("reason", file_fault)
-    headers = materialize(headers, "delivered-files")
+def _record_text() -> Column:
+    return F.coalesce("malformed", F.concat_ws(",", *map(or_blank, ENTRY_COLUMNS)))
+
 
+def _with_faults(records: DataFrame) -> DataFrame:
+    """Add the `fault` that keeps a record from being an entry row, and whether it `is_header`."""
     fault = F.when(F.col("malformed").isNotNull(), "field_count").otherwise(repair.key_fault())
-    records = (
-        records.join(headers.where("reason IS NULL").select("file", "header_position"), "file")
-        .where("position > header_position")
-        .withColumn("reason", fault)
+    # A header has no valid key, so the text of sound records need not be put together.
+    is_header = F.col("fault").isNotNull() & (_record_text() == ",".join(ENTRY_COLUMNS))
+    return records.withColumn("fault", fault).withColumn("is_header", is_header)
+
+
+def _checked_files(files: DataFrame, records: DataFrame) -> DataFrame:
+    """Add whether a file `has_header`, null if it is empty, and how much of it is `set_aside`.
+
+    A file without a header is set aside whole, which counts as one.
+    """
+    contents = records.groupBy("file").agg(
+        F.min("position").alias("first_position"),
+        F.min_by("is_header", "position").alias("has_header"),
+        F.count("fault").alias("faults"),
+    )
+    set_aside = F.when(F.col("has_header"), F.col("faults") - 1).otherwise(1)
+    return files.join(contents, "file", "left").withColumn("set_aside", set_aside)
+
+
+def _checked_records(
+    records: DataFrame, files: DataFrame, faulty_months: list[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The sound rows of the month files, with their `file` and `position`, and what is set aside."""
+    in_faulty_month = F.col("file_month").isin(faulty_months)
+    files = files.where(in_faulty_month)
+    is_first = F.col("position") == F.col("first_position")
+    reason = F.when(F.col("has_header"), F.when(~is_first, F.col("fault")))
+    rejects = (
+        records.where(in_faulty_month)
+        .join(files.select("file", "first_position", "has_header"), "file")
+        .withColumn("reason", reason.when(is_first, "bad_header"))
+        .where("reason IS NOT NULL")
+        .select("file", "file_month", "reason", _record_text().alias("record"))
     )
-    rejects = [
-        rows.where("reason IS NOT NULL").select("file", "file_month", "reason", "record")
-        for rows in (headers, records)
-    ]
-    sound = records.where("reason IS NULL").select(*_ROW, "saved_at", "file", "position", *_VALUES)
-    sound = sound.withColumn("race_no", F.col("race_no").try_cast("int")).fillna("")
-    return sound, rejects[0].union(rejects[1])
+    empty = files.where("has_header IS NULL").select("file", "file_month")
+    empty = empty.withColumn("reason", F.lit("empty_file"))
+
+    sound = records.where("fault IS NULL").join(files.where("NOT has_header"), "file", "left_anti")
+    sound = sound.select(*_ROW, *_RECORD_VERSION, *_VALUES)
+    # The keys are never null here, and filling them would keep month filters from the scan.
+    sound = sound.withColumn("race_no", F.col("race_no").try_cast("int")).fillna("", _VALUES)
+    return sound, rejects.unionByName(empty, allowMissingColumns=True)

@@ -3,6 +3,7 @@
 import re
 from itertools import count
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 
@@ -22,7 +23,7 @@ from tests.support.rows import (
 from wakeline import cli
 from wakeline.functions.urls import SITE
 from wakeline.inputs import Inputs
-from wakeline.plans import pacing, schedule
+from wakeline.plans import month_build, pacing, schedule
 from wakeline.plans.month_build import MonthReport, build_month
 from wakeline.plans.schedule import Backlog, backfill, run_scheduled
 from wakeline.plans.store import Store
@@ -206,6 +207,50 @@ def test_a_top_up_rewrites_only_what_changes_and_survives_a_stop(
     assert files_in(tmp_path, "store/*/file_month=*/**/*") == files
 
 
+@pytest.fixture
+def three_of_five_built(spark, tmp_path):
+    early = write_inputs(tmp_path / "early", race_pages=meeting("01", "20230105", races=3))
+    builds.month_build(spark, early, tmp_path / "store")
+
+
+def test_a_top_up_scans_the_pages_once_for_done_races_and_once_for_new_ones(
+    spark, tmp_path, monkeypatch, three_of_five_built
+):
+    monkeypatch.setattr(pacing, "FIRST_STEP_RACES", 1)
+    read_races = Mock(wraps=month_build.read_races)
+    monkeypatch.setattr(month_build, "read_races", read_races)
+    data = write_inputs(tmp_path / "data", race_pages=meeting("01", "20230105", races=5))
+    rows = builds.month_top_up(spark, data, tmp_path / "store").where("waku = '1'")
+    assert tuples_of(rows, "action") == [("added",)] * 2 + [("kept",)] * 3
+    assert read_races.call_count == 2
+
+
+def test_a_top_up_copes_with_repeated_empty_and_unreadable_pages(
+    spark, store, tmp_path, three_of_five_built, failing_text
+):
+    # Made-up damage: race 6 has no page text, and the results of races 2 and 5 cannot be read.
+    pages = meeting("01", "20230105", races=6)
+    pages = [page | {"html": None} if "rno=6" in page["url"] else page for page in pages]
+    unreadable = site.table(site.row("1", "3", "", site.FAULT))
+    pages += [fetch(site.result_url("01", "20230105", rno), unreadable, 1) for rno in (2, 5)]
+    data = write_inputs(tmp_path / "data", race_pages=pages * 2)
+    rows = builds.month_top_up(spark, data, tmp_path / "store").where("waku = '1'")
+    actions = ["kept", "kept", "kept", "added"]
+    assert tuples_of(rows, "race_no", "action", "rank") == list(zip(range(1, 5), actions, "1111"))
+    assert tuples_of(store.failures(), "race_id") == [("202301050105",)]
+    state = store.progress(["2023-01"])["2023-01"]
+    assert (state.total, state.done, state.rows) == (6, 5, 24)
+
+
+@pytest.mark.parametrize("minutes, races", [(None, 4_000), (60, 4_000), (15, 2_000), (5, 50)])
+def test_the_step_after_a_top_up_is_no_larger_and_fits_the_time_left(monkeypatch, minutes, races):
+    monkeypatch.setattr(pacing, "time", SimpleNamespace(monotonic=iter([0, 0, 600]).__next__))
+    steps = pacing.Pacing(minutes)
+    steps.begin_step()
+    steps.follow(4_000)
+    assert steps.step_races == races
+
+
 def test_an_interrupt_leaves_an_end_record_and_the_finished_steps(inputs, store, monkeypatch):
     def interrupt(_pacing):
         raise KeyboardInterrupt

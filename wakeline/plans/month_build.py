@@ -156,14 +156,16 @@ class MonthRun:
             failed = {m: limits[m] - (p.done - before[m].done) for m, p in self.progress.items()}
             pacing.end_step()
 
-    def top_up(self, months: Collection[str]) -> None:
+    def top_up(self, months: Collection[str]) -> int:
         """Scan these months' days again, list the new races, and refresh the done ones.
 
-        Restored rows are left alone, as their pages may be gone. No race leaves a list.
+        Restored rows are left alone, as their pages may be gone. No race leaves a list. Returns
+        how many races were read again, changed or not.
         """
         self._extend_lists(months)
-        self._refresh(months)
+        refreshed = self._refresh(months)
         self.store.note_listing(months, self._current_month)
+        return refreshed
 
     def finish(self) -> list[MonthReport]:
         """Write the month files that lag behind the ledger, and report on every month."""
@@ -195,7 +197,7 @@ class MonthRun:
             .withColumns({"work_no": work_no, "batch_no": keys.batch_of(work_no)})
         )
 
-    def _refresh(self, months: Collection[str]) -> None:
+    def _refresh(self, months: Collection[str]) -> int:
         """A step for the done races whose pages now give other rows than the stored ones."""
         is_restored = (F.col("step") == RESTORE_STEP) & (F.col("n_rows") > 0)
         done = self.store.latest_marks(months).where(~is_restored)
@@ -207,6 +209,7 @@ class MonthRun:
         changed = materialize(taken.join(unseen, RACE, "left_semi"), "changed-races")
         self.store.rows.replace_partitions(rows.join(changed, RACE, "left_semi"))
         self.mark_done(changed)
+        return taken.count()
 
     def _take(self, races: DataFrame) -> DataFrame:
         steps = [(m, state.last_step + 1, self._run_no[m]) for m, state in self.progress.items()]
@@ -275,7 +278,11 @@ def build_months(
     run = MonthRun(inputs, store, months, resumed, scan, current_month)
     when_listed(run)
     if top_up:
-        run.top_up(top_up)
+        pacing.begin_step()
+        refreshed = run.top_up(top_up)
+        # The pace is known by now, and starting small again would only cost scans of the pages.
+        if first_step is None:
+            pacing.follow(refreshed // len(months))
     if half:
         run.build(run.first_half())
     else:

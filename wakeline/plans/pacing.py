@@ -38,3 +38,9 @@ class Pacing:
         growth = min(max(CHECKPOINT_SECONDS / seconds, MIN_GROWTH), MAX_GROWTH)
         growth = min(growth, (self._deadline - now) / seconds)
         self.step_races = max(int(self.step_races * growth), self._least_races)
+
+    def follow(self, races: int) -> None:
+        """End a step that took so many races per month. The next takes as many, if time allows."""
+        now = time.monotonic()
+        share = min((self._deadline - now) / max(now - self._step_began, 1e-3), 1)
+        self.step_races = max(int(races * share), self._least_races)

@@ -57,8 +57,11 @@ def month_top_up(spark: SparkSession, data_dir: str, output: str | None = None)
     """
     inputs, store = _open(spark, data_dir, output)
     months = indexed_months(inputs.attempts)
-    steps = [(month, state.last_step) for month, state in store.progress(months).items()]
-    build_months(inputs, store, months, top_up=months)
+    before = {}
+    build_months(
+        inputs, store, months, top_up=months, when_listed=lambda run: before.update(run.progress)
+    )
+    steps = [(month, state.last_step) for month, state in before.items()]
     action = (
         F.when(F.col("step") == RESTORE_STEP, "restored")
         .when(F.col("step") <= F.col("last_earlier_step"), "kept")

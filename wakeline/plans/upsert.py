archive_upsert: leave the kept rows out of the shuffle

Symptom: Merging a few races into a month sent all stored rows of that month through a shuffle, although they were already divided by month. Once the race ids outgrew a broadcast, both joins on them would shuffle those rows again.
Evidence: On 721,120 archive rows and 138,491 fetches the query wrote and read 525 MB of shuffle. The merge took 182 MB of it to replace 7,253 stored rows, and broadcast 31 MB of race ids, which grows with the input.
Fix: A Bloom filter of bounded size sets the surely kept rows apart at the scan. They skip the joins and are written without a shuffle or a sort; only merged races and strays are joined exactly. Months that have collected many small files are gathered as before.
Effect: at 1 GB of input CPU 1170 -> 1059 s, shuffle 5.60 -> 4.12 GB, spill 0.00 -> 0.00 GB, read 1.80 -> 2.37 GB, longest task 27 -> 21 s, peak JVM execution memory of a task 453 -> 453 MB; at 6 GB of input CPU 5298 -> 5261 s, shuffle 48.16 -> 27.44 GB, spill 3.94 -> 3.94 GB, read 11.09 -> 15.75 GB, longest task 41 -> 40 s, peak JVM execution memory of a task 1208 -> 1208 MB; with hot keys, at 1 GB of input CPU 1126 -> 1248 s, shuffle 5.59 -> 4.11 GB, spill 0.00 -> 0.00 GB, read 1.80 -> 2.37 GB, longest task 26 -> 29 s, peak JVM execution memory of a task 453 -> 453 MB.

@@ -5,10 +5,14 @@ from pyspark.sql import functions as F
 
 from wakeline.functions import keys
 from wakeline.operators.ordering import replacing
+from wakeline.operators.sieve import sieve, sieved_out
 from wakeline.schemas import ENTRY_DDL
 from wakeline.sources.scratch import materialize
 from wakeline.sources.tables import Table
 
+# So few race ids pass Spark's usual size check for a broadcast, and need no sieve before a join.
+FEW_RACES = 100_000
+
 
 def entry_table(spark: SparkSession, path: str) -> Table:
     """Entries divided by the year and month in the race id, which fixes a race's partition."""
@@ -30,5 +34,23 @@ def upsert_races(table: Table, entries: DataFrame) -> DataFrame:
         .join(stored.withColumn("action", F.lit("replaced")), "race_id", "left")
     )
     actions = materialize(actions.fillna("inserted"), "upsert-actions")
-    table.merge(changes, months, replacing("race_id"))
+    replaced = actions.where("action = 'replaced'")
+    # Race ids compress so well that Spark would broadcast far more of them than it means to.
+    changes = changes.hint("shuffle_merge")
+    table.merge(changes, months, replacing("race_id"), lambda rows: _split(rows, replaced))
     return actions
+
+
+def with_actions(rows: DataFrame, actions: DataFrame) -> DataFrame:
+    """Add each row's `action` from `upsert_races`, or 'kept' if its race was not merged."""
+    if actions.count() <= FEW_RACES:
+        rows = rows.join(actions, "race_id", "left")
+    else:
+        merged, kept = _split(rows, actions)
+        rows = merged.join(actions, "race_id", "left").unionByName(kept, allowMissingColumns=True)
+    return rows.fillna({"action": "kept"})
+
+
+def _split(rows: DataFrame, races: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may be of these races, and those that surely are not."""
+    return sieve(rows, races, "race_id"), sieved_out(rows, races, "race_id")

@@ -8,7 +8,7 @@ from wakeline.inputs import Inputs
 from wakeline.operators import repair, summaries, typed, validation
 from wakeline.operators.calendar import FIRST_MONTH
 from wakeline.operators.entries import failed_races, race_entries
-from wakeline.plans.upsert import entry_table, upsert_races
+from wakeline.plans.upsert import entry_table, upsert_races, with_actions
 from wakeline.plans.year_build import export_archive_years
 from wakeline.queries import CURRENT_MONTH
 from wakeline.queries.output import output_folder, report, write_by_race_month
@@ -70,8 +70,7 @@ def archive_upsert(spark: SparkSession, data_dir: str, output: str | None = None
     landed = materialize(race_entries(inputs.attempts, inputs.venues), "landed-races")
     write_table(failed_races(landed), f"{folder}/quarantine")
     actions = upsert_races(table, landed.where("error IS NULL").drop("error"))
-    action = F.coalesce("action", F.lit("kept")).alias("action")
-    return table.read().join(actions, "race_id", "left").select(action, *ENTRY_COLUMNS)
+    return with_actions(table.read(), actions).select("action", *ENTRY_COLUMNS)
 
 
 def race_documents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -11,6 +11,12 @@ from pyspark.sql.types import StructType
 
 from wakeline.sources.files import Folder, OwnFolder
 
+# A partition is gathered anew once it has so many files more than its size calls for.
+MAX_SPARE_FILES = 16
+_FULL_FILE_BYTES = 2**22
+# A task that may keep a file open per partition need not sort its rows first.
+_OPEN_FILES_SETTING, _MAX_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters", 64
+
 
 def _struct(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -32,6 +38,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def _writing_unsorted(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(_OPEN_FILES_SETTING)
+    spark.conf.set(_OPEN_FILES_SETTING, _MAX_OPEN_FILES)
+    try:
+        yield
+    finally:
+        spark.conf.set(_OPEN_FILES_SETTING, before)
+
+
 class Table:
     """A Parquet table that reads as empty until it is written.
 
@@ -108,11 +124,15 @@ class Table:
         changes: DataFrame,
         partitions: Sequence[str],
         combine: Callable[[DataFrame, DataFrame], DataFrame],
+        split: Callable[[DataFrame], tuple[DataFrame, DataFrame]] | None = None,
     ) -> None:
         """Replace `partitions`, in which all `changes` lie, with `combine(stored, changes)`.
 
         Swapping a partition is not atomic, so the stored rows at stake are first copied beside
         the table. A merge that is interrupted at any point can therefore be run again.
+
+        `split` parts the stored rows into those that `combine` must see and those that stay as
+        they are. The latter are written by the tasks that scan them, without a shuffle.
         """
         self.recover()
         at_stake = [name for name in partitions if self.folder.exists(name)]
@@ -120,7 +140,12 @@ class Table:
             backup = OwnFolder(self.spark, self._backups.path, "merge")
             self.read(at_stake).write.parquet(backup.path)
             backup.touch("_PENDING")
-            self.replace_partitions(combine(self._read_backup(backup.path), changes))
+            stored = self._read_backup(backup.path)
+            if split:
+                affected, kept = split(stored)
+                self._replace_keeping(at_stake, combine(affected, changes), kept)
+            else:
+                self.replace_partitions(combine(stored, changes))
             backup.remove("_PENDING")
             backup.remove()
         elif partitions:
@@ -134,6 +159,20 @@ class Table:
                 self.replace_partitions(self._read_backup(f"{self._backups.path}/{name}"))
                 self._backups.touch(f"{name}/_RESTORED")
 
+    def _replace_keeping(self, partitions: Sequence[str], rows: DataFrame, kept: DataFrame) -> None:
+        """`rows` get files of their own beside those of `kept`, until these become too many."""
+        if any(map(self._is_scattered, partitions)):
+            self.replace_partitions(rows.unionByName(kept))
+            return
+        rows = rows.to(self.schema.toNullable()).hint("rebalance", *self.partition_by)
+        writer = rows.unionByName(kept).write.partitionBy(*self.partition_by)
+        with _writing_unsorted(self.spark):
+            writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path)
+
+    def _is_scattered(self, partition: str) -> bool:
+        files = len(self.folder.find(f"{partition}/*.parquet"))
+        return files > self.folder.size(partition) // _FULL_FILE_BYTES + MAX_SPARE_FILES
+
     def _read_backup(self, path: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(path)
 
